@@ -32,18 +32,30 @@ def is_missing(field: StructField) -> Column:
     return F.isnull(nan_as_null(field))
 
 
-def finite(name: str) -> Column:
-    """A numeric column as a double that is null where it is missing or infinite."""
+def finite_sql(name: str) -> str:
+    """SQL for a numeric column as a double that is null where it is missing or infinite."""
     value = f"CAST({quoted(name)} AS DOUBLE)"
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+
+
+def finite(name: str) -> Column:
+    """:func:`finite_sql` as a column."""
+    return F.expr(finite_sql(name))
 
 
 def comparable(field: StructField) -> Column:
     """The column in a form that Spark can group and sort, with NaN equal to null at any depth."""
+    if isinstance(field.dataType, _FLOATS):
+        return nan_as_null(field)
     return _comparable(column(field.name), field.dataType)
 
 
+def fingerprint(value: Column) -> Column:
+    """A 64-bit hash of a :func:`comparable` value, or null if it is missing."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))
+
+
 def _comparable(value: Column, kind: DataType) -> Column:
     if not _needs_rewrite(kind):
         return value

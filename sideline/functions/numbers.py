@@ -38,14 +38,15 @@ def is_unreadable(text: Column) -> Column:
 
 def is_bare_number(text: Column) -> Column:
     """Whether the text is one number and nothing else, apart from outer spaces."""
-    return text.rlike(rf"\A *+(?>{NUMBER}) *+\z")
+    # Whatever can start a number sorts before the colon, which spares most words the pattern.
+    return (text < ":") & text.rlike(rf"\A *+(?>{NUMBER}) *+\z")
 
 
 def has_unit(text: Column, units: Sequence[str]) -> Column:
     """Whether a digit is followed by one of the units: true for ``100MG``, false for ``Sunday``."""
     if isinstance(units, str) or not units or not all(units):
         raise ValueError(f"Give the units as a list of non-empty words, not {units!r}.")
-    return text.rlike(rf"(?iu)[0-9] *+(?:{'|'.join(map(re.escape, units))})")
+    return text.rlike(rf"[0-9] *+(?iu:{'|'.join(map(re.escape, units))})")
 
 
 def unit_after_number(text: Column | str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sideline.injuries import REQUEST_SCHEMA
 from sideline.ml.store import require_trained
-from sideline.runtime import cached
 from sideline.sources.json_records import parse_records
 from sideline.sources.versions import Draft, Version, VersionedFolder
 
@@ -36,8 +35,10 @@ def answer_requests(model: Transformer, requests: DataFrame, output_dir: str) ->
 def append_answers(model: Transformer, draft: Draft, requests: DataFrame) -> None:
     """Append the readable requests' results, and the other payloads with their ``reject_reason``."""
     refused = F.isnotnull("reject_reason")
-    parsed = parse_records(requests, REQUEST_SCHEMA).withColumn("payload", F.when(refused, F.col("payload")))
-    with cached(parsed) as rows:
-        results = model.transform(rows.where(~refused).drop("payload", "reject_reason"))
-        quarantine = rows.where(refused).drop(*REQUEST_SCHEMA.names)
-        draft.write_all({"results": results, "quarantine": quarantine}, append=True)
+    scored = model.transform(parse_records(requests, REQUEST_SCHEMA))
+    tables = {
+        "results": [name for name in scored.columns if name not in ("payload", "reject_reason")],
+        "quarantine": [*requests.columns, "reject_reason"],
+    }
+    rows = scored.withColumn("payload", F.when(refused, F.col("payload")))
+    draft.route(rows, F.when(refused, "quarantine").otherwise("results"), tables, append=True)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.operators.kpis import by_section
+from sideline.operators.reshape import by_section
 
 
 def label_drift(training: DataFrame, open_rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def label_drift(training: DataFrame, open_rows: DataFrame, features: Sequence[st
     keeps the terms finite for labels that only one side has.
     """
     sides = [
-        by_section(rows, features, keep=[], total=False).withColumn("is_open", F.lit(is_open))
+        by_section(rows, features).withColumn("is_open", F.lit(is_open))
         for rows, is_open in ((training, False), (open_rows, True))
     ]
     counts = (

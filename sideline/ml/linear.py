@@ -9,21 +9,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.bands import RISK_BANDS, Bands
 from sideline.functions.columns import columns
+from sideline.functions.weighted import squared_deviations
 from sideline.injuries import CORE_INPUTS, OUTCOMES, TARGET
 from sideline.ml.cleaner import FrozenCleaner
-from sideline.ml.models import BandClassifier, Regression, fit_bands, keep_with
+from sideline.ml.models import BandClassifier, Regression, band_examples
 from sideline.ml.predictor import PREDICTED_DAYS, input_cleaner, labelled_rows
-from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor, squared_deviations
+from sideline.ml.preprocessing import Preprocessor
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.runtime import materialize
 from sideline.sources.tables import small_table
@@ -43,7 +44,7 @@ def fit_ridges(cells: DataFrame, inputs: Sequence[str], penalties: Sequence[floa
     preprocessor = Preprocessor(inputs, weight="n").fit(cells)
     vectors = materialize(preprocessor.transform(cells).select("features", "label", "n"))
     # MLlib divides its penalty by the deviation of the label; multiplying by it undoes that.
-    variance = squared_deviations(F.col("label"), F.col("n")) / F.sum("n")
+    variance = squared_deviations("label", "n") / F.sum("n")
     deviation = math.sqrt(vectors.agg(variance).first()[0])
     learners = [
         LinearRegression(regParam=penalty * deviation, standardization=False, weightCol="n", tol=1e-12, maxIter=1000)
@@ -78,32 +79,28 @@ class BandLogisticModel(Stage):
     """Adds ``risk_category`` and ``risk_probabilities`` to raw records, and tells how the fit went."""
 
     cleaner: FrozenCleaner
-    preprocessor: FittedPreprocessor
     classifier: BandClassifier
     iterations: int
     converged: bool
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cleaned = self.cleaner.transform(dataset)
-        classified = self.classifier.transform(self.preprocessor.transform(cleaned))
-        return keep_with(classified, cleaned, ["risk_category", "risk_probabilities"])
+        return self.classifier.transform(self.cleaner.transform(dataset))
 
     def weights(self, spark: SparkSession) -> DataFrame:
         """One ``weight`` per ``term`` and ``risk_category``; a number's is per standard deviation."""
-        model, numbers = self.classifier.model, list(self.preprocessor.scales)
-        rows = []
-        for band, intercept, weights in zip(
-            self.classifier.present, model.interceptVector.toArray(), model.coefficientMatrix.toArray(), strict=True
-        ):
-            label = self.classifier.bands.labels[band]
-            rows += [(position, label, weight) for position, weight in enumerate([intercept, *weights])]
+        classifier, preprocessor = self.classifier, self.classifier.preprocessor
+        rows = [
+            (position, classifier.bands.labels[band], weight)
+            for band, weights in zip(classifier.present, classifier.weights, strict=True)
+            for position, weight in enumerate(weights)
+        ]
         by_position = small_table(spark, rows, "position int, risk_category string, weight double")
 
-        terms = small_table(spark, enumerate(["intercept", *numbers]), "position int, term string")
-        n_labels = self.preprocessor.n_labels
-        for name, start in zip(n_labels, accumulate(n_labels.values(), initial=1 + len(numbers))):
-            slots = self.preprocessor.slots.table.where(F.col("column_name") == name)
-            terms = terms.union(slots.select(F.col("slot") + start, "term"))
+        leading = ["intercept", *preprocessor.scales]
+        terms, start = small_table(spark, enumerate(leading), "position int, term string"), len(leading)
+        for name, size in preprocessor.n_labels.items():
+            slots = preprocessor.slots.table.where(F.col("column_name") == name)
+            terms, start = terms.union(slots.select(F.col("slot") + start, "term")), start + size
         return terms.join(by_position, "position").drop("position")
 
 
@@ -141,6 +138,24 @@ class BandLogistic(Trainer):
             tol=self.tolerance,
             maxIter=self.max_iterations,
         )
-        classifier = fit_bands(learner, preprocessor.transform(cells), self.bands)
-        iterations = classifier.model.summary.totalIterations
-        return BandLogisticModel(cleaner, preprocessor, classifier, iterations, iterations < self.max_iterations)
+        labelled, present = band_examples(preprocessor.transform(cells))
+        ballast = _ballast(cells, preprocessor.n_features, variance=10 * self.penalty)
+        model = learner.fit(labelled.unionByName(ballast))
+        iterations = model.summary.totalIterations
+        classifier = BandClassifier(preprocessor, model, present, self.bands)
+        return BandLogisticModel(cleaner, classifier, iterations, iterations < self.max_iterations)
+
+
+def _ballast(cells: DataFrame, n_features: int, variance: float) -> DataFrame:
+    """One far-out example of next to no weight, which adds ``variance`` to every feature.
+
+    MLlib searches in units of each feature's deviation. For a rare label that unit is tiny, so its
+    penalty becomes so steep that the search takes hundreds of iterations, and more with every row.
+    This floor under the variances evens the problem out, and moves the optimum by less than 1e-6.
+    """
+    distance = 1e8
+    return cells.agg(
+        array_to_vector(F.array_repeat(F.lit(distance), n_features)).alias("features"),
+        F.lit(0.0).alias("label"),
+        (F.sum("n") * (variance / distance**2)).alias("n"),
+    )

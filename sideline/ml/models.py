@@ -1,12 +1,18 @@
-"""Fitted MLlib models together with what it takes to apply them to named columns."""
+"""Fitted models together with their preprocessing.
+
+MLlib does the fitting. A linear model is then kept as its plain weights, which are quicker to
+apply and readable in storage; any other model, or a very wide one, is kept as MLlib made it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,72 +21,114 @@ from sideline.functions.columns import columns
 from sideline.ml.preprocessing import FittedPreprocessor
 from sideline.ml.stages import Stage
 
+BAND_RESULTS = ("risk_category", "risk_probabilities")
+MAX_PLAIN_WEIGHTS = 5_000
+
 
 def keep_with(rows: DataFrame, original: DataFrame, added: Sequence[str]) -> DataFrame:
     """The original's columns and the added ones, without the working columns in between."""
     return rows.select(*columns(dict.fromkeys([*original.columns, *added])))
 
 
-def band_results(bands: Bands, probabilities: Sequence[Column], scores: Column) -> dict[str, Column]:
-    """``risk_category``, the band with the top score or the lower of a tie, and its odds by label."""
-    pairs = zip(map(F.lit, bands.labels), probabilities, strict=True)
-    return {
-        "risk_category": bands.label_at(index_of_largest(scores)),
+def with_band_results(rows: DataFrame, bands: Bands, scores: Sequence[Column]) -> DataFrame:
+    """Add the softmax of one score per band as ``risk_probabilities``, a map by label.
+
+    Also adds ``risk_category``: the band with the top score, or the lower of two that tie.
+    """
+    names = [f"_band{index}" for index in range(len(bands))]
+    # Subtracting the top score keeps the exponentials finite, even for a birth year as age.
+    powers = {f"{name}_power": F.expr(f"exp({name} - greatest({', '.join(names)}))") for name in names}
+    shares = [F.expr(f"{power} / ({' + '.join(powers)})") for power in powers]
+    pairs = zip(map(F.lit, bands.labels), shares, strict=True)
+    results = {
+        "risk_category": bands.label_at(index_of_largest(F.array(*names))),
         "risk_probabilities": F.create_map(*[part for pair in pairs for part in pair]),
     }
+    scored = rows.withColumns(dict(zip(names, scores, strict=True)))
+    return scored.withColumns(powers).withColumns(results).drop(*names, *powers)
 
 
 @dataclass(eq=False)
 class Regression(Stage):
     """Preprocessing and a regression model; adds the column named by ``output``.
 
-    With ``log_scale`` the model was fitted to the target's inverse hyperbolic sine, a logarithm
-    that also takes zero and negative values, and its predictions are mapped back.
+    ``model`` is an MLlib model, or the intercept followed by one weight per feature. With
+    ``log_scale`` it was fitted to the target's inverse hyperbolic sine, a logarithm that also takes
+    zero and negative values, and its predictions are mapped back.
     """
 
     preprocessor: FittedPreprocessor
-    model: Transformer
+    model: Transformer | Sequence[float]
     output: str
     log_scale: bool = False
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Like ``transform``, but keeps the encoded inputs and the model's own ``prediction``."""
-        predicted = self.model.transform(self.preprocessor.transform(rows))
-        value = F.col("prediction")
-        return predicted.withColumn(self.output, F.sinh(value) if self.log_scale else value)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if isinstance(self.model, LinearRegressionModel) and _is_narrow(self.preprocessor):
+            self.model = [self.model.intercept, *self.model.coefficients.toArray().tolist()]
+
+    def predict(self, encoded: DataFrame, into: str | None = None) -> DataFrame:
+        """Add the prediction to rows that the preprocessor has already encoded."""
+        if isinstance(self.model, Transformer):
+            rows, value = self.model.transform(self.preprocessor.assemble(encoded)), F.col("prediction")
+        else:
+            rows, value = encoded, self.preprocessor.linear_score(self.model)
+        name = into or self.output
+        predicted = rows.withColumn(name, F.sinh(value) if self.log_scale else value)
+        return predicted if rows is encoded else keep_with(predicted, encoded, [name])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return keep_with(self.predict(dataset), dataset, [self.output])
+        return keep_with(self.predict(self.preprocessor.encode(dataset)), dataset, [self.output])
 
 
 @dataclass(eq=False)
 class BandClassifier(Stage):
-    """Adds ``risk_category`` and ``risk_probabilities`` from the vector ``features``.
+    """Preprocessing and a classifier; adds ``risk_category`` and ``risk_probabilities``.
 
-    The model's classes are the bands at the indexes in ``present``; the others get probability 0.
+    The classes are the bands at the indexes in ``present``, and the others get probability 0.
+    ``model`` is an MLlib model, or for each class an intercept followed by one weight per feature.
     """
 
-    model: Transformer
+    preprocessor: FittedPreprocessor
+    model: Transformer | Sequence[Sequence[float]]
     present: Sequence[int]
     bands: Bands
 
     def __post_init__(self) -> None:
         super().__post_init__()
         self.bands = Bands.of(self.bands)
+        if isinstance(self.model, LogisticRegressionModel) and _is_narrow(self.preprocessor):
+            self.model = self.weights
+
+    @property
+    def weights(self) -> Sequence[Sequence[float]]:
+        """The intercept and feature weights of each class of a logistic model."""
+        if not isinstance(self.model, Transformer):
+            return self.model
+        intercepts, slopes = self.model.interceptVector.toArray(), self.model.coefficientMatrix.toArray()
+        rows = [[intercept, *row] for intercept, row in zip(intercepts.tolist(), slopes.tolist(), strict=True)]
+        # A binomial model scores its second class against a first one fixed at zero.
+        return [[0.0] * len(rows[0])] * (len(self.present) - len(rows)) + rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        classified = self.model.transform(dataset).withColumn("_odds", vector_to_array("probability"))
-        probabilities = [
-            F.col("_odds")[self.present.index(band)] if band in self.present else F.lit(0.0)
-            for band in range(len(self.bands))
-        ]
-        results = band_results(self.bands, probabilities, F.array(*probabilities))
-        return keep_with(classified.withColumns(results), dataset, list(results))
-
-
-def fit_bands(classifier: Estimator, cells: DataFrame, bands: Bands) -> BandClassifier:
-    """Fit a probabilistic MLlib classifier to rows of ``features``, ``band`` index and count ``n``."""
-    present = sorted(cells.agg(F.collect_set("band")).first()[0])
-    label = (F.array_position(F.lit(present), F.col("band")) - 1).cast("double")
-    weighted = classifier.copy({classifier.weightCol: "n"})
-    return BandClassifier(weighted.fit(cells.select("features", "n", label.alias("label"))), present, bands)
+        rows = self.preprocessor.encode(dataset)
+        if isinstance(self.model, Transformer):
+            rows = self.model.transform(self.preprocessor.assemble(rows))
+            rows = rows.withColumn("probability", vector_to_array("probability"))
+            scores = [F.expr(f"coalesce(ln(probability[{i}]), double('-inf'))") for i in range(len(self.present))]
+        else:
+            scores = [self.preprocessor.linear_score(weights) for weights in self.model]
+        by_band = dict(zip(self.present, scores, strict=True))
+        all_scores = [by_band.get(band, F.lit(float("-inf"))) for band in range(len(self.bands))]
+        return keep_with(with_band_results(rows, self.bands, all_scores), dataset, BAND_RESULTS)
+
+
+def _is_narrow(preprocessor: FittedPreprocessor) -> bool:
+    return preprocessor.n_features <= MAX_PLAIN_WEIGHTS
+
+
+def band_examples(vectors: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Rows of ``features``, ``band`` and count ``n`` labelled for MLlib, and the bands they hold."""
+    present = sorted(vectors.agg(F.collect_set("band")).first()[0])
+    label = F.array_position(F.lit(present), F.col("band")) - 1
+    return vectors.select("features", label.cast("double").alias("label"), "n"), present

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +24,8 @@ from sideline.functions.names import standard_names
 from sideline.injuries import CORE_INPUTS, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
 from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
-from sideline.ml.models import BandClassifier, Regression, fit_bands, keep_with
-from sideline.ml.preprocessing import Preprocessor
+from sideline.ml.models import BAND_RESULTS, BandClassifier, Regression, band_examples, keep_with
+from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.operators.cleaning import extract_numbers, standardize_columns
 from sideline.runtime import cached, materialize
@@ -54,11 +53,11 @@ class TrainedPredictor(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         cleaned = self.cleaner.transform(dataset)
         indexed = self.risk_index.transform(cleaned) if self.risk_index else cleaned
-        scored, results = self.regressor.predict(self.feature_engineer.transform(indexed)), [PREDICTED_DAYS]
+        encoded = self.regressor.preprocessor.encode(self.feature_engineer.transform(indexed))
+        scored, results = self.regressor.predict(encoded), [PREDICTED_DAYS]
         if self.classifier:
-            evidence = array_to_vector(_band_evidence(self.regressor))
-            scored = self.classifier.transform(scored.withColumn("features", evidence).drop("prediction"))
-            results += ["risk_category", "risk_probabilities"]
+            scored = self.classifier.transform(scored.withColumns(_band_evidence(self.regressor)))
+            results += BAND_RESULTS
         if self.risk_index:
             results.append(RISK_INDEX)
         return keep_with(scored, cleaned, results)
@@ -97,28 +96,49 @@ class InjuryPredictor(Trainer):
 
     def _fit_days(self, rows: DataFrame, features: Sequence[str]) -> Regression:
         preprocessor = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT).fit(rows)
-        vectors = preprocessor.transform(rows).select("features", F.asinh(TARGET).alias("label"))
-        learner = self.regressor or LinearRegression(regParam=1e-5, standardization=False)
-        return Regression(preprocessor, learner.fit(vectors), PREDICTED_DAYS, log_scale=True)
+        encoded = preprocessor.encode(rows).withColumn("label", F.asinh(TARGET))
+        if self.regressor:
+            model = self.regressor.fit(preprocessor.assemble(encoded))
+        else:
+            learner = LinearRegression(regParam=1e-5, standardization=False, weightCol="n")
+            model = learner.fit(preprocessor.assemble(_group_means(encoded, preprocessor)))
+        return Regression(preprocessor, model, PREDICTED_DAYS, log_scale=True)
 
     def _fit_bands(self, rows: DataFrame, regressor: Regression) -> BandClassifier:
-        band = self.bands.index_of(F.col(TARGET)).alias("band")
-        counts = (
-            regressor.predict(rows)
-            .groupBy(_band_evidence(regressor).alias("evidence"), band)
+        evidence = _band_evidence(regressor)
+        cells = materialize(
+            regressor.predict(regressor.preprocessor.encode(rows))
+            .withColumns({**evidence, "band": self.bands.index_of(F.col(TARGET))})
+            .groupBy(*evidence, "band")
             .agg(F.count("*").alias("n"))
         )
-        cells = materialize(counts).withColumn("features", array_to_vector("evidence"))
-        learner = self.classifier or LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-5)
-        return fit_bands(learner, cells, self.bands)
+        unscaled = FittedPreprocessor(dict.fromkeys(evidence, (0.0, 1.0)), {})
+        labelled, present = band_examples(unscaled.transform(cells))
+        learner = self.classifier or LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-3)
+        model = learner.fit(labelled, {learner.weightCol: "n"})
+        return BandClassifier(unscaled, model, present, self.bands)
 
 
-def _band_evidence(regressor: Regression) -> Column:
+def _group_means(encoded: DataFrame, preprocessor: FittedPreprocessor) -> DataFrame:
+    """Average the rows that have the same labels and similar numbers, counting them in ``n``.
+
+    A linear relation holds for the means as it does for the rows, so weighted least squares on
+    them estimates the same weights (Prais and Aitchison, 1954) from far fewer examples.
+    """
+    numbers = [f"{name}_z" for name in preprocessor.scales]
+    slots = columns(f"{name}_slot" for name in preprocessor.n_labels)
+    steps = [F.rint(column(name)).alias(f"{name}_step") for name in numbers]
+    means = [F.avg(column(name)).alias(name) for name in (*numbers, "label")]
+    return materialize(encoded.groupBy(*slots, *steps).agg(F.count("*").alias("n"), *means))
+
+
+def _band_evidence(regressor: Regression) -> dict[str, Column]:
     """The log of the predicted days to within 1%, and which labels it had to do without."""
-    score = F.rint(F.col("prediction") * 100) / 100
-    labels = regressor.preprocessor.n_labels
-    unknown = [column(f"{name}_slot").isNull().cast("double") for name in labels]
-    return F.array(score, *unknown)
+    unknown = {
+        f"_unknown{index}": F.isnull(column(f"{name}_slot")).cast("double")
+        for index, name in enumerate(regressor.preprocessor.n_labels)
+    }
+    return {"_log_days": F.expr(f"rint(asinh({PREDICTED_DAYS}) * 100) / 100"), **unknown}
 
 
 def labelled_rows(records: DataFrame, keep: Sequence[str]) -> DataFrame:

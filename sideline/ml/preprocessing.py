@@ -1,37 +1,35 @@
-"""Turning numbers and labels into a feature vector, with statistics from training rows only."""
+"""Turning numbers and labels into features, with statistics from training rows only."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.columns import column, numeric_columns, require_columns
-from sideline.functions.missing import finite
+from sideline.functions.columns import column, numeric_columns, quoted, require_columns
+from sideline.functions.missing import finite, finite_sql
+from sideline.functions.weighted import squared_deviations, weighted_mean
 from sideline.ml.stages import Stage, Trainer
 from sideline.ml.terms import TermTable, term_of
 from sideline.operators.joins import size_in_bytes
-from sideline.operators.kpis import by_section
 from sideline.operators.ordering import number_rows
+from sideline.operators.reshape import by_section
 from sideline.runtime import materialize, run_together
+from sideline.sources.tables import small_table
 
+# A vocabulary within both limits is sorted in memory, which saves several small jobs.
+FEW_LABELS = 5_000
+SHORT_LABEL_BYTES = 1_000
 
-def squared_deviations(value: Column, weight: Column) -> Column:
-    """An aggregate: the weighted sum of squared distances from the weighted mean, in one pass.
-
-    Built from centred co-moments, because the textbook sum of squares loses large values.
-    """
-    mean = weighted_mean(value, weight)
-    return F.greatest(F.regr_sxy(weight * value, value) - mean * F.regr_sxy(weight, value), F.lit(0.0))
 
-
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """An aggregate: the weighted mean of the non-null values."""
-    return F.try_divide(F.sum(weight * value), F.sum(F.when(value.isNotNull(), weight)))
+def double_sql(value: float) -> str:
+    """A finite float as an exact SQL literal."""
+    return f"({float(value)!r}D)"
 
 
 @dataclass(eq=False)
@@ -44,27 +42,35 @@ class FittedPreprocessor(Stage):
 
     scales: Mapping[str, Sequence[float]]
     n_labels: Mapping[str, int]
-    slots: TermTable | None
+    slots: TermTable | None = None
     z_limit: float | None = None
 
+    @property
+    def n_features(self) -> int:
+        """The length of the feature vector."""
+        return len(self.scales) + sum(self.n_labels.values())
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<number>_z`` and ``<label>_slot``, the readable form of the feature vector.
 
         A missing number gives 0. A null or unseen label has a null slot and sets no indicator.
         """
-        for name in self.n_labels:
-            rows = self.slots.look_up(rows, name, "_entry")
-            rows = rows.withColumn(f"{name}_slot", F.col("_entry.slot")).drop("_entry")
-        return rows.withColumns({f"{name}_z": self._standardized(name) for name in self.scales})
+        entries = {name: f"_entry{index}" for index, name in enumerate(self.n_labels)}
+        for name, entry in entries.items():
+            rows = self.slots.look_up(rows, name, entry)
+        numbers = {f"{name}_z": self._standardized(name) for name in self.scales}
+        slots = {f"{name}_slot": F.expr(f"{entry}.slot") for name, entry in entries.items()}
+        return rows.withColumns(numbers | slots).drop(*entries.values())
 
     def _standardized(self, name: str) -> Column:
-        mean, deviation = self.scales[name]
-        z = F.coalesce((finite(name) - mean) / deviation, F.lit(0.0)) if deviation else F.lit(0.0)
-        if self.z_limit is None:
-            return z
-        return F.greatest(F.least(z, F.lit(self.z_limit)), F.lit(-self.z_limit))
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+        mean, deviation = map(double_sql, self.scales[name])
+        z = f"coalesce(try_divide({finite_sql(name)} - {mean}, {deviation}), 0)"
+        if self.z_limit is not None:
+            z = f"greatest(least({z}, {double_sql(self.z_limit)}), {double_sql(-self.z_limit)})"
+        return F.expr(z)
+
+    def assemble(self, encoded: DataFrame) -> DataFrame:
+        """Add the vector ``features`` that MLlib takes to rows from :meth:`encode`."""
         # MLlib gets positional names, since it cannot cope with every character in the caller's.
         numbers = {f"_z{i}": column(f"{name}_z") for i, name in enumerate(self.scales)}
         labels = {f"_slot{i}": label for i, label in enumerate(self.n_labels.items()) if label[1]}
@@ -75,13 +81,30 @@ class FittedPreprocessor(Stage):
             )
             for slot, (name, size) in labels.items()
         ]
-        rows = self.encode(dataset).withColumns(numbers).select("*", *slots)
+        rows = encoded.withColumns(numbers).select("*", *slots)
         indicators = [f"{slot}_indicators" for slot in labels]
         if labels:
-            rows = OneHotEncoder(inputCols=list(labels), outputCols=indicators).fit(rows).transform(rows)
+            encoder = OneHotEncoder(inputCols=list(labels), outputCols=indicators)
+            rows = encoder.fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
         return assembler.transform(rows).drop(*numbers, *labels, *indicators)
 
+    def linear_score(self, weights: Sequence[float]) -> Column:
+        """An intercept and one weight per feature, applied to rows from :meth:`encode`.
+
+        This is plain arithmetic in generated code, many times faster than building vectors.
+        """
+        remaining = map(double_sql, weights)
+        terms = [next(remaining)]
+        terms += [f"{next(remaining)} * {quoted(f'{name}_z')}" for name in self.scales]
+        for name, size in self.n_labels.items():
+            by_slot = ", ".join([*islice(remaining, size), "0D"])
+            terms.append(f"array({by_slot})[coalesce({quoted(f'{name}_slot')}, {size})]")
+        return F.expr(" + ".join(terms))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.assemble(self.encode(dataset))
+
 
 @dataclass(eq=False)
 class Preprocessor(Trainer):
@@ -113,32 +136,48 @@ class Preprocessor(Trainer):
         if not labels:
             return {}, None
         seen = (
-            by_section(rows, labels, keep=["_weight"], total=False)
+            by_section(rows, labels, keep=["_weight"])
             .where("label IS NOT NULL")
             .groupBy("section", "label")
             .agg(F.sum("_weight").alias("n"))
         )
         if self.min_share:
             seen = seen.where(F.col("n") >= rows.agg(F.sum("_weight")).scalar() * self.min_share)
-        slots = materialize(
-            number_rows(seen, [F.col("label")], by=["section"]).select(
-                term_of(F.col("section"), F.col("label")).alias("term"),
-                F.col("section").alias("column_name"),
-                (F.col("place") - 1).cast("int").alias("slot"),
-            )
+        terms = seen.select(
+            term_of(column("section"), column("label")).alias("term"),
+            column("section").alias("column_name"),
         )
-        sizes = [F.count_if(F.col("column_name") == name) for name in labels]
-        n_bytes, *n_labels = slots.agg(size_in_bytes(slots), *sizes).first()
-        return dict(zip(labels, n_labels, strict=True)), TermTable(slots, n_bytes)
+        return _number_in_memory(terms, labels) or _number_as_table(terms, labels)
+
+
+def _number_in_memory(terms: DataFrame, labels: list[str]) -> tuple[dict, TermTable] | None:
+    """The slots of a small vocabulary, or nothing if it has too many labels or too long a one."""
+    short = f"if(octet_length(term) <= {SHORT_LABEL_BYTES}, term, NULL)"
+    found = terms.selectExpr(short, "column_name").limit(FEW_LABELS + 1).collect()
+    if len(found) > FEW_LABELS or any(term is None for term, _ in found):
+        return None
+    ordered = {name: sorted(term for term, owner in found if owner == name) for name in labels}
+    slots = [(term, name, slot) for name in labels for slot, term in enumerate(ordered[name])]
+    table = small_table(terms.sparkSession, slots, "term string, column_name string, slot int")
+    sizes = {name: len(ordered[name]) for name in labels}
+    return sizes, TermTable(table, n_bytes=2 * SHORT_LABEL_BYTES * len(slots))
+
+
+def _number_as_table(terms: DataFrame, labels: list[str]) -> tuple[dict, TermTable]:
+    numbered = number_rows(terms, [F.col("term")], by=["column_name"])
+    slots = materialize(numbered.selectExpr("term", "column_name", "int(place - 1) AS slot"))
+    sizes = [F.count_if(F.col("column_name") == name) for name in labels]
+    n_bytes, *n_labels = slots.agg(size_in_bytes(slots), *sizes).first()
+    return dict(zip(labels, n_labels, strict=True)), TermTable(slots, n_bytes)
 
 
 def _scales(rows: DataFrame, numbers: list[str]) -> dict[str, tuple[float, float]]:
-    weight = F.col("_weight")
     figures = [
-        F.struct(weighted_mean(value, weight), squared_deviations(value, weight))
-        for value in map(finite, numbers)
+        F.struct(weighted_mean(name, "_weight"), squared_deviations(name, "_weight"))
+        for name in numbers
     ]
-    n_rows, *found = rows.agg(F.sum(weight), *figures).first()
+    values = rows.withColumns({name: finite(name) for name in numbers})
+    n_rows, *found = values.agg(F.sum("_weight"), *figures).first()
     if not n_rows:
         raise ValueError("There are no training rows to learn from.")
     return {

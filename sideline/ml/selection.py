@@ -71,10 +71,10 @@ def tune_penalty(
 def _fold_errors(cells: DataFrame, fold: int, inputs: Sequence[str], penalties: Sequence[float]) -> list[float]:
     """The root mean squared error on one fold, per penalty, of models fitted on the others."""
     ridges = fit_ridges(cells.where(F.col("fold") != fold), inputs, penalties)
-    test = ridges[0].preprocessor.transform(cells.where(F.col("fold") == fold))
+    test = ridges[0].preprocessor.encode(cells.where(F.col("fold") == fold))
     errors = []
     for index, ridge in enumerate(ridges):
-        test = ridge.model.transform(test).withColumnRenamed("prediction", f"_guess{index}")
+        test = ridge.predict(test, into=f"_guess{index}")
         errors.append(F.expr(f"sqrt(sum(scatter + n * pow(label - _guess{index}, 2)) / sum(n))"))
     return list(test.agg(*errors).first())
 

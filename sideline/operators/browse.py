@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,9 +78,10 @@ def search(table: DataFrame, words: Sequence[str]) -> DataFrame:
     if isinstance(words, str) or not words:
         raise ValueError(f"Give a list of words to search for, not {words!r}.")
     names, patterns = sorted(text_columns(table)), [f"(?i:{re.escape(word)})" for word in words]
+    # One search over the joined columns is cheaper than one each. No word spans the separator.
+    separator = next(chr(code) for code in count() if chr(code) not in "".join(words))
     for pattern in patterns:
-        holders = [column(name).rlike(pattern) for name in names]
-        table = table.where(reduce(operator.or_, holders, F.lit(False)))
+        table = table.where(F.concat_ws(separator, *columns(names)).rlike(pattern))
     matched = [F.when(column(name).rlike("|".join(patterns)), name) for name in names]
     return table.withColumn("matched_columns", F.concat_ws(",", *matched))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sideline.functions.columns import column, columns, row_per_column
 from sideline.functions.numbers import first_number, is_unreadable, unit_after_number
+from sideline.functions.weighted import weighted_mean
+from sideline.operators.reshape import labels_of
 
 
 def unreadable_texts(raw: DataFrame, names: Sequence[str], key: str) -> DataFrame:
@@ -36,25 +38,20 @@ def unit_mix(raw: DataFrame, usual_units: Mapping[str, str]) -> DataFrame:
     as if it were in the column's usual unit.
     """
     # Hand-typed values repeat, so they are counted first and each is parsed once.
-    texts = (
-        raw.unpivot([], columns(usual_units), "column_name", "text")
-        .groupBy("column_name", "text")
-        .count()
-        .withColumn("value", first_number("text"))
-        .where("value IS NOT NULL")
-    )
+    texts = labels_of(raw, list(usual_units)).groupBy("column_name", "label").count()
     usual = F.map_from_arrays(F.lit(list(usual_units)), F.lit(list(usual_units.values())))
     unit = F.col("unit")
     return (
-        texts.withColumn("unit", unit_after_number("text"))
+        texts.withColumns({"value": first_number("label"), "unit": unit_after_number("label")})
         .withColumn("expected", (unit == "") | unit.startswith(usual[F.col("column_name")]))
         .groupBy("column_name", "unit", "expected")
         .agg(
-            F.sum("count").alias("n"),
+            F.expr("sum(count) FILTER (WHERE value IS NOT NULL)").alias("n"),
             F.min("value").alias("min_value"),
-            (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean_value"),
+            weighted_mean("value", "count").alias("mean_value"),
             F.max("value").alias("max_value"),
         )
+        .where("n > 0")
     )
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import column
 from sideline.operators import comoments
 from sideline.operators.joins import broadcast_if_small
-from sideline.operators.kpis import by_section
 from sideline.operators.measures import measures_of
 from sideline.operators.ordering import running_totals
+from sideline.operators.reshape import by_section
 
 # The task code travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(comoments)
@@ -127,7 +127,7 @@ def explained_variance(table: DataFrame, labels: Sequence[str], target: str) ->
     value = F.col("_target")
     rows = table.where(column(target).isNotNull()).withColumn("_target", column(target))
     groups = (
-        by_section(rows, labels, keep=["_target"], total=False)
+        by_section(rows, labels, keep=["_target"])
         .groupBy("section", "label")
         .agg(
             F.count("*").alias("n"),

@@ -19,6 +19,7 @@ from sideline.operators.quantiles import (
     ranked,
     value_counts,
 )
+from sideline.operators.reshape import labels_of
 from sideline.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -147,12 +148,6 @@ def box_plots(table: DataFrame, by: Sequence[str], value: str, reach: float = 1.
     )
 
 
-def labels_of(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One ``(column_name, label)`` row per non-null value of the named columns, as text."""
-    texts = [column(name).cast("string").alias(name) for name in names]
-    return table.unpivot([], texts, "column_name", "label").where("label IS NOT NULL")
-
-
 def commonest_labels(table: DataFrame, names: Sequence[str], k: int = 20) -> DataFrame:
     """Each column's ``k`` commonest values, their shares, and its number of different values."""
     counts = labels_of(table, names).groupBy("column_name", "label").agg(F.count("*").alias("n"))

@@ -12,20 +12,7 @@ from sideline.functions.columns import column, columns
 from sideline.operators.joins import join_on_labels
 from sideline.operators.ordering import top_per_group
 from sideline.operators.quantiles import quantile, ranked, value_counts
-
-
-def by_section(
-    table: DataFrame, sections: Sequence[str], keep: Sequence[str], total: bool = True
-) -> DataFrame:
-    """Each row once per ``section``, a column to group by, with its value there as ``label``.
-
-    With ``total``, one more section holds every row under a null label. Grouping the result by
-    section and label gives all breakdowns from a single scan.
-    """
-    labels = [column(name).cast("string").alias(name) for name in sections]
-    if total:
-        labels.insert(0, F.lit(None).cast("string").alias("total"))
-    return table.unpivot(columns(keep), labels, "section", "label")
+from sideline.operators.reshape import by_section
 
 
 def kpi_summary(table: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -79,7 +66,7 @@ def kpi_drilldown(
 
 def section_kpis(records: DataFrame, sections: Sequence[str]) -> DataFrame:
     """Records, distinct players, days lost and mean age, in total and per label of each section."""
-    rows = by_section(records, sections, keep=["player_id", "days", "player_age"])
+    rows = by_section(records, sections, keep=["player_id", "days", "player_age"], total=True)
     return rows.groupBy("section", "label").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("player_id").alias("n_players"),

@@ -7,17 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.columns import columns, numeric_columns, quoted, row_per_column
+from sideline.functions.columns import column, columns, numeric_columns
 from sideline.functions.missing import finite
-
-_MOMENTS = {
-    "n": "count({0})",
-    "null_count": "count(*) - count({0})",
-    "mean_value": "avg({0})",
-    "squared_deviations": "var_pop({0}) * count({0})",
-    "min_value": "min({0})",
-    "max_value": "max({0})",
-}
+from sideline.operators.reshape import stacked
 
 
 def select_numeric(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -35,17 +27,32 @@ def measures_of(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
 
 def long_form(measures: DataFrame) -> DataFrame:
     """One ``(column_name, value)`` row per value that is present."""
-    stacked = measures.unpivot([], columns(measures.columns), "column_name", "value")
-    return stacked.where("value IS NOT NULL")
+    return _cells(measures).where("value IS NOT NULL")
+
+
+def _cells(measures: DataFrame) -> DataFrame:
+    return stacked(measures, {name: column(name) for name in measures.columns}, "column_name", "value")
 
 
 def moments(measures: DataFrame) -> DataFrame:
     """One row per column with its count, nulls, mean, squared deviations and extremes."""
-    figures = {
-        name: [F.expr(formula.format(quoted(name))) for formula in _MOMENTS.values()]
-        for name in measures.columns
-    }
-    return measures.agg(row_per_column(figures, *_MOMENTS))
+    # One extra null per column, not counted, gives it a row even if the table has none.
+    blanks = measures.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(measures.columns)), F.lit(None).cast("double")
+    )
+    return (
+        _cells(measures)
+        .union(blanks)
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n"),
+            F.expr("count(*) - count(value) - 1").alias("null_count"),
+            F.avg("value").alias("mean_value"),
+            F.expr("var_pop(value) * count(value)").alias("squared_deviations"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
 
 
 def merge_moments(first: DataFrame, second: DataFrame) -> DataFrame:

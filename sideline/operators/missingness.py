@@ -68,7 +68,7 @@ def missing_correlation(table: DataFrame) -> DataFrame:
     }
     pairs = (
         _patterns(table)
-        .withColumn("column_a", F.explode("missing"))
+        .withColumn("column_a", F.explode_outer("missing"))
         .groupBy("column_a")
         .agg(F.sum("n").alias("missing_a"), row_per_column(together, "missing_both"))
         .withColumnRenamed("column_name", "column_b")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from sideline.functions.columns import column, numeric_columns, row_per_column
-from sideline.functions.missing import comparable, finite
+from sideline.functions.missing import comparable, fingerprint, finite
 from sideline.operators.correlation import correlation_matrix
+from sideline.operators.reshape import stacked
 
 
 def profile_table(table: DataFrame) -> DataFrame:
@@ -78,19 +79,8 @@ def profile_alerts(
     the ids can also be ``infinite``, ``skewed`` or ``correlated``.
     """
     measures = numeric_columns(table, ids)
-    n_rows, nothing = F.count("*"), F.lit(None)
-    figures = {}
-    for field in table.schema:
-        value = comparable(field)
-        figures[field.name] = [n_rows, F.count(value), F.min(value) == F.max(value)]
-        if field.name in measures:
-            figures[field.name] += [F.count(finite(field.name)), F.skewness(finite(field.name))]
-        else:
-            figures[field.name] += [F.count(value), nothing.cast("double")]
-    facts = table.agg(row_per_column(figures, "n", "present", "constant", "finite", "skewness"))
-
     n, present, skewness = F.col("n"), F.col("present"), F.col("skewness")
-    missing_share, n_infinite = F.try_divide(n - present, n), present - F.col("finite")
+    missing_share, n_infinite = F.try_divide(n - present, n), F.col("infinite")
     findings = F.array(
         _finding("all_missing", (n > 0) & (present == 0), missing_share),
         _finding("often_missing", (present > 0) & (missing_share >= limits.missing_share), missing_share),
@@ -99,7 +89,8 @@ def profile_alerts(
         _finding("skewed", ~F.isnan(skewness) & (F.abs(skewness) > limits.skewness), skewness),
     )
     alerts = (
-        facts.select("column_name", F.inline(findings))
+        _column_facts(table, measures)
+        .select("column_name", F.inline(findings))
         .where("applies")
         .select("alert", "column_name", F.lit("").alias("other_column"), "figure")
     )
@@ -111,6 +102,27 @@ def profile_alerts(
     return alerts.union(close_pairs.select(F.lit("correlated"), "column_a", "column_b", "correlation"))
 
 
+def _column_facts(table: DataFrame, measures: Collection[str]) -> DataFrame:
+    """The figures that alerts are raised from. Hashes tell values apart, whatever their type."""
+    cells = {}
+    for field in table.schema:
+        value = comparable(field)
+        number = value if field.name in measures else F.lit(None)
+        cells[field.name] = F.struct(fingerprint(value).alias("hash"), number.cast("double").alias("number"))
+    return (
+        stacked(table, cells, "column_name", "cell")
+        .select("column_name", "cell.*")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n"),
+            F.count("hash").alias("present"),
+            (F.min("hash") == F.max("hash")).alias("constant"),
+            (F.count("number") - F.count(finite("number"))).alias("infinite"),
+            F.skewness(finite("number")).alias("skewness"),
+        )
+    )
+
+
 def _finding(alert: str, applies: Column, figure: Column) -> Column:
     return F.struct(
         F.lit(alert).alias("alert"), applies.alias("applies"), figure.cast("double").alias("figure")

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column, columns, row_per_column
-from sideline.functions.missing import comparable
-from sideline.operators.distributions import labels_of
+from sideline.functions.missing import comparable, fingerprint
 from sideline.operators.measures import measures_of
+from sideline.operators.reshape import labels_of
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -21,7 +21,7 @@ def estimated_distinct(value: Column, log2_registers: int = 14) -> Column:
 
     The standard error is 0.8% with 2**14 registers and 1.6% with 2**12.
     """
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), log2_registers)
+    sketch = F.hll_sketch_agg(fingerprint(value), log2_registers)
     return F.least(F.hll_sketch_estimate(sketch), F.count(value))
 
 

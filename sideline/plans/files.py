@@ -13,8 +13,8 @@ from sideline.jobs import explore, ingest
 from sideline.runtime import new_run_folder
 from sideline.sources.csv_checks import check_files, header_fields
 from sideline.sources.csv_files import read_files
-from sideline.sources.csv_text import parse_files
-from sideline.sources.deliveries import unpack_deliveries
+from sideline.sources.csv_text import accepted, parse_files
+from sideline.sources.deliveries import file_id_in, unpack_deliveries
 from sideline.sources.tables import read_table
 from sideline.sources.versions import publish_table
 
@@ -33,11 +33,16 @@ def unpacked_dataset(spark: SparkSession, data_dir: str, dataset: str = "injurie
     return unpack_deliveries(read_table(spark, data_dir, "dataset_files"), dataset, folder)
 
 
+def by_file_id(records: DataFrame, path: str = "source_file") -> DataFrame:
+    """Records from unpacked files, led by the archive's ``file_id`` in place of their path."""
+    return records.select(file_id_in(path).alias("file_id"), "*").drop(path)
+
+
 def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed injury records under one declared schema, with their text as written."""
     files = read_files(spark, unpacked_dataset(spark, data_dir))
-    records = ingest.delivered_records(parse_files(files, StructType.fromDDL(AS_WRITTEN)))
-    return records.withColumnRenamed("played_(min.)", "played_min")
+    records = accepted(parse_files(files, StructType.fromDDL(AS_WRITTEN)))
+    return by_file_id(records, "_file").withColumnRenamed("played_(min.)", "played_min")
 
 
 def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,8 @@ def load_and_clean_dataset(
 ) -> DataFrame:
     """The clean table made from the injury files; what could not be loaded is quarantined."""
     output_dir = output_dir or new_run_folder(spark, "clean")
-    return ingest.ingest_injuries(spark, unpacked_dataset(spark, data_dir), output_dir, units).table("records")
+    loaded = ingest.ingest_injuries(spark, unpacked_dataset(spark, data_dir), output_dir, units)
+    return by_file_id(loaded.table("records"))
 
 
 def explore_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.injuries import DELIVERY_SCHEMA, KEY, UNIT_COLUMNS, with_numbers
-from sideline.ml.cleaner import FrozenCleaner
 from sideline.plans.cleaning import revisable_table
-from sideline.plans.files import unpacked_dataset
+from sideline.plans.files import by_file_id, unpacked_dataset
 from sideline.plans.stored_model import answer_columns, request_model
 from sideline.runtime import new_run_folder
 from sideline.sources.tables import read_table
@@ -38,11 +37,11 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
         unpacked_dataset(spark, data_dir),
         output.path,
         DELIVERY_SCHEMA,
-        FrozenCleaner(UNIT_COLUMNS),
+        UNIT_COLUMNS,
         files_per_batch=max(math.ceil(n_files / BATCHES), 1),
     )
     catch_up(spark, writer)
-    return output.current().table("records")
+    return by_file_id(output.current().table("records"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

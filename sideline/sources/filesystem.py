@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,12 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location)
 
+    def mounted_path(self, path: str) -> Path | None:
+        """The operating system's own path if the storage is a disk or network mount, else nothing."""
+        storage, location = self._locate(path)
+        address = storage.makeQualified(location).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern, if any does."""
         storage, location = self._locate(pattern)

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sideline.runtime import run_together
@@ -84,19 +84,39 @@ class Draft(Version):
 
     def write(self, name: str, rows: DataFrame, append: bool = False) -> None:
         """Write a Parquet table, replacing the inherited one of that name or adding to it."""
-        earlier = self.parts.get(name, []) if append else []
-        if earlier and self.schema(name).simpleString() != rows.schema.simpleString():
-            raise ValueError(
-                f"Cannot append {rows.schema.simpleString()} to the table {name!r}, "
-                f"which is {self.schema(name).simpleString()}."
-            )
+        earlier = self._parts_to_extend(name, rows.schema) if append else []
         rows.write.parquet(self.reserve(name, rows.schema))
         self.parts[name] = earlier + self.parts[name]
 
-    def write_all(self, tables: Mapping[str, DataFrame], append: bool = False) -> None:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side."""
-        writes = [partial(self.write, name, rows, append) for name, rows in tables.items()]
-        run_together(self.spark, writes)
+        run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
+
+    def route(
+        self, rows: DataFrame, to: Column, tables: Mapping[str, Sequence[str]], append: bool = False
+    ) -> None:
+        """Write each row to exactly one table, the one that ``to`` names, in a single pass.
+
+        ``tables`` gives the columns that each table shows.
+        """
+        folder = f"{self.subfolder}/{'-or-'.join(tables)}"
+        schemas = {name: StructType([rows.schema[c] for c in names]) for name, names in tables.items()}
+        earlier = {name: self._parts_to_extend(name, schemas[name]) for name in tables if append}
+        rows.withColumn("routed_to", to).write.partitionBy("routed_to").parquet(f"{self.root}/{folder}")
+        files = FileSystem(self.spark)
+        for name, schema in schemas.items():
+            part = f"{folder}/routed_to={name}"
+            written = [part] if files.exists(f"{self.root}/{part}") else []
+            self.parts[name] = earlier.get(name, []) + written
+            self.schemas[name] = schema.jsonValue()
+
+    def _parts_to_extend(self, name: str, schema: StructType) -> list[str]:
+        if name in self.schemas and self.schema(name).simpleString() != schema.simpleString():
+            raise ValueError(
+                f"Cannot append {schema.simpleString()} to the table {name!r}, "
+                f"which is {self.schema(name).simpleString()}."
+            )
+        return self.parts.get(name, [])
 
     def omit(self, name: str) -> None:
         """Leave an inherited output out of this version. Its files stay where they are."""

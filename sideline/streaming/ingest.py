@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sideline.jobs.ingest import delivered_records
+from sideline.jobs.ingest import store_parsed
 from sideline.jobs.revisions import RevisedTable
-from sideline.ml.cleaner import FrozenCleaner
-from sideline.runtime import cached, session_settings
+from sideline.runtime import session_settings
 from sideline.sources.csv_files import listing_settings, read_files
-from sideline.sources.csv_text import parse_files, rejected
+from sideline.sources.csv_text import parse_files
 from sideline.sources.filesystem import FileSystem, literal_path
 from sideline.sources.versions import Draft
 from sideline.streaming.delivery import publish_batches
@@ -24,21 +25,19 @@ def clean_arriving_files(
     landing_dir: str,
     output_dir: str,
     schema: StructType,
-    cleaner: FrozenCleaner,
+    convert: Sequence[str],
     files_per_batch: int = 10_000,
 ) -> DataStreamWriter:
     """Append each CSV file that appears in a folder to ``records`` and ``quarantine``, once.
 
     The stream only notices the files, at most ``files_per_batch`` at a time. The batch reader then
-    reads them, so a large file is still split among tasks. The cleaner is frozen because every
-    batch must get the same types, whatever it happens to hold.
+    reads them, so a large file is still split among tasks. The columns to ``convert`` are named
+    and not detected, because every batch must get the same types whatever it happens to hold.
     """
 
     def load(draft: Draft, arrived: DataFrame) -> None:
         paths = [literal_path(file.path) for file in arrived.collect()]
-        with cached(parse_files(read_files(spark, paths), schema)) as parsed:
-            records = cleaner.transform(delivered_records(parsed))
-            draft.write_all({"records": records, "quarantine": rejected(parsed)}, append=True)
+        store_parsed(draft, parse_files(read_files(spark, paths), schema), convert, append=True)
 
     with session_settings(spark, listing_settings(spark)):
         files = spark.readStream.load(
