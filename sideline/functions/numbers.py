@@ -36,10 +36,14 @@ def is_unreadable(text: Column) -> Column:
     return text.isNotNull() & ~text.rlike("[0-9]")
 
 
+def could_start_number(text: Column) -> Column:
+    """A cheap test that spares words a pattern: spaces, signs and digits sort before the colon."""
+    return text < ":"
+
+
 def is_bare_number(text: Column) -> Column:
     """Whether the text is one number and nothing else, apart from outer spaces."""
-    # Whatever can start a number sorts before the colon, which spares most words the pattern.
-    return (text < ":") & text.rlike(rf"\A *+(?>{NUMBER}) *+\z")
+    return could_start_number(text) & text.rlike(rf"\A *+(?>{NUMBER}) *+\z")
 
 
 def has_unit(text: Column, units: Sequence[str]) -> Column:

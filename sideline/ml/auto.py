@@ -8,7 +8,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,7 +30,7 @@ from sideline.ml.models import Regression
 from sideline.ml.preprocessing import Preprocessor
 from sideline.ml.stages import Stage
 from sideline.operators.sketches import approx_distinct_counts
-from sideline.runtime import cached, run_together
+from sideline.runtime import WIDE_TABLE_SETTINGS, cached, run_together, session_settings
 from sideline.sources.tables import small_table
 
 # How columns that are neither numbers nor text become a number.
@@ -67,10 +67,10 @@ class AutoModel(NamedTuple):
 
 
 def default_candidates() -> dict[str, Estimator]:
-    """A linear model for smooth effects, and a forest for steps and interactions."""
+    """A linear model for smooth effects, and a tree for steps and interactions."""
     return {
         "ridge": LinearRegression(regParam=0.001),
-        "random_forest": RandomForestRegressor(numTrees=10, maxDepth=6, minInstancesPerNode=5, seed=42),
+        "tree": DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=10, seed=42),
     }
 
 
@@ -96,7 +96,8 @@ def auto_regress(
             if type(field.dataType) in _AS_NUMBER
         }
     )
-    with cached(training.where(finite(target).isNotNull())) as labelled:
+    labelled = training.where(finite(target).isNotNull())
+    with session_settings(spark, WIDE_TABLE_SETTINGS), cached(labelled):
         rows = derived.transform(labelled)
         unused = {target: "target", **dict.fromkeys(ids, "id"), **_unusable(rows, fields)}
         features = [_feature_name(field) for field in fields if field.name not in unused]

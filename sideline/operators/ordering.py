@@ -8,6 +8,7 @@ summed by itself and then shifted by what the earlier slices hold.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import columns
 from sideline.operators.joins import join_on_labels
 from sideline.runtime import materialize
+from sideline.sources.tables import small_table
 
 _SLICE = "_slice"
 
@@ -86,9 +88,22 @@ def _from_other_slices(
 def number_rows(
     rows: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "place"
 ) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1 as a bigint."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.select(*columns(rows.columns), (F.col("_one_before") + 1).alias(name))
+    """Number the rows of each group, or of the whole table, from 1 as a bigint.
+
+    A whole table needs no window, and comes back sorted across its partitions.
+    """
+    if by:
+        counted = running_totals(rows.withColumn("_one", F.lit(1)), by, order, ["_one"])
+        return counted.select(*columns(rows.columns), F.expr("_one_before + 1").alias(name))
+
+    position = {_SLICE: F.spark_partition_id(), "_line": F.monotonically_increasing_id()}
+    sliced = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position))
+    # One row per slice is collected and broadcast.
+    slices = sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_line")).collect())
+    starts = accumulate((size for _, size, _ in slices), initial=1)
+    shifts = [(index, start - line) for (index, _, line), start in zip(slices, starts, strict=False)]
+    lookup = F.broadcast(small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint"))
+    return sliced.join(lookup, _SLICE).select(*columns(rows.columns), F.expr("_line + _shift").alias(name))
 
 
 def top_per_group(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from sideline.functions.columns import column, numeric_columns, row_per_column
-from sideline.functions.missing import comparable, fingerprint, finite
+from sideline.functions.missing import comparable, fingerprint, finite, nan_as_null
 from sideline.operators.correlation import correlation_matrix
 from sideline.operators.reshape import stacked
 
@@ -103,23 +103,21 @@ def profile_alerts(
 
 
 def _column_facts(table: DataFrame, measures: Collection[str]) -> DataFrame:
-    """The figures that alerts are raised from. Hashes tell values apart, whatever their type."""
-    cells = {}
+    """The figures that alerts are raised from. Columns that are not measures go by their hashes."""
+    numbers, hashes = {}, {}
     for field in table.schema:
-        value = comparable(field)
-        number = value if field.name in measures else F.lit(None)
-        cells[field.name] = F.struct(fingerprint(value).alias("hash"), number.cast("double").alias("number"))
-    return (
-        stacked(table, cells, "column_name", "cell")
-        .select("column_name", "cell.*")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("hash").alias("present"),
-            (F.min("hash") == F.max("hash")).alias("constant"),
-            (F.count("number") - F.count(finite("number"))).alias("infinite"),
-            F.skewness(finite("number")).alias("skewness"),
-        )
+        if field.name in measures:
+            numbers[field.name] = column(field.name).cast("double")
+        else:
+            hashes[field.name] = fingerprint(comparable(field)).cast("double")
+    cells = stacked(table, numbers | hashes, "column_name", "value")
+    value, is_measure = nan_as_null(cells.schema["value"]), F.col("column_name").isin(*numbers)
+    return cells.groupBy("column_name").agg(
+        F.count("*").alias("n"),
+        F.count(value).alias("present"),
+        (F.min(value) == F.max(value)).alias("constant"),
+        (F.count(value) - F.count(finite("value"))).alias("infinite"),
+        F.when(is_measure, F.skewness(finite("value"))).alias("skewness"),
     )
 
 

@@ -17,11 +17,13 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+# The JVM only interprets larger generated methods, which is slower than Spark's own fallback.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets larger methods, which is slower than Spark's fallback.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
