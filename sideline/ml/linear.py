@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +20,10 @@ from sideline.functions.columns import columns
 from sideline.functions.weighted import squared_deviations
 from sideline.injuries import CORE_INPUTS, OUTCOMES, TARGET
 from sideline.ml.cleaner import FrozenCleaner
-from sideline.ml.models import BandClassifier, Regression, band_examples
+from sideline.ml.models import BandClassifier, Regression, with_class_labels
 from sideline.ml.predictor import PREDICTED_DAYS, input_cleaner, labelled_rows
 from sideline.ml.preprocessing import Preprocessor
+from sideline.ml.softmax import fit_softmax
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.runtime import materialize
 from sideline.sources.tables import small_table
@@ -114,8 +113,8 @@ class BandLogistic(Trainer):
     inputs: Sequence[str] = CORE_INPUTS
     penalty: float = 0.005
     bands: Bands = RISK_BANDS
-    tolerance: float = 1e-9
-    max_iterations: int = 2000
+    tolerance: float = 5e-6
+    max_iterations: int = 200
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -130,32 +129,15 @@ class BandLogistic(Trainer):
             cleaner.transform(labelled).groupBy(*columns(self.inputs), band).agg(F.count("*").alias("n"))
         )
         preprocessor = Preprocessor(self.inputs, weight="n").fit(cells)
-        # MLlib's penalty is on half the sum of squares.
-        learner = LogisticRegression(
-            family="multinomial",
-            regParam=2 * self.penalty,
-            standardization=False,
-            tol=self.tolerance,
-            maxIter=self.max_iterations,
+        classes, sizes = with_class_labels(cells)
+        examples = preprocessor.encode(classes).select(*preprocessor.sparse_form(), "label", "n")
+        fit = fit_softmax(
+            materialize(examples),
+            preprocessor.n_features,
+            list(sizes.values()),
+            self.penalty,
+            self.tolerance,
+            self.max_iterations,
         )
-        labelled, present = band_examples(preprocessor.transform(cells))
-        ballast = _ballast(cells, preprocessor.n_features, variance=10 * self.penalty)
-        model = learner.fit(labelled.unionByName(ballast))
-        iterations = model.summary.totalIterations
-        classifier = BandClassifier(preprocessor, model, present, self.bands)
-        return BandLogisticModel(cleaner, classifier, iterations, iterations < self.max_iterations)
-
-
-def _ballast(cells: DataFrame, n_features: int, variance: float) -> DataFrame:
-    """One far-out example of next to no weight, which adds ``variance`` to every feature.
-
-    MLlib searches in units of each feature's deviation. For a rare label that unit is tiny, so its
-    penalty becomes so steep that the search takes hundreds of iterations, and more with every row.
-    This floor under the variances evens the problem out, and moves the optimum by less than 1e-6.
-    """
-    distance = 1e8
-    return cells.agg(
-        array_to_vector(F.array_repeat(F.lit(distance), n_features)).alias("features"),
-        F.lit(0.0).alias("label"),
-        (F.sum("n") * (variance / distance**2)).alias("n"),
-    )
+        classifier = BandClassifier(preprocessor, fit.weights, list(sizes), self.bands)
+        return BandLogisticModel(cleaner, classifier, fit.iterations, fit.converged)

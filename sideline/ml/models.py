@@ -105,10 +105,13 @@ class BandClassifier(Stage):
         """The intercept and feature weights of each class of a logistic model."""
         if not isinstance(self.model, Transformer):
             return self.model
+        zeros = [0.0] * (1 + self.preprocessor.n_features)
+        if len(self.present) == 1:
+            return [zeros]
         intercepts, slopes = self.model.interceptVector.toArray(), self.model.coefficientMatrix.toArray()
         rows = [[intercept, *row] for intercept, row in zip(intercepts.tolist(), slopes.tolist(), strict=True)]
         # A binomial model scores its second class against a first one fixed at zero.
-        return [[0.0] * len(rows[0])] * (len(self.present) - len(rows)) + rows
+        return [zeros] * (len(self.present) - len(rows)) + rows
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows = self.preprocessor.encode(dataset)
@@ -127,8 +130,11 @@ def _is_narrow(preprocessor: FittedPreprocessor) -> bool:
     return preprocessor.n_features <= MAX_PLAIN_WEIGHTS
 
 
-def band_examples(vectors: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Rows of ``features``, ``band`` and count ``n`` labelled for MLlib, and the bands they hold."""
-    present = sorted(vectors.agg(F.collect_set("band")).first()[0])
-    label = F.array_position(F.lit(present), F.col("band")) - 1
-    return vectors.select("features", label.cast("double").alias("label"), "n"), present
+def with_class_labels(cells: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Number the bands that occur in rows of ``band`` and count ``n`` from 0, as ``label``.
+
+    Also returns the number of rows in each of those bands, in that order.
+    """
+    sizes = dict(sorted(cells.groupBy("band").sum("n").collect()))
+    label = F.array_position(F.lit(list(sizes)), F.col("band")) - 1
+    return cells.withColumn("label", label.cast("double")), sizes

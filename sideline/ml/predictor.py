@@ -24,7 +24,7 @@ from sideline.functions.names import standard_names
 from sideline.injuries import CORE_INPUTS, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
 from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
-from sideline.ml.models import BAND_RESULTS, BandClassifier, Regression, band_examples, keep_with
+from sideline.ml.models import BAND_RESULTS, BandClassifier, Regression, keep_with, with_class_labels
 from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.operators.cleaning import extract_numbers, standardize_columns
@@ -35,6 +35,11 @@ PREDICTED_DAYS = "predicted_days"
 _RARE_LABEL_SHARE = 1e-4
 _Z_LIMIT = 4.0
 
+# Expectations on the log scale, where a label's effect is about 1: what one standard deviation of
+# a number adds, and what nothing explains. They set the penalty, which fades as the rows grow.
+_NUMBER_EFFECT = 0.1
+_NOISE_VARIANCE = 0.1
+
 
 @dataclass(eq=False)
 class TrainedPredictor(Stage):
@@ -100,8 +105,7 @@ class InjuryPredictor(Trainer):
         if self.regressor:
             model = self.regressor.fit(preprocessor.assemble(encoded))
         else:
-            learner = LinearRegression(regParam=1e-5, standardization=False, weightCol="n")
-            model = learner.fit(preprocessor.assemble(_group_means(encoded, preprocessor)))
+            model = _linear_weights(encoded, preprocessor)
         return Regression(preprocessor, model, PREDICTED_DAYS, log_scale=True)
 
     def _fit_bands(self, rows: DataFrame, regressor: Regression) -> BandClassifier:
@@ -113,23 +117,34 @@ class InjuryPredictor(Trainer):
             .agg(F.count("*").alias("n"))
         )
         unscaled = FittedPreprocessor(dict.fromkeys(evidence, (0.0, 1.0)), {})
-        labelled, present = band_examples(unscaled.transform(cells))
+        classes, sizes = with_class_labels(cells)
         learner = self.classifier or LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-3)
-        model = learner.fit(labelled, {learner.weightCol: "n"})
-        return BandClassifier(unscaled, model, present, self.bands)
+        model = learner.fit(unscaled.transform(classes), {learner.weightCol: "n"})
+        return BandClassifier(unscaled, model, list(sizes), self.bands)
 
 
-def _group_means(encoded: DataFrame, preprocessor: FittedPreprocessor) -> DataFrame:
-    """Average the rows that have the same labels and similar numbers, counting them in ``n``.
+def _linear_weights(encoded: DataFrame, preprocessor: FittedPreprocessor) -> list[float]:
+    """Ridge regression on the means of rows that have the same labels and similar numbers.
 
     A linear relation holds for the means as it does for the rows, so weighted least squares on
     them estimates the same weights (Prais and Aitchison, 1954) from far fewer examples.
+
+    Numbers are held back harder than labels. The risk index is made from the labels, and would
+    otherwise take over their effect and lose it again for a spelling that has no factor.
     """
     numbers = [f"{name}_z" for name in preprocessor.scales]
     slots = columns(f"{name}_slot" for name in preprocessor.n_labels)
     steps = [F.rint(column(name)).alias(f"{name}_step") for name in numbers]
-    means = [F.avg(column(name)).alias(name) for name in (*numbers, "label")]
-    return materialize(encoded.groupBy(*slots, *steps).agg(F.count("*").alias("n"), *means))
+    means = [(F.avg(column(name)) * _NUMBER_EFFECT).alias(name) for name in numbers]
+    groups = materialize(
+        encoded.groupBy(*slots, *steps).agg(F.count("*").alias("n"), F.avg("label").alias("label"), *means)
+    )
+    penalty = _NOISE_VARIANCE / preprocessor.n_rows
+    learner = LinearRegression(regParam=penalty, standardization=False, weightCol="n")
+    model = learner.fit(preprocessor.assemble(groups))
+    weights = model.coefficients.toArray().copy()
+    weights[: len(numbers)] *= _NUMBER_EFFECT
+    return [model.intercept, *weights.tolist()]
 
 
 def _band_evidence(regressor: Regression) -> dict[str, Column]:

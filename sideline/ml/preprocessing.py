@@ -38,12 +38,14 @@ class FittedPreprocessor(Stage):
 
     ``scales`` maps each numeric column to its training mean and deviation, ``n_labels`` each label
     column to its number of indicators, and ``slots`` tells which of them a label sets.
+    ``n_rows`` is the number of rows that all this was learnt from.
     """
 
     scales: Mapping[str, Sequence[float]]
     n_labels: Mapping[str, int]
     slots: TermTable | None = None
     z_limit: float | None = None
+    n_rows: float = 0
 
     @property
     def n_features(self) -> int:
@@ -89,17 +91,31 @@ class FittedPreprocessor(Stage):
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
         return assembler.transform(rows).drop(*numbers, *labels, *indicators)
 
+    def sparse_form(self) -> list[Column]:
+        """The ``positions`` and ``values`` of an encoded row's features, after an intercept at 0."""
+        values = ["1D", *[quoted(f"{name}_z") for name in self.scales]]
+        positions, start = [str(position) for position in range(len(values))], len(values)
+        for name, size in self.n_labels.items():
+            slot = quoted(f"{name}_slot")
+            positions.append(f"coalesce({start} + {slot}, 0)")
+            values.append(f"double({slot} IS NOT NULL)")
+            start += size
+        arrays = {"positions": positions, "values": values}
+        return [F.expr(f"array({', '.join(parts)})").alias(name) for name, parts in arrays.items()]
+
     def linear_score(self, weights: Sequence[float]) -> Column:
         """An intercept and one weight per feature, applied to rows from :meth:`encode`.
 
         This is plain arithmetic in generated code, many times faster than building vectors.
         """
-        remaining = map(double_sql, weights)
-        terms = [next(remaining)]
-        terms += [f"{next(remaining)} * {quoted(f'{name}_z')}" for name in self.scales]
+        remaining = map(float, weights)
+        terms = [double_sql(next(remaining))]
+        terms += [f"{double_sql(next(remaining))} * {quoted(name + '_z')}" for name in self.scales]
         for name, size in self.n_labels.items():
-            by_slot = ", ".join([*islice(remaining, size), "0D"])
-            terms.append(f"array({by_slot})[coalesce({quoted(f'{name}_slot')}, {size})]")
+            # As one text, the weights parse quickly; the optimizer folds them to a constant array.
+            listed = ",".join(map(repr, [*islice(remaining, size), 0.0]))
+            by_slot = f"CAST(split('{listed}', ',') AS array<double>)"
+            terms.append(f"{by_slot}[coalesce({quoted(name + '_slot')}, {size})]")
         return F.expr(" + ".join(terms))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -127,10 +143,10 @@ class Preprocessor(Trainer):
         labels = [name for name in self.inputs if name not in numbers]
         weight = column(self.weight) if self.weight else F.lit(1)
         rows = dataset.withColumn("_weight", weight.cast("double"))
-        scales, (n_labels, slots) = run_together(
+        (n_rows, scales), (n_labels, slots) = run_together(
             rows.sparkSession, [lambda: _scales(rows, numbers), lambda: self._slots(rows, labels)]
         )
-        return FittedPreprocessor(scales, n_labels, slots, self.z_limit)
+        return FittedPreprocessor(scales, n_labels, slots, self.z_limit, n_rows)
 
     def _slots(self, rows: DataFrame, labels: list[str]) -> tuple[dict[str, int], TermTable | None]:
         if not labels:
@@ -171,7 +187,8 @@ def _number_as_table(terms: DataFrame, labels: list[str]) -> tuple[dict, TermTab
     return dict(zip(labels, n_labels, strict=True)), TermTable(slots, n_bytes)
 
 
-def _scales(rows: DataFrame, numbers: list[str]) -> dict[str, tuple[float, float]]:
+def _scales(rows: DataFrame, numbers: list[str]) -> tuple[float, dict]:
+    """The number of rows, and each number's mean and deviation."""
     figures = [
         F.struct(weighted_mean(name, "_weight"), squared_deviations(name, "_weight"))
         for name in numbers
@@ -180,7 +197,7 @@ def _scales(rows: DataFrame, numbers: list[str]) -> dict[str, tuple[float, float
     n_rows, *found = values.agg(F.sum("_weight"), *figures).first()
     if not n_rows:
         raise ValueError("There are no training rows to learn from.")
-    return {
+    return n_rows, {
         name: (mean or 0.0, math.sqrt(squares / (n_rows - 1)) if n_rows > 1 else 0.0)
         for name, (mean, squares) in zip(numbers, found, strict=True)
     }

@@ -1,0 +1,118 @@
+"""Multinomial logistic regression on sparse, counted examples, solved to a stated precision.
+
+MLlib searches in units of each feature's deviation. With an equal penalty on all weights, that
+makes the problem steeper the rarer the rarest label is: it needs hundreds of passes for a hundred
+thousand rows, and more for more. Scaled by the true curvature instead, the same L-BFGS search
+takes about twenty whatever the size. Each is one Spark job that returns one row per weight.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+
+
+class SoftmaxFit(NamedTuple):
+    """Each class's intercept and feature weights, and how the search for them ended."""
+
+    weights: list[list[float]]
+    iterations: int
+    converged: bool
+
+
+class _Point(NamedTuple):
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+def fit_softmax(
+    examples: DataFrame,
+    n_features: int,
+    class_sizes: Sequence[int],
+    penalty: float,
+    tolerance: float,
+    max_iterations: int,
+) -> SoftmaxFit:
+    """Minimize the mean log loss plus ``penalty`` times the sum of squared feature weights.
+
+    ``examples`` holds equally long arrays of ``positions`` (0 being the intercept) and ``values``,
+    the class ``label`` and a count ``n``. The fit has converged once the gradient is shorter than
+    ``tolerance``, which puts the weights within about ``tolerance / penalty`` of the optimum.
+    """
+    if penalty <= 0:
+        raise ValueError(f"The optimum is only unique with a penalty above 0, not {penalty}.")
+    n_rows = sum(class_sizes)
+    stiffness = np.full((1 + n_features, len(class_sizes)), 2.0 * penalty)
+    stiffness[0] = 0
+
+    def evaluate(weights: np.ndarray) -> _Point:
+        loss, gradient, curvature = _sums(examples, weights) / n_rows
+        total = loss.sum() + (stiffness * weights**2).sum() / 2
+        return _Point(weights, total, gradient + stiffness * weights, curvature + stiffness)
+
+    start = np.zeros_like(stiffness)
+    start[0] = np.log(class_sizes) - np.log(class_sizes).mean()
+    point, steps = evaluate(start), deque(maxlen=_REMEMBERED_STEPS)
+    iterations, length = 0, 1.0
+    while np.linalg.norm(point.gradient) >= tolerance and iterations < max_iterations:
+        step = length * _direction(point, steps)
+        trial = evaluate(point.weights + step)
+        iterations += 1
+        if trial.loss <= point.loss + _SUFFICIENT_DECREASE * np.vdot(point.gradient, step):
+            steps.append((step, trial.gradient - point.gradient))
+            point, length = trial, 1.0
+        else:
+            length /= 2
+    converged = bool(np.linalg.norm(point.gradient) < tolerance)
+    return SoftmaxFit(point.weights.T.tolist(), iterations, converged)
+
+
+def _direction(point: _Point, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Nocedal's two-loop recursion, starting from the diagonal of the Hessian."""
+    direction, shares = -point.gradient, []
+    for step, change in reversed(steps):
+        shares.append(np.vdot(step, direction) / np.vdot(step, change))
+        direction -= shares[-1] * change
+    direction /= point.curvature
+    for step, change in steps:
+        direction += (shares.pop() - np.vdot(change, direction) / np.vdot(step, change)) * step
+    return direction
+
+
+def _sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The log loss and its first and second derivatives by each weight, summed over the examples."""
+
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, curvature = sums = np.zeros((3, *weights.shape))
+        for batch in filter(len, batches):
+            positions, values = (
+                batch[name].flatten().to_numpy().reshape(len(batch), -1)
+                for name in ("positions", "values")
+            )
+            n, values = batch["n"].to_numpy()[:, None], values[:, :, None]
+            actual = batch["label"].to_numpy()[:, None] == np.arange(weights.shape[1])
+            scores = (values * weights[positions]).sum(axis=1)
+            log_odds = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            odds = np.exp(log_odds)
+            loss[0] -= (n * actual * log_odds).sum(axis=0)
+            np.add.at(gradient, positions, values * (n * (odds - actual))[:, None])
+            np.add.at(curvature, positions, values**2 * (n * odds * (1 - odds))[:, None])
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums.reshape(3, -1)[:, touched]], names)
+
+    names = ["weight", "loss", "gradient", "curvature"]
+    parts = examples.mapInArrow(in_partition, "weight long, loss double, gradient double, curvature double")
+    index, *figures = parts.groupBy("weight").sum(*names[1:]).toArrow().columns
+    totals = np.zeros((3, weights.size))
+    totals[:, index.to_numpy()] = [figure.to_numpy() for figure in figures]
+    return totals.reshape(3, *weights.shape)

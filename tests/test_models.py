@@ -39,10 +39,11 @@ USUAL_DAYS = {"Knock": 3, "Sprain": 15, "Tear": 50, "Rupture": 200}
 @pytest.fixture(scope="module")
 def reports(spark):
     chance = random.Random(4)
-    rows = [
-        (f"{chance.randint(18, 35)} years", chance.choice(["Keeper", "Striker", None]), injury, f"{days + chance.randint(-1, 1)} days")
-        for injury, days in list(USUAL_DAYS.items()) * 40
-    ]
+    rows = []
+    for injury, days in USUAL_DAYS.items():
+        for noise in [-1, 0, 0, 1] * 10:
+            age, position = chance.randint(18, 35), chance.choice(["Keeper", "Striker", None])
+            rows.append((f"{age} years", position, injury, f"{days + noise} days"))
     return spark.createDataFrame([*rows, ("1999", "", "Knock", "Unknown")], RAW).coalesce(2)
 
 
