@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from sideline.injuries import CORE_INPUTS, UNITS, examples
+from sideline.injuries import CORE_INPUTS, DELIVERY_SCHEMA, UNIT_COLUMNS, UNITS, examples
 from sideline.jobs.dashboard import publish_dashboard
 from sideline.jobs.explore import explore_files
 from sideline.jobs.ingest import DatasetError, ingest_dataset
@@ -21,6 +21,8 @@ from sideline.runtime import build_session
 from sideline.sources.csv_files import read_csv
 from sideline.sources.filesystem import FileSystem
 from sideline.sources.versions import Version, publish_table
+from sideline.streaming.delivery import catch_up, start
+from sideline.streaming.ingest import clean_arriving_files
 
 
 def _clean(options: argparse.Namespace) -> None:
@@ -36,9 +38,23 @@ def _clean(options: argparse.Namespace) -> None:
     _announce(loaded)
 
 
+def _watch(options: argparse.Namespace) -> None:
+    """Clean injury files as they arrive in a folder, taking each in once."""
+    spark = build_session()
+    writer = clean_arriving_files(
+        spark, options.dataset, options.output, DELIVERY_SCHEMA, UNIT_COLUMNS
+    )
+    if options.once:
+        catch_up(spark, writer)
+    else:
+        start(spark, writer.trigger(processingTime=options.every)).awaitTermination()
+
+
 def _explore(options: argparse.Namespace) -> None:
     """Report the size, gaps, duplicates, distributions and correlations of CSV files."""
-    report = explore_files(build_session(), options.dataset, options.output, options.units, options.ids)
+    report = explore_files(
+        build_session(), options.dataset, options.output, options.units, options.ids
+    )
     report.table("shape").show()
     _announce(report)
 
@@ -93,11 +109,15 @@ def _read(path: str) -> DataFrame:
 
 
 def _announce(version: Version) -> None:
-    print(f"Published version {version.number} of {version.root}: {', '.join(sorted(version.parts))}")
+    print(
+        f"Published version {version.number} of {version.root}: {', '.join(sorted(version.parts))}"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sideline", description=__doc__, fromfile_prefix_chars="@")
+    parser = argparse.ArgumentParser(
+        prog="sideline", description=__doc__, fromfile_prefix_chars="@"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     paths = {
         "dataset": "a file, folder or pattern to read",
@@ -105,7 +125,9 @@ def _parser() -> argparse.ArgumentParser:
         "model": "the model folder",
     }
 
-    def command(run: Callable[[argparse.Namespace], None], *arguments: str) -> argparse.ArgumentParser:
+    def command(
+        run: Callable[[argparse.Namespace], None], *arguments: str
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name in arguments:
@@ -115,8 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     units = {"nargs": "*", "default": UNITS, "help": "units that mark a text column as numeric"}
     clean = command(_clean, "dataset", "output")
     clean.add_argument("--units", **units)
-    clean.add_argument("--convert", nargs="+", default=(), help="columns to make numeric in any case")
+    clean.add_argument(
+        "--convert", nargs="+", default=(), help="columns to make numeric in any case"
+    )
     clean.add_argument("--require", nargs="+", default=(), help="columns that must hold numbers")
+    watch = command(_watch, "dataset", "output")
+    watch.add_argument("--every", default="1 minute", help="how often to look for new files")
+    watch.add_argument("--once", action="store_true", help="take in what has arrived, then stop")
     explore = command(_explore, "dataset", "output")
     explore.add_argument("--units", **units)
     explore.add_argument("--ids", nargs="+", default=(), help="key columns to leave out of charts")
@@ -127,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_score, "dataset", "model", "output")
     command(_dashboard, "dataset", "output")
     query = command(_query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the command queries")
+    query.add_argument(
+        "name", choices=named_queries(), metavar="name", help="see the command queries"
+    )
     query.add_argument("data_dir", help="the folder that holds the tables")
     query.add_argument("--output", help=paths["output"])
     command(_queries)

@@ -24,6 +24,7 @@ class Explorer:
 
     ``df`` is the table under standard names. With ``units``, the text columns that carry them are
     numbers in it. ``ids`` names the key columns, which are left out of charts and statistics.
+    Inside a ``with`` block the table is cached, so that files are parsed once for all reports.
     """
 
     def __init__(
@@ -35,12 +36,21 @@ class Explorer:
         spark: SparkSession | None = None,
     ) -> None:
         if not isinstance(source, DataFrame):
-            source = read_csv(spark or SparkSession.active(), str(source), skip_malformed=skip_malformed)
+            source = read_csv(
+                spark or SparkSession.active(), str(source), skip_malformed=skip_malformed
+            )
         self.raw = standardize_columns(source)
         self.ids = [standard_name(name) for name in ids]
         self.unit_columns = choose_unit_columns(self.raw, units) if units else []
         self.df = extract_numbers(self.raw, self.unit_columns)
 
+    def __enter__(self) -> Explorer:
+        self.raw.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.raw.unpersist()
+
     def head(self, n: int = 5) -> DataFrame:
         """The rows with the lowest ids, or any ``n`` rows if there are no ids."""
         order = [column(name).asc_nulls_last() for name in self.ids]

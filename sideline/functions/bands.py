@@ -30,7 +30,9 @@ class Bands:
     @classmethod
     def of(cls, bands: Bands | Mapping[str, Sequence]) -> Bands:
         """Bands as they are, or rebuilt from the mapping that they are stored as."""
-        return bands if isinstance(bands, Bands) else cls(tuple(bands["labels"]), tuple(bands["edges"]))
+        return bands if isinstance(bands, Bands) else cls(
+            tuple(bands["labels"]), tuple(bands["edges"])
+        )
 
     def __len__(self) -> int:
         return len(self.labels)

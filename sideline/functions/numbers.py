@@ -28,7 +28,9 @@ def localized_number(text: Column | str, decimal_mark: Column) -> Column:
     """
     with_decimal_comma = F.translate(text, ",.", ".")
     with_decimal_point = F.translate(text, ",", "")
-    return first_number(F.when(decimal_mark == ",", with_decimal_comma).otherwise(with_decimal_point))
+    return first_number(
+        F.when(decimal_mark == ",", with_decimal_comma).otherwise(with_decimal_point)
+    )
 
 
 def is_unreadable(text: Column) -> Column:

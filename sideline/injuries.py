@@ -53,7 +53,7 @@ REQUEST_SCHEMA = StructType(
 
 
 def with_numbers(records: DataFrame) -> DataFrame:
-    """The records with whichever unit columns they have read as numbers, without a detection pass."""
+    """Read whichever unit columns the records have as numbers, without a detection pass."""
     return extract_numbers(records, [name for name in UNIT_COLUMNS if name in records.columns])
 
 
@@ -63,5 +63,5 @@ def with_target(records: DataFrame) -> DataFrame:
 
 
 def examples(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Key, days and the columns in ``keep`` for each record whose days are known, once per record."""
+    """Key, days and the columns in ``keep``, once for each record whose days are known."""
     return with_target(records).select(KEY, TARGET, *keep).distinct()

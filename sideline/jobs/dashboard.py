@@ -19,7 +19,9 @@ SECTIONS = ("season", "league", "player_position", "injury")
 LABELS_PER_DOCUMENT = 2_000
 
 
-def publish_dashboard(raw: DataFrame, output_dir: str, sections: Sequence[str] = SECTIONS) -> Version:
+def publish_dashboard(
+    raw: DataFrame, output_dir: str, sections: Sequence[str] = SECTIONS
+) -> Version:
     """Publish the cleaned ``records``, the ``kpis``, and those KPIs again as JSON ``documents``.
 
     Each document is one file with one JSON object, ``{"kpis": [...]}``, small enough for a browser.
@@ -36,14 +38,20 @@ def _write_documents(kpis: DataFrame, folder: str) -> list[str]:
     """Write each section's labels, largest first, and return the files' paths within the folder."""
     pages = paginate(kpis, [F.desc("n_records"), F.asc("label")], LABELS_PER_DOCUMENT, ["section"])
     entry = F.struct("place", *kpis.drop("section").columns)
-    documents = pages.groupBy("section", "page_no").agg(F.sort_array(F.collect_list(entry)).alias("kpis"))
+    documents = pages.groupBy("section", "page_no").agg(
+        F.sort_array(F.collect_list(entry)).alias("kpis")
+    )
     documents.write.partitionBy("section", "page_no").json(folder, ignoreNullFields=False)
-    written = kpis.sparkSession.read.text(literal_path(folder), recursiveFileLookup=True).inputFiles()
+    written = kpis.sparkSession.read.text(
+        literal_path(folder), recursiveFileLookup=True
+    ).inputFiles()
     return sorted("/".join(unquote(path).split("/")[-3:]) for path in written)
 
 
 def publish_pages(
-    records: DataFrame, order: Sequence[Column], keys: Sequence[str], output_dir: str, page_size: int = 50
+    records: DataFrame, order: Sequence[
+        Column
+    ], keys: Sequence[str], output_dir: str, page_size: int = 50
 ) -> Version:
     """Publish the sorted ``records`` with their page numbers, and an ``index`` of the pages.
 

@@ -18,7 +18,6 @@ from sideline.runtime import cached
 from sideline.sources.csv_checks import infer_column_types, schema_from
 from sideline.sources.csv_files import read_files
 from sideline.sources.csv_text import accepted, parse_files
-from sideline.sources.deliveries import file_id_in
 from sideline.sources.versions import Version, VersionedFolder
 
 
@@ -31,24 +30,26 @@ def explore_files(
     schema: StructType | None = None,
     convert: Sequence[str] = (),
 ) -> Version:
-    """Publish ``preview``, ``shape``, ``nulls``, ``missing``, ``distributions`` and ``correlation``.
+    """Parse the files once and publish one table per section of the report.
 
-    ``missing`` has each column's share of nulls per file, which shows who left what out. The last
-    two cover the columns that are numeric after cleaning, other than the ids, if there are any.
+    The sections are ``preview``, ``shape``, ``nulls`` and ``missing``, which has each column's
+    share of nulls per file and so shows who left what out. ``distributions`` and ``correlation``
+    follow if any columns other than the ids are numeric after cleaning.
     """
     files = read_files(spark, dataset_path)
     records = accepted(parse_files(files, schema or schema_from(infer_column_types(files))))
     with cached(clean(records, units, convert)) as rows:
         explorer = Explorer(rows.drop("_file"), ids=ids)
-        file = F.coalesce(file_id_in("_file").cast("string"), "_file").alias("file")
         sections = {
             "preview": explorer.head(),
             "shape": duplicate_rows(explorer.df),
             "nulls": null_counts(explorer.df),
-            "missing": missing_shares(rows, ["_file"]).select(file, "*").drop("_file"),
+            "missing": missing_shares(rows, ["_file"]).withColumnRenamed("_file", "source_file"),
         }
         if numeric_columns(explorer.df, explorer.ids):
-            sections |= {chart: explorer.visualize(chart) for chart in ("distributions", "correlation")}
+            sections |= {
+                chart: explorer.visualize(chart) for chart in ("distributions", "correlation")
+            }
         with VersionedFolder(spark, report_dir).publish() as draft:
             draft.write_all(sections)
     return draft
@@ -63,7 +64,7 @@ def report_figures(report: Version) -> DataFrame:
         "nulls": ("column_name", nothing, "null_count"),
         "distributions": ("column_name", F.col("bin"), "n"),
         "correlation": ("column_a", F.col("column_b"), "correlation"),
-        "missing": ("column_name", F.col("file"), "null_fraction"),
+        "missing": ("column_name", F.col("source_file"), "null_fraction"),
     }
     tables = {section: report.table(section) for section in layouts if section in report.parts}
     counts = [F.col(name).alias(item) for item, name in sizes.items()]

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.operators.measures import measures_of, merge_moments, moments, with_std_dev
+from sideline.sources.tables import small_table
 from sideline.sources.versions import VersionedFolder
 
+_HISTORY = (
+    "batch_id string, column_name string, n bigint, null_count bigint, mean_value double, "
+    "std_dev double, min_value double, max_value double"
+)
+
 
 class RunningProfile:
     """Stores the moments of every numeric column as they stand after each batch."""
@@ -18,7 +24,7 @@ class RunningProfile:
         self._folder = VersionedFolder(spark, folder)
 
     def add(self, batch: DataFrame, batch_id: str, exclude: Collection[str] = ()) -> bool:
-        """Fold a batch into the profile. Returns false, and reads nothing, if its id is already in."""
+        """Fold a batch into the profile. Returns false, reading nothing, if its id is known."""
         if batch_id in self._folder.latest().notes.get("batches", []):
             return False
         with self._folder.publish(inherit=True) as draft:
@@ -26,7 +32,9 @@ class RunningProfile:
             state = moments(measures_of(batch, exclude))
             if earlier:
                 state = merge_moments(draft.newest_part("moments").drop("batch_id"), state)
-            draft.write("moments", state.select(F.lit(batch_id).alias("batch_id"), "*"), append=True)
+            draft.write(
+                "moments", state.select(F.lit(batch_id).alias("batch_id"), "*"), append=True
+            )
             earlier.append(batch_id)
         return True
 
@@ -35,5 +43,8 @@ class RunningProfile:
         return with_std_dev(self._folder.current().newest_part("moments")).drop("batch_id")
 
     def history(self) -> DataFrame:
-        """The profile as it stood after each ``batch_id``."""
-        return with_std_dev(self._folder.current().table("moments"))
+        """The profile as it stood after each ``batch_id``; empty before the first."""
+        stored = self._folder.latest()
+        if stored.number == 0:
+            return small_table(stored.spark, [], _HISTORY)
+        return with_std_dev(stored.table("moments"))

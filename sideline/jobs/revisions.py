@@ -37,7 +37,7 @@ class RevisedTable:
         self.pending_batches = pending_batches
 
     def create(self, records: DataFrame) -> None:
-        """Store the cleaned records unless the table exists, so that a rerun keeps its revisions."""
+        """Store the cleaned records unless the table exists; a rerun keeps its revisions."""
         if self.folder.latest().number == 0:
             with self.folder.publish() as draft:
                 self._settle(draft, as_originals(records))
@@ -51,7 +51,9 @@ class RevisedTable:
     def add_batch(self, draft: Draft, revisions: DataFrame) -> None:
         """Add cleaned revisions to a draft of this table's folder, rewriting it only when due."""
         self._add_pending(draft, revisions)
-        too_many_rows = draft.table("pending").count() > self.pending_share * draft.notes["n_settled"]
+        too_many_rows = draft.table("pending").count() > self.pending_share * draft.notes[
+            "n_settled"
+        ]
         if too_many_rows or len(draft.parts["pending"]) > self.pending_batches:
             self._settle(draft, self._versions(draft))
 

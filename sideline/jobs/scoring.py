@@ -21,19 +21,21 @@ def score_table(model: Transformer, cases: DataFrame, output_dir: str) -> Versio
 
 
 def answer_requests(model: Transformer, requests: DataFrame, output_dir: str) -> Version:
-    """Add each request that the folder has not seen yet to its ``results`` or its ``quarantine``."""
+    """Add each request that the folder has not seen yet to ``results`` or ``quarantine``."""
     require_trained(model)
     with VersionedFolder(requests.sparkSession, output_dir).publish(inherit=True) as draft:
         unanswered = requests.dropDuplicates(["request_id"])
         if draft.parts:
-            scored, refused = (draft.table(name).select("request_id") for name in ("results", "quarantine"))
+            scored, refused = (
+                draft.table(name).select("request_id") for name in ("results", "quarantine")
+            )
             unanswered = unanswered.join(scored.union(refused), "request_id", "left_anti")
         append_answers(model, draft, unanswered)
     return draft
 
 
 def append_answers(model: Transformer, draft: Draft, requests: DataFrame) -> None:
-    """Append the readable requests' results, and the other payloads with their ``reject_reason``."""
+    """Append the readable requests' results, and the others with their ``reject_reason``."""
     refused = F.isnotnull("reject_reason")
     scored = model.transform(parse_records(requests, REQUEST_SCHEMA))
     tables = {

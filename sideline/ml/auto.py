@@ -55,7 +55,9 @@ class DerivedNumbers(Stage):
     formulas: Mapping[str, str]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns({name: F.expr(formula) for name, formula in self.formulas.items()})
+        return dataset.withColumns(
+            {name: F.expr(formula) for name, formula in self.formulas.items()}
+        )
 
 
 class AutoModel(NamedTuple):
@@ -102,7 +104,9 @@ def auto_regress(
         unused = {target: "target", **dict.fromkeys(ids, "id"), **_unusable(rows, fields)}
         features = [_feature_name(field) for field in fields if field.name not in unused]
         if not features:
-            raise ValueError(f"No column can be used to predict {target!r}: {unused}")
+            # With nothing to go by, a constant input makes every candidate predict the mean.
+            derived, features = DerivedNumbers({"_constant": "0D"}), ["_constant"]
+            rows = derived.transform(labelled)
         preprocessing = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT)
         errors = _validation_errors(rows, target, ids[0], preprocessing, candidates)
         winner = min(errors, key=lambda name: errors[name] or 0.0)
@@ -129,7 +133,11 @@ def _feature_name(field: StructField) -> str:
 
 def _unusable(rows: DataFrame, fields: Sequence[StructField]) -> dict[str, str]:
     """The reason for each column that a model could learn nothing from."""
-    supported = [field for field in fields if isinstance(field.dataType, (NumericType, StringType, *_AS_NUMBER))]
+    supported = [
+        field
+        for field in fields
+        if isinstance(field.dataType, (NumericType, StringType, *_AS_NUMBER))
+    ]
     reasons = {field.name: "unsupported_type" for field in fields if field not in supported}
     if supported:
         texts, names = text_columns(rows), {_feature_name(field): field.name for field in supported}
@@ -156,7 +164,9 @@ def _vectors(encoded: DataFrame, target: str) -> DataFrame:
 
 
 def _validation_errors(
-    rows: DataFrame, target: str, key: str, preprocessing: Preprocessor, candidates: Mapping[str, Estimator]
+    rows: DataFrame, target: str, key: str, preprocessing: Preprocessor, candidates: Mapping[
+        str, Estimator
+    ]
 ) -> dict[str, float | None]:
     """Each candidate's mean absolute error, or null if the rows are too few to be divided."""
     validates = F.coalesce(is_holdout(key, seed="validation"), F.lit(False))
@@ -170,5 +180,7 @@ def _validation_errors(
         return predicted.selectExpr("avg(abs(prediction - label))").first()[0]
 
     with cached(_vectors(encoded.where(~validates), target)) as fitting:
-        errors = run_together(rows.sparkSession, [partial(error_of, each) for each in candidates.values()])
+        errors = run_together(
+            rows.sparkSession, [partial(error_of, each) for each in candidates.values()]
+        )
     return dict(zip(candidates, errors, strict=True))

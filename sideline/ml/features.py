@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column, columns
+from sideline.functions.labels import plain_label
+from sideline.functions.units import IN_CENTIMETRES, IN_KILOGRAMS
 from sideline.injuries import AGE_RANGE, HEIGHT_RANGE, LABELS, OUTCOMES, WEIGHT_RANGE
 from sideline.ml.stages import Stage, refuse_leakage
 from sideline.ml.terms import TermTable
@@ -17,9 +19,6 @@ from sideline.operators.validation import Range
 
 RISK_INDEX = "composite_risk_index"
 
-KILOGRAMS_PER_POUND = 0.45359237
-CENTIMETRES_PER_METRE = 100
-
 
 @dataclass(eq=False)
 class RiskIndex(Stage):
@@ -63,27 +62,21 @@ def _years(age: Column) -> Column:
 
 
 def _kilograms(weight: Column) -> Column:
-    return _plausible(weight, WEIGHT_RANGE, KILOGRAMS_PER_POUND)
+    return _plausible(weight, WEIGHT_RANGE, IN_KILOGRAMS["lb"])
 
 
 def _centimetres(height: Column) -> Column:
-    return _plausible(height, HEIGHT_RANGE, CENTIMETRES_PER_METRE)
+    return _plausible(height, HEIGHT_RANGE, IN_CENTIMETRES["m"])
 
 
 def _body_mass_index(weight: Column, height: Column) -> Column:
-    return _kilograms(weight) / (_centimetres(height) / CENTIMETRES_PER_METRE) ** 2
+    return _kilograms(weight) / (_centimetres(height) / IN_CENTIMETRES["m"]) ** 2
 
 
 def _log_risk(index: Column, age: Column) -> Column:
     return F.when(AGE_RANGE.holds(age), F.log(index))
 
 
-def plain_label(text: Column) -> Column:
-    """A label without its case, spare white space and closing remark in brackets; null if empty."""
-    words = F.regexp_replace(text, r"\([^()]*+\)[\s\xA0]*+\z|[\s\xA0]++", " ")
-    return F.nullif(F.lower(F.trim(words)), F.lit(""))
-
-
 def _is_recurrence(injury: Column) -> Column:
     return injury.rlike(r"(?i)\(again\)").cast("double")
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import column, columns
 from sideline.injuries import TARGET
 from sideline.ml.evaluation import mean_absolute_error
+from sideline.runtime import cached
 from sideline.sources.tables import small_table
 
-ROWS_PER_RING = 10_000
+ROWS_PER_RING = 1_000
 
 
 def with_donors(rows: DataFrame, names: Sequence[str], key: str, seed: int = 42) -> DataFrame:
@@ -24,9 +25,13 @@ def with_donors(rows: DataFrame, names: Sequence[str], key: str, seed: int = 42)
     """
     lot = F.xxhash64(F.lit(seed), column(key))
     n_rings = rows.count() // ROWS_PER_RING + 1
-    ring = Window.partitionBy(F.pmod(lot, F.lit(n_rings))).orderBy(lot, column(key))
+    dealt = rows.withColumn("_ring", F.pmod(lot, F.lit(n_rings)))
+    ring = Window.partitionBy("_ring").orderBy(lot, column(key))
     values = F.struct(*columns(names))
-    return rows.withColumn("donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
+    donor = F.coalesce(F.lead(values).over(ring), F.first(values).over(ring))
+    # A stated number of partitions is not merged afterwards; the scoring that follows needs them.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(partitions, "_ring").withColumn("donor", donor).drop("_ring")
 
 
 def permutation_importance(
@@ -36,14 +41,16 @@ def permutation_importance(
     variants = [None, *features]
     shuffled = F.col("_shuffled")
     swapped = {
-        name: F.when(shuffled == name, F.col("donor")[name]).otherwise(column(name)) for name in features
+        name: F.when(
+            shuffled == name, F.col("donor")[name]
+        ).otherwise(column(name)) for name in features
     }
-    trials = (
-        with_donors(holdout.select(*columns([key, TARGET, *features])), features, key, seed)
-        .withColumn("_shuffled", F.explode(F.lit(variants)))
-        .withColumns(swapped)
-    )
-    errors = dict(model.transform(trials).groupBy(shuffled).agg(mean_absolute_error()).collect())
+    with cached(holdout.select(*columns([key, TARGET, *features]))) as rows:
+        trials = with_donors(rows, features, key, seed).withColumn(
+            "_shuffled", F.explode(F.lit(variants))
+        )
+        scored = model.transform(trials.withColumns(swapped))
+        errors = dict(scored.groupBy(shuffled).agg(mean_absolute_error()).collect())
     if not errors:
         raise ValueError("There are no holdout rows to measure the features on.")
     base = errors[None]

@@ -38,7 +38,9 @@ def days_cells(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_ridges(cells: DataFrame, inputs: Sequence[str], penalties: Sequence[float]) -> list[Regression]:
+def fit_ridges(
+    cells: DataFrame, inputs: Sequence[str], penalties: Sequence[float]
+) -> list[Regression]:
     """Fit preprocessing to :func:`days_cells`, and on top of it one ridge model per penalty."""
     preprocessor = Preprocessor(inputs, weight="n").fit(cells)
     vectors = materialize(preprocessor.transform(cells).select("features", "label", "n"))
@@ -46,7 +48,13 @@ def fit_ridges(cells: DataFrame, inputs: Sequence[str], penalties: Sequence[floa
     variance = squared_deviations("label", "n") / F.sum("n")
     deviation = math.sqrt(vectors.agg(variance).first()[0])
     learners = [
-        LinearRegression(regParam=penalty * deviation, standardization=False, weightCol="n", tol=1e-12, maxIter=1000)
+        LinearRegression(
+            regParam=penalty * deviation,
+            standardization=False,
+            weightCol="n",
+            tol=1e-12,
+            maxIter=1000,
+        )
         for penalty in penalties
     ]
     return [Regression(preprocessor, learner.fit(vectors), PREDICTED_DAYS) for learner in learners]
@@ -75,7 +83,7 @@ class DaysRidge(Trainer):
 
 @dataclass(eq=False)
 class BandLogisticModel(Stage):
-    """Adds ``risk_category`` and ``risk_probabilities`` to raw records, and tells how the fit went."""
+    """Adds ``risk_category`` and ``risk_probabilities`` to raw records."""
 
     cleaner: FrozenCleaner
     classifier: BandClassifier
@@ -86,7 +94,7 @@ class BandLogisticModel(Stage):
         return self.classifier.transform(self.cleaner.transform(dataset))
 
     def weights(self, spark: SparkSession) -> DataFrame:
-        """One ``weight`` per ``term`` and ``risk_category``; a number's is per standard deviation."""
+        """One ``weight`` per ``term`` and ``risk_category``; a number's is per deviation."""
         classifier, preprocessor = self.classifier, self.classifier.preprocessor
         rows = [
             (position, classifier.bands.labels[band], weight)
@@ -96,7 +104,9 @@ class BandLogisticModel(Stage):
         by_position = small_table(spark, rows, "position int, risk_category string, weight double")
 
         leading = ["intercept", *preprocessor.scales]
-        terms, start = small_table(spark, enumerate(leading), "position int, term string"), len(leading)
+        terms, start = small_table(
+            spark, enumerate(leading), "position int, term string"
+        ), len(leading)
         for name, size in preprocessor.n_labels.items():
             slots = preprocessor.slots.table.where(F.col("column_name") == name)
             terms, start = terms.union(slots.select(F.col("slot") + start, "term")), start + size
@@ -126,7 +136,9 @@ class BandLogistic(Trainer):
         cleaner = input_cleaner(labelled, self.inputs)
         band = self.bands.index_of(F.col(TARGET)).alias("band")
         cells = materialize(
-            cleaner.transform(labelled).groupBy(*columns(self.inputs), band).agg(F.count("*").alias("n"))
+            cleaner.transform(labelled).groupBy(*columns(self.inputs), band).agg(
+                F.count("*").alias("n")
+            )
         )
         preprocessor = Preprocessor(self.inputs, weight="n").fit(cells)
         classes, sizes = with_class_labels(cells)

@@ -37,7 +37,9 @@ def with_band_results(rows: DataFrame, bands: Bands, scores: Sequence[Column]) -
     """
     names = [f"_band{index}" for index in range(len(bands))]
     # Subtracting the top score keeps the exponentials finite, even for a birth year as age.
-    powers = {f"{name}_power": F.expr(f"exp({name} - greatest({', '.join(names)}))") for name in names}
+    powers = {
+        f"{name}_power": F.expr(f"exp({name} - greatest({', '.join(names)}))") for name in names
+    }
     shares = [F.expr(f"{power} / ({' + '.join(powers)})") for power in powers]
     pairs = zip(map(F.lit, bands.labels), shares, strict=True)
     results = {
@@ -70,7 +72,9 @@ class Regression(Stage):
     def predict(self, encoded: DataFrame, into: str | None = None) -> DataFrame:
         """Add the prediction to rows that the preprocessor has already encoded."""
         if isinstance(self.model, Transformer):
-            rows, value = self.model.transform(self.preprocessor.assemble(encoded)), F.col("prediction")
+            rows, value = self.model.transform(
+                self.preprocessor.assemble(encoded)
+            ), F.col("prediction")
         else:
             rows, value = encoded, self.preprocessor.linear_score(self.model)
         name = into or self.output
@@ -108,8 +112,12 @@ class BandClassifier(Stage):
         zeros = [0.0] * (1 + self.preprocessor.n_features)
         if len(self.present) == 1:
             return [zeros]
-        intercepts, slopes = self.model.interceptVector.toArray(), self.model.coefficientMatrix.toArray()
-        rows = [[intercept, *row] for intercept, row in zip(intercepts.tolist(), slopes.tolist(), strict=True)]
+        intercepts = self.model.interceptVector.toArray()
+        slopes = self.model.coefficientMatrix.toArray()
+        rows = [
+            [intercept, *row]
+            for intercept, row in zip(intercepts.tolist(), slopes.tolist(), strict=True)
+        ]
         # A binomial model scores its second class against a first one fixed at zero.
         return [zeros] * (len(self.present) - len(rows)) + rows
 
@@ -118,7 +126,10 @@ class BandClassifier(Stage):
         if isinstance(self.model, Transformer):
             rows = self.model.transform(self.preprocessor.assemble(rows))
             rows = rows.withColumn("probability", vector_to_array("probability"))
-            scores = [F.expr(f"coalesce(ln(probability[{i}]), double('-inf'))") for i in range(len(self.present))]
+            scores = [
+                F.expr(f"coalesce(ln(probability[{i}]), double('-inf'))")
+                for i in range(len(self.present))
+            ]
         else:
             scores = [self.preprocessor.linear_score(weights) for weights in self.model]
         by_band = dict(zip(self.present, scores, strict=True))

@@ -18,13 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.bands import RISK_BANDS, Bands
-from sideline.functions.columns import column, columns, numeric_columns, require_columns
+from sideline.functions.columns import column, columns, numeric_columns, quoted, require_columns
 from sideline.functions.missing import finite
 from sideline.functions.names import standard_names
 from sideline.injuries import CORE_INPUTS, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
 from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
-from sideline.ml.models import BAND_RESULTS, BandClassifier, Regression, keep_with, with_class_labels
+from sideline.ml.models import (
+    BAND_RESULTS,
+    BandClassifier,
+    Regression,
+    keep_with,
+    with_class_labels,
+)
 from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.operators.cleaning import extract_numbers, standardize_columns
@@ -94,13 +100,17 @@ class InjuryPredictor(Trainer):
         cleaner = input_cleaner(labelled, self.inputs, self.units)
         engineer = FeatureEngineer([*self.inputs, RISK_INDEX] if self.risk_index else self.inputs)
         row_wise = PipelineModel([stage for stage in (cleaner, self.risk_index, engineer) if stage])
-        with cached(row_wise.transform(labelled).select(TARGET, *columns(engineer.outputs))) as rows:
+        with cached(
+            row_wise.transform(labelled).select(TARGET, *columns(engineer.outputs))
+        ) as rows:
             regressor = self._fit_days(rows, engineer.outputs)
             classifier = self._fit_bands(rows, regressor) if self.bands else None
         return TrainedPredictor(cleaner, self.risk_index, engineer, regressor, classifier)
 
     def _fit_days(self, rows: DataFrame, features: Sequence[str]) -> Regression:
-        preprocessor = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT).fit(rows)
+        preprocessor = Preprocessor(
+            features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT
+        ).fit(rows)
         encoded = preprocessor.encode(rows).withColumn("label", F.asinh(TARGET))
         if self.regressor:
             model = self.regressor.fit(preprocessor.assemble(encoded))
@@ -118,7 +128,9 @@ class InjuryPredictor(Trainer):
         )
         unscaled = FittedPreprocessor(dict.fromkeys(evidence, (0.0, 1.0)), {})
         classes, sizes = with_class_labels(cells)
-        learner = self.classifier or LogisticRegression(family="multinomial", regParam=1e-4, tol=1e-3)
+        learner = self.classifier or LogisticRegression(
+            family="multinomial", regParam=1e-4, tol=1e-3
+        )
         model = learner.fit(unscaled.transform(classes), {learner.weightCol: "n"})
         return BandClassifier(unscaled, model, list(sizes), self.bands)
 
@@ -134,10 +146,15 @@ def _linear_weights(encoded: DataFrame, preprocessor: FittedPreprocessor) -> lis
     """
     numbers = [f"{name}_z" for name in preprocessor.scales]
     slots = columns(f"{name}_slot" for name in preprocessor.n_labels)
-    steps = [F.rint(column(name)).alias(f"{name}_step") for name in numbers]
+    # Low, middle and high: cut at 0.6 deviations, three groups tell most about a slope.
+    steps = [
+        F.expr(f"int({quoted(name)} > 0.6D) - int({quoted(name)} < -0.6D)") for name in numbers
+    ]
     means = [(F.avg(column(name)) * _NUMBER_EFFECT).alias(name) for name in numbers]
     groups = materialize(
-        encoded.groupBy(*slots, *steps).agg(F.count("*").alias("n"), F.avg("label").alias("label"), *means)
+        encoded.groupBy(*slots, *steps).agg(
+            F.count("*").alias("n"), F.avg("label").alias("label"), *means
+        )
     )
     penalty = _NOISE_VARIANCE / preprocessor.n_rows
     learner = LinearRegression(regParam=penalty, standardization=False, weightCol="n")
@@ -164,7 +181,9 @@ def labelled_rows(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return with_days.where(finite(TARGET).isNotNull())
 
 
-def input_cleaner(training: DataFrame, inputs: Sequence[str], units: Sequence[str] = UNITS) -> FrozenCleaner:
+def input_cleaner(
+    training: DataFrame, inputs: Sequence[str], units: Sequence[str] = UNITS
+) -> FrozenCleaner:
     """Freeze which inputs are numbers. Only unfamiliar text columns need a look at their values."""
     numbers = [name for name in inputs if name in (*UNIT_COLUMNS, *numeric_columns(training))]
     unfamiliar = [name for name in inputs if name not in (*numbers, *LABELS)]

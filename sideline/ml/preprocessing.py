@@ -92,7 +92,7 @@ class FittedPreprocessor(Stage):
         return assembler.transform(rows).drop(*numbers, *labels, *indicators)
 
     def sparse_form(self) -> list[Column]:
-        """The ``positions`` and ``values`` of an encoded row's features, after an intercept at 0."""
+        """The ``positions`` and ``values`` of an encoded row's features; 0 is an intercept."""
         values = ["1D", *[quoted(f"{name}_z") for name in self.scales]]
         positions, start = [str(position) for position in range(len(values))], len(values)
         for name, size in self.n_labels.items():

@@ -54,9 +54,13 @@ def tune_penalty(
     n_test = dict(cells.groupBy("fold").sum("n").collect())
 
     if len(n_test) > 1:
-        errors = run_together(spark, [partial(_fold_errors, cells, fold, inputs, penalties) for fold in n_test])
+        errors = run_together(
+            spark, [partial(_fold_errors, cells, fold, inputs, penalties) for fold in n_test]
+        )
         means = [fmean(by_fold) for by_fold in zip(*errors, strict=True)]
-        best = max(penalty for penalty, mean in zip(penalties, means, strict=True) if mean == min(means))
+        best = max(
+            penalty for penalty, mean in zip(penalties, means, strict=True) if mean == min(means)
+        )
     else:
         errors, best = [[None] * len(penalties) for _ in n_test], max(penalties)
     rows = [
@@ -64,11 +68,15 @@ def tune_penalty(
         for fold, by_penalty in zip(n_test, errors, strict=True)
         for penalty, rmse in zip(penalties, by_penalty, strict=True)
     ]
-    scores = small_table(spark, rows, "penalty double, fold int, n_test bigint, rmse double, best boolean")
+    scores = small_table(
+        spark, rows, "penalty double, fold int, n_test bigint, rmse double, best boolean"
+    )
     return Tuning(scores, best, PipelineModel([cleaner, *fit_ridges(cells, inputs, [best])]))
 
 
-def _fold_errors(cells: DataFrame, fold: int, inputs: Sequence[str], penalties: Sequence[float]) -> list[float]:
+def _fold_errors(
+    cells: DataFrame, fold: int, inputs: Sequence[str], penalties: Sequence[float]
+) -> list[float]:
     """The root mean squared error on one fold, per penalty, of models fitted on the others."""
     ridges = fit_ridges(cells.where(F.col("fold") != fold), inputs, penalties)
     test = ridges[0].preprocessor.encode(cells.where(F.col("fold") == fold))
@@ -95,10 +103,14 @@ def backtest(trainer: Estimator, examples: DataFrame, period: str = "season") ->
         return current.period, n_train, current.n, *errors
 
     with cached(examples.where(when.isNotNull())) as rows:
-        sizes = rows.groupBy(when.alias("period")).agg(F.count("*").alias("n"), F.sum(TARGET).alias("total"))
+        sizes = rows.groupBy(when.alias("period")).agg(
+            F.count("*").alias("n"), F.sum(TARGET).alias("total")
+        )
         periods = sizes.orderBy("period").limit(MAX_PERIODS + 1).collect()
         if len(periods) > MAX_PERIODS:
-            raise ValueError(f"{period!r} has over {MAX_PERIODS} values, and each would need a model.")
+            raise ValueError(
+                f"{period!r} has over {MAX_PERIODS} values, and each would need a model."
+            )
         tests = [partial(test, periods[index], periods[:index]) for index in range(1, len(periods))]
         results = run_together(spark, tests)
     kind = examples.schema[period].dataType.simpleString()

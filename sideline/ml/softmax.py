@@ -90,7 +90,7 @@ def _direction(point: _Point, steps: Sequence[tuple[np.ndarray, np.ndarray]]) ->
 
 
 def _sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The log loss and its first and second derivatives by each weight, summed over the examples."""
+    """The log loss and its first and second derivatives by each weight, summed over all rows."""
 
     def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loss, gradient, curvature = sums = np.zeros((3, *weights.shape))
@@ -111,7 +111,9 @@ def _sums(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
         yield pa.record_batch([touched, *sums.reshape(3, -1)[:, touched]], names)
 
     names = ["weight", "loss", "gradient", "curvature"]
-    parts = examples.mapInArrow(in_partition, "weight long, loss double, gradient double, curvature double")
+    parts = examples.mapInArrow(
+        in_partition, "weight long, loss double, gradient double, curvature double"
+    )
     index, *figures = parts.groupBy("weight").sum(*names[1:]).toArrow().columns
     totals = np.zeros((3, weights.size))
     totals[:, index.to_numpy()] = [figure.to_numpy() for figure in figures]

@@ -86,10 +86,14 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         spark = self.sparkSession
-        values = {field.name: getattr(self.stage, field.name) for field in dataclasses.fields(self.stage)}
+        values = {
+            field.name: getattr(self.stage, field.name) for field in dataclasses.fields(self.stage)
+        }
         nested = {name: value for name, value in values.items() if isinstance(value, MLWritable)}
         writers = {name: value.write().session(spark) for name, value in nested.items()}
-        run_together(spark, [partial(writer.save, f"{path}/{name}") for name, writer in writers.items()])
+        run_together(
+            spark, [partial(writer.save, f"{path}/{name}") for name, writer in writers.items()]
+        )
         metadata = {
             "class": class_name(self.stage),
             "nested": {name: class_name(value) for name, value in nested.items()},
@@ -115,6 +119,11 @@ class _Reader(MLReader):
         stored = class_named(metadata["class"])
         if not issubclass(stored, self.expected):
             raise TypeError(f"{path} holds a {stored.__name__}, not a {self.expected.__name__}.")
-        readers = {name: class_named(kind).read().session(spark) for name, kind in metadata["nested"].items()}
-        nested = run_together(spark, [partial(reader.load, f"{path}/{name}") for name, reader in readers.items()])
+        readers = {
+            name: class_named(kind).read().session(spark)
+            for name, kind in metadata["nested"].items()
+        }
+        nested = run_together(
+            spark, [partial(reader.load, f"{path}/{name}") for name, reader in readers.items()]
+        )
         return stored(**metadata["fields"], **dict(zip(readers, nested, strict=True)))

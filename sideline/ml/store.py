@@ -48,7 +48,10 @@ def save_model(
     """
     with VersionedFolder(spark, folder).publish() as draft:
         draft.notes.update(notes or {})
-        run_together(spark, [partial(add_model, draft, IN_USE, model), partial(draft.write_all, reports or {})])
+        run_together(
+            spark,
+            [partial(add_model, draft, IN_USE, model), partial(draft.write_all, reports or {})],
+        )
     return draft
 
 

@@ -54,7 +54,7 @@ def browse(
 def paginate(
     table: DataFrame, order: Sequence[Column], page_size: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add every row's ``place`` and ``page_no``, both from 1, within its group if ``by`` is given."""
+    """Add every row's ``place`` and ``page_no``, from 1 in each group of ``by``."""
     if page_size < 1:
         raise ValueError(f"A page holds at least one row, not {page_size}.")
     numbered = number_rows(table, order, by)
@@ -94,7 +94,9 @@ def stratified_sample(
     ``stands_for`` is the number of the group's rows that each returned row represents.
     """
     drawn = top_per_group(
-        table.withColumn("_lot", key_digest(key, seed)), by, [F.col("_lot"), column(key)], size, "_place"
+        table.withColumn(
+            "_lot", key_digest(key, seed)
+        ), by, [F.col("_lot"), column(key)], size, "_place"
     )
     weights = table.groupBy(*columns(by)).agg(
         F.greatest(F.count("*") / size, F.lit(1.0)).alias("stands_for")

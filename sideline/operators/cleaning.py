@@ -7,6 +7,7 @@ never shuffled, dropped or reordered.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ def standardize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*standard_names(table.columns))
 
 
-def detect_unit_columns(table: DataFrame, units: Sequence[str], min_share: float = 0.5) -> DataFrame:
+def detect_unit_columns(
+    table: DataFrame, units: Sequence[str], min_share: float = 0.5
+) -> DataFrame:
     """For each text column, the evidence that it holds numbers with one of the units.
 
     A column is ``selected`` if some value has a unit, and at least ``min_share`` of its non-null
@@ -39,31 +42,47 @@ def detect_unit_columns(table: DataFrame, units: Sequence[str], min_share: float
     figures = {}
     for name in text_columns(table):
         text = column(name)
-        figures[name] = (F.count(text), F.count_if(has_unit(text, units)), F.count_if(is_bare_number(text)))
+        figures[name] = (
+            F.count(text),
+            F.count_if(has_unit(text, units)),
+            F.count_if(is_bare_number(text)),
+        )
     if not figures:
         return small_table(table.sparkSession, [], _DETECTION)
     counts = table.agg(row_per_column(figures, "non_null_count", "unit_count", "bare_count"))
-    numeric_enough = F.col("unit_count") + F.col("bare_count") >= F.col("non_null_count") * min_share
+    numeric_enough = F.col("unit_count") + F.col("bare_count") >= F.col(
+        "non_null_count"
+    ) * min_share
     return counts.withColumn("selected", (F.col("unit_count") > 0) & numeric_enough)
 
 
-def choose_unit_columns(table: DataFrame, units: Sequence[str], min_share: float = 0.5) -> list[str]:
+def choose_unit_columns(
+    table: DataFrame, units: Sequence[str], min_share: float = 0.5
+) -> list[str]:
     """Names of the columns that :func:`detect_unit_columns` selects, in table order."""
     verdicts = detect_unit_columns(table, units, min_share).collect()
     return [verdict.column_name for verdict in verdicts if verdict.selected]
 
 
-def extract_numbers(table: DataFrame, names: Collection[str] = ()) -> DataFrame:
+def extract_numbers(
+    table: DataFrame, names: Collection[str] = (), decimal_mark: str | None = None
+) -> DataFrame:
     """Turn the named columns into doubles, and NaN in any float column into null.
 
     Text gives its first number, or null if it has none. A named column that is already numeric
-    keeps its values, so applying this twice changes nothing.
+    keeps its values, so applying this twice changes nothing. Giving ``.`` or ``,`` as the
+    ``decimal_mark`` makes the other one a thousands separator.
     """
+    if decimal_mark not in (None, ".", ","):
+        raise ValueError(f"The decimal mark is '.' or ',', not {decimal_mark!r}.")
+    read = partial(
+        localized_number, decimal_mark=F.lit(decimal_mark)
+    ) if decimal_mark else first_number
     require_columns(table, names)
     changed = {}
     for field in table.schema:
         if field.name in names and isinstance(field.dataType, StringType):
-            changed[field.name] = first_number(column(field.name))
+            changed[field.name] = read(column(field.name))
         elif field.name in names:
             changed[field.name] = nan_as_null(field).cast("double")
         elif field.dataType.typeName() in ("float", "double"):
@@ -71,7 +90,9 @@ def extract_numbers(table: DataFrame, names: Collection[str] = ()) -> DataFrame:
     return table.withColumns(changed)
 
 
-def extract_localized_numbers(table: DataFrame, names: Sequence[str], mark_column: str) -> DataFrame:
+def extract_localized_numbers(
+    table: DataFrame, names: Sequence[str], mark_column: str
+) -> DataFrame:
     """Read the named text columns by each row's decimal mark.
 
     Adds ``misread``, which is true where :func:`extract_numbers` would give something else.
@@ -86,6 +107,7 @@ def clean(
     units: Sequence[str] = (),
     convert: Sequence[str] = (),
     min_share: float = 0.5,
+    decimal_mark: str | None = None,
 ) -> DataFrame:
     """Clean a table in one call, keeping all rows and columns in their order.
 
@@ -94,4 +116,4 @@ def clean(
     """
     named = standardize_columns(table)
     chosen = choose_unit_columns(named, units, min_share) if units else []
-    return extract_numbers(named, [*chosen, *map(standard_name, convert)])
+    return extract_numbers(named, [*chosen, *map(standard_name, convert)], decimal_mark)

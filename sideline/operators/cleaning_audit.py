@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column, columns, row_per_column
+from sideline.functions.labels import plain_label
 from sideline.functions.numbers import first_number, is_unreadable, unit_after_number
 from sideline.functions.weighted import weighted_mean
+from sideline.operators.joins import join_on_labels
 from sideline.operators.reshape import labels_of
 
 
@@ -55,10 +57,29 @@ def unit_mix(raw: DataFrame, usual_units: Mapping[str, str]) -> DataFrame:
     )
 
 
+def label_spellings(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each rarer spelling of a label beside the commonest one, ``usual_label``, with their rows.
+
+    Spellings belong together if they differ only in case, spacing or a closing remark in brackets.
+    """
+    counts = labels_of(table, names).groupBy("column_name", "label").agg(F.count("*").alias("n"))
+    spellings = counts.withColumn("plain", plain_label("label"))
+    usual = spellings.groupBy("column_name", "plain").agg(
+        F.min_by("label", F.struct(-F.col("n"), "label")).alias("usual_label"),
+        F.max("n").alias("n_usual"),
+    )
+    paired = join_on_labels(spellings, usual, ["column_name", "plain"])
+    return paired.where("label <> usual_label").drop("plain")
+
+
 def monthly_quality(raw: DataFrame, names: Sequence[str], source: str, time: str) -> DataFrame:
     """Null and unreadable values per source, month and column, beside the source's overall rate."""
     figures = {
-        name: (F.count("*"), F.count_if(column(name).isNull()), F.count_if(is_unreadable(column(name))))
+        name: (
+            F.count("*"),
+            F.count_if(column(name).isNull()),
+            F.count_if(is_unreadable(column(name))),
+        )
         for name in names
     }
     month = F.trunc(column(time).cast("date"), "month").alias("month_start")

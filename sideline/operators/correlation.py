@@ -118,7 +118,9 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
         .agg(*[F.count(partner).alias(partner) for partner in partners])
     )
     totals = running_totals(counts, ["position"], [F.col("value")], partners)
-    ranks = [F.expr(f"{partner}_before + ({partner} - {partner}_total) / 2") for partner in partners]
+    ranks = [
+        F.expr(f"{partner}_before + ({partner} - {partner}_total) / 2") for partner in partners
+    ]
     return totals.select("position", "value", F.array(*ranks).alias("ranks"))
 
 
@@ -142,5 +144,7 @@ def explained_variance(table: DataFrame, labels: Sequence[str], target: str) ->
     return groups.groupBy(F.col("section").alias("column_name")).agg(
         F.sum("n").alias("n"),
         F.count("*").alias("n_groups"),
-        F.when(F.min("lo") < F.max("hi"), F.try_divide(between, between + within)).alias("eta_squared"),
+        F.when(
+            F.min("lo") < F.max("hi"), F.try_divide(between, between + within)
+        ).alias("eta_squared"),
     )

@@ -58,7 +58,9 @@ def histograms(table: DataFrame, exclude: Collection[str] = (), bins: int = 10)
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}.")
     values = long_form(measures_of(table, exclude))
-    extremes = values.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    extremes = values.groupBy("column_name").agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
     lo, width, index = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin")
     last_bin = F.when(width == 0, 0).otherwise(bins - 1)
     bin_of_value = F.least(F.floor(F.try_divide((F.col("value") - lo) * bins, width)), last_bin)

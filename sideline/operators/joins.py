@@ -47,4 +47,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def union_tables(results: Mapping[str, DataFrame]) -> DataFrame:
     """The same report on several tables, each row behind the ``table_name`` it describes."""
-    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items()
+    )

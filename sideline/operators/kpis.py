@@ -12,7 +12,8 @@ from sideline.functions.columns import column, columns
 from sideline.operators.joins import join_on_labels
 from sideline.operators.ordering import top_per_group
 from sideline.operators.quantiles import quantile, ranked, value_counts
-from sideline.operators.reshape import by_section
+from sideline.operators.reshape import sections_and_total
+from sideline.sources.tables import one_row
 
 
 def kpi_summary(table: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -48,6 +49,9 @@ def kpi_drilldown(
         .groupingSets([[*group[:n], "value"] for n in range(len(levels) + 1)], *group, "value")
         .agg(depth, F.sum("rows").alias("rows"))
     )
+    # This adds nothing to the grand total, but gives an empty table one.
+    nothing = one_row(table.sparkSession).selectExpr("0 AS depth", "0L AS rows")
+    counts = counts.unionByName(nothing, allowMissingColumns=True)
     figures = ranked(counts, keys).groupBy(*columns(keys)).agg(
         F.sum("rows").alias("n_records"),
         F.sum(F.col("value") * F.col("rows")).alias(f"total_{value}"),
@@ -59,16 +63,16 @@ def kpi_drilldown(
         .rollup(*group)
         .agg(depth, F.count_distinct(column(player)).alias("n_players"))
     )
-    return join_on_labels(figures, players, keys).select(
+    joined = join_on_labels(figures, players, keys, "left").fillna(0, ["n_players"])
+    return joined.select(
         *columns([*keys, "n_records", "n_players", f"total_{value}", f"median_{value}"])
     )
 
 
 def section_kpis(records: DataFrame, sections: Sequence[str]) -> DataFrame:
     """Records, distinct players, days lost and mean age, in total and per label of each section."""
-    rows = by_section(records, sections, keep=["player_id", "days", "player_age"], total=True)
-    return rows.groupBy("section", "label").agg(
-        F.count("*").alias("n_records"),
+    return sections_and_total(records, sections, keep=["player_id", "days", "player_age"]).agg(
+        F.count("row").alias("n_records"),
         F.count_distinct("player_id").alias("n_players"),
         F.count("days").alias("n_known"),
         F.sum("days").alias("total_days"),
@@ -93,7 +97,9 @@ def top_players(records: DataFrame, by: Sequence[str], k: int = 10) -> DataFrame
     )
 
 
-def band_mix(table: DataFrame, by: Sequence[str], value: str, bands: Bands = RISK_BANDS) -> DataFrame:
+def band_mix(
+    table: DataFrame, by: Sequence[str], value: str, bands: Bands = RISK_BANDS
+) -> DataFrame:
     """How each group's known values divide into the bands, empty bands included."""
     counts = F.array(*[F.count_if(F.col("_band") == index) for index in range(len(bands))])
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import column, columns, numeric_columns
 from sideline.functions.missing import finite
 from sideline.operators.reshape import stacked
+from sideline.sources.tables import one_row
 
 
 def select_numeric(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
@@ -21,7 +22,9 @@ def measures_of(table: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
     """The numeric columns as doubles that are finite or null. ``exclude`` names the ids."""
     names = numeric_columns(table, exclude)
     if not names:
-        raise ValueError(f"No numeric column to measure among {table.columns}; clean the table first.")
+        raise ValueError(
+            f"No numeric column to measure among {table.columns}; clean the table first."
+        )
     return table.select(*[finite(name).alias(name) for name in names])
 
 
@@ -31,13 +34,15 @@ def long_form(measures: DataFrame) -> DataFrame:
 
 
 def _cells(measures: DataFrame) -> DataFrame:
-    return stacked(measures, {name: column(name) for name in measures.columns}, "column_name", "value")
+    return stacked(
+        measures, {name: column(name) for name in measures.columns}, "column_name", "value"
+    )
 
 
 def moments(measures: DataFrame) -> DataFrame:
     """One row per column with its count, nulls, mean, squared deviations and extremes."""
     # One extra null per column, not counted, gives it a row even if the table has none.
-    blanks = measures.sparkSession.range(1, numPartitions=1).select(
+    blanks = one_row(measures.sparkSession).select(
         F.explode(F.lit(measures.columns)), F.lit(None).cast("double")
     )
     return (

@@ -42,7 +42,9 @@ def missing_overview(table: DataFrame, key: str, buckets: int = 50) -> DataFrame
     # Integer division keeps bucket edges exact; decimals step in where a bigint would overflow.
     exact = "bigint" if span * buckets < 2**63 else "decimal(20, 0)"
     bucket = f"(CAST({quoted(key)} AS {exact}) - ({low})) * {buckets} div {span}"
-    bucketed = table.withColumn(key, F.expr(f"int(if({bucket} = {buckets}, {buckets - 1}, {bucket}))"))
+    bucketed = table.withColumn(
+        key, F.expr(f"int(if({bucket} = {buckets}, {buckets - 1}, {bucket}))")
+    )
     return missing_shares(bucketed, [key]).withColumnRenamed(key, "bucket")
 
 
@@ -82,14 +84,18 @@ def missing_correlation(table: DataFrame) -> DataFrame:
     return pairs.where(
         "column_a < column_b AND missing_a < n AND missing_b > 0 AND missing_b < n"
     ).select(
-        "column_a", "column_b", "missing_a", "missing_b", "missing_both", correlation.alias("correlation")
+        "column_a", "column_b", "missing_a", "missing_b", "missing_both", correlation.alias(
+            "correlation"
+        )
     )
 
 
 def _patterns(table: DataFrame) -> DataFrame:
-    """Row counts ``n`` by ``flags``, one digit per column in name order, and the ``missing`` names."""
+    """Row counts ``n`` by ``flags``, a digit per column in name order, and what is ``missing``."""
     names = sorted(table.columns)
-    flags = F.concat(*[F.when(is_missing(table.schema[name]), "1").otherwise("0") for name in names])
+    flags = F.concat(
+        *[F.when(is_missing(table.schema[name]), "1").otherwise("0") for name in names]
+    )
     missing = F.filter(F.lit(names), lambda _, index: F.substring("flags", index + 1, 1) == "1")
     counted = table.groupBy(flags.alias("flags")).agg(F.count("*").alias("n"))
     return counted.withColumn("missing", missing)

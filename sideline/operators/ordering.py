@@ -47,7 +47,9 @@ def running_totals(
     elsewhere = F.broadcast(_from_other_slices(sliced, by, amounts, peaks))
     carried = F.col("_elsewhere")
     shifted = {name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in figures}
-    shifted |= {f"{peak}_before": F.greatest(f"{peak}_before", carried[f"{peak}_before"]) for peak in peaks}
+    shifted |= {
+        f"{peak}_before": F.greatest(f"{peak}_before", carried[f"{peak}_before"]) for peak in peaks
+    }
     joined = join_on_labels(within_slice, elsewhere, [_SLICE, *by], "left")
     return joined.withColumns(shifted).drop(_SLICE, "_elsewhere")
 
@@ -97,13 +99,19 @@ def number_rows(
         return counted.select(*columns(rows.columns), F.expr("_one_before + 1").alias(name))
 
     position = {_SLICE: F.spark_partition_id(), "_line": F.monotonically_increasing_id()}
-    sliced = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position))
+    sliced = materialize(
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(position)
+    )
     # One row per slice is collected and broadcast.
     slices = sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_line")).collect())
     starts = accumulate((size for _, size, _ in slices), initial=1)
-    shifts = [(index, start - line) for (index, _, line), start in zip(slices, starts, strict=False)]
+    shifts = [
+        (index, start - line) for (index, _, line), start in zip(slices, starts, strict=False)
+    ]
     lookup = F.broadcast(small_table(rows.sparkSession, shifts, f"{_SLICE} int, _shift bigint"))
-    return sliced.join(lookup, _SLICE).select(*columns(rows.columns), F.expr("_line + _shift").alias(name))
+    return sliced.join(lookup, _SLICE).select(
+        *columns(rows.columns), F.expr("_line + _shift").alias(name)
+    )
 
 
 def top_per_group(

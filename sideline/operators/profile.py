@@ -13,6 +13,7 @@ from sideline.functions.columns import column, numeric_columns, row_per_column
 from sideline.functions.missing import comparable, fingerprint, finite, nan_as_null
 from sideline.operators.correlation import correlation_matrix
 from sideline.operators.reshape import stacked
+from sideline.sources.tables import one_row
 
 
 def profile_table(table: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def profile_table(table: DataFrame) -> DataFrame:
         (F.sum(number * rows) / F.sum(F.when(number.isNotNull(), rows))).alias("mean_value"),
         F.max(number).alias("max_value"),
     )
-    kinds = table.sparkSession.range(0, 1, numPartitions=1).select(
+    kinds = one_row(table.sparkSession).select(
         row_per_column({field.name: [F.lit(_kind(field))] for field in table.schema}, "kind")
     )
     # The figures have at most one row per column.
@@ -73,7 +74,7 @@ class AlertLimits:
 def profile_alerts(
     table: DataFrame, ids: Collection[str] = (), limits: AlertLimits = AlertLimits()
 ) -> DataFrame:
-    """One row per finding: ``alert``, ``column_name``, ``other_column`` and the ``figure`` behind it.
+    """One row per finding: ``alert``, ``column_name``, ``other_column`` and its ``figure``.
 
     Any column can be ``all_missing``, ``often_missing`` or ``constant``. Numeric columns other than
     the ids can also be ``infinite``, ``skewed`` or ``correlated``.
@@ -83,7 +84,9 @@ def profile_alerts(
     missing_share, n_infinite = F.try_divide(n - present, n), F.col("infinite")
     findings = F.array(
         _finding("all_missing", (n > 0) & (present == 0), missing_share),
-        _finding("often_missing", (present > 0) & (missing_share >= limits.missing_share), missing_share),
+        _finding(
+            "often_missing", (present > 0) & (missing_share >= limits.missing_share), missing_share
+        ),
         _finding("constant", F.col("constant"), present),
         _finding("infinite", n_infinite > 0, n_infinite),
         _finding("skewed", ~F.isnan(skewness) & (F.abs(skewness) > limits.skewness), skewness),
@@ -99,7 +102,9 @@ def profile_alerts(
     close_pairs = correlation_matrix(table, ids).where(
         (F.col("column_a") < F.col("column_b")) & (F.abs("correlation") >= limits.correlation)
     )
-    return alerts.union(close_pairs.select(F.lit("correlated"), "column_a", "column_b", "correlation"))
+    return alerts.union(
+        close_pairs.select(F.lit("correlated"), "column_a", "column_b", "correlation")
+    )
 
 
 def _column_facts(table: DataFrame, measures: Collection[str]) -> DataFrame:

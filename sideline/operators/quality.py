@@ -15,7 +15,9 @@ from sideline.operators.cleaning import extract_numbers
 
 def table_shape(table: DataFrame) -> DataFrame:
     """``row_count`` and ``column_count``, in one row even for an empty table."""
-    return table.agg(F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count"))
+    return table.agg(
+        F.count("*").alias("row_count"), F.lit(len(table.columns)).alias("column_count")
+    )
 
 
 def null_counts(table: DataFrame) -> DataFrame:
@@ -59,7 +61,12 @@ def quality_report(raw: DataFrame, convert: Sequence[str] = ()) -> DataFrame:
     figures = {}
     for name in raw.columns:
         after = _total(f"if({quoted(name)} IS NULL, _copies, 0)")
-        figures[name] = (_total(flags[name]) if name in flags else after, after, n_rows, n_duplicates)
+        figures[name] = (
+            _total(flags[name]) if name in flags else after,
+            after,
+            n_rows,
+            n_duplicates,
+        )
     return kinds.agg(
         row_per_column(figures, "raw_null_count", "null_count", "row_count", "duplicate_rows")
     ).select("column_name", "raw_null_count", *_null_figures(raw), "duplicate_rows")

@@ -34,7 +34,7 @@ def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def quantile(p: float) -> Column:
-    """An aggregate over :func:`ranked` rows: the value at position ``p * (n - 1)``, interpolated."""
+    """An aggregate over :func:`ranked` rows: the value at ``p * (n - 1)``, interpolated."""
     position = (F.col("known_total") - 1) * float(p)
     below = F.max(F.when(F.col("known_before") <= F.floor(position), F.col("value")))
     above = F.max(F.when(F.col("known_before") <= F.ceil(position), F.col("value")))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column, columns
+from sideline.sources.tables import one_row
 
 
 def stacked(
@@ -23,16 +24,24 @@ def stacked(
     return table.select(*columns(keep), cells).select(*columns(keep), key, value)
 
 
-def by_section(
-    table: DataFrame, sections: Sequence[str], keep: Sequence[str] = (), total: bool = False
-) -> DataFrame:
-    """Each row once per ``section``, a column to group by, with its value there as ``label``.
+def by_section(table: DataFrame, sections: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Each row once per ``section``, a column to group by, with its value there as ``label``."""
+    labels = {name: column(name).cast("string") for name in sections}
+    return stacked(table, labels, "section", "label", keep)
+
 
-    With ``total``, one more section of that name holds every row under a null label.
+def sections_and_total(
+    table: DataFrame, sections: Sequence[str], keep: Sequence[str]
+) -> GroupedData:
+    """The rows grouped by section and label, with all of them in one more section, ``total``.
+
+    Count them by the column ``row``: a placeholder, in which it is null like all the others,
+    gives an empty table its total too.
     """
-    labels = {"total": F.lit(None).cast("string")} if total else {}
-    labels |= {name: column(name).cast("string") for name in sections}
-    return stacked(table, labels, "section", "label", keep)
+    marked = table.withColumns({"total": F.lit(None), "row": F.lit(True)})
+    placeholder = one_row(table.sparkSession).select(F.lit("total").alias("section"))
+    rows = by_section(marked, ["total", *sections], [*keep, "row"])
+    return rows.unionByName(placeholder, allowMissingColumns=True).groupBy("section", "label")
 
 
 def labels_of(table: DataFrame, names: Sequence[str]) -> DataFrame:

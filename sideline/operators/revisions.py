@@ -28,10 +28,12 @@ def as_originals(records: DataFrame) -> DataFrame:
 
 
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:
-    """The deciding version of each record. Partial aggregation keeps a much-revised record cheap."""
+    """The deciding version of each record. Each task reduces its own share first."""
     others = [name for name in versions.columns if name != key]
     latest = F.max_by(F.struct(*columns(others)), F.struct("revised_at", "revision_id"))
-    return versions.groupBy(column(key)).agg(latest.alias("_latest")).select(column(key), "_latest.*")
+    return versions.groupBy(column(key)).agg(latest.alias("_latest")).select(
+        column(key), "_latest.*"
+    )
 
 
 def apply_revisions(settled: DataFrame, revisions: DataFrame, key: str) -> DataFrame:

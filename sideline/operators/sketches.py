@@ -38,7 +38,7 @@ def approx_quantiles(
     percentiles: Sequence[int] = PERCENTILES,
     accuracy: int = 5_000,
 ) -> DataFrame:
-    """Percentiles of every numeric column that has values, off by at most ``n / accuracy`` ranks."""
+    """Percentiles of every numeric column with values, off by at most ``n / accuracy`` ranks."""
     measures = measures_of(table, exclude)
     ranks = F.lit([percentile / 100 for percentile in percentiles])
     figures = {
@@ -48,11 +48,15 @@ def approx_quantiles(
     return (
         measures.agg(row_per_column(figures, "n", "estimates"))
         .select("column_name", "n", F.posexplode("estimates").alias("index", "estimate"))
-        .select("column_name", F.get(F.lit(list(percentiles)), "index").alias("pct"), "n", "estimate")
+        .select(
+            "column_name", F.get(F.lit(list(percentiles)), "index").alias("pct"), "n", "estimate"
+        )
     )
 
 
-def approx_frequent_values(table: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
+def approx_frequent_values(
+    table: DataFrame, names: Sequence[str], share: float = 0.01
+) -> DataFrame:
     """Every value holding at least ``share`` of a column, and none holding less than half of that.
 
     The sketch is sized so that its counts are off by less than a quarter of ``share``.
@@ -72,7 +76,9 @@ def approx_frequent_values(table: DataFrame, names: Sequence[str], share: float
 
 
 def approx_kpi_summary(
-    table: DataFrame, by: Sequence[str], value: str, player: str = "player_id", accuracy: int = 1_000
+    table: DataFrame, by: Sequence[
+        str
+    ], value: str, player: str = "player_id", accuracy: int = 1_000
 ) -> DataFrame:
     """Per group, exact row counts with an estimated median, 90th percentile and player count."""
     percentiles = F.percentile_approx(column(value), [0.5, 0.9], accuracy)

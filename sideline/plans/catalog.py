@@ -19,7 +19,17 @@ from sideline.plans import (
     training,
 )
 
-_MODULES = (files, cleaning, quality, exploration, dashboard, features, training, stored_model, streams)
+_MODULES = (
+    files,
+    cleaning,
+    quality,
+    exploration,
+    dashboard,
+    features,
+    training,
+    stored_model,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline import injuries
+from sideline.functions.units import IN_DAYS, IN_KILOGRAMS, height_in_centimetres, quantity
 from sideline.injuries import KEY, TARGET, UNIT_COLUMNS, UNITS, with_numbers
 from sideline.jobs.ingest import screen_records
 from sideline.jobs.revisions import RevisedTable
@@ -52,12 +53,32 @@ def coerce_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that cleaning turns into missing values, and how often each occurs."""
-    return cleaning_audit.unreadable_texts(read_table(spark, data_dir, "injury_records"), UNIT_COLUMNS, KEY)
+    return cleaning_audit.unreadable_texts(
+        read_table(spark, data_dir, "injury_records"), UNIT_COLUMNS, KEY
+    )
 
 
 def unit_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that really occur in each converted column, marking the unusual ones."""
-    return cleaning_audit.unit_mix(read_table(spark, data_dir, "injury_records"), injuries.USUAL_UNITS)
+    return cleaning_audit.unit_mix(
+        read_table(spark, data_dir, "injury_records"), injuries.USUAL_UNITS
+    )
+
+
+def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's days, kilograms and centimetres, converted from the units that were typed."""
+    return read_table(spark, data_dir, "injury_records").select(
+        KEY,
+        quantity(F.col("days"), IN_DAYS).alias("days"),
+        quantity(F.col("weight"), IN_KILOGRAMS).alias("weight_kg"),
+        height_in_centimetres(F.col("height")).alias("height_cm"),
+    )
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant spellings that split one injury or position into several groups in the KPIs."""
+    records = read_table(spark, data_dir, "injury_records")
+    return cleaning_audit.label_spellings(records, injuries.LABELS)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +86,9 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(read_table(spark, data_dir, "injury_records"), UNITS)
 
 
-def clean_with_frozen_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_with_frozen_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The open cases, cleaned by the stored choice of columns that was made on the reports."""
     folder = output_dir or new_run_folder(spark, "cleaner")
     choice = Cleaner(UNITS, exclude=[TARGET]).fit(read_table(spark, data_dir, "injury_records"))
@@ -74,17 +97,25 @@ def clean_with_frozen_columns(spark: SparkSession, data_dir: str, output_dir: st
     return cases.select("case_id", *injuries.ALL_INPUTS, "notes")
 
 
-def validate_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every implausible or missing value that sent a report to the quarantine."""
     records = read_table(spark, data_dir, "injury_records")
-    screened = screen_records(records, injuries.PLAUSIBLE_RANGES, output_dir or new_run_folder(spark, "screened"))
+    screened = screen_records(
+        records, injuries.PLAUSIBLE_RANGES, output_dir or new_run_folder(spark, "screened")
+    )
     return screened.table("quarantine").select(KEY, F.inline("problems"))
 
 
-def revisable_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> RevisedTable:
+def revisable_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> RevisedTable:
     """The stored clean table that revisions apply to, written from the reports if it is new."""
     table = RevisedTable(spark, output_dir or new_run_folder(spark, "revised"))
-    table.create(with_numbers(read_table(spark, data_dir, "injury_records")).select(*REVISABLE_COLUMNS))
+    table.create(
+        with_numbers(read_table(spark, data_dir, "injury_records")).select(*REVISABLE_COLUMNS)
+    )
     return table
 
 

@@ -1,5 +1,6 @@
 """The results of :mod:`sideline.plans.cleaning`, stated in DuckDB SQL."""
 
+from sideline.functions.units import IN_CENTIMETRES, IN_DAYS, IN_KILOGRAMS
 from sideline.plans.shared_sql import CLEANED, RAW_UNIT_TEXTS, cells, not_nan, number
 
 
@@ -20,6 +21,14 @@ def _localized(text: str) -> str:
     )
 
 
+def _quantity(text: str, sizes: dict[str, float]) -> str:
+    marked = rf"regexp_replace({text}, '([0-9]),([0-9][0-9]?([^0-9]|$))', '\1.\2', 'g')"
+    plain = f"replace({marked}, ',', '')"
+    unit = rf"lower(regexp_extract({plain}, '[0-9]\PL*(\pL*)', 1))"
+    cases = [f"WHEN {unit} IN ('{word}', '{word}s') THEN {size}" for word, size in sizes.items()]
+    return f"{number(plain)} * CASE WHEN {unit} = '' THEN 1 {' '.join(cases)} END"
+
+
 UNIT_COLUMN_EVIDENCE = f"""
 {_unit_evidence("injury_records", "day|year|kg|cm")} UNION ALL {_unit_evidence("dose_log", "mg|kg")}
 """
@@ -61,6 +70,33 @@ FROM (
 WHERE x IS NOT NULL GROUP BY ALL
 """
 
+CONVERTED_QUANTITIES = f"""
+SELECT record_id, {_quantity("days", IN_DAYS)} AS days,
+       {_quantity("weight", IN_KILOGRAMS)} AS weight_kg,
+       coalesce(TRY_CAST(imperial.feet AS DOUBLE) * 30.48 + TRY_CAST(imperial.inches AS INT) * 2.54,
+                {_quantity("height", IN_CENTIMETRES)}) AS height_cm
+FROM (
+    SELECT *, regexp_extract(height, '^ *([0-9])'' *([0-9][0-9]?)"? *$', ['feet', 'inches'])
+                  AS imperial
+    FROM injury_records
+)
+"""
+
+VARIANT_SPELLINGS = r"""
+SELECT column_name, label, n, first(label) OVER same AS usual_label, first(n) OVER same AS n_usual
+FROM (
+    SELECT column_name, label, count(*) AS n
+    FROM injury_records UNPIVOT (label FOR column_name IN (player_position, injury)) GROUP BY ALL
+)
+WINDOW same AS (
+    PARTITION BY column_name, lower(trim(
+        regexp_replace(regexp_replace(label, '[\s\xA0]+', ' ', 'g'), '\([^()]*\) ?$', '')
+    ))
+    ORDER BY n DESC, label
+)
+QUALIFY label <> usual_label
+"""
+
 CLEAN_RECORDS = f"SELECT * FROM {CLEANED}"
 
 CLEAN_OPEN_CASES = f"""
@@ -87,7 +123,8 @@ SELECT record_id, {number("player_age")} AS player_age, player_position, injury,
        {number("days")} AS days, revision_id
 FROM (
     SELECT * FROM injury_revisions
-    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY revised_at DESC, revision_id DESC) = 1
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY record_id ORDER BY revised_at DESC, revision_id DESC)
 )
 WHERE NOT withdrawn
 UNION ALL

@@ -14,6 +14,7 @@ from sideline.operators import browse, kpis, sketches, trends
 from sideline.runtime import new_run_folder
 from sideline.sources.tables import read_table
 
+BROWSED_COLUMNS = (KEY, "player_name", "club", "injured_on", "player_age", "injury", TARGET)
 LONG_ABSENCES_OF_THE_YOUNG = "days >= 29 AND player_age <= 23"
 
 
@@ -53,11 +54,15 @@ def top_players_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How injuries divide into the risk bands, by position and age group."""
-    records = _cleaned(spark, data_dir).withColumn("age_from", floor_to(F.col("player_age"), AGE_GROUP_YEARS))
+    records = _cleaned(spark, data_dir).withColumn(
+        "age_from", floor_to(F.col("player_age"), AGE_GROUP_YEARS)
+    )
     return kpis.band_mix(records, ["player_position", "age_from"], TARGET)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the dashboard's data from the raw reports, and return the KPIs of all sections."""
     raw = read_table(spark, data_dir, "injury_records")
     return publish_dashboard(raw, output_dir or new_run_folder(spark, "dashboard")).table("kpis")
@@ -78,14 +83,14 @@ def browse_rows(
     page_size: int = 25,
 ) -> DataFrame:
     """One page of cleaned reports; by default the latest and longest absences come first."""
-    shown = _cleaned(spark, data_dir).where(where)
     order = [*(order or (F.desc("injured_on"), F.desc(TARGET))), F.asc(KEY)]
-    return browse.browse(shown, order, page=page, page_size=page_size).select(
-        "place", KEY, "player_name", "club", "injured_on", "player_age", "injury", TARGET, "n_matches"
-    )
+    shown = browse.browse(_cleaned(spark, data_dir), order, where, page, page_size)
+    return shown.select("place", *BROWSED_COLUMNS, "n_matches")
 
 
-def browse_page_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def browse_page_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Where each page of 50 begins and ends when all reports are sorted by days, longest first."""
     pages = publish_pages(
         _cleaned(spark, data_dir).distinct(),
@@ -96,7 +101,9 @@ def browse_page_index(spark: SparkSession, data_dir: str, output_dir: str | None
     return pages.table("index")
 
 
-def search_rows(spark: SparkSession, data_dir: str, words: Sequence[str] = ("back", "turf")) -> DataFrame:
+def search_rows(
+    spark: SparkSession, data_dir: str, words: Sequence[str] = ("back", "turf")
+) -> DataFrame:
     """The raw reports that hold all of the words, in any of their text columns."""
     found = browse.search(read_table(spark, data_dir, "injury_records"), words)
     return found.select(KEY, "player_name", "player_position", "injury", "days", "matched_columns")

@@ -21,7 +21,8 @@ WITH dated AS (
     SELECT league, date_trunc('month', injured_on)::DATE AS month_start, days
     FROM {CLEANED} WHERE injured_on IS NOT NULL
 ), calendar AS (
-    SELECT league, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+    SELECT league,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
                AS month_start
     FROM dated GROUP BY league
 )
@@ -104,7 +105,8 @@ SELECT record_id, player_name, player_position, injury, days, matched_columns
 FROM injury_records JOIN (
     SELECT row_key AS record_id,
            string_agg(DISTINCT column_name, ',' ORDER BY column_name) AS matched_columns
-    FROM (SELECT *, unnest(['back', 'turf']) AS word FROM {cells("injury_records", keep="record_id")})
+    FROM (SELECT *, unnest(['back', 'turf']) AS word
+          FROM {cells("injury_records", keep="record_id")})
     WHERE kind = 'VARCHAR' AND contains(translate(text, 'BACKTURF', 'backturf'), word)
     GROUP BY row_key HAVING count(DISTINCT word) = 2
 ) USING (record_id)

@@ -39,23 +39,29 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of days out for each injury: quartiles, whiskers and outlier counts."""
-    return charts.box_plots(with_numbers(read_table(spark, data_dir, "injury_records")), ["injury"], TARGET)
+    return charts.box_plots(
+        with_numbers(read_table(spark, data_dir, "injury_records")), ["injury"], TARGET
+    )
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty commonest values of each label column of the reports."""
-    return charts.commonest_labels(read_table(spark, data_dir, "injury_records"), ["player_name", *GROUPINGS])
+    return charts.commonest_labels(
+        read_table(spark, data_dir, "injury_records"), ["player_name", *GROUPINGS]
+    )
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation between all screening measures, each pair on the rows that have both."""
+    """Pearson's correlation between all screening measures, over the rows each pair shares."""
     return correlation.correlation_matrix(read_table(spark, data_dir, "screenings"), SCREENING_IDS)
 
 
 def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's correlation between the reports' measures, which misread units distort less."""
     records = with_numbers(read_table(spark, data_dir, "injury_records"))
-    return correlation.rank_correlations(records.select(*UNIT_COLUMNS, "games_missed", "minutes_played"))
+    return correlation.rank_correlations(
+        records.select(*UNIT_COLUMNS, "games_missed", "minutes_played")
+    )
 
 
 def target_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,9 @@ def target_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.explained_variance(records, GROUPINGS, TARGET)
 
 
-def incremental_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The numeric profile of the reports after each yearly batch has been added to it."""
     records = with_numbers(read_table(spark, data_dir, "injury_records"))
     batches = records.select(*UNIT_COLUMNS, F.year("reported_at").alias("year"))
@@ -92,7 +100,9 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold at least 1% of a column with too many values to count them all."""
-    return sketches.approx_frequent_values(read_table(spark, data_dir, "injury_records"), MANY_VALUED)
+    return sketches.approx_frequent_values(
+        read_table(spark, data_dir, "injury_records"), MANY_VALUED
+    )
 
 
 def chart_sample(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:

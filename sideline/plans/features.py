@@ -43,13 +43,17 @@ def player_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The side and risk band of every report with known days, as stored in the two sets."""
-    records = read_table(spark, data_dir, "injury_records").select(KEY, TARGET, *injuries.ALL_INPUTS)
+    records = read_table(spark, data_dir, "injury_records").select(
+        KEY, TARGET, *injuries.ALL_INPUTS
+    )
     sets = publish_split(records, output_dir or new_run_folder(spark, "split"))
     both = sets.table("train").unionByName(sets.table("holdout"))
     return both.select(KEY, "side", TARGET, "risk_class", "risk_category")
 
 
-def preprocess_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every report's scaled numbers and one-hot slots, by statistics of the training side alone."""
     inputs = injuries.BODY_INPUTS
     examples = injuries.examples(read_table(spark, data_dir, "injury_records"), inputs)
@@ -71,5 +75,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     training = injuries.with_target(read_table(spark, data_dir, "injury_records"))
     cases = with_numbers(read_table(spark, data_dir, "open_cases"))
     return label_drift(
-        training.withColumn("player_age", age_group), cases.withColumn("player_age", age_group), injuries.CORE_INPUTS
+        training.withColumn(
+            "player_age", age_group
+        ), cases.withColumn("player_age", age_group), injuries.CORE_INPUTS
     )

@@ -10,7 +10,7 @@ def _standardized(name: str) -> str:
 
 
 def _slot(name: str) -> str:
-    labels = f"(SELECT list(DISTINCT {name} ORDER BY {name}) FROM training WHERE {name} IS NOT NULL)"
+    labels = f"(SELECT list(DISTINCT {name} ORDER BY {name}) FROM training WHERE {name} NOTNULL)"
     return f"(list_position({labels}, {name}) - 1)::INTEGER"
 
 
@@ -49,7 +49,8 @@ FROM examples
 
 LABEL_DRIFT = f"""
 WITH counts AS (
-    SELECT feature, label, count(*) FILTER (NOT is_open) AS n_train, count(*) FILTER (is_open) AS n_open
+    SELECT feature, label, count(*) FILTER (NOT is_open) AS n_train,
+           count(*) FILTER (is_open) AS n_open
     FROM (
         SELECT * REPLACE ((floor(player_age / 5) * 5)::BIGINT::VARCHAR AS player_age) FROM (
             SELECT false AS is_open, player_age, player_position, injury FROM {WITH_DAYS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sideline.explorer import Explorer
@@ -50,14 +51,18 @@ def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return Explorer(unpacked_dataset(spark, data_dir), skip_malformed=True, spark=spark).df
 
 
-def infer_csv_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def infer_csv_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each dataset's columns and their types, inferred from every record and stored for reuse."""
     archive = read_table(spark, data_dir, "dataset_files")
     schemas = ingest.store_schemas(archive, output_dir or new_run_folder(spark, "schemas"))
     return schemas.table("columns").drop("position")
 
 
-def validate_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A stored verdict on each delivered file, so that senders can be asked before a load."""
     archive = read_table(spark, data_dir, "dataset_files")
     report = check_files(archive, REQUIRED_COLUMNS)
@@ -88,10 +93,13 @@ def explore_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
         schema=DELIVERY_SCHEMA,
         convert=UNIT_COLUMNS,
     )
-    return explore.report_figures(report)
+    detail = F.when(F.col("section") == "missing", file_id_in("detail").cast("string"))
+    return explore.report_figures(report).withColumn("detail", detail.otherwise(F.col("detail")))
 
 
-def export_clean_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_clean_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cleaned records as they come back from being exported to CSV files."""
     records = with_numbers(read_table(spark, data_dir, "injury_records")).select(*EXPORTED_COLUMNS)
     exported = ingest.export_csv(records, output_dir or new_run_folder(spark, "export"))

@@ -108,12 +108,14 @@ FROM (
 """
 
 EXPLORATION_FIGURES = f"""
-WITH loaded AS MATERIALIZED (SELECT *, row_number() OVER () AS line FROM ({CLEAN_DELIVERED_RECORDS})),
-gaps AS (
+WITH loaded AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS line FROM ({CLEAN_DELIVERED_RECORDS})
+), gaps AS (
     SELECT * FROM (SELECT file_id, COLUMNS(* EXCLUDE (file_id, line)) IS NULL FROM loaded)
     UNPIVOT (gap FOR item IN (COLUMNS(* EXCLUDE (file_id))))
 ), numbers AS (
-    SELECT line, item, x, min(x) OVER (PARTITION BY item) AS lo, max(x) OVER (PARTITION BY item) AS hi
+    SELECT line, item, x,
+           min(x) OVER (PARTITION BY item) AS lo, max(x) OVER (PARTITION BY item) AS hi
     FROM loaded UNPIVOT INCLUDE NULLS (x FOR item IN (player_age, days, weight, height))
 )
 SELECT 'shape' AS section, 'rows' AS item, '' AS detail, count(*)::DOUBLE AS figure FROM loaded
@@ -122,7 +124,8 @@ UNION ALL
 SELECT 'shape', 'duplicates', '', (SELECT count(*) FROM loaded) - count(*)
 FROM (SELECT DISTINCT * EXCLUDE (file_id, line) FROM loaded)
 UNION ALL SELECT 'nulls', item, '', count_if(gap) FROM gaps GROUP BY item
-UNION ALL SELECT 'missing', item, file_id::VARCHAR, avg(gap::INTEGER) FROM gaps GROUP BY item, file_id
+UNION ALL
+SELECT 'missing', item, file_id::VARCHAR, avg(gap::INTEGER) FROM gaps GROUP BY item, file_id
 UNION ALL
 SELECT 'distributions', item, bin::VARCHAR,
        count_if(bin = CASE WHEN lo = hi THEN 0 ELSE least(floor((x - lo) * 10 / (hi - lo)), 9) END)

@@ -26,9 +26,13 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_counts(read_table(spark, data_dir, "screenings"))
 
 
-def duplicate_rows(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+def duplicate_rows(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES
+) -> DataFrame:
     """The shape and the fully repeated rows of each raw table."""
-    return union_tables({name: quality.duplicate_rows(read_table(spark, data_dir, name)) for name in tables})
+    return union_tables(
+        {name: quality.duplicate_rows(read_table(spark, data_dir, name)) for name in tables}
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("player_id IS NOT NULL AND injured_on IS NOT NULL")
         .withColumn("injury", F.lower(F.trim("injury")))
     )
-    return quality.repeated_entries(records, ["player_id", "injured_on", "injury", "days"], KEY, "feed")
+    return quality.repeated_entries(
+        records, ["player_id", "injured_on", "injury", "days"], KEY, "feed"
+    )
 
 
 def quality_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +60,9 @@ def quality_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flag per cleaned report and column, true where the value is missing."""
-    return missingness.missing_matrix(with_numbers(read_table(spark, data_dir, "injury_records")), [KEY])
+    return missingness.missing_matrix(
+        with_numbers(read_table(spark, data_dir, "injury_records")), [KEY]
+    )
 
 
 def missing_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +85,10 @@ def profile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_alerts(read_table(spark, data_dir, "screenings"), SCREENING_IDS)
 
 
-def profile_any_table(spark: SparkSession, data_dir: str, tables: Sequence[str] = UNFAMILIAR_TABLES) -> DataFrame:
+def profile_any_table(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = UNFAMILIAR_TABLES
+) -> DataFrame:
     """A profile of every column of tables that the library knows nothing about."""
-    return union_tables({name: profile.profile_table(read_table(spark, data_dir, name)) for name in tables})
+    return union_tables(
+        {name: profile.profile_table(read_table(spark, data_dir, name)) for name in tables}
+    )

@@ -31,7 +31,8 @@ def _profile(table: str) -> str:
            CASE WHEN is_number THEN 'numeric' WHEN stored = 'VARCHAR' THEN 'text' ELSE 'other' END
                AS kind,
            count(*) AS row_count, count(*) FILTER (missing) AS null_count,
-           count(DISTINCT CASE WHEN x = 0 THEN '0' WHEN NOT missing THEN text END) AS distinct_count,
+           count(DISTINCT CASE WHEN x = 0 THEN '0' WHEN NOT missing THEN text END)
+               AS distinct_count,
            min(x) AS min_value, avg(x) AS mean_value, max(x) AS max_value
     FROM (
         SELECT column_name, kind AS stored, text, missing,
@@ -129,7 +130,8 @@ WITH facts AS (
 )
 SELECT 'all_missing' AS alert, column_name, '' AS other_column, share AS figure
 FROM facts WHERE present = 0
-UNION ALL SELECT 'often_missing', column_name, '', share FROM facts WHERE present > 0 AND share >= 0.2
+UNION ALL
+SELECT 'often_missing', column_name, '', share FROM facts WHERE present > 0 AND share >= 0.2
 UNION ALL SELECT 'constant', column_name, '', present FROM facts WHERE different = 1
 UNION ALL SELECT 'infinite', column_name, '', infinite FROM shapes WHERE infinite > 0
 UNION ALL SELECT 'skewed', column_name, '', skew FROM shapes WHERE abs(skew) > 2

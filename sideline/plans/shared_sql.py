@@ -77,7 +77,9 @@ def indexed(rows: str) -> str:
     )"""
 
 
-UNIT_NUMBERS = ", ".join(f"{number(name)} AS {name}" for name in ("player_age", "days", "weight", "height"))
+UNIT_NUMBERS = ", ".join(
+    f"{number(name)} AS {name}" for name in ("player_age", "days", "weight", "height")
+)
 
 CLEANED = f"""(
     SELECT * REPLACE ({UNIT_NUMBERS},

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.injuries import DELIVERY_SCHEMA, KEY, UNIT_COLUMNS, with_numbers
+from sideline.jobs.ingest import DatasetError
 from sideline.plans.cleaning import revisable_table
 from sideline.plans.files import by_file_id, unpacked_dataset
 from sideline.plans.stored_model import answer_columns, request_model
@@ -17,7 +18,11 @@ from sideline.runtime import new_run_folder
 from sideline.sources.tables import read_table
 from sideline.sources.versions import VersionedFolder
 from sideline.streaming.delivery import backfill, catch_up
-from sideline.streaming.ingest import clean_arriving_files, merge_arriving_revisions
+from sideline.streaming.ingest import (
+    FILES_PER_BATCH,
+    clean_arriving_files,
+    merge_arriving_revisions,
+)
 from sideline.streaming.monitors import monitor_quality, track_kpis
 from sideline.streaming.scoring import answer_arriving_requests
 
@@ -31,6 +36,8 @@ def _as_stream(table: DataFrame) -> DataFrame:
 def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the injury files have been taken in a batch at a time."""
     n_files = read_table(spark, data_dir, "dataset_files").where("dataset = 'injuries'").count()
+    if n_files == 0:
+        raise DatasetError("The archive holds no injury files.")
     output = VersionedFolder(spark, new_run_folder(spark, "clean"))
     writer = clean_arriving_files(
         spark,
@@ -38,7 +45,7 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
         output.path,
         DELIVERY_SCHEMA,
         UNIT_COLUMNS,
-        files_per_batch=max(math.ceil(n_files / BATCHES), 1),
+        files_per_batch=min(math.ceil(n_files / BATCHES), FILES_PER_BATCH),
     )
     catch_up(spark, writer)
     return by_file_id(output.current().table("records"))
@@ -54,7 +61,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts of rows, copies and missing values per sender."""
-    records = read_table(spark, data_dir, "injury_records").select(KEY, "feed", "reported_at", "days", "player_age")
+    records = read_table(spark, data_dir, "injury_records").select(
+        KEY, "feed", "reported_at", "days", "player_age"
+    )
     output = VersionedFolder(spark, new_run_folder(spark, "quality"))
     catch_up(spark, monitor_quality(_as_stream(records), output.path))
     return output.current().table("counts")

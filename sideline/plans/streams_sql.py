@@ -7,7 +7,8 @@ from sideline.plans.shared_sql import CLEANED
 
 WEEKLY_FEED_QUALITY = f"""
 SELECT feed, date_trunc('week', reported_at)::DATE AS week_start, count(*) AS n,
-       count(*) - count(DISTINCT record_id) AS duplicate_rows, count(*) - count(days) AS missing_days,
+       count(*) - count(DISTINCT record_id) AS duplicate_rows,
+       count(*) - count(days) AS missing_days,
        count(*) - count(player_age) AS missing_age, missing_days / n AS missing_days_fraction
 FROM {CLEANED} GROUP BY 1, 2
 """

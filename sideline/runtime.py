@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -22,6 +22,7 @@ WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SESSION_DEFAULTS = {
     **WIDE_TABLE_SETTINGS,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates planning on wide tables.
@@ -29,7 +30,9 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "sideline", conf: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "sideline", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the settings this library prefers; any other session works too."""
     settings = {**SESSION_DEFAULTS, **(conf or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
@@ -62,16 +65,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cores_of(spark: SparkSession) -> int:
+    """How many tasks the session can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of rows that are costly to process. Large inputs are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = cores_of(rows.sparkSession)
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
     rows.persist()

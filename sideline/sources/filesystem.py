@@ -31,7 +31,7 @@ class FileSystem:
         return storage.exists(location)
 
     def mounted_path(self, path: str) -> Path | None:
-        """The operating system's own path if the storage is a disk or network mount, else nothing."""
+        """The operating system's own path, if the storage is a disk or a network mount."""
         storage, location = self._locate(path)
         address = storage.makeQualified(location).toUri()
         return Path(address.getPath()) if address.getScheme() == "file" else None

@@ -1,4 +1,4 @@
-"""Parquet tables kept side by side in one data folder."""
+"""Tables from a folder of Parquet files, and from a few values in memory."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(FileSystem(spark).resolve(f"{data_dir}/{name}.parquet"))
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row to select constants from."""
+    return spark.range(0, 1, numPartitions=1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few figures, such as a model's metrics, as a table that needs no Python worker."""
     fields = StructType.fromDDL(schema)

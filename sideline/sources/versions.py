@@ -100,9 +100,13 @@ class Draft(Version):
         ``tables`` gives the columns that each table shows.
         """
         folder = f"{self.subfolder}/{'-or-'.join(tables)}"
-        schemas = {name: StructType([rows.schema[c] for c in names]) for name, names in tables.items()}
+        schemas = {
+            name: StructType([rows.schema[c] for c in names]) for name, names in tables.items()
+        }
         earlier = {name: self._parts_to_extend(name, schemas[name]) for name in tables if append}
-        rows.withColumn("routed_to", to).write.partitionBy("routed_to").parquet(f"{self.root}/{folder}")
+        rows.withColumn("routed_to", to).write.partitionBy("routed_to").parquet(
+            f"{self.root}/{folder}"
+        )
         files = FileSystem(self.spark)
         for name, schema in schemas.items():
             part = f"{folder}/routed_to={name}"

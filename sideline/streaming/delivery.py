@@ -45,7 +45,9 @@ def publish_batches(
             write(draft, batch)
             draft.notes["last_batch"] = batch_id
 
-    return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{folder.path}/_checkpoint")
+    return stream.writeStream.foreachBatch(publish).option(
+        "checkpointLocation", f"{folder.path}/_checkpoint"
+    )
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
@@ -58,12 +60,11 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived, in as many micro-batches as it takes, and stop."""
-    with session_settings(spark, listing_settings(spark)):
-        query = start(spark, writer.trigger(availableNow=True))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    query = start(spark, writer.trigger(availableNow=True))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:

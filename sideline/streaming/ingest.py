@@ -17,6 +17,8 @@ from sideline.sources.filesystem import FileSystem, literal_path
 from sideline.sources.versions import Draft
 from sideline.streaming.delivery import publish_batches
 
+FILES_PER_BATCH = 10_000
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -26,7 +28,7 @@ def clean_arriving_files(
     output_dir: str,
     schema: StructType,
     convert: Sequence[str],
-    files_per_batch: int = 10_000,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataStreamWriter:
     """Append each CSV file that appears in a folder to ``records`` and ``quarantine``, once.
 

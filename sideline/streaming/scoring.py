@@ -13,7 +13,11 @@ from sideline.ml.store import require_trained
 from sideline.streaming.delivery import first_arrivals, publish_batches
 
 
-def answer_arriving_requests(model: Transformer, requests: DataFrame, output_dir: str) -> DataStreamWriter:
+def answer_arriving_requests(
+    model: Transformer, requests: DataFrame, output_dir: str
+) -> DataStreamWriter:
     """Append each ``request_id`` once to ``results``, or to ``quarantine`` if it is unreadable."""
     require_trained(model)
-    return publish_batches(first_arrivals(requests, "request_id"), output_dir, partial(append_answers, model))
+    return publish_batches(
+        first_arrivals(requests, "request_id"), output_dir, partial(append_answers, model)
+    )

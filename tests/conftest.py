@@ -45,7 +45,9 @@ def duck(data_dir):
 @pytest.fixture
 def table(spark):
     """Build a table from a schema and rows."""
-    return lambda schema, *rows: spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
+    return lambda schema, *rows: spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2), schema
+    )
 
 
 @pytest.fixture

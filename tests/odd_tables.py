@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 
 _NUMBERS = [
     None, "", " ", "-", "0", "-0.5", ".25", "7.", "2.5 days", "3-5 DAYS", "1,200", "1e3", "８ days",
-    "12\xa0days", "approx. 9 años", "28.75", "29", "85", "1999", "5'11\"", "4\nweeks", " 21 ", "a-8b",
+    "12\xa0days", "approx. 9 años", "28.75", "29", "85", "1999", "5'11\"", "4\nweeks",
+    " 21 ", "a-8b",
 ]
 _LABELS = [
     None, "", " ", "NA", "null", "total", "Keeper", "keeper ", "Ankle sprain", "ÉLAN", "ｚ", "😀",
@@ -35,7 +36,8 @@ _BODIES = [
     "Days,Player Age",
     "Days,days \n1,2\n",
     "Days,days \n1,2\n",
-    '\n\n"Player\tAge","DAYS",Record ID,Notes\r\n"NA","",x1,"a\r\nb"\r\n\r\n3 years,4,-7,""""\n,,,\n \n',
+    '\n\n"Player\tAge","DAYS",Record ID,Notes\r\n"NA","",x1,"a\r\nb"\r\n\r\n'
+    '3 years,4,-7,""""\n,,,\n \n',
     'Record ID,"Player\nAge",Days,Injury,\n1.5,20,"1,5 days", padded ,\n2,,2,"\\",\n3,4\n',
 ]
 _PAYLOADS = [

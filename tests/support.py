@@ -11,6 +11,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+REVISIONS = (
+    "record_id bigint, days double, revised_at timestamp_ntz, revision_id bigint, withdrawn boolean"
+)
+WEIGHTS = (
+    "term string, w_days double, w_low double, w_medium double, w_high double, w_critical double"
+)
+
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -35,13 +42,17 @@ def _same(left, right, tolerance: float) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | Iterable, expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | Iterable, expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, floats to within a tolerance."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     got, wanted = (sorted(map(tuple, side), key=_sort_key) for side in (rows, expected))
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}: {got[:5]}"
     for left, right in zip(got, wanted, strict=True):
-        matches = len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right, strict=True))
+        matches = len(left) == len(right) and all(
+            _same(a, b, tolerance) for a, b in zip(left, right, strict=True)
+        )
         assert matches, f"{left} != {right}"
 
 

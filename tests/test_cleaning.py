@@ -10,19 +10,27 @@ from pyspark.sql import functions as F
 from sideline import Cleaner, clean
 from sideline.functions.names import standard_name, standard_name_of
 from sideline.functions.numbers import first_number, localized_number
+from sideline.functions.units import IN_DAYS, IN_KILOGRAMS, height_in_centimetres, quantity
 from sideline.operators.cleaning import choose_unit_columns
 from tests.support import assert_rows
 
 
 def test_text_with_units_becomes_numbers_without_a_fit(table):
-    raw = table("Age string, Duration string", ("20 years", "10 days"), ("25", "5 days"), ("30 years", "Unknown"))
+    raw = table(
+        "Age string, Duration string",
+        ("20 years", "10 days"),
+        ("25", "5 days"),
+        ("30 years", "Unknown"),
+    )
     cleaned = Cleaner(["year", "day"]).transform(raw)
     assert cleaned.dtypes == [("age", "double"), ("duration", "double")]
     assert_rows(cleaned, [(20.0, 10.0), (25.0, 5.0), (30.0, None)])
 
 
 def test_punctuation_in_names_and_wholly_missing_columns_stay(table):
-    raw = table("`Dose per kg. (Units)` string, Empty double", ("100mg", nan), ("200kg", nan), ("none", nan))
+    raw = table(
+        "`Dose per kg. (Units)` string, Empty double", ("100mg", nan), ("200kg", nan), ("none", nan)
+    )
     cleaned = clean(raw, ["mg", "kg"])
     assert cleaned.columns == ["dose_per_kg._(units)", "empty"]
     assert_rows(cleaned, [(100.0, None), (200.0, None), (None, None)])
@@ -34,7 +42,12 @@ def test_colliding_names_are_refused(table):
 
 
 def test_names_in_a_schema_and_in_data_follow_one_rule(table):
-    names = {" División": "división", "PLAYED \t(MIN.)\n": "played_(min.)", "a\xa0b": "a\xa0b", "": ""}
+    names = {
+        " División": "división",
+        "PLAYED \t(MIN.)\n": "played_(min.)",
+        "a\xa0b": "a\xa0b",
+        "": "",
+    }
     assert {raw: standard_name(raw) for raw in names} == names
     assert all(standard_name(name) == name for name in names.values())
     as_data = table("raw string", *zip(names)).select("raw", standard_name_of(F.col("raw")))
@@ -54,12 +67,36 @@ def test_the_first_number_is_taken_from_anywhere_in_the_text(table):
         "": None,
         None: None,
     }
-    assert_rows(table("text string", *zip(numbers)).select("text", first_number("text")), numbers.items())
+    assert_rows(
+        table("text string", *zip(numbers)).select("text", first_number("text")), numbers.items()
+    )
 
 
 def test_separators_are_read_by_the_writers_decimal_mark(table):
     texts = table("text string, mark string", ("1,200 mg", "."), ("1.250,5 mg", ","), ("7,5", None))
-    assert_rows(texts.select(localized_number("text", F.col("mark"))), [(1200.0,), (1250.5,), (75.0,)])
+    assert_rows(
+        texts.select(localized_number("text", F.col("mark"))), [(1200.0,), (1250.5,), (75.0,)]
+    )
+
+
+def test_a_whole_table_can_be_cleaned_with_a_decimal_comma(table):
+    raw = table("Amount string", ("1.250,5 mg",))
+    assert_rows(clean(raw, ["mg"], decimal_mark=","), [(1250.5,)])
+
+
+def test_quantities_are_converted_from_the_unit_they_were_written_in(table):
+    raw = table(
+        "days string, weight string, height string",
+        ("2 Weeks", "72,5 KG", "1.81 m"),
+        ("1,200", "100 lbs", "6'0\""),
+        ("3 games", "none", None),
+    )
+    converted = raw.select(
+        quantity(raw.days, IN_DAYS),
+        quantity(raw.weight, IN_KILOGRAMS),
+        height_in_centimetres(raw.height),
+    )
+    assert_rows(converted, [(14.0, 72.5, 181.0), (1200.0, 45.359237, 182.88), (None, None, None)])
 
 
 def test_only_values_with_units_select_a_column(table):
@@ -79,7 +116,11 @@ def test_units_must_be_a_list_of_words(table):
 
 def test_cleaning_twice_changes_nothing_and_other_types_pass_through(table):
     rest = (" Keep ", date(2024, 2, 29), [1], 3)
-    raw = table("Days string, Club string, On date, Tags array<int>, N int", ("2 days", *rest), ("2 days", *rest))
+    raw = table(
+        "Days string, Club string, On date, Tags array<int>, N int",
+        ("2 days", *rest),
+        ("2 days", *rest),
+    )
     once = clean(raw, ["day"])
     assert_rows(once, [(2.0, *rest)] * 2)
     assert_rows(clean(once, ["day"]), once.collect())
@@ -95,5 +136,10 @@ def test_a_frozen_choice_survives_a_saved_pipeline_and_ignores_the_batch(table,
     Pipeline(stages=[cleaner]).fit(training).save(str(tmp_path / "model"))
     batch = table("age int, WEIGHT string, notes string", (31, "82", "Review in 5 days"))
     cleaned = PipelineModel.load(str(tmp_path / "model")).transform(batch)
-    assert cleaned.dtypes == [("age", "double"), ("weight", "double"), ("notes", "string"), ("height", "double")]
+    assert cleaned.dtypes == [
+        ("age", "double"),
+        ("weight", "double"),
+        ("notes", "string"),
+        ("height", "double"),
+    ]
     assert_rows(cleaned, [(31.0, 82.0, "Review in 5 days", None)])

@@ -9,9 +9,17 @@ from tests.support import assert_rows
 
 @pytest.fixture
 def dataset(tmp_path):
-    lines = [f"{n},{n % 9},{18 + n % 15} years,Keeper,A,2024/25,{['Knock,3 days', 'Tear,50 days'][n % 2]}" for n in range(60)]
+    injuries = ["Knock,3 days", "Tear,50 days"]
+    lines = [
+        f"{n},{n % 9},{18 + n % 15} years,Keeper,A,2024/25,{injuries[n % 2]}"
+        for n in range(60)
+    ]
     path = tmp_path / "season - 1.csv"
-    path.write_text("\n".join(["Record ID,Player ID,Player Age,Player Position,League,Season,Injury,Days", *lines]))
+    path.write_text(
+        "\n".join(
+            ["Record ID,Player ID,Player Age,Player Position,League,Season,Injury,Days", *lines]
+        )
+    )
     return str(path)
 
 
@@ -20,17 +28,27 @@ def published(spark, folder):
 
 
 def test_clean_takes_its_settings_from_a_file(spark, dataset, tmp_path):
-    (tmp_path / "settings").write_text(f"{dataset}\n{tmp_path / 'clean'}\n--units\nday\n--require\nDays\n")
+    (tmp_path / "settings").write_text(
+        f"{dataset}\n{tmp_path / 'clean'}\n--units\nday\n--require\nDays\n"
+    )
     main(["clean", f"@{tmp_path / 'settings'}"])
     types = dict(published(spark, tmp_path / "clean").table("records").dtypes)
     assert (types["days"], types["player_age"]) == ("double", "string")
 
 
+def test_watch_takes_in_what_has_arrived(spark, dataset, tmp_path, tmp_path_factory):
+    output = tmp_path_factory.mktemp("watched")
+    main(["watch", str(tmp_path), str(output), "--once"])
+    assert published(spark, output).table("records").count() == 60
+
+
 def test_explore_and_dashboard_publish_their_sections(spark, dataset, tmp_path):
     main(["explore", dataset, str(tmp_path / "report"), "--ids", "Record ID", "Player ID"])
     report = published(spark, tmp_path / "report")
     assert report.table("preview").count() == 5
-    assert_rows(report.table("distributions").select("column_name").distinct(), [("days",), ("player_age",)])
+    assert_rows(
+        report.table("distributions").select("column_name").distinct(), [("days",), ("player_age",)]
+    )
     main(["dashboard", dataset, str(tmp_path / "dashboard")])
     assert len(published(spark, tmp_path / "dashboard").notes["documents"]) == 5
 
@@ -42,7 +60,9 @@ def test_train_retrain_and_score(spark, dataset, tmp_path):
     main(["retrain", dataset, model])
     main(["score", str(cases), model, str(tmp_path / "scores")])
     result = published(spark, tmp_path / "scores").table("scores").first()
-    assert (round(result.predicted_days), result.risk_category, result.composite_risk_index) == (50, "High", 3.0)
+    assert (
+        round(result.predicted_days), result.risk_category, result.composite_risk_index
+    ) == (50, "High", 3.0)
 
 
 def test_named_queries_are_listed_and_run(spark, tiny_data_dir, tmp_path, capsys):

@@ -1,4 +1,4 @@
-"""Reading and writing CSV files. The file contents, broken ones included, are made up for the tests."""
+"""Reading and writing CSV files. The files, broken ones included, are made up for the tests."""
 
 import csv
 import gzip
@@ -15,6 +15,7 @@ from sideline import read_csv, write_csv
 from sideline.functions.names import standard_name
 from sideline.plans.files import open_dataset
 from sideline.runtime import session_settings
+from sideline.sources.csv_chunks import cut_large_bodies
 from sideline.sources.csv_files import read_files
 from sideline.sources.csv_text import BYTE_ORDER_MARK, MISSING_TOKENS, accepted, parse_files
 from sideline.sources.deliveries import file_id_in, unpack_deliveries
@@ -89,7 +90,16 @@ def test_small_files_load_without_a_shuffle_or_python(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_is_split_between_records_wherever_the_tasks_start(spark, tmp_path, line_end):
     chance = random.Random(3)
-    fields = ["plain", "", "5'11\"", '"a,b"', '"one\ntwo"', '"\n"', '"""\r\n\n"",x"', '"' + "l,i\n" * 200 + '"']
+    fields = [
+        "plain",
+        "",
+        "5'11\"",
+        '"a,b"',
+        '"one\ntwo"',
+        '"\n"',
+        '"""\r\n\n"",x"',
+        '"' + "l,i\n" * 200 + '"',
+    ]
     records = [f"{n},{chance.choice(fields[:-1])},{chance.choice(fields)}" for n in range(150)]
     text = BYTE_ORDER_MARK + line_end.join(["", "n,a,b", *records])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
@@ -97,7 +107,18 @@ def test_a_large_file_is_split_between_records_wherever_the_tasks_start(spark, t
         parsed = parse_files(chunks, StructType.fromDDL("n string, a string, b string"))
         assert chunks.count() > 5
         assert parsed.count() == len(records)
-        assert_rows(accepted(parsed).drop("_file"), [map(present, r) for r in python_records(text)[1:]])
+        assert_rows(
+            accepted(parsed).drop("_file"), [map(present, r) for r in python_records(text)[1:]]
+        )
+
+
+def test_large_archived_bodies_are_shared_out_without_losing_a_file(table):
+    bodies = [("large", 'h\n1\n"2\n"\n3'), ("bare", "header"), ("blank", "\n" * 9), ("none", None)]
+    files = table("file string, body string", *bodies)
+    assert_rows(
+        cut_large_bodies(files, whole_file_bytes=3, records=2),
+        [("large", 'h\n1\n"2\n"'), ("large", "h\n3"), ("bare", "header"), ("blank", ""), bodies[3]],
+    )
 
 
 awkward_text = st.none() | st.text(alphabet=' ,"\\\n\r\t#\0aNé😀', max_size=6)
@@ -124,7 +145,11 @@ def test_deliveries_are_unpacked_on_any_storage(spark, table, tmp_path, monkeypa
     if not mounted:
         monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
     archive = table(
-        "file_id bigint, dataset string, body string", (-1, "a", 'x\r\n"é"'), (2, "a", None), (3, "b", "y")
+        "file_id bigint, dataset string, body string", (-1, "a", 'x\r\n"é"'), (2, "a", None), (
+            3,
+            "b",
+            "y",
+        )
     )
     files = read_files(spark, unpack_deliveries(archive, "a", str(tmp_path / "new files")))
     assert_rows(files.select(file_id_in("file"), "body"), [(-1, 'x\r\n"é"\n'), (2, "\n")])
@@ -132,14 +157,20 @@ def test_deliveries_are_unpacked_on_any_storage(spark, table, tmp_path, monkeypa
 
 def test_the_opened_dataset_holds_what_pythons_reader_finds(spark, data_dir, duck):
     opened = open_dataset(spark, data_dir)
-    readers = {name: {"bigint": int, "double": float, "string": str}[kind] for name, kind in opened.dtypes}
+    readers = {
+        name: {"bigint": int, "double": float, "string": str}[kind] for name, kind in opened.dtypes
+    }
     expected = []
     for (body,) in duck.sql("SELECT body FROM dataset_files WHERE dataset = 'injuries'").fetchall():
         header, *records = python_records(body) or [[]]
         names = [standard_name(name) for name in header]
         for record in records:
             if len(record) == len(names) == len(set(names)):
-                values = {name: readers[name](text) for name, text in zip(names, record, strict=True) if present(text)}
+                values = {
+                    name: readers[name](text)
+                    for name, text in zip(names, record, strict=True)
+                    if present(text)
+                }
                 expected.append([values.get(name) for name in readers])
     assert readers["record_id"] is int and readers["played_(min.)"] is float
     assert_rows(opened, expected)

@@ -42,7 +42,9 @@ def test_density_curves(spark, data_dir, measures):
 
 def test_densities_hold_when_nearly_all_values_fall_between_two_points(spark):
     values = np.append(np.random.default_rng(0).normal(size=20_000), [-1e4, 1e4])
-    assert_true_densities(density_curves(spark.createDataFrame(pd.DataFrame({"x": values}))), {"x": values})
+    assert_true_densities(
+        density_curves(spark.createDataFrame(pd.DataFrame({"x": values}))), {"x": values}
+    )
 
 
 def test_quantiles(spark, data_dir, measures):
@@ -55,7 +57,8 @@ def test_quantiles(spark, data_dir, measures):
 
 def test_distinct_counts(spark, data_dir, duck):
     exact = duck.sql(
-        f"""SELECT column_name, count(*) FILTER (NOT missing), count(DISTINCT text) FILTER (NOT missing)
+        f"""SELECT column_name, count(*) FILTER (NOT missing),
+            count(DISTINCT text) FILTER (NOT missing)
         FROM {cells("injury_records")} GROUP BY 1"""
     ).fetchall()
     estimated = exploration.approx_distinct_counts(spark, data_dir).collect()
@@ -71,7 +74,9 @@ def test_frequent_values(spark, data_dir, duck):
         FROM {cells("injury_records")}
         WHERE NOT missing AND column_name IN {exploration.MANY_VALUED} GROUP BY 1, 2"""
     ).fetchall()
-    reported = {row[:2]: row for row in exploration.approx_frequent_values(spark, data_dir).collect()}
+    reported = {
+        row[:2]: row for row in exploration.approx_frequent_values(spark, data_dir).collect()
+    }
     for name, label, n, n_values in exact:
         row = reported.pop((name, label), None)
         if row is None:
@@ -89,7 +94,9 @@ def test_kpis(spark, data_dir, duck):
     groups = {row[:2]: row for row in dashboard.approx_kpi_summary(spark, data_dir).collect()}
     assert len(groups) == len(exact)
     for league, season, players, days in exact:
-        row, known = groups[league, season], np.array([value for value in days if value is not None])
+        row, known = groups[league, season], np.array(
+            [value for value in days if value is not None]
+        )
         assert (row.n_records, row.n_known) == (len(days), len(known))
         assert abs(row.approx_players - players) <= max(2, 0.1 * players)
         assert_near_rank(known, row.median_days, 0.5, 0.01)

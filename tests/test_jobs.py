@@ -17,9 +17,7 @@ from sideline.jobs.revisions import RevisedTable
 from sideline.ml.stages import NotTrainedError
 from sideline.operators.validation import Range
 from sideline.plans.stored_model import request_model
-from tests.support import assert_rows
-
-REVISIONS = "record_id bigint, days double, revised_at timestamp_ntz, revision_id bigint, withdrawn boolean"
+from tests.support import REVISIONS, WEIGHTS, assert_rows
 
 
 def stop(*_):
@@ -43,10 +41,19 @@ def test_ingest_quarantines_what_it_skips_with_the_reason(spark, deliveries, out
     (deliveries / "clash.csv").write_text("Days,days\n4,5\n")
     (deliveries / "blank.csv").write_text("\n")
     loaded = ingest.ingest_injuries(spark, str(deliveries), output)
-    assert_rows(loaded.table("records").select("record_id", "player_age", "days", "weight"), [(1, 20.0, 3.0, None)])
     assert_rows(
-        loaded.table("quarantine").withColumn("source_file", F.substring_index("source_file", "/", -1)),
-        [("good.csv", "wrong_field_count", "2,short"), ("clash.csv", "header_clash", "4,5"), ("blank.csv", "empty", None)],
+        loaded.table("records").select("record_id", "player_age", "days", "weight"),
+        [(1, 20.0, 3.0, None)],
+    )
+    assert_rows(
+        loaded.table("quarantine").withColumn(
+            "source_file", F.substring_index("source_file", "/", -1)
+        ),
+        [
+            ("good.csv", "wrong_field_count", "2,short"),
+            ("clash.csv", "header_clash", "4,5"),
+            ("blank.csv", "empty", None),
+        ],
     )
 
 
@@ -66,10 +73,14 @@ def test_an_unusable_dataset_is_not_published(spark, deliveries, output, text, u
 
 
 def test_a_stored_schema_serves_later_loads(spark, table, deliveries, output):
-    archive = table("file_id bigint, dataset string, body string", (1, "doses", "Lot No.,Amount\n7,1.5"))
+    archive = table(
+        "file_id bigint, dataset string, body string", (1, "doses", "Lot No.,Amount\n7,1.5")
+    )
     ingest.store_schemas(archive, output)
     (deliveries / "later.csv").write_text("AMOUNT,lot no.\n2,8\n")
-    assert_rows(read_csv(spark, str(deliveries), ingest.stored_schema(spark, output, "doses")), [(8, 2.0)])
+    assert_rows(
+        read_csv(spark, str(deliveries), ingest.stored_schema(spark, output, "doses")), [(8, 2.0)]
+    )
     with pytest.raises(KeyError):
         ingest.stored_schema(spark, output, "other")
 
@@ -78,19 +89,34 @@ def test_every_screened_record_lands_in_exactly_one_table(table, output):
     raw = table("id int, days string", (1, "9 days"), (1, "9 days"), (2, "10 days"), (3, "?"))
     screened = ingest.screen_records(raw, [Range("days", 0, 9, required=True)], output)
     assert_rows(screened.table("passed"), [(1, 9.0)])
-    assert_rows(screened.table("quarantine").select("id", "problems.problem"), [(2, ["too_high"]), (3, ["missing"])])
+    assert_rows(
+        screened.table("quarantine").select("id", "problems.problem"),
+        [(2, ["too_high"]), (3, ["missing"])],
+    )
 
 
 def test_the_split_counts_records_without_a_target(table, output):
-    raw = table("record_id bigint, days string", *[(n, f"{n} days") for n in range(40)], (40, "?"), (40, "?"))
+    raw = table(
+        "record_id bigint, days string",
+        *[(n, f"{n} days") for n in range(40)],
+        (40, "?"),
+        (40, "?"),
+    )
     sets = training.publish_split(raw, output)
     assert sets.notes["n_without_target"] == 1
     assert 0 < sets.table("holdout").count() == 40 - sets.table("train").count()
 
 
-def test_dashboard_documents_are_json_and_survive_a_stopped_refresh(spark, table, output, monkeypatch):
+def test_dashboard_documents_are_json_and_survive_a_stopped_refresh(
+    spark, table, output, monkeypatch
+):
     monkeypatch.setattr(dashboard, "LABELS_PER_DOCUMENT", 2)
-    rows = [(1, "A", "2 days", "20"), (1, "A", "4", None), (2, "B", "?", "30"), (None, None, "1", None)]
+    rows = [
+        (1, "A", "2 days", "20"),
+        (1, "A", "4", None),
+        (2, "B", "?", "30"),
+        (None, None, "1", None),
+    ]
     raw = table("player_id bigint, League string, Days string, `Player Age` string", *rows)
     dashboard.publish_dashboard(raw, output, ["league"])
     monkeypatch.setattr(dashboard, "_write_documents", stop)
@@ -98,7 +124,10 @@ def test_dashboard_documents_are_json_and_survive_a_stopped_refresh(spark, table
         dashboard.publish_dashboard(raw.limit(1), output, ["league"])
 
     shown = VersionedFolder(spark, output).current()
-    documents = [json.loads(Path(shown.path("documents"), name).read_text()) for name in shown.notes["documents"]]
+    documents = [
+        json.loads(Path(shown.path("documents"), name).read_text())
+        for name in shown.notes["documents"]
+    ]
     assert [[(kpi["label"], kpi["total_days"]) for kpi in page["kpis"]] for page in documents] == [
         [("A", 6.0), (None, 1.0)],
         [("B", None)],
@@ -109,7 +138,11 @@ def test_dashboard_documents_are_json_and_survive_a_stopped_refresh(spark, table
 
 def test_any_stored_page_can_be_read_by_itself(spark, output):
     dashboard.publish_pages(spark.range(100), [F.desc("id")], ["id"], output, page_size=3)
-    assert dashboard.read_page(spark, output, 33).collect() == [(3, 97, 33), (2, 98, 33), (1, 99, 33)]
+    assert dashboard.read_page(spark, output, 33).collect() == [
+        (3, 97, 33),
+        (2, 98, 33),
+        (1, 99, 33),
+    ]
 
 
 def test_a_profile_resumes_and_counts_a_repeated_batch_once(spark, table, output):
@@ -123,8 +156,16 @@ def test_a_profile_resumes_and_counts_a_repeated_batch_once(spark, table, output
 
 
 def test_a_merge_can_be_stopped_rerun_and_repeated(spark, table, output, monkeypatch):
-    records, noon = table("record_id bigint, days double", (1, 1.0), (2, 2.0), (3, 3.0)), datetime(2025, 1, 1, 12)
-    revisions = table(REVISIONS, (1, 9.0, noon, 7, False), (1, None, noon, 8, False), (2, 2.0, noon, 9, True), (4, 4.0, noon, 6, False))
+    records, noon = table(
+        "record_id bigint, days double", (1, 1.0), (2, 2.0), (3, 3.0)
+    ), datetime(2025, 1, 1, 12)
+    revisions = table(
+        REVISIONS,
+        (1, 9.0, noon, 7, False),
+        (1, None, noon, 8, False),
+        (2, 2.0, noon, 9, True),
+        (4, 4.0, noon, 6, False),
+    )
     stored = RevisedTable(spark, output)
     stored.create(records)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -142,7 +183,9 @@ def test_a_rerun_answers_only_new_requests(spark, table, tiny_data_dir, output):
     earlier = [(1, '{"player_age": 25}'), (1, '{"player_age": 25}'), (2, "{")]
     scoring.answer_requests(model, table(schema, *earlier), output)
     answers = scoring.answer_requests(model, table(schema, *earlier, (3, "{}")), output)
-    results = answers.table("results").selectExpr("request_id", "composite_risk_index", "size(risk_probabilities)")
+    results = answers.table("results").selectExpr(
+        "request_id", "composite_risk_index", "size(risk_probabilities)"
+    )
     assert_rows(results, [(1, 2.5, 4), (3, None, 4)])
     assert_rows(answers.table("quarantine"), [(2, "{", "malformed_json")])
 
@@ -156,23 +199,41 @@ def test_holdout_records_influence_nothing_fitted(spark, deliveries, tmp_path):
     held = {row.id for row in training.split(spark.range(80), "id")[1].collect()}
     fitted = []
     for spoiled in ("30,Tear,40", "49,Only held out,900"):
-        lines = [f"{n},{spoiled}" if n in held else f"{n},{18 + n % 15},{['Knock,3', 'Tear,50'][n % 2]}" for n in range(80)]
+        lines = [
+            f"{n},{spoiled}" if n in held else f"{n},{18 + n % 15},{['Knock,3', 'Tear,50'][n % 2]}"
+            for n in range(80)
+        ]
         (deliveries / "all.csv").write_text("\n".join(["record_id,player_age,injury,days", *lines]))
-        model = load_model(spark, training.train_from_files(spark, str(deliveries), str(tmp_path / "model")).root)
-        fitted.append([*model.regressor.preprocessor.scales["age_years"], *model.regressor.model, *model.classifier.model[0]])
+        model = load_model(
+            spark, training.train_from_files(spark, str(deliveries), str(tmp_path / "model")).root
+        )
+        fitted.append(
+            [
+                *model.regressor.preprocessor.scales["age_years"],
+                *model.regressor.model,
+                *model.classifier.model[0],
+            ]
+        )
     assert fitted[0] == pytest.approx(fitted[1])
 
 
 def test_a_worse_or_stopped_challenger_leaves_the_model_in_use(spark, table, output, monkeypatch):
     weights = table(
-        "term string, w_days double, w_low double, w_medium double, w_high double, w_critical double",
+        WEIGHTS,
         ("player_age", 2.0, 0.0, 0.0, 0.0, 0.0),
     )
     save_model(spark, Scorecard.from_tables(weights), output)
-    examples = spark.range(60).selectExpr("id AS record_id", "15 + id % 30 AS player_age", "2D * player_age AS days")
+    examples = spark.range(60).selectExpr(
+        "id AS record_id", "15 + id % 30 AS player_age", "2D * player_age AS days"
+    )
     outcome = training.challenge(InjuryPredictor(["player_age"]), examples, output)
-    assert_rows(outcome.table("comparison").select("model", "in_use"), [("stored", True), ("candidate", False)])
+    assert_rows(
+        outcome.table("comparison").select("model", "in_use"),
+        [("stored", True), ("candidate", False)],
+    )
     monkeypatch.setattr(training, "add_model", stop)
     with pytest.raises(InterruptedError):
-        training.challenge(InjuryPredictor(["player_age"]), examples.withColumn("days", F.lit(5.0)), output)
+        training.challenge(
+            InjuryPredictor(["player_age"]), examples.withColumn("days", F.lit(5.0)), output
+        )
     assert isinstance(load_model(spark, output), Scorecard)

@@ -1,4 +1,4 @@
-"""Strict reading of request payloads. The payloads, broken ones included, are made up for the tests."""
+"""Strict reading of requests. The payloads, broken ones included, are made up for the tests."""
 
 from sideline.injuries import REQUEST_SCHEMA
 from sideline.sources.json_records import parse_records
@@ -32,7 +32,9 @@ def test_only_strict_objects_are_accepted(table):
             '{"other": "\\x"}',
         ],
     }
-    expected = [(payload, reason, None, None, None) for reason in reasons for payload in reasons[reason]]
+    expected = [
+        (payload, reason, None, None, None) for reason in reasons for payload in reasons[reason]
+    ]
     assert_rows(parsed(table, [row[0] for row in expected]), expected)
 
 
@@ -46,4 +48,6 @@ def test_members_of_the_wrong_type_or_depth_are_missing(table):
         '{"player_age": true, "app": {"injury": "form"}}': (None, None, None),
         '{"player_age": 3, "player_age": 3}': (3.0, None, None),
     }
-    assert_rows(parsed(table, records), [(payload, None, *values) for payload, values in records.items()])
+    assert_rows(
+        parsed(table, records), [(payload, None, *values) for payload, values in records.items()]
+    )

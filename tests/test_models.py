@@ -29,7 +29,7 @@ from sideline.ml.models import BandClassifier, Regression
 from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
 from sideline.ml.selection import tune_penalty
 from sideline.ml.stages import LeakageError, NotTrainedError
-from tests.support import assert_rows, plan_of
+from tests.support import WEIGHTS, assert_rows, plan_of
 
 RAW = "`Player Age` string, `Player Position` string, Injury string, Days string"
 CASES = "player_age bigint, player_position string, injury string"
@@ -103,14 +103,20 @@ def test_other_learners_and_bands_can_be_plugged_in_and_stored(spark, table, rep
         classifier=DecisionTreeClassifier(),
     )
     save_model(spark, trainer.fit(reports), str(tmp_path))
-    rows = load_model(spark, str(tmp_path)).transform(table("injury string", ("Sprain",), ("Tear",))).collect()
+    rows = load_model(spark, str(tmp_path)).transform(
+        table("injury string", ("Sprain",), ("Tear",))
+    ).collect()
     assert [row.predicted_days for row in rows] == pytest.approx([15, 50], rel=0.05)
     assert rows[1].risk_probabilities == {"Short": 0.0, "Long": 1.0, "Never": 0.0}
 
 
 @pytest.mark.parametrize("injuries", [["Tear"], ["Knock", "Tear"]])
 @pytest.mark.parametrize(
-    "trainer", [BandLogistic, InjuryPredictor, lambda: InjuryPredictor(classifier=LogisticRegression(maxIter=5))]
+    "trainer", [
+        BandLogistic,
+        InjuryPredictor,
+        lambda: InjuryPredictor(classifier=LogisticRegression(maxIter=5)),
+    ]
 )
 def test_bands_absent_from_training_get_no_probability(table, reports, trainer, injuries):
     model = trainer().fit(reports.where(reports.Injury.isin(injuries)))
@@ -162,12 +168,20 @@ def test_a_missing_or_half_written_model_fails_clearly(spark, predictor, tmp_pat
 
 
 def test_the_risk_index_multiplies_exactly_matching_factors(table, index):
-    rows = [(30, "Keeper", "Tear"), (30, None, "Tear"), (30, "keeper", "Tear "), (None, "Keeper", "Tear")]
-    assert_rows(index.transform(table(CASES, *rows)), [(*row, value) for row, value in zip(rows, [3.0, 6.0, 3.0, None], strict=True)])
+    rows = [
+        (30, "Keeper", "Tear"),
+        (30, None, "Tear"),
+        (30, "keeper", "Tear "),
+        (None, "Keeper", "Tear"),
+    ]
+    assert_rows(
+        index.transform(table(CASES, *rows)),
+        [(*row, value) for row, value in zip(rows, [3.0, 6.0, 3.0, None], strict=True)],
+    )
 
 
 def test_a_scorecard_without_weights_ties_on_the_lowest_band(table):
-    weights = table("term string, w_days double, w_low double, w_medium double, w_high double, w_critical double")
+    weights = table(WEIGHTS)
     result = Scorecard.from_tables(weights).transform(table(CASES, (20, "Keeper", "Tear"))).first()
     assert result[3:] == (0.0, "Low", dict.fromkeys(RISK_BANDS.labels, 0.25))
 
@@ -175,7 +189,8 @@ def test_a_scorecard_without_weights_ties_on_the_lowest_band(table):
 def test_engineered_features_repair_units_and_spellings(table):
     engineer = FeatureEngineer(ALL_INPUTS)
     cleaned = table(
-        "player_age double, player_position string, injury string, weight double, height double, minutes_played double",
+        "player_age double, player_position string, injury string, "
+        "weight double, height double, minutes_played double",
         (24.0, " LEFT  wing", "Knee bruise (again)", 80.0, 200.0, 90.0),
         (1999.0, "", "Grade 2 sprain (left) ", 200.0, 2.0, None),
         (0.0, None, None, 7.0, 5.0, 0.0),
@@ -191,7 +206,9 @@ def test_engineered_features_repair_units_and_spellings(table):
 
 
 @pytest.mark.parametrize("few_labels", [5_000, 2])
-def test_preprocessing_with_a_small_and_a_large_vocabulary(table, monkeypatch, many_slices, few_labels):
+def test_preprocessing_with_a_small_and_a_large_vocabulary(
+    table, monkeypatch, many_slices, few_labels
+):
     monkeypatch.setattr("sideline.ml.preprocessing.FEW_LABELS", few_labels)
     schema = "`a.b` double, same double, void double, label string, blank string"
     training = table(
@@ -227,7 +244,9 @@ def test_tuning_with_a_single_fold_has_no_errors_to_compare(reports):
 
 def test_donors_form_a_permutation_that_moves_every_row(spark, monkeypatch):
     monkeypatch.setattr("sideline.ml.importance.ROWS_PER_RING", 100)
-    pairs = with_donors(spark.range(2_000), ["id"], "id").selectExpr("id", "donor.id AS taken").toPandas()
+    pairs = with_donors(
+        spark.range(2_000), ["id"], "id"
+    ).selectExpr("id", "donor.id AS taken").toPandas()
     assert sorted(pairs["taken"]) == list(range(2_000))
     assert (pairs["id"] != pairs["taken"]).all() and abs(pairs["id"].corr(pairs["taken"])) < 0.1
 
@@ -256,5 +275,13 @@ def test_automatic_modelling_explains_its_columns_and_picks_the_better_kind(spar
         "nested": "unsupported_type",
     }
     assert_rows(chosen.candidates.select("model", "winner"), [("ridge", False), ("tree", True)])
-    n_rows, error = chosen.model.transform(rows).selectExpr("count(predicted)", "avg(abs(predicted - hours))").first()
+    n_rows, error = chosen.model.transform(rows).selectExpr(
+        "count(predicted)", "avg(abs(predicted - hours))"
+    ).first()
     assert n_rows == 600 and error < 1
+
+
+def test_automatic_modelling_without_a_usable_column_predicts_the_mean(table):
+    rows = table("id int, same int, hours double", (1, 3, 10.0), (2, 3, 20.0))
+    predicted = auto_regress(rows, "hours", ["id"]).model.transform(rows)
+    assert_rows(predicted.select("predicted"), [(15.0,), (15.0,)])

@@ -31,7 +31,9 @@ def rows():
 def test_running_totals_continue_across_slices(table, rows):
     expected = []
     for team, n, amount in rows:
-        peers = [(other, value) for name, other, value in rows if name == team and value is not None]
+        peers = [
+            (other, value) for name, other, value in rows if name == team and value is not None
+        ]
         earlier = [value for other, value in peers if other < n]
         total = sum(value for _, value in peers)
         expected.append((team, n, amount, amount, sum(earlier), total, max(earlier, default=None)))
@@ -62,7 +64,9 @@ def test_top_rows_per_group(table, rows, k):
     assert_rows(top_per_group(table(SCHEMA, *rows), ["team"], [F.desc("id")], k), expected)
 
 
-@pytest.mark.parametrize(("page", "places"), [(2, range(8, 15)), (215, range(1499, 1501)), (300, [])])
+@pytest.mark.parametrize(
+    ("page", "places"), [(2, range(8, 15)), (215, range(1499, 1501)), (300, [])]
+)
 def test_shallow_deep_and_absent_pages(spark, page, places):
     shown = browse.browse(spark.range(3_000), [F.desc("id")], "id < 1500", page, page_size=7)
     assert_rows(shown, [(place, 1500 - place, 1500) for place in places])
@@ -78,13 +82,17 @@ def test_a_summary_without_groups_has_one_row(table, rows):
 
 def test_narrowing_long_columns_keeps_their_quartiles_exact(spark):
     source = spark.range(40_002, numPartitions=5).selectExpr(
-        "exp(randn(1) * 3) AS tail", "if(id % 3 = 0, 1e9, 1e9 + rand(2)) AS hot", "if(id < 6, double(id), NULL) AS few"
+        "exp(randn(1) * 3) AS tail",
+        "if(id % 3 = 0, 1e9, 1e9 + rand(2)) AS hot",
+        "if(id < 6, double(id), NULL) AS few",
     )
     values = source.toPandas()
     expected = [(name, *values[name].quantile([0.25, 0.5, 0.75])) for name in values]
     summary = numeric_summary(source, narrow_from=0).select("column_name", "q1", "q2", "q3")
     assert_rows(summary, expected, tolerance=1e-15)
-    assert narrow_to_quantiles(source, ["tail"], [0.25, 0.5, 0.75]).select("tail").distinct().count() < 200
+    assert narrow_to_quantiles(
+        source, ["tail"], [0.25, 0.5, 0.75]
+    ).select("tail").distinct().count() < 200
 
 
 @pytest.mark.parametrize("rows_per_task", [0, 100, 10_000])
@@ -101,7 +109,9 @@ def test_histories_are_the_same_for_pools_and_ordinary_players(spark, table, row
     records = [(n, *map(chance.choice, choices)) for n in range(300)]
     expected = []
     for n, player, injury, _, at in records:
-        history = [row for row in records if player is not None and row[1] == player and row[4] < at]
+        history = [
+            row for row in records if player is not None and row[1] == player and row[4] < at
+        ]
         expected.append(
             (
                 n,
@@ -113,6 +123,6 @@ def test_histories_are_the_same_for_pools_and_ordinary_players(spark, table, row
                 min(((at.date() - row[4].date()).days for row in history), default=None),
             )
         )
-    schema = "record_id bigint, player_id bigint, injury string, days double, reported_at timestamp_ntz"
+    schema = "record_id long, player_id long, injury string, days double, reported_at timestamp_ntz"
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_rows(player_history(table(schema, *records, *records[:40]), rows_per_task), expected)

@@ -9,9 +9,17 @@ import pandas as pd
 import pytest
 
 from sideline import Explorer
-from sideline.operators import correlation, distributions, missingness, profile, quality, sketches
+from sideline.operators import (
+    correlation,
+    distributions,
+    kpis,
+    missingness,
+    profile,
+    quality,
+    sketches,
+)
 from sideline.runtime import session_settings
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def or_none(value):
@@ -59,9 +67,13 @@ def test_a_table_without_rows_gives_zeros_and_no_errors(table):
     assert_rows(quality.table_shape(empty), [(0, 2)])
     assert_rows(quality.duplicate_rows(empty), [(0, 2, 0, 0)])
     assert_rows(quality.quality_report(empty), [(name, 0, 0, None, 0, 2, 0) for name in names])
-    assert_rows(profile.profile_table(empty), [(name, "numeric", 0, 0, 0, *[None] * 3) for name in names])
+    assert_rows(
+        profile.profile_table(empty), [(name, "numeric", 0, 0, 0, *[None] * 3) for name in names]
+    )
     assert_rows(distributions.numeric_summary(empty), [(name, 0, *[None] * 7) for name in names])
-    assert_rows(correlation.correlation_matrix(empty), [(a, b, 0, None) for a in names for b in names])
+    assert_rows(
+        correlation.correlation_matrix(empty), [(a, b, 0, None) for a in names for b in names]
+    )
     assert_rows(correlation.rank_correlations(empty), [("id", "x", 0, None)])
     assert_rows(sketches.approx_distinct_counts(empty), [(name, 0, 0) for name in names])
     assert_rows(missingness.missing_overview(empty, "id"), [])
@@ -76,10 +88,30 @@ def test_a_table_without_rows_gives_zeros_and_no_errors(table):
         assert_rows(report(empty), [])
 
 
+def test_totals_are_reported_even_without_rows(table):
+    empty = table("league string, player_id bigint, days double, player_age double")
+    assert_rows(kpis.section_kpis(empty, ["league"]), [("total", None, 0, 0, 0, None, None, None)])
+    assert_rows(kpis.kpi_drilldown(empty, ["league"], "days"), [(0, None, 0, 0, None, None)])
+
+
+def test_an_explorer_caches_its_table_only_inside_a_block(table):
+    with Explorer(table("Days string", ("3 days",)), units=["day"]) as explorer:
+        assert "InMemoryTableScan" in plan_of(explorer.report())
+    assert "InMemoryTableScan" not in plan_of(explorer.report())
+
+
 def test_histograms_keep_empty_bins_and_put_the_maximum_in_the_last(table):
     rows = [(value, Decimal("2.5"), None) for value in (0.0, 1.0, 9.0, inf, nan, None)]
     bins = distributions.histograms(table("x double, same decimal(3,1), void float", *rows), bins=3)
-    assert_rows(bins, [("x", 0, 0.0, 3.0, 2), ("x", 1, 3.0, 6.0, 0), ("x", 2, 6.0, 9.0, 1), ("same", 0, 2.5, 2.5, 6)])
+    assert_rows(
+        bins,
+        [
+            ("x", 0, 0.0, 3.0, 2),
+            ("x", 1, 3.0, 6.0, 0),
+            ("x", 2, 6.0, 9.0, 1),
+            ("same", 0, 2.5, 2.5, 6),
+        ],
+    )
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -87,8 +119,14 @@ def test_pearson_matches_pandas_whatever_the_batches_and_offsets(spark, gappy, p
     wanted = gappy.corr()
     wanted.loc["constant"] = wanted["constant"] = nan
     wanted.loc["sparse", "flat_where_sparse"] = wanted.loc["flat_where_sparse", "sparse"] = nan
-    expected = [(a, b, int((gappy[a] + gappy[b]).count()), or_none(wanted[a][b])) for a in gappy for b in gappy]
-    shifted = spark.createDataFrame(gappy.assign(close=gappy["close"] + 2.0**30)).repartition(partitions)
+    expected = [
+        (a, b, int((gappy[a] + gappy[b]).count()), or_none(wanted[a][b]))
+        for a in gappy
+        for b in gappy
+    ]
+    shifted = spark.createDataFrame(
+        gappy.assign(close=gappy["close"] + 2.0**30)
+    ).repartition(partitions)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         assert_rows(correlation.correlation_matrix(shifted), expected, tolerance=1e-7)
 
@@ -97,18 +135,26 @@ def test_pearson_matches_pandas_whatever_the_batches_and_offsets(spark, gappy, p
 def test_spearman_ranks_each_pair_among_its_own_rows(spark, gappy, request, situation):
     request.getfixturevalue(situation)
     wanted = gappy.corr(method="spearman")
-    expected = [(a, b, int((gappy[a] + gappy[b]).count()), or_none(wanted[a][b])) for a, b in combinations(gappy, 2)]
+    expected = [
+        (a, b, int((gappy[a] + gappy[b]).count()), or_none(wanted[a][b]))
+        for a, b in combinations(gappy, 2)
+    ]
     assert_rows(correlation.rank_correlations(spark.createDataFrame(gappy)), expected)
 
 
 def test_key_ranges_are_exact_over_the_whole_span_of_a_bigint(table):
-    source = table("id bigint, x int", (-(2**63), 1), (-1, None), (0, 1), (2**63 - 1, None), (None, 1))
+    source = table(
+        "id bigint, x int", (-(2**63), 1), (-1, None), (0, 1), (2**63 - 1, None), (None, 1)
+    )
     overview = missingness.missing_overview(source, "id").select("bucket", "null_fraction")
     assert_rows(overview, [(0, 0.0), (24, 1.0), (25, 0.0), (49, 1.0), (None, 0.0)])
 
 
 def test_each_kind_of_alert(table):
-    rows = [(2**60 + n, float(n), 2.0 * n, 99.0 * (n == 0), inf if n == 1 else None, "same", None) for n in range(12)]
+    rows = [
+        (2**60 + n, float(n), 2.0 * n, 99.0 * (n == 0), inf if n == 1 else None, "same", None)
+        for n in range(12)
+    ]
     schema = "id bigint, a double, b double, tail double, odd double, label string, void date"
     assert_rows(
         profile.profile_alerts(table(schema, *rows), ids=["id"]),
@@ -130,13 +176,20 @@ def test_a_lopsided_label_column_is_not_called_skewed(table):
 
 def test_the_explorer_goes_from_a_path_to_every_report_with_awkward_names(spark, tmp_path):
     path = tmp_path / "full season - 1.csv"
-    path.write_text("Id,A.b (U),Out `days`\n3,20 years,4 days\n1,30,Unknown\n2,25 years,9\n2,25 years,9\n")
+    path.write_text(
+        "Id,A.b (U),Out `days`\n3,20 years,4 days\n1,30,Unknown\n2,25 years,9\n2,25 years,9\n"
+    )
     explorer = Explorer(path, units=["year", "day"], ids=["Id"], spark=spark)
     age, days = "a.b_(u)", "out_`days`"
     assert explorer.head(1).collect() == [(1, 30.0, None)]
-    assert_rows(explorer.report(), [("id", 0, 0, 0.0, 4, 3, 1), (age, 0, 0, 0.0, 4, 3, 1), (days, 0, 1, 0.25, 4, 3, 1)])
+    assert_rows(
+        explorer.report(),
+        [("id", 0, 0, 0.0, 4, 3, 1), (age, 0, 0, 0.0, 4, 3, 1), (days, 0, 1, 0.25, 4, 3, 1)],
+    )
     assert_rows(explorer.describe().select("column_name", "q2"), [(age, 25.0), (days, 9.0)])
-    assert_rows(explorer.visualize("distributions").groupBy("column_name").sum("n"), [(age, 4), (days, 3)])
+    assert_rows(
+        explorer.visualize("distributions").groupBy("column_name").sum("n"), [(age, 4), (days, 3)]
+    )
     assert_rows(explorer.visualize("correlation").select("correlation"), [(1.0,)] * 4)
     assert_rows(explorer.visualize("missing").where("null_fraction > 0"), [(0, days, 1, 1.0)])
     assert explorer.visualize("density").count() == 200

@@ -59,7 +59,9 @@ def test_the_quality_report_scans_once(spark, tiny_data_dir):
 
 
 def test_lookups_are_broadcast_only_while_they_are_small(spark, tiny_data_dir, request):
-    model, cases = stored_model.request_model(spark, tiny_data_dir), read_table(spark, tiny_data_dir, "open_cases")
+    model, cases = stored_model.request_model(spark, tiny_data_dir), read_table(
+        spark, tiny_data_dir, "open_cases"
+    )
     broadcast = model.transform(cases)
     assert shuffles(plan_of(broadcast)) == 0
     expected = sorted(broadcast.collect())

@@ -49,7 +49,12 @@ def test_routed_rows_land_in_one_table_each_and_can_be_appended(spark, folder):
     to = F.when(F.col("id") < 2, "small").otherwise("large")
     for start in (0, 3):
         with folder.publish(inherit=True) as draft:
-            draft.route(spark.range(start, start + 3).selectExpr("id", "id * 2 AS twice"), to, tables, append=True)
+            draft.route(
+                spark.range(start, start + 3).selectExpr("id", "id * 2 AS twice"),
+                to,
+                tables,
+                append=True,
+            )
     assert_rows(folder.current().table("small"), [(0,), (1,)])
     assert_rows(folder.current().table("large"), [(n, 2 * n) for n in range(2, 6)])
     assert_rows(folder.current().table("unused"), [])
@@ -63,7 +68,9 @@ def test_appending_another_schema_is_refused(spark, folder):
 
 def cluster_session(conf):
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(conf=conf, sparkContext=context), chosen
 
 

@@ -18,7 +18,7 @@ from sideline.streaming.delivery import backfill, catch_up, publish_batches
 from sideline.streaming.ingest import clean_arriving_files, merge_arriving_revisions
 from sideline.streaming.monitors import monitor_quality, track_kpis
 from sideline.streaming.scoring import answer_arriving_requests
-from tests.support import assert_rows
+from tests.support import REVISIONS, assert_rows
 
 
 @pytest.fixture(autouse=True)
@@ -57,7 +57,9 @@ def crash(request, spark, monkeypatch):
         raise InterruptedError("stopped")
 
     def run(writer):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="stopped"
+        ):
             patch.setattr(VersionedFolder, "publish", publish_and_die)
             catch_up(spark, writer)
 
@@ -66,7 +68,10 @@ def crash(request, spark, monkeypatch):
 
 def test_a_backfill_brings_every_row_in_several_batches(spark, output, tmp_path):
     stream = backfill(spark.range(100, numPartitions=1), str(tmp_path / "landing"), batches=3)
-    catch_up(spark, publish_batches(stream, output.path, lambda draft, batch: draft.write("rows", batch, True)))
+    catch_up(
+        spark,
+        publish_batches(stream, output.path, lambda draft, batch: draft.write("rows", batch, True)),
+    )
     assert output.current().notes["last_batch"] == 2
     assert_rows(output.current().table("rows"), zip(range(100)))
 
@@ -76,7 +81,9 @@ def test_each_arriving_file_is_cleaned_once(spark, output, crash, tmp_path):
     landing.mkdir()
 
     def job():
-        return clean_arriving_files(spark, str(landing), output.path, StructType.fromDDL("days string"), ["days"])
+        return clean_arriving_files(
+            spark, str(landing), output.path, StructType.fromDDL("days string"), ["days"]
+        )
 
     (landing / "first [1].csv").write_text("Days\n3 days\ntoo,many\n")
     crash(job())
@@ -91,15 +98,23 @@ def test_each_request_is_answered_once(spark, tiny_data_dir, output, send, crash
     earlier = [(1, '{"player_age": 25}'), (2, "{")]
     crash(answer_arriving_requests(model, send(schema, *earlier, *earlier), output.path))
     catch_up(spark, answer_arriving_requests(model, send(schema, *earlier, (3, "{}")), output.path))
-    assert_rows(output.current().table("results").select("request_id", "composite_risk_index"), [(1, 2.5), (3, None)])
+    assert_rows(
+        output.current().table("results").select("request_id", "composite_risk_index"),
+        [(1, 2.5), (3, None)],
+    )
     assert_rows(output.current().table("quarantine"), [(2, "{", "malformed_json")])
 
 
 def test_quality_counts_see_copies_across_batches(spark, output, send, crash):
-    schema = "record_id bigint, feed string, reported_at timestamp_ntz, days string, player_age string"
+    schema = "record_id int, feed string, reported_at timestamp_ntz, days string, player_age string"
     sunday = (1, "app", datetime(2025, 1, 5, 23, 59), "?", "20")
     crash(monitor_quality(send(schema, sunday, sunday), output.path))
-    catch_up(spark, monitor_quality(send(schema, sunday, (2, "app", datetime(2001, 1, 1), "3", None)), output.path))
+    catch_up(
+        spark,
+        monitor_quality(
+            send(schema, sunday, (2, "app", datetime(2001, 1, 1), "3", None)), output.path
+        ),
+    )
     assert_rows(
         output.current().table("counts"),
         [("app", date(2024, 12, 30), 3, 2, 3, 0, 1.0), ("app", date(2001, 1, 1), 1, 0, 0, 1, 0.0)],
@@ -108,8 +123,14 @@ def test_quality_counts_see_copies_across_batches(spark, output, send, crash):
 
 def test_kpis_take_in_late_reports(spark, output, send, crash):
     schema = "league string, injured_on date, days string"
-    crash(track_kpis(send(schema, (None, date(2025, 1, 14), "?"), ("A", None, "9")), output.path, weeks=2))
-    catch_up(spark, track_kpis(send(schema, (None, date(2025, 1, 6), "4 days")), output.path, weeks=2))
+    crash(
+        track_kpis(
+            send(schema, (None, date(2025, 1, 14), "?"), ("A", None, "9")), output.path, weeks=2
+        )
+    )
+    catch_up(
+        spark, track_kpis(send(schema, (None, date(2025, 1, 6), "4 days")), output.path, weeks=2)
+    )
     assert_rows(
         output.current().table("kpis"),
         [
@@ -121,12 +142,22 @@ def test_kpis_take_in_late_reports(spark, output, send, crash):
 
 
 @pytest.mark.parametrize("pending_share", [0, 100])
-def test_a_late_older_revision_does_not_revive_a_record(spark, table, output, send, crash, pending_share):
-    schema = "record_id bigint, days double, revised_at timestamp_ntz, revision_id bigint, withdrawn boolean"
+def test_a_late_older_revision_does_not_revive_a_record(
+    spark, table, output, send, crash, pending_share
+):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     stored = RevisedTable(spark, output.path, pending_share=pending_share)
     stored.create(table("record_id bigint, days double", (1, 1.0), (2, 2.0), (3, 3.0)))
-    crash(merge_arriving_revisions(send(schema, (1, None, late, 10, True), (2, None, early, 13, True)), stored))
-    catch_up(spark, merge_arriving_revisions(send(schema, (1, 5.0, early, 11, False), (2, 6.0, late, 12, False)), stored))
+    crash(
+        merge_arriving_revisions(
+            send(REVISIONS, (1, None, late, 10, True), (2, None, early, 13, True)), stored
+        )
+    )
+    catch_up(
+        spark,
+        merge_arriving_revisions(
+            send(REVISIONS, (1, 5.0, early, 11, False), (2, 6.0, late, 12, False)), stored
+        ),
+    )
     assert_rows(stored.read(), [(2, 6.0, 12), (3, 3.0, None)])
     assert ("pending" in output.current().parts) == bool(pending_share)

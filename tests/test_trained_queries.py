@@ -1,7 +1,6 @@
 """The queries that fit models: against optima found with NumPy, or by their held-out accuracy."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from sideline import RISK_BANDS, Scorecard, TrainedPredictor, VersionedFolder, load_model
@@ -52,7 +51,10 @@ def design(rows, fitted_on):
     mean = fitted_on.player_age.mean()
     age = (rows.player_age.fillna(mean) - mean) / fitted_on.player_age.fillna(mean).std()
     indicators = [
-        rows[name] == label for name in ("player_position", "injury") for label in fitted_on[name].dropna().unique()
+        rows[name] == label for name in (
+            "player_position",
+            "injury",
+        ) for label in fitted_on[name].dropna().unique()
     ]
     return np.column_stack([np.ones(len(rows)), age, *indicators])
 
@@ -60,11 +62,15 @@ def design(rows, fitted_on):
 def ridge_predictions(fitted_on, rows, penalty):
     x = design(fitted_on, fitted_on)
     penalties = np.diag([0] + [penalty] * (x.shape[1] - 1))
-    return design(rows, fitted_on) @ np.linalg.solve(x.T @ x / len(x) + penalties, x.T @ fitted_on.days / len(x))
+    return design(rows, fitted_on) @ np.linalg.solve(
+        x.T @ x / len(x) + penalties, x.T @ fitted_on.days / len(x)
+    )
 
 
 def assert_follows_the_injuries(cases, days, examples):
-    by_injury = examples.groupby("injury").agg(n=("days", "size"), mean=("days", "mean"), usual=("band", lambda bands: bands.mode()[0]))
+    by_injury = examples.groupby("injury").agg(
+        n=("days", "size"), mean=("days", "mean"), usual=("band", lambda bands: bands.mode()[0])
+    )
     known = cases.join(by_injury[by_injury.n >= 30], on="injury", how="inner")
     assert np.isfinite(cases[days]).all() and known[days].corr(known["mean"]) >= 0.9
     return known
@@ -72,7 +78,9 @@ def assert_follows_the_injuries(cases, days, examples):
 
 def test_the_ridge_chain_reaches_the_exact_optimum(spark, data_dir, train, holdout):
     result = per_holdout_record(training.leakage_safe_fit(spark, data_dir), holdout)
-    np.testing.assert_allclose(result.predicted_days, ridge_predictions(train, holdout, 0.001), atol=1e-7)
+    np.testing.assert_allclose(
+        result.predicted_days, ridge_predictions(train, holdout, 0.001), atol=1e-7
+    )
 
 
 def test_cross_validation_refits_everything_per_fold(spark, data_dir, examples, tmp_path):
@@ -87,7 +95,9 @@ def test_cross_validation_refits_everything_per_fold(spark, data_dir, examples,
     assert (scores.best == (scores.penalty == best)).all()
     some = rows.dropna().head(20)
     refitted = load_model(spark, str(tmp_path)).transform(spark.createDataFrame(some)).toPandas()
-    np.testing.assert_allclose(refitted.predicted_days, ridge_predictions(rows, some, best), atol=1e-7)
+    np.testing.assert_allclose(
+        refitted.predicted_days, ridge_predictions(rows, some, best), atol=1e-7
+    )
 
 
 def test_the_logistic_model_converges_to_the_optimum(spark, data_dir, train, holdout, tmp_path):
@@ -102,7 +112,9 @@ def test_the_logistic_model_converges_to_the_optimum(spark, data_dir, train, hol
         weights -= step @ (x.T @ (softmax(x @ weights) - y) / len(x) + penalties @ weights)
 
     result = per_holdout_record(training.fit_risk_logistic(spark, data_dir, str(tmp_path)), holdout)
-    np.testing.assert_allclose(result[PROBABILITIES], softmax(design(holdout, train) @ weights), atol=5e-4)
+    np.testing.assert_allclose(
+        result[PROBABILITIES], softmax(design(holdout, train) @ weights), atol=5e-4
+    )
     stored = VersionedFolder(spark, str(tmp_path)).current()
     assert stored.notes["converged"] and stored.notes["iterations"] < 100
     by_term = stored.table("weights").toPandas().set_index(["term", "risk_category"]).weight
@@ -126,7 +138,9 @@ def test_predicted_bands_beat_the_commonest_and_find_every_band(spark, data_dir,
 
 
 def test_probabilities_beat_the_training_shares(spark, data_dir, train, holdout):
-    odds = per_holdout_record(training.risk_probabilities(spark, data_dir), holdout)[PROBABILITIES].to_numpy()
+    odds = per_holdout_record(
+        training.risk_probabilities(spark, data_dir), holdout
+    )[PROBABILITIES].to_numpy()
     given = odds[np.arange(len(holdout)), holdout.band.map(LABELS.index)]
     shares = holdout.band.map(train.band.value_counts(normalize=True))
     np.testing.assert_allclose(odds.sum(axis=1), 1)
@@ -134,17 +148,27 @@ def test_probabilities_beat_the_training_shares(spark, data_dir, train, holdout)
 
 
 def test_open_cases_get_all_four_results(spark, data_dir, duck, examples):
-    cases = duck.sql(f"SELECT case_id, injury, composite_risk_index AS wanted FROM {indexed('open_cases')}").df()
-    result = cases.merge(training.score_records(spark, data_dir).toPandas(), how="outer", validate="1:1")
+    cases = duck.sql(
+        f"SELECT case_id, injury, composite_risk_index AS wanted FROM {indexed('open_cases')}"
+    ).df()
+    result = cases.merge(
+        training.score_records(spark, data_dir).toPandas(), how="outer", validate="1:1"
+    )
     known = assert_follows_the_injuries(result, "predicted_days", examples)
     assert (known.risk_category == known.usual).mean() >= 0.8
-    assert (result.risk_probabilities.map(lambda odds: max(LABELS, key=odds.get)) == result.risk_category).all()
+    assert (
+        result.risk_probabilities.map(
+            lambda odds: max(LABELS, key=odds.get)
+        ) == result.risk_category
+    ).all()
     np.testing.assert_allclose(result.composite_risk_index, result.wanted)
 
 
 def test_a_loaded_predictor_repeats_the_fitted_one(spark, data_dir, duck, examples):
     cases = duck.sql("SELECT case_id, injury FROM open_cases").df()
-    result = cases.merge(training.model_save_load(spark, data_dir).toPandas(), how="outer", validate="1:1")
+    result = cases.merge(
+        training.model_save_load(spark, data_dir).toPandas(), how="outer", validate="1:1"
+    )
     assert (result.days_before == result.days_after).all()
     assert (result.category_before == result.category_after).all()
     assert_follows_the_injuries(result, "days_after", examples)
@@ -172,7 +196,9 @@ def test_the_training_run_reports_true_baselines_and_beats_them(spark, data_dir,
     assert load_model(spark, str(tmp_path)).cleaner.numbers == ["player_age", "weight", "height"]
 
 
-def test_a_better_candidate_goes_into_use_and_the_other_is_kept(spark, data_dir, train, holdout, tmp_path):
+def test_a_better_candidate_goes_into_use_and_the_other_is_kept(
+    spark, data_dir, train, holdout, tmp_path
+):
     result = training.retrain_and_promote(spark, data_dir, str(tmp_path))
     candidate, stored = sorted(result.collect())
     assert candidate.n_holdout == stored.n_holdout == len(holdout)
@@ -196,7 +222,9 @@ def test_each_season_is_predicted_from_the_earlier_ones(spark, data_dir, example
 
 
 def test_the_injury_matters_most_and_the_weekday_not_at_all(spark, data_dir, train, holdout):
-    ranking = training.feature_importance(spark, data_dir).toPandas().set_index("feature").sort_values("place")
+    ranking = training.feature_importance(
+        spark, data_dir
+    ).toPandas().set_index("feature").sort_values("place")
     (base,) = ranking.base_mae.unique()
     assert base <= 0.5 * mae(train.days.mean(), holdout.days)
     assert len(ranking) == 7 and ranking.index[0] == "injury"
@@ -206,7 +234,8 @@ def test_the_injury_matters_most_and_the_weekday_not_at_all(spark, data_dir, tra
 
 def test_automatic_modelling_learns_recovery_hours(spark, data_dir, duck):
     rows = duck.sql(
-        f"""SELECT DISTINCT screening_id, recovery_hours, {digest_of("screening_id")} % 100 >= 80 AS held
+        f"""SELECT DISTINCT screening_id, recovery_hours,
+            {digest_of("screening_id")} % 100 >= 80 AS held
         FROM screenings WHERE isfinite(recovery_hours)"""
     ).df()
     result = training.auto_model_table(spark, data_dir).toPandas()
@@ -216,7 +245,9 @@ def test_automatic_modelling_learns_recovery_hours(spark, data_dir, duck):
 
 
 def test_engineered_features_keep_every_row_and_merge_spellings(spark, data_dir, duck):
-    n_rows, n_spellings = duck.sql("SELECT count(*), count(DISTINCT injury) FROM injury_records").fetchall()[0]
+    n_rows, n_spellings = duck.sql(
+        "SELECT count(*), count(DISTINCT injury) FROM injury_records"
+    ).fetchall()[0]
     result = features.engineer_features(spark, data_dir).toPandas()
     assert len(result) == n_rows and result.injury_name.nunique() < n_spellings / 2
     assert result.age_years.dropna().between(14, 50).all()
