@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from sideline.injuries import CORE_INPUTS, DELIVERY_SCHEMA, UNIT_COLUMNS, UNITS, examples
 from sideline.jobs.dashboard import publish_dashboard
 from sideline.jobs.explore import explore_files
-from sideline.jobs.ingest import DatasetError, ingest_dataset
+from sideline.jobs.ingest import ingest_dataset
 from sideline.jobs.scoring import score_table
 from sideline.jobs.training import challenge, train_from_files
 from sideline.ml.predictor import InjuryPredictor
 from sideline.ml.store import load_model
 from sideline.plans.catalog import named_queries
 from sideline.runtime import build_session
+from sideline.sources.csv_checks import DatasetError
 from sideline.sources.csv_files import read_csv
 from sideline.sources.filesystem import FileSystem
-from sideline.sources.versions import Version, publish_table
+from sideline.sources.versions import Version, VersionedFolder, publish_table
 from sideline.streaming.delivery import catch_up, start
 from sideline.streaming.ingest import clean_arriving_files
 
@@ -102,7 +103,11 @@ def _queries(_: argparse.Namespace) -> None:
 
 
 def _read(path: str) -> DataFrame:
+    """The records that ``clean`` or ``watch`` published, a ``.parquet`` table, or CSV files."""
     spark = build_session()
+    published = VersionedFolder(spark, path).latest()
+    if "records" in published.parts:
+        return published.table("records")
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(FileSystem(spark).resolve(path))
     return read_csv(spark, path)

@@ -49,9 +49,11 @@ def _write_documents(kpis: DataFrame, folder: str) -> list[str]:
 
 
 def publish_pages(
-    records: DataFrame, order: Sequence[
-        Column
-    ], keys: Sequence[str], output_dir: str, page_size: int = 50
+    records: DataFrame,
+    order: Sequence[Column],
+    keys: Sequence[str],
+    output_dir: str,
+    page_size: int = 50,
 ) -> Version:
     """Publish the sorted ``records`` with their page numbers, and an ``index`` of the pages.
 

@@ -15,7 +15,7 @@ from sideline.operators.joins import union_all
 from sideline.operators.missingness import missing_shares
 from sideline.operators.quality import duplicate_rows, null_counts
 from sideline.runtime import cached
-from sideline.sources.csv_checks import infer_column_types, schema_from
+from sideline.sources.csv_checks import infer_schema
 from sideline.sources.csv_files import read_files
 from sideline.sources.csv_text import accepted, parse_files
 from sideline.sources.versions import Version, VersionedFolder
@@ -37,7 +37,7 @@ def explore_files(
     follow if any columns other than the ids are numeric after cleaning.
     """
     files = read_files(spark, dataset_path)
-    records = accepted(parse_files(files, schema or schema_from(infer_column_types(files))))
+    records = accepted(parse_files(files, schema or infer_schema(files)))
     with cached(clean(records, units, convert)) as rows:
         explorer = Explorer(rows.drop("_file"), ids=ids)
         sections = {

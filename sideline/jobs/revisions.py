@@ -51,9 +51,8 @@ class RevisedTable:
     def add_batch(self, draft: Draft, revisions: DataFrame) -> None:
         """Add cleaned revisions to a draft of this table's folder, rewriting it only when due."""
         self._add_pending(draft, revisions)
-        too_many_rows = draft.table("pending").count() > self.pending_share * draft.notes[
-            "n_settled"
-        ]
+        allowed_rows = self.pending_share * draft.notes["n_settled"]
+        too_many_rows = draft.table("pending").count() > allowed_rows
         if too_many_rows or len(draft.parts["pending"]) > self.pending_batches:
             self._settle(draft, self._versions(draft))
 

@@ -91,13 +91,7 @@ def auto_regress(
     require_columns(training, [target, *ids])
     spark, candidates = training.sparkSession, candidates or default_candidates()
     fields = [field for field in training.schema if field.name not in (target, *ids)]
-    derived = DerivedNumbers(
-        {
-            _feature_name(field): _AS_NUMBER[type(field.dataType)].format(quoted(field.name))
-            for field in fields
-            if type(field.dataType) in _AS_NUMBER
-        }
-    )
+    derived = _as_numbers(fields)
     labelled = training.where(finite(target).isNotNull())
     with session_settings(spark, WIDE_TABLE_SETTINGS), cached(labelled):
         rows = derived.transform(labelled)
@@ -127,6 +121,15 @@ def auto_regress(
     )
 
 
+def _as_numbers(fields: Sequence[StructField]) -> DerivedNumbers:
+    formulas = {
+        _feature_name(field): _AS_NUMBER[type(field.dataType)].format(quoted(field.name))
+        for field in fields
+        if type(field.dataType) in _AS_NUMBER
+    }
+    return DerivedNumbers(formulas)
+
+
 def _feature_name(field: StructField) -> str:
     return f"{field.name}_as_number" if type(field.dataType) in _AS_NUMBER else field.name
 
@@ -164,9 +167,11 @@ def _vectors(encoded: DataFrame, target: str) -> DataFrame:
 
 
 def _validation_errors(
-    rows: DataFrame, target: str, key: str, preprocessing: Preprocessor, candidates: Mapping[
-        str, Estimator
-    ]
+    rows: DataFrame,
+    target: str,
+    key: str,
+    preprocessing: Preprocessor,
+    candidates: Mapping[str, Estimator],
 ) -> dict[str, float | None]:
     """Each candidate's mean absolute error, or null if the rows are too few to be divided."""
     validates = F.coalesce(is_holdout(key, seed="validation"), F.lit(False))

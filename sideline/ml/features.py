@@ -19,6 +19,13 @@ from sideline.operators.validation import Range
 
 RISK_INDEX = "composite_risk_index"
 
+MINUTES_PER_MATCH = 90
+PEAK_AGE = 27
+SEASON_START_MONTH = 7
+
+# Minutes are counted over four weeks, in which nobody plays more than a match a day.
+MINUTES_RANGE = Range("minutes_played", 0, 28 * MINUTES_PER_MATCH)
+
 
 @dataclass(eq=False)
 class RiskIndex(Stage):
@@ -81,6 +88,24 @@ def _is_recurrence(injury: Column) -> Column:
     return injury.rlike(r"(?i)\(again\)").cast("double")
 
 
+def _full_matches(minutes: Column) -> Column:
+    return _plausible(minutes, MINUTES_RANGE) / MINUTES_PER_MATCH
+
+
+def _veteran_load(age: Column, minutes: Column) -> Column:
+    """Recent matches times the years beyond the peak age, since older legs recover more slowly."""
+    beyond_peak = _years(age) - PEAK_AGE
+    return F.when(beyond_peak < 0, 0.0).otherwise(beyond_peak) * _full_matches(minutes)
+
+
+def _is_weekend(weekday: Column) -> Column:
+    return plain_label(weekday).isin("saturday", "sunday").cast("double")
+
+
+def _months_into_season(injured_on: Column) -> Column:
+    return F.pmod(F.month(injured_on.try_cast("date")) - SEASON_START_MONTH, F.lit(12))
+
+
 class Feature(NamedTuple):
     """A derived column, the cleaned columns that it needs, and how it follows from them."""
 
@@ -98,6 +123,10 @@ FEATURES = (
     Feature("position_name", ("player_position",), plain_label),
     Feature("injury_name", ("injury",), plain_label),
     Feature("is_recurrence", ("injury",), _is_recurrence),
+    Feature("full_matches", ("minutes_played",), _full_matches),
+    Feature("veteran_load", ("player_age", "minutes_played"), _veteran_load),
+    Feature("is_weekend", ("match_day",), _is_weekend),
+    Feature("months_into_season", ("injured_on",), _months_into_season),
 )
 
 
@@ -107,6 +136,7 @@ class FeatureEngineer(Stage):
 
     They undo what cleaning leaves behind: a birth year typed as an age becomes missing, pounds and
     metres are converted, and ``KNEE BRUISE (left)`` becomes the same injury as ``Knee bruise``.
+    Others describe the build, the recent workload and the time of the injury.
     """
 
     inputs: Sequence[str]

@@ -94,23 +94,23 @@ class InjuryPredictor(Trainer):
         refuse_leakage(self.inputs, OUTCOMES)
         self.inputs = standard_names(self.inputs)
         self.bands = self.bands and Bands.of(self.bands)
+        if self.risk_index and not set(self.risk_index.inputs) <= set(self.inputs):
+            raise ValueError(f"The risk index needs {self.risk_index.inputs} among the inputs.")
 
     def _fit(self, dataset: DataFrame) -> TrainedPredictor:
         labelled = labelled_rows(dataset, self.inputs)
         cleaner = input_cleaner(labelled, self.inputs, self.units)
         engineer = FeatureEngineer([*self.inputs, RISK_INDEX] if self.risk_index else self.inputs)
         row_wise = PipelineModel([stage for stage in (cleaner, self.risk_index, engineer) if stage])
-        with cached(
-            row_wise.transform(labelled).select(TARGET, *columns(engineer.outputs))
-        ) as rows:
+        engineered = row_wise.transform(labelled).select(TARGET, *columns(engineer.outputs))
+        with cached(engineered) as rows:
             regressor = self._fit_days(rows, engineer.outputs)
             classifier = self._fit_bands(rows, regressor) if self.bands else None
         return TrainedPredictor(cleaner, self.risk_index, engineer, regressor, classifier)
 
     def _fit_days(self, rows: DataFrame, features: Sequence[str]) -> Regression:
-        preprocessor = Preprocessor(
-            features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT
-        ).fit(rows)
+        preprocessing = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT)
+        preprocessor = preprocessing.fit(rows)
         encoded = preprocessor.encode(rows).withColumn("label", F.asinh(TARGET))
         if self.regressor:
             model = self.regressor.fit(preprocessor.assemble(encoded))

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column
@@ -53,20 +52,20 @@ def tune_penalty(
     cells = materialize(days_cells(folded, ["fold", *inputs]))
     n_test = dict(cells.groupBy("fold").sum("n").collect())
 
-    if len(n_test) > 1:
-        errors = run_together(
-            spark, [partial(_fold_errors, cells, fold, inputs, penalties) for fold in n_test]
-        )
-        means = [fmean(by_fold) for by_fold in zip(*errors, strict=True)]
-        best = max(
-            penalty for penalty, mean in zip(penalties, means, strict=True) if mean == min(means)
-        )
-    else:
-        errors, best = [[None] * len(penalties) for _ in n_test], max(penalties)
+    # With a single fold there is nothing to train on, so no error is known and all penalties tie.
+    tested = list(n_test) if len(n_test) > 1 else []
+    trials = [partial(_fold_errors, cells, fold, inputs, penalties) for fold in tested]
+    rmse = {
+        (penalty, fold): error
+        for fold, errors in zip(tested, run_together(spark, trials), strict=True)
+        for penalty, error in zip(penalties, errors, strict=True)
+    }
+    totals = {penalty: sum(rmse[penalty, fold] for fold in tested) for penalty in penalties}
+    best = min(sorted(penalties, reverse=True), key=totals.get)
     rows = [
-        (penalty, fold, n_test[fold], rmse, penalty == best)
-        for fold, by_penalty in zip(n_test, errors, strict=True)
-        for penalty, rmse in zip(penalties, by_penalty, strict=True)
+        (penalty, fold, n_rows, rmse.get((penalty, fold)), penalty == best)
+        for penalty in penalties
+        for fold, n_rows in sorted(n_test.items())
     ]
     scores = small_table(
         spark, rows, "penalty double, fold int, n_test bigint, rmse double, best boolean"
@@ -92,27 +91,36 @@ def backtest(trainer: Estimator, examples: DataFrame, period: str = "season") ->
 
     ``examples`` need numeric days. The baseline always predicts the earlier periods' mean.
     """
-    spark, when = examples.sparkSession, column(period)
-
-    def test(current, earlier) -> tuple:
-        model = trainer.fit(rows.where(when < current.period))
-        n_train = sum(past.n for past in earlier)
-        mean = F.lit(sum(past.total for past in earlier) / n_train)
-        scored = model.transform(rows.where(when == current.period))
-        errors = scored.agg(mean_absolute_error(mean), mean_absolute_error()).first()
-        return current.period, n_train, current.n, *errors
-
-    with cached(examples.where(when.isNotNull())) as rows:
-        sizes = rows.groupBy(when.alias("period")).agg(
-            F.count("*").alias("n"), F.sum(TARGET).alias("total")
-        )
-        periods = sizes.orderBy("period").limit(MAX_PERIODS + 1).collect()
-        if len(periods) > MAX_PERIODS:
-            raise ValueError(
-                f"{period!r} has over {MAX_PERIODS} values, and each would need a model."
-            )
-        tests = [partial(test, periods[index], periods[:index]) for index in range(1, len(periods))]
-        results = run_together(spark, tests)
+    spark = examples.sparkSession
+    with cached(examples.where(column(period).isNotNull())) as rows:
+        periods = _periods(rows, period)
+        trials = [
+            partial(_period_errors, trainer, rows, period, periods[index], periods[:index])
+            for index in range(1, len(periods))
+        ]
+        results = run_together(spark, trials)
     kind = examples.schema[period].dataType.simpleString()
     schema = f"period {kind}, n_train bigint, n_test bigint, baseline_mae double, mae double"
     return small_table(spark, results, schema).withColumnRenamed("period", period)
+
+
+def _periods(rows: DataFrame, period: str) -> list[Row]:
+    """Each period's ``name``, its rows ``n`` and their ``total`` days, in order."""
+    sizes = rows.groupBy(column(period).alias("name")).agg(
+        F.count("*").alias("n"), F.sum(TARGET).alias("total")
+    )
+    periods = sizes.orderBy("name").limit(MAX_PERIODS + 1).collect()
+    if len(periods) > MAX_PERIODS:
+        raise ValueError(f"{period!r} has over {MAX_PERIODS} values, and each would need a model.")
+    return periods
+
+
+def _period_errors(
+    trainer: Estimator, rows: DataFrame, period: str, current: Row, earlier: Sequence[Row]
+) -> tuple:
+    model = trainer.fit(rows.where(column(period) < current.name))
+    n_train = sum(past.n for past in earlier)
+    mean = F.lit(sum(past.total for past in earlier) / n_train)
+    scored = model.transform(rows.where(column(period) == current.name))
+    errors = scored.agg(mean_absolute_error(mean), mean_absolute_error()).first()
+    return current.name, n_train, current.n, *errors

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Params
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sideline.functions.names import standard_name
 from sideline.runtime import run_together
@@ -73,8 +73,17 @@ def class_name(value: object) -> str:
     return f"{type(value).__module__}.{type(value).__name__}"
 
 
-def class_named(name: str) -> type:
-    """The class with this importable name."""
+def save_stage(spark: SparkSession, stage: MLWritable, path: str) -> None:
+    """Save a stage of this library or of MLlib to a path that does not exist yet."""
+    stage.write().session(spark).save(path)
+
+
+def load_stage(spark: SparkSession, kind: str, path: str) -> MLReadable:
+    """Load a saved stage whose :func:`class_name` is ``kind``."""
+    return _class_named(kind).read().session(spark).load(path)
+
+
+def _class_named(name: str) -> type:
     module, _, attribute = name.rpartition(".")
     return getattr(importlib.import_module(module), attribute)
 
@@ -86,14 +95,11 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         spark = self.sparkSession
-        values = {
-            field.name: getattr(self.stage, field.name) for field in dataclasses.fields(self.stage)
-        }
+        names = [field.name for field in dataclasses.fields(self.stage)]
+        values = {name: getattr(self.stage, name) for name in names}
         nested = {name: value for name, value in values.items() if isinstance(value, MLWritable)}
-        writers = {name: value.write().session(spark) for name, value in nested.items()}
-        run_together(
-            spark, [partial(writer.save, f"{path}/{name}") for name, writer in writers.items()]
-        )
+        saves = [partial(save_stage, spark, nested[name], f"{path}/{name}") for name in nested]
+        run_together(spark, saves)
         metadata = {
             "class": class_name(self.stage),
             "nested": {name: class_name(value) for name, value in nested.items()},
@@ -116,14 +122,10 @@ class _Reader(MLReader):
         if not files.exists(f"{path}/{_METADATA}"):
             raise FileNotFoundError(f"No saved model in {path}: it is missing or half-written.")
         metadata = json.loads(files.read_text(f"{path}/{_METADATA}"))
-        stored = class_named(metadata["class"])
+        stored = _class_named(metadata["class"])
         if not issubclass(stored, self.expected):
             raise TypeError(f"{path} holds a {stored.__name__}, not a {self.expected.__name__}.")
-        readers = {
-            name: class_named(kind).read().session(spark)
-            for name, kind in metadata["nested"].items()
-        }
-        nested = run_together(
-            spark, [partial(reader.load, f"{path}/{name}") for name, reader in readers.items()]
-        )
-        return stored(**metadata["fields"], **dict(zip(readers, nested, strict=True)))
+        kinds = metadata["nested"]
+        loads = [partial(load_stage, spark, kinds[name], f"{path}/{name}") for name in kinds]
+        nested = dict(zip(kinds, run_together(spark, loads), strict=True))
+        return stored(**metadata["fields"], **nested)

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from sideline.ml.stages import NotTrainedError, class_name, class_named
+from sideline.ml.stages import NotTrainedError, class_name, load_stage, save_stage
 from sideline.runtime import run_together
 from sideline.sources.versions import Draft, Version, VersionedFolder
 
@@ -25,7 +25,7 @@ def require_trained(model: object) -> None:
 def add_model(draft: Draft, name: str, model: Transformer) -> None:
     """Write a fitted model, with all of its stages, into a version that is being published."""
     require_trained(model)
-    model.write().session(draft.spark).save(draft.reserve(name))
+    save_stage(draft.spark, model, draft.reserve(name))
     draft.notes.setdefault("classes", {})[name] = class_name(model)
 
 
@@ -61,4 +61,4 @@ def load_model(spark: SparkSession, folder: str, name: str = IN_USE) -> Transfor
     classes = version.notes.get("classes", {})
     if name not in classes:
         raise FileNotFoundError(f"{folder} holds no model called {name!r}.")
-    return class_named(classes[name]).read().session(spark).load(version.path(name))
+    return load_stage(spark, classes[name], version.path(name))

@@ -17,6 +17,8 @@ from sideline.functions.columns import column
 from sideline.operators.joins import broadcast_if_small, size_in_bytes
 from sideline.sources.filesystem import FileSystem, literal_path
 
+_BYTES_PER_FILE = 128 * 2**20
+
 
 def term_of(column_name: Column, label: Column) -> Column:
     """The term for a column's label, matched exactly; null for a null label."""
@@ -50,7 +52,8 @@ class _Writer(MLWriter):
         self.terms = terms
 
     def saveImpl(self, path: str) -> None:
-        self.terms.table.write.parquet(f"{path}/terms")
+        n_files = self.terms.n_bytes // _BYTES_PER_FILE + 1
+        self.terms.table.coalesce(n_files).write.parquet(f"{path}/terms")
         facts = {"schema": self.terms.table.schema.jsonValue(), "n_bytes": self.terms.n_bytes}
         FileSystem(self.sparkSession).create_text(f"{path}/terms.json", json.dumps(facts))
 

@@ -93,11 +93,8 @@ def stratified_sample(
 
     ``stands_for`` is the number of the group's rows that each returned row represents.
     """
-    drawn = top_per_group(
-        table.withColumn(
-            "_lot", key_digest(key, seed)
-        ), by, [F.col("_lot"), column(key)], size, "_place"
-    )
+    lots = table.withColumn("_lot", key_digest(key, seed))
+    drawn = top_per_group(lots, by, columns(["_lot", key]), size, "_place")
     weights = table.groupBy(*columns(by)).agg(
         F.greatest(F.count("*") / size, F.lit(1.0)).alias("stands_for")
     )

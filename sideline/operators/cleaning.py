@@ -50,9 +50,7 @@ def detect_unit_columns(
     if not figures:
         return small_table(table.sparkSession, [], _DETECTION)
     counts = table.agg(row_per_column(figures, "non_null_count", "unit_count", "bare_count"))
-    numeric_enough = F.col("unit_count") + F.col("bare_count") >= F.col(
-        "non_null_count"
-    ) * min_share
+    numeric_enough = F.expr("unit_count + bare_count") >= F.col("non_null_count") * min_share
     return counts.withColumn("selected", (F.col("unit_count") > 0) & numeric_enough)
 
 
@@ -75,9 +73,8 @@ def extract_numbers(
     """
     if decimal_mark not in (None, ".", ","):
         raise ValueError(f"The decimal mark is '.' or ',', not {decimal_mark!r}.")
-    read = partial(
-        localized_number, decimal_mark=F.lit(decimal_mark)
-    ) if decimal_mark else first_number
+    localized = partial(localized_number, decimal_mark=F.lit(decimal_mark))
+    read = localized if decimal_mark else first_number
     require_columns(table, names)
     changed = {}
     for field in table.schema:

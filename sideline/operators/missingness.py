@@ -84,9 +84,12 @@ def missing_correlation(table: DataFrame) -> DataFrame:
     return pairs.where(
         "column_a < column_b AND missing_a < n AND missing_b > 0 AND missing_b < n"
     ).select(
-        "column_a", "column_b", "missing_a", "missing_b", "missing_both", correlation.alias(
-            "correlation"
-        )
+        "column_a",
+        "column_b",
+        "missing_a",
+        "missing_b",
+        "missing_both",
+        correlation.alias("correlation"),
     )
 
 

@@ -76,9 +76,11 @@ def approx_frequent_values(
 
 
 def approx_kpi_summary(
-    table: DataFrame, by: Sequence[
-        str
-    ], value: str, player: str = "player_id", accuracy: int = 1_000
+    table: DataFrame,
+    by: Sequence[str],
+    value: str,
+    player: str = "player_id",
+    accuracy: int = 1_000,
 ) -> DataFrame:
     """Per group, exact row counts with an estimated median, 90th percentile and player count."""
     percentiles = F.percentile_approx(column(value), [0.5, 0.9], accuracy)

@@ -30,8 +30,8 @@ def composite_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's inputs as the predictor sees them: repaired, converted and spelled one way."""
-    engineer = FeatureEngineer(injuries.ALL_INPUTS)
+    """Every feature that the predictor can derive from a report; none uses its outcome."""
+    engineer = FeatureEngineer([*injuries.ALL_INPUTS, "match_day", "injured_on"])
     records = with_numbers(read_table(spark, data_dir, "injury_records"))
     return engineer.transform(records).select(KEY, *engineer.outputs)
 
@@ -75,7 +75,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     training = injuries.with_target(read_table(spark, data_dir, "injury_records"))
     cases = with_numbers(read_table(spark, data_dir, "open_cases"))
     return label_drift(
-        training.withColumn(
-            "player_age", age_group
-        ), cases.withColumn("player_age", age_group), injuries.CORE_INPUTS
+        training.withColumn("player_age", age_group),
+        cases.withColumn("player_age", age_group),
+        injuries.CORE_INPUTS,
     )

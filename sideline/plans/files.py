@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sideline.explorer import Explorer
 from sideline.injuries import DELIVERY_SCHEMA, KEY, UNIT_COLUMNS, UNITS, with_numbers
 from sideline.jobs import explore, ingest
-from sideline.runtime import new_run_folder
+from sideline.runtime import new_run_folder, spread
 from sideline.sources.csv_checks import check_files, header_fields
 from sideline.sources.csv_files import read_files
 from sideline.sources.csv_text import accepted, parse_files
@@ -56,7 +56,7 @@ def infer_csv_schema(
 ) -> DataFrame:
     """Each dataset's columns and their types, inferred from every record and stored for reuse."""
     archive = read_table(spark, data_dir, "dataset_files")
-    schemas = ingest.store_schemas(archive, output_dir or new_run_folder(spark, "schemas"))
+    schemas = ingest.store_schemas(spread(archive), output_dir or new_run_folder(spark, "schemas"))
     return schemas.table("columns").drop("position")
 
 
@@ -102,5 +102,5 @@ def export_clean_csv(
 ) -> DataFrame:
     """Cleaned records as they come back from being exported to CSV files."""
     records = with_numbers(read_table(spark, data_dir, "injury_records")).select(*EXPORTED_COLUMNS)
-    exported = ingest.export_csv(records, output_dir or new_run_folder(spark, "export"))
+    exported = ingest.export_csv(spread(records), output_dir or new_run_folder(spark, "export"))
     return ingest.read_export(spark, exported.root)

@@ -10,14 +10,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from sideline.injuries import DELIVERY_SCHEMA, KEY, UNIT_COLUMNS, with_numbers
-from sideline.jobs.ingest import DatasetError
 from sideline.plans.cleaning import revisable_table
 from sideline.plans.files import by_file_id, unpacked_dataset
 from sideline.plans.stored_model import answer_columns, request_model
 from sideline.runtime import new_run_folder
+from sideline.sources.csv_checks import DatasetError
 from sideline.sources.tables import read_table
 from sideline.sources.versions import VersionedFolder
-from sideline.streaming.delivery import backfill, catch_up
+from sideline.streaming.delivery import BACKFILL_BATCHES, backfill, catch_up
 from sideline.streaming.ingest import (
     FILES_PER_BATCH,
     clean_arriving_files,
@@ -26,12 +26,6 @@ from sideline.streaming.ingest import (
 from sideline.streaming.monitors import monitor_quality, track_kpis
 from sideline.streaming.scoring import answer_arriving_requests
 
-BATCHES = 3
-
-
-def _as_stream(table: DataFrame) -> DataFrame:
-    return backfill(table, new_run_folder(table.sparkSession, "landing"), BATCHES)
-
 
 def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the injury files have been taken in a batch at a time."""
@@ -45,7 +39,7 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
         output.path,
         DELIVERY_SCHEMA,
         UNIT_COLUMNS,
-        files_per_batch=min(math.ceil(n_files / BATCHES), FILES_PER_BATCH),
+        files_per_batch=min(math.ceil(n_files / BACKFILL_BATCHES), FILES_PER_BATCH),
     )
     catch_up(spark, writer)
     return by_file_id(output.current().table("records"))
@@ -53,19 +47,18 @@ def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of all readable requests, each answered once as it arrived."""
-    requests = _as_stream(read_table(spark, data_dir, "score_requests"))
+    model, requests = request_model(spark, data_dir), read_table(spark, data_dir, "score_requests")
     output = VersionedFolder(spark, new_run_folder(spark, "answers"))
-    catch_up(spark, answer_arriving_requests(request_model(spark, data_dir), requests, output.path))
+    backfill(requests, lambda stream: answer_arriving_requests(model, stream, output.path))
     return output.current().table("results").select("request_id", "requested_at", *answer_columns())
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts of rows, copies and missing values per sender."""
-    records = read_table(spark, data_dir, "injury_records").select(
-        KEY, "feed", "reported_at", "days", "player_age"
-    )
+    records = read_table(spark, data_dir, "injury_records")
+    watched = records.select(KEY, "feed", "reported_at", "days", "player_age")
     output = VersionedFolder(spark, new_run_folder(spark, "quality"))
-    catch_up(spark, monitor_quality(_as_stream(records), output.path))
+    backfill(watched, lambda stream: monitor_quality(stream, output.path))
     return output.current().table("counts")
 
 
@@ -73,13 +66,13 @@ def stream_kpi_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling four-week KPIs per league, late reports included."""
     records = read_table(spark, data_dir, "injury_records").select("league", "injured_on", "days")
     output = VersionedFolder(spark, new_run_folder(spark, "kpis"))
-    catch_up(spark, track_kpis(_as_stream(records), output.path))
+    backfill(records, lambda stream: track_kpis(stream, output.path))
     return output.current().table("kpis")
 
 
 def stream_merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table after the revisions have streamed into it."""
     table = revisable_table(spark, data_dir)
-    revisions = with_numbers(_as_stream(read_table(spark, data_dir, "injury_revisions")))
-    catch_up(spark, merge_arriving_revisions(revisions, table))
+    revisions = read_table(spark, data_dir, "injury_revisions")
+    backfill(revisions, lambda stream: merge_arriving_revisions(with_numbers(stream), table))
     return table.read()

@@ -20,6 +20,9 @@ CONCURRENT_ACTIONS = 8
 # The JVM only interprets larger generated methods, which is slower than Spark's own fallback.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Without this, a cached table keeps every shuffle partition, however little each one holds.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 SESSION_DEFAULTS = {
     **WIDE_TABLE_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -71,7 +74,7 @@ def cores_of(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process. Large inputs are left alone."""
+    """Give every core a share of a small scan whose rows are costly. A large one is left alone."""
     cores = cores_of(rows.sparkSession)
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
@@ -82,7 +85,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    with session_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

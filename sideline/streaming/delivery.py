@@ -10,11 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sideline.runtime import session_settings
+from sideline.runtime import new_run_folder, session_settings
 from sideline.sources.csv_files import listing_settings
 from sideline.sources.filesystem import literal_path
 from sideline.sources.versions import Draft, VersionedFolder
 
+BACKFILL_BATCHES = 3
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 50_000
+
 # Keys are remembered for good, so state belongs on disk and only its changes are uploaded.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -81,10 +86,23 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def backfill(table: DataFrame, landing_dir: str, batches: int = 3) -> DataFrame:
-    """Replay a stored table through a new landing folder, as a stream of several micro-batches."""
-    spark, landed = table.sparkSession, literal_path(landing_dir)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing_dir)
-    n_files = len(spark.read.schema(table.schema).parquet(landed).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(landed)
+def backfill(
+    table: DataFrame, job: Callable[[DataFrame], DataStreamWriter], batches: int = BACKFILL_BATCHES
+) -> None:
+    """Run a streaming job over a stored table, replayed in several micro-batches.
+
+    Adaptive execution cannot merge a stream's partitions, and each has a state store to open and
+    commit, so a small table gets fewer than the session's number.
+    """
+    spark, n_rows = table.sparkSession, table.count()
+    landing = new_run_folder(spark, "landing")
+    table.write.option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(landing)
+    n_files = len(spark.read.schema(table.schema).parquet(literal_path(landing)).inputFiles())
+    stream = (
+        spark.readStream.schema(table.schema)
+        .option("maxFilesPerTrigger", math.ceil(n_files / batches))
+        .parquet(literal_path(landing))
+    )
+    partitions = min(int(spark.conf.get(_PARTITIONS)), n_rows // _ROWS_PER_PARTITION + 2)
+    with session_settings(spark, {_PARTITIONS: str(partitions)}):
+        catch_up(spark, job(stream))

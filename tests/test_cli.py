@@ -49,7 +49,8 @@ def test_explore_and_dashboard_publish_their_sections(spark, dataset, tmp_path):
     assert_rows(
         report.table("distributions").select("column_name").distinct(), [("days",), ("player_age",)]
     )
-    main(["dashboard", dataset, str(tmp_path / "dashboard")])
+    main(["clean", dataset, str(tmp_path / "clean")])
+    main(["dashboard", str(tmp_path / "clean"), str(tmp_path / "dashboard")])
     assert len(published(spark, tmp_path / "dashboard").notes["documents"]) == 5
 
 
@@ -60,9 +61,8 @@ def test_train_retrain_and_score(spark, dataset, tmp_path):
     main(["retrain", dataset, model])
     main(["score", str(cases), model, str(tmp_path / "scores")])
     result = published(spark, tmp_path / "scores").table("scores").first()
-    assert (
-        round(result.predicted_days), result.risk_category, result.composite_risk_index
-    ) == (50, "High", 3.0)
+    assert round(result.predicted_days) == 50
+    assert (result.risk_category, result.composite_risk_index) == ("High", 3.0)
 
 
 def test_named_queries_are_listed_and_run(spark, tiny_data_dir, tmp_path, capsys):

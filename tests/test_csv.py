@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from sideline import read_csv, write_csv
+from sideline import clean, read_csv, write_csv
 from sideline.functions.names import standard_name
 from sideline.plans.files import open_dataset
 from sideline.runtime import session_settings
@@ -64,6 +64,13 @@ def test_types_come_from_every_record_and_ignore_missing_tokens(spark, tmp_path)
     assert_rows(loaded, [(None, 1.0, "1", None), (3, 25.0, "2", None), (4, None, " 3", None)])
 
 
+def test_a_column_may_lack_a_name_but_a_dataset_needs_a_header(spark, tmp_path):
+    loaded = read_csv(spark, write(tmp_path / "indexed.csv", ",Age\n0,20 years\n"))
+    assert clean(loaded, ["year"]).first().asDict() == {"": 0, "age": 20.0}
+    with pytest.raises(ValueError, match="usable header"):
+        read_csv(spark, write(tmp_path / "blank.csv", "\n"))
+
+
 def test_files_are_matched_by_column_name(spark, tmp_path):
     write(tmp_path / "a.csv", BYTE_ORDER_MARK + "Player Age,Days\r\n\r\n20,1\r\n")
     write(tmp_path / "deeper" / "b.csv", "DAYS ,Extra, PLAYER  AGE\r2,x,21")
@@ -145,11 +152,10 @@ def test_deliveries_are_unpacked_on_any_storage(spark, table, tmp_path, monkeypa
     if not mounted:
         monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
     archive = table(
-        "file_id bigint, dataset string, body string", (-1, "a", 'x\r\n"é"'), (2, "a", None), (
-            3,
-            "b",
-            "y",
-        )
+        "file_id bigint, dataset string, body string",
+        (-1, "a", 'x\r\n"é"'),
+        (2, "a", None),
+        (3, "b", "y"),
     )
     files = read_files(spark, unpack_deliveries(archive, "a", str(tmp_path / "new files")))
     assert_rows(files.select(file_id_in("file"), "body"), [(-1, 'x\r\n"é"\n'), (2, "\n")])

@@ -17,6 +17,7 @@ from sideline.jobs.revisions import RevisedTable
 from sideline.ml.stages import NotTrainedError
 from sideline.operators.validation import Range
 from sideline.plans.stored_model import request_model
+from sideline.sources.csv_checks import DatasetError
 from tests.support import REVISIONS, WEIGHTS, assert_rows
 
 
@@ -67,7 +68,7 @@ def test_ingest_quarantines_what_it_skips_with_the_reason(spark, deliveries, out
 )
 def test_an_unusable_dataset_is_not_published(spark, deliveries, output, text, units, complaint):
     (deliveries / "only.csv").write_text(text)
-    with pytest.raises(ingest.DatasetError, match=complaint):
+    with pytest.raises(DatasetError, match=complaint):
         ingest.ingest_injuries(spark, str(deliveries), output, units)
     assert VersionedFolder(spark, output).latest().number == 0
 

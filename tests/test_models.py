@@ -112,11 +112,12 @@ def test_other_learners_and_bands_can_be_plugged_in_and_stored(spark, table, rep
 
 @pytest.mark.parametrize("injuries", [["Tear"], ["Knock", "Tear"]])
 @pytest.mark.parametrize(
-    "trainer", [
+    "trainer",
+    [
         BandLogistic,
         InjuryPredictor,
         lambda: InjuryPredictor(classifier=LogisticRegression(maxIter=5)),
-    ]
+    ],
 )
 def test_bands_absent_from_training_get_no_probability(table, reports, trainer, injuries):
     model = trainer().fit(reports.where(reports.Injury.isin(injuries)))
@@ -191,20 +192,27 @@ def test_engineered_features_repair_units_and_spellings(table):
     cleaned = table(
         "player_age double, player_position string, injury string, "
         "weight double, height double, minutes_played double",
-        (24.0, " LEFT  wing", "Knee bruise (again)", 80.0, 200.0, 90.0),
+        (30.0, " LEFT  wing", "Knee bruise (again)", 80.0, 200.0, 90.0),
         (1999.0, "", "Grade 2 sprain (left) ", 200.0, 2.0, None),
         (0.0, None, None, 7.0, 5.0, 0.0),
     )
     assert_rows(
         engineer.transform(cleaned).select(*engineer.outputs),
         [
-            (24.0, 80.0, 200.0, 20.0, "left wing", "knee bruise", 1.0, 90.0),
-            (None, 90.718474, 200.0, 90.718474 / 4, None, "grade 2 sprain", 0.0, None),
-            (*[None] * 7, 0.0),
+            (30.0, 80.0, 200.0, 20.0, "left wing", "knee bruise", 1.0, 1.0, 3.0),
+            (None, 90.718474, 200.0, 90.718474 / 4, None, "grade 2 sprain", 0.0, None, None),
+            (*[None] * 7, 0.0, None),
         ],
     )
 
 
+def test_calendar_features_count_from_july_and_tolerate_bad_dates(table):
+    engineer = FeatureEngineer(["match_day", "injured_on"])
+    rows = [("SUNDAY ", "2024-07-01"), ("Friday", "2025-06-30"), (None, "soon")]
+    derived = engineer.transform(table("match_day string, injured_on string", *rows))
+    assert_rows(derived.select(*engineer.outputs), [(1.0, 0), (0.0, 11), (None, None)])
+
+
 @pytest.mark.parametrize("few_labels", [5_000, 2])
 def test_preprocessing_with_a_small_and_a_large_vocabulary(
     table, monkeypatch, many_slices, few_labels

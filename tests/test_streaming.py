@@ -57,21 +57,20 @@ def crash(request, spark, monkeypatch):
         raise InterruptedError("stopped")
 
     def run(writer):
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="stopped"
-        ):
+        dies = pytest.raises(StreamingQueryException, match="stopped")
+        with monkeypatch.context() as patch, dies:
             patch.setattr(VersionedFolder, "publish", publish_and_die)
             catch_up(spark, writer)
 
     return run
 
 
-def test_a_backfill_brings_every_row_in_several_batches(spark, output, tmp_path):
-    stream = backfill(spark.range(100, numPartitions=1), str(tmp_path / "landing"), batches=3)
-    catch_up(
-        spark,
-        publish_batches(stream, output.path, lambda draft, batch: draft.write("rows", batch, True)),
-    )
+def test_a_backfill_brings_every_row_in_several_batches(spark, output):
+    def append(draft, batch):
+        draft.write("rows", batch, append=True)
+
+    rows = spark.range(100, numPartitions=1)
+    backfill(rows, lambda stream: publish_batches(stream, output.path, append), batches=3)
     assert output.current().notes["last_batch"] == 2
     assert_rows(output.current().table("rows"), zip(range(100)))
 

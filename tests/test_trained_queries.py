@@ -51,10 +51,9 @@ def design(rows, fitted_on):
     mean = fitted_on.player_age.mean()
     age = (rows.player_age.fillna(mean) - mean) / fitted_on.player_age.fillna(mean).std()
     indicators = [
-        rows[name] == label for name in (
-            "player_position",
-            "injury",
-        ) for label in fitted_on[name].dropna().unique()
+        rows[name] == label
+        for name in ("player_position", "injury")
+        for label in fitted_on[name].dropna().unique()
     ]
     return np.column_stack([np.ones(len(rows)), age, *indicators])
 
@@ -156,11 +155,8 @@ def test_open_cases_get_all_four_results(spark, data_dir, duck, examples):
     )
     known = assert_follows_the_injuries(result, "predicted_days", examples)
     assert (known.risk_category == known.usual).mean() >= 0.8
-    assert (
-        result.risk_probabilities.map(
-            lambda odds: max(LABELS, key=odds.get)
-        ) == result.risk_category
-    ).all()
+    likeliest = result.risk_probabilities.map(lambda odds: max(LABELS, key=odds.get))
+    assert (likeliest == result.risk_category).all()
     np.testing.assert_allclose(result.composite_risk_index, result.wanted)
 
 
