@@ -56,7 +56,7 @@ class Regression(Stage):
 
     ``model`` is an MLlib model, or the intercept followed by one weight per feature. With
     ``log_scale`` it was fitted to the target's inverse hyperbolic sine, a logarithm that also takes
-    zero and negative values, and its predictions are mapped back.
+    zero, and its predictions are mapped back.
     """
 
     preprocessor: FittedPreprocessor

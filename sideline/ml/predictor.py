@@ -21,7 +21,7 @@ from sideline.functions.bands import RISK_BANDS, Bands
 from sideline.functions.columns import column, columns, numeric_columns, quoted, require_columns
 from sideline.functions.missing import finite
 from sideline.functions.names import standard_names
-from sideline.injuries import CORE_INPUTS, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
+from sideline.injuries import CORE_INPUTS, DAYS_RANGE, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
 from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
 from sideline.ml.models import (
@@ -111,7 +111,9 @@ class InjuryPredictor(Trainer):
     def _fit_days(self, rows: DataFrame, features: Sequence[str]) -> Regression:
         preprocessing = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT)
         preprocessor = preprocessing.fit(rows)
-        encoded = preprocessor.encode(rows).withColumn("label", F.asinh(TARGET))
+        # A phone number typed as days must not set the pace for its whole injury.
+        label = F.asinh(DAYS_RANGE.nearest(F.col(TARGET)))
+        encoded = preprocessor.encode(rows).withColumn("label", label)
         if self.regressor:
             model = self.regressor.fit(preprocessor.assemble(encoded))
         else:

@@ -28,8 +28,8 @@ SHORT_LABEL_BYTES = 1_000
 
 
 def double_sql(value: float) -> str:
-    """A finite float as an exact SQL literal."""
-    return f"({float(value)!r}D)"
+    """A float as an exact SQL constant."""
+    return f"double('{float(value)!r}')"
 
 
 @dataclass(eq=False)
@@ -197,7 +197,9 @@ def _scales(rows: DataFrame, numbers: list[str]) -> tuple[float, dict]:
     n_rows, *found = values.agg(F.sum("_weight"), *figures).first()
     if not n_rows:
         raise ValueError("There are no training rows to learn from.")
-    return n_rows, {
-        name: (mean or 0.0, math.sqrt(squares / (n_rows - 1)) if n_rows > 1 else 0.0)
-        for name, (mean, squares) in zip(numbers, found, strict=True)
-    }
+    scales = {}
+    for name, (mean, squares) in zip(numbers, found, strict=True):
+        # A column without values, or too large to be summed, is given no say.
+        usable = mean is not None and math.isfinite(mean + squares)
+        scales[name] = (mean, math.sqrt(squares / max(n_rows - 1, 1))) if usable else (0.0, 0.0)
+    return n_rows, scales

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sideline.functions.columns import column
+from sideline.functions.weighted import squared_deviations
 from sideline.operators import comoments
 from sideline.operators.joins import broadcast_if_small
 from sideline.operators.measures import measures_of
@@ -126,25 +127,20 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
 
 def explained_variance(table: DataFrame, labels: Sequence[str], target: str) -> DataFrame:
     """Per label column, ``eta_squared``: the share of the target's variance between its groups."""
-    value = F.col("_target")
     rows = table.where(column(target).isNotNull()).withColumn("_target", column(target))
     groups = (
         by_section(rows, labels, keep=["_target"])
         .groupBy("section", "label")
         .agg(
             F.count("*").alias("n"),
-            F.avg(value).alias("mean"),
-            F.var_pop(value).alias("variance"),
-            F.min(value).alias("lo"),
-            F.max(value).alias("hi"),
+            F.avg("_target").alias("mean"),
+            F.var_pop("_target").alias("variance"),
+            F.min("_target").alias("lo"),
+            F.max("_target").alias("hi"),
         )
-        .withColumn("gap", F.col("mean") - rows.agg(F.avg(value)).scalar())
     )
-    between, within = F.expr("sum(n * gap * gap)"), F.expr("sum(n * variance)")
+    between, within = squared_deviations("mean", "n"), F.expr("sum(n * variance)")
+    share = F.when(F.min("lo") < F.max("hi"), F.try_divide(between, between + within))
     return groups.groupBy(F.col("section").alias("column_name")).agg(
-        F.sum("n").alias("n"),
-        F.count("*").alias("n_groups"),
-        F.when(
-            F.min("lo") < F.max("hi"), F.try_divide(between, between + within)
-        ).alias("eta_squared"),
+        F.sum("n").alias("n"), F.count("*").alias("n_groups"), share.alias("eta_squared")
     )

@@ -113,12 +113,38 @@ def test_a_large_file_is_split_between_records_wherever_the_tasks_start(spark, t
         chunks = read_files(spark, write(tmp_path / "large.csv", text), whole_file_bytes=100)
         parsed = parse_files(chunks, StructType.fromDDL("n string, a string, b string"))
         assert chunks.count() > 5
+        assert max(len(chunk.body) for chunk in chunks.collect()) < 300 + max(map(len, records))
         assert parsed.count() == len(records)
         assert_rows(
             accepted(parsed).drop("_file"), [map(present, r) for r in python_records(text)[1:]]
         )
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_random_files_parse_as_in_python(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr("sideline.sources.csv_chunks.LINES_PER_PIECE", 3)
+    chance, expected = random.Random(11), []
+
+    def field():
+        text = "".join(chance.choices('a😀,"\n\n\r \\', k=chance.choice([0, 1, 2, 8, 60])))
+        return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
+
+    for number in range(20):
+        lines = [
+            ",".join(field() for _ in range(chance.choice([0, 1, 2, 2, 2, 3]))) for _ in range(30)
+        ]
+        body = chance.choice(["\n", "\r\n"]).join(["a,b", *lines])
+        write(tmp_path / f"{number}.csv", body)
+        for record in python_records(body)[1:]:
+            good = len(record) == 2
+            expected.append(
+                (None, *map(present, record)) if good else ("wrong_field_count", None, None)
+            )
+    files = read_files(spark, str(tmp_path), whole_file_bytes)
+    parsed = parse_files(files, StructType.fromDDL("a string, b string"))
+    assert_rows(parsed.select("_reason", "a", "b"), expected)
+
+
 def test_large_archived_bodies_are_shared_out_without_losing_a_file(table):
     bodies = [("large", 'h\n1\n"2\n"\n3'), ("bare", "header"), ("blank", "\n" * 9), ("none", None)]
     files = table("file string, body string", *bodies)

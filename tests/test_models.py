@@ -135,6 +135,13 @@ def test_one_training_row_is_enough_and_none_is_an_error(table):
             trainer.fit(table(RAW, ("20", "Keeper", "Knock", "Unknown")))
 
 
+def test_absurd_days_neither_break_nor_sway_the_fit(table, reports):
+    typos = table(RAW, ("25", None, "Tear", "-5551234567"), ("25", None, "Tear", "9" * 30))
+    model = InjuryPredictor(bands=None).fit(reports.union(typos))
+    result = model.transform(table(CASES, (25, "Keeper", "Tear"))).first()
+    assert result.predicted_days == pytest.approx(50, rel=0.1)
+
+
 def test_outcomes_are_refused_as_inputs(index):
     for stage in (InjuryPredictor, DaysRidge, BandLogistic, FeatureEngineer):
         for leak in (" Days", "games_missed"):
