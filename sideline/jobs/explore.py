@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from sideline.explorer import Explorer
 from sideline.functions.columns import numeric_columns
-from sideline.operators.cleaning import clean
+from sideline.functions.names import standard_names
+from sideline.operators.cleaning import choose_unit_columns, extract_numbers, standardize_columns
 from sideline.operators.joins import union_all
 from sideline.operators.missingness import missing_shares
 from sideline.operators.quality import duplicate_rows, null_counts
@@ -34,16 +35,21 @@ def explore_files(
 
     The sections are ``preview``, ``shape``, ``nulls`` and ``missing``, which has each column's
     share of nulls per file and so shows who left what out. ``distributions`` and ``correlation``
-    follow if any columns other than the ids are numeric after cleaning.
+    follow if any columns other than the ids are numeric after cleaning. ``skipped`` counts what
+    could not be parsed, by file and reason.
     """
     files = read_files(spark, dataset_path)
-    records = accepted(parse_files(files, schema or infer_schema(files)))
-    with cached(clean(records, units, convert)) as rows:
+    parsed = standardize_columns(parse_files(files, schema or infer_schema(files)))
+    with cached(extract_numbers(parsed, standard_names(convert))) as everything:
+        records = accepted(everything)
+        detected = choose_unit_columns(records.drop("_file"), units) if units else []
+        rows = extract_numbers(records, detected)
         explorer = Explorer(rows.drop("_file"), ids=ids)
         sections = {
             "preview": explorer.head(),
             "shape": duplicate_rows(explorer.df),
             "nulls": null_counts(explorer.df),
+            "skipped": _skipped(everything),
             "missing": missing_shares(rows, ["_file"]).withColumnRenamed("_file", "source_file"),
         }
         if numeric_columns(explorer.df, explorer.ids):
@@ -55,6 +61,11 @@ def explore_files(
     return draft
 
 
+def _skipped(parsed: DataFrame) -> DataFrame:
+    refused = parsed.where("_reason IS NOT NULL")
+    return refused.groupBy(F.expr("_file AS source_file"), F.expr("_reason AS reason")).count()
+
+
 def report_figures(report: Version) -> DataFrame:
     """A published exploration as one long table of ``section, item, detail, figure``."""
     sizes = {"rows": "row_count", "columns": "column_count", "duplicates": "duplicate_rows"}

@@ -25,12 +25,20 @@ def term_of(column_name: Column, label: Column) -> Column:
     return F.concat(column_name, F.lit("="), label.cast("string"))
 
 
+def _checked_size(table: DataFrame) -> int:
+    repeats = F.count("term") - F.count_distinct("term")
+    n_bytes, n_repeats = table.agg(size_in_bytes(table), repeats).first()
+    if n_repeats:
+        raise ValueError(f"{n_repeats} terms are listed again, which would repeat the rows scored.")
+    return n_bytes
+
+
 class TermTable(MLWritable, MLReadable):
     """A table with one row per ``term``, measured once so that every lookup knows its size."""
 
     def __init__(self, table: DataFrame, n_bytes: int | None = None) -> None:
         self.table = table
-        self.n_bytes = table.agg(size_in_bytes(table)).first()[0] if n_bytes is None else n_bytes
+        self.n_bytes = _checked_size(table) if n_bytes is None else n_bytes
 
     def look_up(self, rows: DataFrame, label_column: str, into: str) -> DataFrame:
         """Add the struct ``into`` with the entry for each row's label, or null if it has none."""

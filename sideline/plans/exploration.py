@@ -82,7 +82,8 @@ def incremental_profile(
     landed = spark.read.schema(batches.schema).parquet(literal_path(landing))
 
     profile = RunningProfile(spark, output_dir or new_run_folder(spark, "profile"))
-    for year in sorted(landed.agg(F.collect_set("year")).first()[0]):
+    calendar_years = landed.agg(F.collect_set("year")).first()[0]
+    for year in sorted(calendar_years):
         profile.add(landed.where(F.col("year") == year), str(year), exclude=["year"])
     history = profile.history().withColumn("batch_id", F.col("batch_id").cast("int"))
     return history.withColumnRenamed("batch_id", "batch_year")

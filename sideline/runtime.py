@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.Lock()
+
 # The JVM only interprets larger generated methods, which is slower than Spark's own fallback.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
@@ -25,20 +28,26 @@ _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning":
 
 SESSION_DEFAULTS = {
     **WIDE_TABLE_SETTINGS,
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    app_name: str = "sideline", conf: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session with the settings this library prefers; any other session works too."""
-    settings = {**SESSION_DEFAULTS, **(conf or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with this library's preferences wherever the caller has set none.
+
+    Any other session works too.
+    """
+    spark = SparkSession.builder.config(map=dict(conf or {})).getOrCreate()
+    for key, value in unset_among(spark, SESSION_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,18 +104,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply SQL settings for the length of a block, then put the caller's own back.
+
+    Of concurrent blocks with the same setting, only the one that changed it restores it.
+    """
+    replaced = {}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        with _SETTINGS_LOCK:
+            for key, value in settings.items():
+                before = spark.conf.get(key, None)
+                if before != value:
+                    spark.conf.set(key, value)
+                    replaced[key] = before
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        for key, before in replaced.items():
+            if before is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -6,6 +6,7 @@ import re
 import uuid
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,7 +40,12 @@ class FileSystem:
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern, if any does."""
         storage, location = self._locate(pattern)
-        matches = storage.globStatus(location)
+        try:
+            matches = storage.globStatus(location)
+        except Py4JJavaError as error:
+            if "Illegal file pattern" not in str(error.java_exception):
+                raise
+            return None
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def resolve(self, path: str) -> str:

@@ -27,7 +27,8 @@ def parse_records(rows: DataFrame, schema: StructType, payload: str = "payload")
     bracketed = F.from_json(
         F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", _STRICT
     )
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)
+    n_elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    is_one_value = ~text.contains("]") | n_elements.eqNullSafe(2)
     reason = (
         F.when(text.isNull() | text.rlike(_BLANKS + r"\z"), "empty")
         .when(~text.rlike(_BLANKS + r"\{"), "not_an_object")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sideline.runtime import new_run_folder, session_settings
+from sideline.runtime import new_run_folder, session_settings, unset_among
 from sideline.sources.csv_files import listing_settings
 from sideline.sources.filesystem import literal_path
 from sideline.sources.versions import Draft, VersionedFolder
@@ -57,9 +57,7 @@ def publish_batches(
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with its state in RocksDB, unless the session has chosen for itself."""
-    wanted = _STATE_ON_DISK | listing_settings(spark)
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(spark, unset_among(spark, _STATE_ON_DISK | listing_settings(spark))):
         return writer.start()
 
 

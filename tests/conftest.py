@@ -11,7 +11,6 @@ from tests.support import duckdb_over
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "sideline-tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
@@ -27,6 +26,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_left_behind(spark):
+    """Whatever a test runs must release its caches and restore the session's settings."""
+    settings = spark.conf.getAll
+    yield
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert spark.conf.getAll == settings
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -47,6 +47,8 @@ def test_header_and_rows_give_the_shape_without_an_index_column(spark, tmp_path)
 def test_a_missing_path_fails_at_the_call(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "absent.csv"))
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, str(tmp_path / "absent [1.csv"))
     with pytest.raises(FileNotFoundError):
         read_csv(spark, str(tmp_path / "*.csv"), "a int")
 

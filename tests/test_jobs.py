@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sideline import InjuryPredictor, Scorecard, VersionedFolder, load_model, read_csv, save_model
 from sideline.jobs import dashboard, ingest, scoring, training
+from sideline.jobs.explore import explore_files
 from sideline.jobs.profile import RunningProfile
 from sideline.jobs.revisions import RevisedTable
 from sideline.ml.stages import NotTrainedError
@@ -73,6 +74,15 @@ def test_an_unusable_dataset_is_not_published(spark, deliveries, output, text, u
     assert VersionedFolder(spark, output).latest().number == 0
 
 
+def test_exploring_and_training_account_for_what_they_leave_out(spark, deliveries, tmp_path):
+    (deliveries / "only.csv").write_text("Record ID,Days\n1,3 days\n2,9\n3,4\nx,5\n4,?\nshort\n")
+    report = explore_files(spark, str(deliveries), str(tmp_path / "report"), ["day"])
+    assert_rows(report.table("skipped").drop("source_file"), [("wrong_field_count", 1)])
+    trained = training.train_from_files(spark, str(deliveries), str(tmp_path / "model"))
+    reasons = ["wrong_field_count", "no_record_id", "no_days"]
+    assert_rows(trained.table("left_out"), [(reason, 1) for reason in reasons])
+
+
 def test_a_stored_schema_serves_later_loads(spark, table, deliveries, output):
     archive = table(
         "file_id bigint, dataset string, body string", (1, "doses", "Lot No.,Amount\n7,1.5")

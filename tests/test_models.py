@@ -188,6 +188,11 @@ def test_the_risk_index_multiplies_exactly_matching_factors(table, index):
     )
 
 
+def test_a_term_listed_twice_is_refused(table):
+    with pytest.raises(ValueError, match="listed again"):
+        TermTable(table("term string, factor double", ("injury=Tear", 1.0), ("injury=Tear", 2.0)))
+
+
 def test_a_scorecard_without_weights_ties_on_the_lowest_band(table):
     weights = table(WEIGHTS)
     result = Scorecard.from_tables(weights).transform(table(CASES, (20, "Keeper", "Tear"))).first()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sideline import VersionedFolder
-from sideline.runtime import session_settings, shared_folder
+from sideline.runtime import build_session, session_settings, shared_folder
 from sideline.sources.versions import publish_table
 from tests.support import assert_rows
 
@@ -87,3 +87,17 @@ def test_temporary_settings_are_put_back(spark):
     with session_settings(spark, changed):
         assert {key: spark.conf.get(key) for key in changed} == changed
     assert {key: spark.conf.get(key, None) for key in changed} == before
+
+
+def test_overlapping_blocks_do_not_leave_a_setting_behind(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first, second = (session_settings(spark, {key: "5"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+    assert spark.conf.get(key, None) is None
+
+
+def test_the_callers_own_settings_win_over_the_librarys(spark):
+    with session_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "9000"}):
+        assert build_session().conf.get("spark.sql.codegen.hugeMethodLimit") == "9000"

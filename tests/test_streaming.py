@@ -75,6 +75,14 @@ def test_a_backfill_brings_every_row_in_several_batches(spark, output):
     assert_rows(output.current().table("rows"), zip(range(100)))
 
 
+def test_a_stream_refuses_a_folder_whose_checkpoint_it_lacks(spark, output, send):
+    with output.publish() as draft:
+        draft.notes["last_batch"] = 7
+    writer = publish_batches(send("id int", (1,)), output.path, lambda *_: None)
+    with pytest.raises(StreamingQueryException, match="does not match"):
+        catch_up(spark, writer)
+
+
 def test_each_arriving_file_is_cleaned_once(spark, output, crash, tmp_path):
     landing = tmp_path / "new files"
     landing.mkdir()
