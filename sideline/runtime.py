@@ -26,12 +26,10 @@ WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Without this, a cached table keeps every shuffle partition, however little each one holds.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-SESSION_DEFAULTS = {
-    **WIDE_TABLE_SETTINGS,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression dominates planning on wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
+SESSION_DEFAULTS = {**WIDE_TABLE_SETTINGS, "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Recording the Python call site of every expression dominates planning on wide tables.
+_AT_START = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,7 +37,7 @@ def build_session(conf: Mapping[str, str] | None = None) -> SparkSession:
 
     Any other session works too.
     """
-    spark = SparkSession.builder.config(map=dict(conf or {})).getOrCreate()
+    spark = SparkSession.builder.config(map={**_AT_START, **(conf or {})}).getOrCreate()
     for key, value in unset_among(spark, SESSION_DEFAULTS).items():
         spark.conf.set(key, value)
     return spark
