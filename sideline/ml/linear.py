@@ -7,8 +7,10 @@ every statistic and the optimum unchanged, and the table is read only once.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import warnings
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
@@ -17,17 +19,20 @@ from pyspark.sql import functions as F
 
 from sideline.functions.bands import RISK_BANDS, Bands
 from sideline.functions.columns import columns
-from sideline.functions.weighted import squared_deviations
+from sideline.functions.weighted import squared_deviations, weighted_mean
 from sideline.injuries import CORE_INPUTS, OUTCOMES, TARGET
 from sideline.ml.cleaner import FrozenCleaner
 from sideline.ml.models import BandClassifier, Regression, with_class_labels
 from sideline.ml.predictor import PREDICTED_DAYS, input_cleaner, labelled_rows
-from sideline.ml.preprocessing import Preprocessor
-from sideline.ml.softmax import fit_softmax
+from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
+from sideline.ml.sparse_fit import SparseProblem
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.runtime import materialize
 from sideline.sources.tables import small_table
 
+# The normal equations grow with the square of the features, and solving them with the cube.
+MAX_DIRECT_FEATURES = 2_000
+
 
 def days_cells(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per combination of inputs: its rows ``n``, their mean days, and the ``scatter`` around it."""
@@ -43,21 +48,31 @@ def fit_ridges(
 ) -> list[Regression]:
     """Fit preprocessing to :func:`days_cells`, and on top of it one ridge model per penalty."""
     preprocessor = Preprocessor(inputs, weight="n").fit(cells)
-    vectors = materialize(preprocessor.transform(cells).select("features", "label", "n"))
-    # MLlib divides its penalty by the deviation of the label; multiplying by it undoes that.
-    variance = squared_deviations("label", "n") / F.sum("n")
-    deviation = math.sqrt(vectors.agg(variance).first()[0])
-    learners = [
-        LinearRegression(
-            regParam=penalty * deviation,
-            standardization=False,
-            weightCol="n",
-            tol=1e-12,
-            maxIter=1000,
-        )
-        for penalty in penalties
-    ]
-    return [Regression(preprocessor, learner.fit(vectors), PREDICTED_DAYS) for learner in learners]
+    mean, squares = cells.agg(weighted_mean("label", "n"), squared_deviations("label", "n")).first()
+    deviation = math.sqrt(squares / preprocessor.n_rows)
+    if preprocessor.n_features <= MAX_DIRECT_FEATURES:
+        vectors = materialize(preprocessor.transform(cells).select("features", "label", "n"))
+        # MLlib divides its penalty by the deviation of the label; multiplying by it undoes that.
+        learner = LinearRegression(solver="normal", standardization=False, weightCol="n")
+        models = [learner.setRegParam(penalty * deviation).fit(vectors) for penalty in penalties]
+    else:
+        problem = _sparse_problem(preprocessor, cells)
+        tolerance = 1e-9 * max(deviation, 1.0)
+        fits = [problem(penalty, tolerance).least_squares(mean) for penalty in penalties]
+        if not all(fit.converged for fit in fits):
+            warnings.warn("A ridge model stopped short of its optimum.", stacklevel=2)
+        models = [fit.weights[0] for fit in fits]
+    return [Regression(preprocessor, model, PREDICTED_DAYS) for model in models]
+
+
+def _sparse_problem(
+    preprocessor: FittedPreprocessor, cells: DataFrame
+) -> Callable[..., SparseProblem]:
+    """Labelled cells as a problem that only lacks its penalty and tolerance."""
+    examples = preprocessor.encode(cells).select(*preprocessor.sparse_form(), "label", "n")
+    return partial(
+        SparseProblem, materialize(examples), preprocessor.n_rows, preprocessor.n_features
+    )
 
 
 @dataclass(eq=False)
@@ -142,14 +157,7 @@ class BandLogistic(Trainer):
         )
         preprocessor = Preprocessor(self.inputs, weight="n").fit(cells)
         classes, sizes = with_class_labels(cells)
-        examples = preprocessor.encode(classes).select(*preprocessor.sparse_form(), "label", "n")
-        fit = fit_softmax(
-            materialize(examples),
-            preprocessor.n_features,
-            list(sizes.values()),
-            self.penalty,
-            self.tolerance,
-            self.max_iterations,
-        )
+        problem = _sparse_problem(preprocessor, classes)
+        fit = problem(self.penalty, self.tolerance, self.max_iterations).softmax([*sizes.values()])
         classifier = BandClassifier(preprocessor, fit.weights, list(sizes), self.bands)
         return BandLogisticModel(cleaner, classifier, fit.iterations, fit.converged)

@@ -1,0 +1,148 @@
+"""Penalized linear models on sparse, counted examples, solved to a stated precision.
+
+MLlib's iterative solvers search in units of each feature's deviation. With an equal penalty on all
+weights, that makes the problem steeper the rarer the rarest label is: they need hundreds of passes
+for a hundred thousand rows, and more for more. Scaled by the true curvature instead, the same
+L-BFGS search takes a few dozen. Each is one Spark job that returns one row per weight.
+
+Examples hold equally long arrays of ``positions`` (0 being the intercept) and ``values``, a
+``label`` and a count ``n``. A fit has converged once the gradient is shorter than ``tolerance``,
+which puts the weights within about ``tolerance / penalty`` of the optimum.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+_REMEMBERED_STEPS = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SUMS = {"weight": "bigint", "loss": "double", "gradient": "double", "curvature": "double"}
+
+# From scores and labels to each score's loss, and its first and second derivative.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+class Fit(NamedTuple):
+    """The intercept and feature weights of each output, and how the search for them ended."""
+
+    weights: list[list[float]]
+    iterations: int
+    converged: bool
+
+
+class _Point(NamedTuple):
+    weights: np.ndarray
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+@dataclass(frozen=True)
+class SparseProblem:
+    """A mean loss over ``n_rows``, plus ``penalty`` times the sum of squared feature weights."""
+
+    examples: DataFrame
+    n_rows: float
+    n_features: int
+    penalty: float
+    tolerance: float
+    max_iterations: int = 200
+
+    def __post_init__(self) -> None:
+        if self.penalty <= 0:
+            raise ValueError(f"Only a penalty above 0 gives a unique optimum, not {self.penalty}.")
+
+    def softmax(self, class_sizes: Sequence[int]) -> Fit:
+        """Minimize the log loss, with one output per class and labels that count from 0."""
+
+        def log_loss(scores: np.ndarray, labels: np.ndarray):
+            actual = labels == np.arange(scores.shape[1])
+            log_odds = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+            odds = np.exp(log_odds)
+            return actual * -log_odds, odds - actual, odds * (1 - odds)
+
+        return self._minimize(log_loss, np.log(class_sizes) - np.log(class_sizes).mean())
+
+    def least_squares(self, mean_label: float) -> Fit:
+        """Minimize the squared error, with a single output."""
+
+        def squared_error(scores: np.ndarray, labels: np.ndarray):
+            return (scores - labels) ** 2, 2 * (scores - labels), np.full_like(scores, 2)
+
+        return self._minimize(squared_error, [mean_label])
+
+    def _minimize(self, loss: Loss, intercepts: Sequence[float]) -> Fit:
+        start = np.vstack([intercepts, np.zeros((self.n_features, len(intercepts)))])
+        point, steps = self._evaluate(loss, start), deque(maxlen=_REMEMBERED_STEPS)
+        iterations, length = 0, 1.0
+        while not self._is_optimal(point) and iterations < self.max_iterations:
+            step = length * _direction(point, steps)
+            trial = self._evaluate(loss, point.weights + step)
+            iterations += 1
+            if _is_progress(point, trial, step):
+                steps.append((step, trial.gradient - point.gradient))
+                point, length = trial, 1.0
+            else:
+                length /= 2
+        return Fit(point.weights.T.tolist(), iterations, self._is_optimal(point))
+
+    def _is_optimal(self, point: _Point) -> bool:
+        return bool(np.linalg.norm(point.gradient) < self.tolerance)
+
+    def _evaluate(self, loss: Loss, weights: np.ndarray) -> _Point:
+        losses, gradient, curvature = _sums(self.examples, loss, weights) / self.n_rows
+        stiffness = np.full_like(weights, 2 * self.penalty)
+        stiffness[0] = 0
+        total = losses.sum() + (stiffness * weights**2).sum() / 2
+        return _Point(weights, total, gradient + stiffness * weights, curvature + stiffness)
+
+
+def _is_progress(point: _Point, trial: _Point, step: np.ndarray) -> bool:
+    """Armijo's rule. A change too small to show in the loss is taken from the two slopes."""
+    promised, change = np.vdot(point.gradient, step), trial.loss - point.loss
+    if abs(change) < 1e-10 * point.loss:
+        change = (promised + np.vdot(trial.gradient, step)) / 2
+    return change <= _SUFFICIENT_DECREASE * promised
+
+
+def _direction(point: _Point, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Nocedal's two-loop recursion, starting from the diagonal of the Hessian."""
+    direction, shares = -point.gradient, []
+    for step, change in reversed(steps):
+        shares.append(np.vdot(step, direction) / np.vdot(step, change))
+        direction -= shares[-1] * change
+    direction /= point.curvature
+    for step, change in steps:
+        direction += (shares.pop() - np.vdot(change, direction) / np.vdot(step, change)) * step
+    return direction
+
+
+def _sums(examples: DataFrame, loss: Loss, weights: np.ndarray) -> np.ndarray:
+    """The loss and its first and second derivatives by each weight, summed over all rows."""
+
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses, gradient, curvature = sums = np.zeros((3, *weights.shape))
+        for batch in filter(len, batches):
+            positions = batch["positions"].flatten().to_numpy().reshape(len(batch), -1)
+            values = batch["values"].flatten().to_numpy().reshape(len(batch), -1, 1)
+            labels, n = (batch[name].to_numpy()[:, None] for name in ("label", "n"))
+            each, slope, bend = loss((values * weights[positions]).sum(axis=1), labels)
+            losses[0] += (n * each).sum(axis=0)
+            np.add.at(gradient, positions, values * (n * slope)[:, None])
+            np.add.at(curvature, positions, values**2 * (n * bend)[:, None])
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums.reshape(3, -1)[:, touched]], list(_SUMS))
+
+    parts = examples.mapInArrow(in_partition, ", ".join(map(" ".join, _SUMS.items())))
+    summed = parts.groupBy("weight").sum("loss", "gradient", "curvature")
+    index, *figures = summed.toArrow().columns
+    totals = np.zeros((3, weights.size))
+    totals[:, index.to_numpy()] = [figure.to_numpy() for figure in figures]
+    return totals.reshape(3, *weights.shape)

@@ -257,6 +257,13 @@ def test_a_wide_linear_model_scores_the_same_through_vectors(reports, monkeypatc
     assert_rows(DaysRidge().fit(reports).transform(reports), expected)
 
 
+@pytest.mark.filterwarnings("error:A ridge model")
+def test_the_iterative_ridge_for_many_labels_agrees_with_the_direct_one(reports, monkeypatch):
+    expected = DaysRidge().fit(reports).transform(reports).collect()
+    monkeypatch.setattr("sideline.ml.linear.MAX_DIRECT_FEATURES", 0)
+    assert_rows(DaysRidge().fit(reports).transform(reports), expected, tolerance=1e-6)
+
+
 def test_tuning_with_a_single_fold_has_no_errors_to_compare(reports):
     tuning = tune_penalty(reports.selectExpr("*", "1 AS player_id"), penalties=[0.1, 0.5])
     assert_rows(tuning.scores.drop("fold"), [(0.1, 160, None, False), (0.5, 160, None, True)])
