@@ -22,27 +22,41 @@ def parse_records(rows: DataFrame, schema: StructType, payload: str = "payload")
     """
     text = F.col(payload)
     members = ", ".join(f"{quoted(name)}: variant" for name in schema.names)
-    # Spark stops reading after the first value. Inside brackets it has to read all the text, and
-    # the second element tells a payload that closed the bracket itself from one that did not.
-    bracketed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{members}>>", _STRICT
+    # Spark stops reading after the first value; inside an envelope it has to read all the text.
+    envelope = F.from_json(
+        F.concat(F.lit('{"records": ['), text, F.lit("]}")),
+        f"records array<struct<{members}>>, damaged string",
+        {**_STRICT, "columnNameOfCorruptRecord": "damaged"},
     )
-    n_elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    is_one_value = ~text.contains("]") | n_elements.eqNullSafe(2)
+    # Spark reads on after an error within a member, and a payload may close the envelope itself.
+    needs_proof = F.isnotnull("_parsed.damaged") | text.contains("]")
+    is_valid = F.expr("array_size(_parsed.records) <=> 1") & (~needs_proof | _is_well_formed(text))
     reason = (
         F.when(text.isNull() | text.rlike(_BLANKS + r"\z"), "empty")
         .when(~text.rlike(_BLANKS + r"\{"), "not_an_object")
-        .when(~(F.array_size("_parsed").eqNullSafe(1) & is_one_value), "malformed_json")
+        .when(~is_valid, "malformed_json")
     )
     return (
-        rows.withColumn("_parsed", bracketed)
+        rows.withColumn("_parsed", envelope)
         .withColumn("reject_reason", reason)
-        .withColumn("_parsed", F.when(F.isnull("reject_reason"), F.get("_parsed", 0)))
+        .withColumn("_parsed", F.when(F.isnull("reject_reason"), F.get("_parsed.records", 0)))
         .withColumns({field.name: _read(F.col("_parsed")[field.name], field) for field in schema})
         .drop("_parsed")
     )
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Whether the text is one object to a reader that wants no members and so forgives nothing.
+
+    Text that closed the array itself would give the same length whatever is put after it.
+    """
+    alone, followed = (
+        F.from_json(F.concat(F.lit("["), text, F.lit(end)), "array<struct<>>", _STRICT)
+        for end in ("]", ",{}]")
+    )
+    return F.array_size(alone).eqNullSafe(1) & F.array_size(followed).eqNullSafe(2)
+
+
 def _read(member: Column, field: StructField) -> Column:
     kind = F.schema_of_variant(member)
     text = F.when(kind == "STRING", member.cast("string"))

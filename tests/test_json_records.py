@@ -1,5 +1,8 @@
 """Strict reading of requests. The payloads, broken ones included, are made up for the tests."""
 
+import json
+import random
+
 from sideline.injuries import REQUEST_SCHEMA
 from sideline.sources.json_records import parse_records
 from tests.support import assert_rows
@@ -24,6 +27,11 @@ def test_only_strict_objects_are_accepted(table):
             '{"player_age": 2},{}',
             '{"player_age": 2}]',
             '{"player_age": 2},0]',
+            '{"player_age": 2},{}]',
+            '{"player_age": 2}]}',
+            '{"player_age": 2},{}], "records": [{}',
+            '{"injury": {,}}',
+            '{"injury": "Knock\t}',
             '{"player_age": 2 /* years */}',
             '{"other": "tab\there"}',
             '{"injury": "tab\there"}',
@@ -47,7 +55,26 @@ def test_members_of_the_wrong_type_or_depth_are_missing(table):
         '{"player_age": [26], "injury": {"name": "Knock"}}': (None, None, None),
         '{"player_age": true, "app": {"injury": "form"}}': (None, None, None),
         '{"player_age": 3, "player_age": 3}': (3.0, None, None),
+        '{"player_age": {"a": 1, "a": 2}, "injury": "Knock"}': (None, None, "Knock"),
     }
     assert_rows(
         parsed(table, records), [(payload, None, *values) for payload, values in records.items()]
     )
+
+
+def test_randomly_damaged_payloads_get_the_verdict_of_pythons_parser(table):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    chance, payloads = random.Random(1), []
+    values = [29, "29 years", 'a"\\\n]', None, [], [1, {}], {}, {"injury": "form"}]
+    for _ in range(10_000):
+        names = chance.sample(["player_age", "injury", "other"], chance.randint(1, 3))
+        text = json.dumps({name: chance.choice(values) for name in names})
+        at, damage = chance.randrange(len(text) + 1), chance.choice(["", *"\"'\\{}[],:\t 0.e"])
+        payloads.append(text[:at] + damage + text[at + chance.randrange(2) :])
+    verdicts = parsed(table, payloads).selectExpr("payload", "reject_reason IS NULL")
+    assert_rows(verdicts, [(payload, is_object(payload)) for payload in payloads])
