@@ -42,10 +42,8 @@ def _write_documents(kpis: DataFrame, folder: str) -> list[str]:
         F.sort_array(F.collect_list(entry)).alias("kpis")
     )
     documents.write.partitionBy("section", "page_no").json(folder, ignoreNullFields=False)
-    written = kpis.sparkSession.read.text(
-        literal_path(folder), recursiveFileLookup=True
-    ).inputFiles()
-    return sorted("/".join(unquote(path).split("/")[-3:]) for path in written)
+    written = kpis.sparkSession.read.text(literal_path(folder), recursiveFileLookup=True)
+    return sorted("/".join(unquote(path).split("/")[-3:]) for path in written.inputFiles())
 
 
 def publish_pages(

@@ -41,9 +41,8 @@ def permutation_importance(
     variants = [None, *features]
     shuffled = F.col("_shuffled")
     swapped = {
-        name: F.when(
-            shuffled == name, F.col("donor")[name]
-        ).otherwise(column(name)) for name in features
+        name: F.when(shuffled == name, F.col("donor")[name]).otherwise(column(name))
+        for name in features
     }
     with cached(holdout.select(*columns([key, TARGET, *features]))) as rows:
         trials = with_donors(rows, features, key, seed).withColumn(

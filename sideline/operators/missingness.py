@@ -74,6 +74,7 @@ def missing_correlation(table: DataFrame) -> DataFrame:
         .groupBy("column_a")
         .agg(F.sum("n").alias("missing_a"), row_per_column(together, "missing_both"))
         .withColumnRenamed("column_name", "column_b")
+        # A column is never missing with another more often than with itself.
         .withColumn("missing_b", F.max("missing_both").over(Window.partitionBy("column_b")))
         .withColumn("n", table.agg(F.count("*")).scalar())
     )
@@ -81,15 +82,10 @@ def missing_correlation(table: DataFrame) -> DataFrame:
         F.col(name).cast("double") for name in ("n", "missing_a", "missing_b", "missing_both")
     )
     correlation = F.try_divide(n * both - a * b, F.sqrt(a * (n - a) * b * (n - b)))
-    return pairs.where(
-        "column_a < column_b AND missing_a < n AND missing_b > 0 AND missing_b < n"
-    ).select(
-        "column_a",
-        "column_b",
-        "missing_a",
-        "missing_b",
-        "missing_both",
-        correlation.alias("correlation"),
+    return (
+        pairs.where("column_a < column_b AND missing_a < n AND missing_b > 0 AND missing_b < n")
+        .withColumn("correlation", correlation)
+        .select("column_a", "column_b", "missing_a", "missing_b", "missing_both", "correlation")
     )
 
 

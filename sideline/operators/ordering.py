@@ -39,10 +39,12 @@ def running_totals(
         rows.repartitionByRange(*columns(by), *order).withColumn(_SLICE, F.spark_partition_id())
     )
     figures = _over_window(amounts, peaks, columns([_SLICE, *by]), order)
-    within_slice = sliced.withColumns(figures)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return within_slice.drop(_SLICE)
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
+        return sliced.withColumns(figures).drop(_SLICE)
 
+    # Hashing would put several slices of a hot group into one task; this keeps one in each.
+    within_slice = sliced.repartitionById(n_slices, _SLICE).withColumns(figures)
     # Each boundary cuts at most one group, so there are at most two rows per slice to broadcast.
     elsewhere = F.broadcast(_from_other_slices(sliced, by, amounts, peaks))
     carried = F.col("_elsewhere")

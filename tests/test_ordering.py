@@ -1,6 +1,7 @@
 """Running totals, ranks, quantiles and histories against brute force, with one very large group."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -45,6 +46,7 @@ def test_a_hot_group_is_shared_between_tasks(table, rows):
     totals = running_totals(table(SCHEMA, *rows), ["team"], [F.col("id")], ["amount"])
     placed = totals.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in placed if row.team == "hot"}) >= 3
+    assert max(Counter(row.task for row in placed).values()) < 1.2 * len(rows) / 8
 
 
 def test_a_whole_table_is_numbered_and_comes_back_in_order(table, rows):
