@@ -9,9 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.columns import column, text_columns
+from sideline.functions.columns import column, columns, text_columns
 
 BROADCAST_BYTES = 32 * 2**20
+# Any key beyond the commonest so many holds less than that fraction of the rows.
+MAX_SALTED_KEYS = 100_000
+ROWS_PER_SALT = 100
 
 
 def size_in_bytes(table: DataFrame) -> Column:
@@ -31,6 +34,56 @@ def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFram
     return F.broadcast(table) if n_bytes <= BROADCAST_BYTES else table
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    n_bytes: int | None = None,
+) -> DataFrame:
+    """Join a lookup table of any size: by broadcast if it measures small, else ``join_salted``."""
+    if n_bytes is None:
+        n_bytes = lookup.agg(size_in_bytes(lookup)).first()[0]
+    if n_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, spread_by, how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """A shuffle join in which no key of ``rows``, null included, can fill one task.
+
+    The rows of a frequent key are dealt out by the hash of ``spread_by``, and its lookup row is
+    copied to each share. This needs no help from adaptive execution. The keys of ``rows`` are
+    read once more to count them, so ``rows`` should be a scan or a stored table.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = F.xxhash64(*columns(on))
+    frequent = F.broadcast(
+        rows.groupBy(key.alias("_key"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(MAX_SALTED_KEYS)
+        .selectExpr("_key", f"least(ceil(count / {ROWS_PER_SALT}), {4 * partitions}) AS _salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.withColumn("_key", key).join(frequent, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    shares = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return shares.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def join_on_labels(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -26,6 +26,8 @@ WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Without this, a cached table keeps every shuffle partition, however little each one holds.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Shuffle files otherwise stay on the executors' disks until their plan is garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SESSION_DEFAULTS = {**WIDE_TABLE_SETTINGS, "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Recording the Python call site of every expression dominates planning on wide tables.
@@ -75,6 +77,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them from there.
+
+    Unlike a checkpoint, the table can be read column by column and its size is known to the
+    planner. The shuffle files that led to it are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "table")
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def cores_of(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
