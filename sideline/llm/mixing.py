@@ -102,11 +102,12 @@ def mix_sources(
     source_col: str = "source",
     block_rows: int = 64,
     seed: int = 0,
+    annotate: bool = True,
 ) -> DataFrame:
     """The mixture: one row each time a document is drawn, with all of its columns.
 
     ``tokens`` gives a document's size, by default the words of ``text`` and one for its end; a
-    null or smaller size counts as 1. These columns are added, replacing any of the same name:
+    null or smaller size counts as 1. ``annotate`` adds these columns, replacing any so named:
 
     - ``n_tokens``, and ``weight``: the share of the budget that the document's source gets.
     - ``epoch``: how often the document has been drawn before.
@@ -146,7 +147,7 @@ def mix_sources(
         .where("spent <= budget")
         .withColumn("progress", F.col("spent") / F.col("budget"))
     )
-    added = ["n_tokens", "weight", "epoch", "progress"]
+    added = ["n_tokens", "weight", "epoch", "progress"] if annotate else []
     carried = [name for name in documents.columns if name.lower() not in added]
     return drawn.select(*[F.col("row")[name].alias(name) for name in carried], *added)
 

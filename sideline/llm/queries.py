@@ -5,16 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sideline.llm.embedding_dedup import near_duplicate_vectors
 from sideline.llm.html_text import extract_main_text
+from sideline.llm.minhash import near_duplicates
 from sideline.llm.mixing import MixTarget, mix_sources
+from sideline.llm.multi_index import budget_for_recall, build_multi_index, nearest_neighbours
 from sideline.llm.pieces import decode_pieces, encode_pieces, load_piece_model
 from sideline.llm.quality import fit_quality
+from sideline.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from sideline.llm.toxicity import fit_toxicity
 from sideline.operators.joins import broadcast_if_small
 from sideline.runtime import spread
 from sideline.sources.tables import read_table
 
 CLASSIFIER_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 GOOD_FROM = 0.3
+TOXIC_FROM = 0.5
+QUERY_STRIDE = 20
+N_NEIGHBOURS = 20
+DUPLICATE_COSINE = 0.93
 
 
 def held_out(folds: int) -> Column:
@@ -63,6 +73,51 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out(CLASSIFIER_FOLDS), "score", _predicted(GOOD_FROM))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, with the terms and examples behind it."""
+    texts = _texts(spark, data_dir)
+    model = fit_toxicity(training_examples(spark, data_dir, "toxic"), texts)
+    assessed = texts.select("doc_id", model.assess(F.col("text")).alias("verdict"))
+    return assessed.select("doc_id", "verdict.*").select(
+        "doc_id", held_out(CLASSIFIER_FOLDS), "score", _predicted(TOXIC_FROM), "terms", "neighbours"
+    )
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates(_texts(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document, by word frequencies alone and by a suffix tree."""
+    texts = _texts(spark, data_dir)
+    tree = fit_suffix_tree(texts.where(~held_out(LANGUAGE_MODEL_FOLDS)), Growth())
+    return score_texts(texts, tree).select(
+        "doc_id",
+        held_out(LANGUAGE_MODEL_FOLDS),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products among all embeddings, for every twentieth of them."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    index = build_multi_index(embeddings)
+    budget = budget_for_recall(index, queries, N_NEIGHBOURS)
+    return nearest_neighbours(index, queries, N_NEIGHBOURS, budget)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near copies within its label, and whether it is the one to keep."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(embeddings, DUPLICATE_COSINE, group_col="label")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from sideline.llm.arrays import slices
 
@@ -61,7 +62,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str
+    compute: Callable[[pa.Array], pa.Array], result_type: DataType | str
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` chunks of whole texts, nulls made empty."""
 
