@@ -44,6 +44,8 @@ HEADER_WORDS = frozenset("head header".split())
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are beyond Unicode already, and Python refuses to read thousands as a number.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # The open elements that a start tag ends without an end tag.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}}
 _ENDED_BY |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
@@ -180,7 +182,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     whatever its name, and neither is a form around an article.
     """
     reader = _LineReader()
-    reader.feed(html.removeprefix("\ufeff"))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     # What the parser still holds is a last run of text, or markup that the page cuts short.
     if not re.match(r"<[!?/a-zA-Z]", reader.rawdata):
         reader.close()

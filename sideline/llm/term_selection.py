@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sideline.llm.arrays import combine
 from sideline.llm.terms import count_terms
 from sideline.llm.words import text_chunks
 
-# Log-likelihood ratios in nats: to be a candidate (p < 0.00003), and to add to those chosen.
-MIN_EVIDENCE = 9.0
+# Log-likelihood ratios in nats: to be a candidate (p < 0.0006), and to add to those chosen.
+MIN_EVIDENCE = 6.0
 MIN_GAIN = 0.5
 # What a positive example still counts for each time a chosen term explains it.
 DISCOUNT = 0.6
@@ -53,9 +54,11 @@ def choose_terms(
     """Greedily pick among candidates, of which example ``rows[i]`` holds ``terms[i]``.
 
     Each pick discounts the positive examples that it explains. So the ordinary words of one
-    example do not crowd out the rest, however often that example was copied.
+    example do not crowd out the rest, however often that example was copied. Terms found in just
+    the same examples, such as a word and its stems, are one pick.
     """
     n_terms = terms.max(initial=-1) + 1
+    occurrence = np.bincount(terms, combine(rows.astype(np.uint64), 1) >> 34, n_terms)
     is_positive = labels[rows] == 1
     negative = np.bincount(terms[~is_positive], minlength=n_terms)
     rows, terms = rows[is_positive], terms[is_positive]
@@ -67,6 +70,7 @@ def choose_terms(
         gains[chosen] = 0
         if gains.max() < MIN_GAIN:
             break
-        chosen.append(int(gains.argmax()))
-        weights[rows[terms == chosen[-1]]] *= DISCOUNT
-    return chosen
+        best = gains.argmax()
+        chosen += np.flatnonzero(occurrence == occurrence[best]).tolist()
+        weights[rows[terms == best]] *= DISCOUNT
+    return chosen[:max_terms]
