@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import column
 from sideline.functions.weighted import squared_deviations
 from sideline.operators import comoments
-from sideline.operators.joins import broadcast_if_small
+from sideline.operators.joins import join_lookup
 from sideline.operators.measures import measures_of
 from sideline.operators.ordering import running_totals
 from sideline.operators.reshape import by_section
@@ -79,13 +79,14 @@ def rank_correlations(table: DataFrame, exclude: Collection[str] = ()) -> DataFr
 
     Both sides are ranked among just the ``n`` rows where both are finite, ties sharing their mean
     rank. Ranks are worked out once per distinct value and looked up in a second scan, so rows are
-    not multiplied by the number of pairs, and not shuffled while the lookups are small.
+    not multiplied by the number of pairs, and not shuffled while the lookups are small. Beyond
+    that, nulls and frequent values are spread over many tasks.
     """
     measures = measures_of(table, exclude)
     names, positions = measures.columns, range(len(measures.columns))
     if len(names) < 2:
         raise ValueError(f"Rank correlations need two numeric columns, not {names}.")
-    rows = _by_position(measures)
+    rows = values = _by_position(measures)
     ranks = _centred_ranks(rows)
     n_values = dict(ranks.groupBy("position").count().collect())
     for position in positions:
@@ -93,7 +94,7 @@ def rank_correlations(table: DataFrame, exclude: Collection[str] = ()) -> DataFr
             F.col("value").alias(f"x{position}"), F.col("ranks").alias(f"ranks{position}")
         )
         n_bytes = n_values.get(position, 0) * 8 * (len(names) + 6)
-        rows = rows.join(broadcast_if_small(lookup, n_bytes), f"x{position}", "left")
+        rows = join_lookup(rows, lookup, [f"x{position}"], how="left", n_bytes=n_bytes, keys=values)
 
     pairs = []
     for a, b in combinations(sorted(positions, key=names.__getitem__), 2):

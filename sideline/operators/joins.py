@@ -38,35 +38,39 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
     n_bytes: int | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join a lookup table of any size: by broadcast if it measures small, else ``join_salted``."""
     if n_bytes is None:
         n_bytes = lookup.agg(size_in_bytes(lookup)).first()[0]
-    if n_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, spread_by, how)
+    if n_bytes <= BROADCAST_BYTES or rows.isStreaming:
+        return rows.join(broadcast_if_small(lookup, n_bytes), list(on), how)
+    return join_salted(rows, lookup, on, spread_by, how, keys)
 
 
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[str] = (),
     how: str = "inner",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no key of ``rows``, null included, can fill one task.
 
-    The rows of a frequent key are dealt out by the hash of ``spread_by``, and its lookup row is
-    copied to each share. This needs no help from adaptive execution. The keys of ``rows`` are
-    read once more to count them, so ``rows`` should be a scan or a stored table.
+    The rows of a frequent key are dealt out by the hash of ``spread_by``, or else by the partition
+    that they come from, and its lookup row is copied to each share. This needs no help from
+    adaptive execution. The keys are read once more to count them: from ``keys`` if that cheaper
+    source is given, else from ``rows``.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*columns(on))
     frequent = F.broadcast(
-        rows.groupBy(key.alias("_key"))
+        (rows if keys is None else keys)
+        .groupBy(key.alias("_key"))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), "_key")
@@ -79,7 +83,8 @@ def join_salted(
         marked = table.withColumn("_key", key).join(frequent, "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    shares = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    share = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    shares = salted(rows, F.pmod(share, salts))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return shares.join(copies, [*on, "_salt"], how).drop("_salt")
 
