@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 NUMBER = r"-?[0-9]*[.]?[0-9]+"
 
 
+def number_text(text: Column | str) -> Column:
+    """The first number in the text as it is written, or null if it has none."""
+    return F.regexp_substr(text, F.lit(NUMBER))
+
+
 def first_number(text: Column | str) -> Column:
     """The first number in the text as a double, or null if it has none.
 
     Units are dropped, not converted, and separators are not understood: ``3-5 days`` gives 3,
     ``2 weeks`` 2 and ``1,200 mg`` 1. See :func:`localized_number` for the last case.
     """
-    return F.regexp_substr(text, F.lit(NUMBER)).cast("double")
+    return number_text(text).cast("double")
 
 
 def localized_number(text: Column | str, decimal_mark: Column) -> Column:

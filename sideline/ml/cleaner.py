@@ -18,6 +18,7 @@ from sideline.ml.stages import Stage, Trainer
 from sideline.operators.cleaning import (
     choose_unit_columns,
     clean,
+    extract_number_texts,
     extract_numbers,
     standardize_columns,
 )
@@ -28,13 +29,16 @@ class FrozenCleaner(Stage):
     """Standardizes names and makes the ``numbers`` columns doubles, whatever a batch holds.
 
     ``others`` gives the SQL type of further columns that later stages rely on. Columns of either
-    kind that a batch lacks are added as nulls.
+    kind that a batch lacks are added as nulls. Those in ``number_texts`` are reduced to their
+    number but stay text.
     """
 
     numbers: Sequence[str]
     others: Mapping[str, str] = field(default_factory=dict)
+    number_texts: Sequence[str] = ()
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def complete(self, dataset: DataFrame) -> DataFrame:
+        """Everything but making the numbers, for stages that still need to see their units."""
         named = standardize_columns(dataset)
         absent = [name for name in (*self.numbers, *self.others) if name not in named.columns]
         complete = named.withColumns(dict.fromkeys(absent, F.lit(None)))
@@ -44,7 +48,11 @@ class FrozenCleaner(Stage):
             for name, kind in self.others.items()
             if types[name] != kind
         }
-        return extract_numbers(complete.withColumns(retyped), self.numbers)
+        return complete.withColumns(retyped)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        numeric = extract_numbers(self.complete(dataset), self.numbers)
+        return extract_number_texts(numeric, self.number_texts)
 
 
 @dataclass(eq=False)

@@ -16,7 +16,13 @@ from pyspark.sql.types import StringType
 from sideline.functions.columns import column, require_columns, row_per_column, text_columns
 from sideline.functions.missing import nan_as_null
 from sideline.functions.names import standard_name, standard_names
-from sideline.functions.numbers import first_number, has_unit, is_bare_number, localized_number
+from sideline.functions.numbers import (
+    first_number,
+    has_unit,
+    is_bare_number,
+    localized_number,
+    number_text,
+)
 from sideline.sources.tables import small_table
 
 _DETECTION = (
@@ -87,6 +93,11 @@ def extract_numbers(
     return table.withColumns(changed)
 
 
+def extract_number_texts(table: DataFrame, names: Collection[str]) -> DataFrame:
+    """Reduce the named text columns to their first number, or null, but leave them text."""
+    return table.withColumns({name: number_text(column(name)) for name in names})
+
+
 def extract_localized_numbers(
     table: DataFrame, names: Sequence[str], mark_column: str
 ) -> DataFrame:

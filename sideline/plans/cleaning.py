@@ -10,7 +10,7 @@ from sideline.functions.units import IN_DAYS, IN_KILOGRAMS, height_in_centimetre
 from sideline.injuries import KEY, TARGET, UNIT_COLUMNS, UNITS, with_numbers
 from sideline.jobs.ingest import screen_records
 from sideline.jobs.revisions import RevisedTable
-from sideline.ml.cleaner import Cleaner
+from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.store import load_model, save_model
 from sideline.operators import cleaning, cleaning_audit
 from sideline.operators.joins import union_tables
@@ -82,17 +82,28 @@ def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reports with their unit columns found from the values and made numeric."""
-    return cleaning.clean(read_table(spark, data_dir, "injury_records"), UNITS)
+    """All reports with their unit columns found from the values and reduced to numbers.
+
+    The types do not depend on what is found: the four measures are always doubles, and any other
+    column found stays text.
+    """
+    records = cleaning.standardize_columns(read_table(spark, data_dir, "injury_records"))
+    found = cleaning.choose_unit_columns(records, UNITS)
+    return with_numbers(cleaning.extract_number_texts(records, set(found) - set(UNIT_COLUMNS)))
 
 
 def clean_with_frozen_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The open cases, cleaned by the stored choice of columns that was made on the reports."""
+    """The open cases, cleaned by the stored choice of columns that was made on the reports.
+
+    As in :func:`clean_table`, the choice decides the values and never the types.
+    """
     folder = output_dir or new_run_folder(spark, "cleaner")
-    choice = Cleaner(UNITS, exclude=[TARGET]).fit(read_table(spark, data_dir, "injury_records"))
-    save_model(spark, choice, folder)
+    found = Cleaner(UNITS, exclude=[TARGET]).fit(read_table(spark, data_dir, "injury_records"))
+    measures = [name for name in UNIT_COLUMNS if name != TARGET]
+    texts = [name for name in found.numbers if name not in measures]
+    save_model(spark, FrozenCleaner(measures, dict.fromkeys(texts, "string"), texts), folder)
     cases = load_model(spark, folder).transform(read_table(spark, data_dir, "open_cases"))
     return cases.select("case_id", *injuries.ALL_INPUTS, "notes")
 

@@ -1,6 +1,6 @@
 """The results of :mod:`sideline.plans.cleaning`, stated in DuckDB SQL."""
 
-from sideline.functions.units import IN_CENTIMETRES, IN_DAYS, IN_KILOGRAMS
+from sideline.functions.units import IN_CENTIMETRES, IN_DAYS, IN_KILOGRAMS, SMALLER_UNITS
 from sideline.plans.shared_sql import CLEANED, RAW_UNIT_TEXTS, cells, not_nan, number
 
 
@@ -22,11 +22,24 @@ def _localized(text: str) -> str:
 
 
 def _quantity(text: str, sizes: dict[str, float]) -> str:
-    marked = rf"regexp_replace({text}, '([0-9]),([0-9][0-9]?([^0-9]|$))', '\1.\2', 'g')"
-    plain = f"replace({marked}, ',', '')"
-    unit = rf"lower(regexp_extract({plain}, '[0-9]\PL*(\pL*)', 1))"
-    cases = [f"WHEN {unit} IN ('{word}', '{word}s') THEN {size}" for word, size in sizes.items()]
-    return f"{number(plain)} * CASE WHEN {unit} = '' THEN 1 {' '.join(cases)} END"
+    def part(group: int) -> str:
+        digits, unit = "[0-9]+(?:[.,][0-9]+)*", r"""[\s\xA0]*(\pL+|[''"]|)"""
+        pattern = rf"(-?[.]?{digits})(?: *- *{digits})?{unit}(?:[\s,]*({digits}){unit})?"
+        return f"lower(regexp_extract({text}, '{pattern}', {group}))"
+
+    def value(digits: str) -> str:
+        return f"""TRY_CAST(if(regexp_matches({digits}, ',[0-9][0-9]?$|[.].*,'),
+            translate({digits}, ',.', '.'), replace({digits}, ',', '')) AS DOUBLE)"""
+
+    def look_up(unit: str, table: dict[str, float]) -> str:
+        cases = " ".join(f"WHEN $${word}$$ THEN {size}::DOUBLE" for word, size in table.items())
+        return f"CASE {unit} {cases} WHEN NULL THEN 0 END"
+
+    named = {**sizes, **{f"{word}s": size for word, size in sizes.items()}}
+    implied = {word: sizes[small] for word, small in SMALLER_UNITS.items() if small in sizes}
+    return f"""{value(part(1))} * {look_up(part(2), {"": 1.0, **named})} + if({part(3)} = '', 0,
+        {value(part(3))}
+        * if({part(4)} = '', {look_up(part(2), implied)}, {look_up(part(4), named)}))"""
 
 
 UNIT_COLUMN_EVIDENCE = f"""
@@ -73,13 +86,8 @@ WHERE x IS NOT NULL GROUP BY ALL
 CONVERTED_QUANTITIES = f"""
 SELECT record_id, {_quantity("days", IN_DAYS)} AS days,
        {_quantity("weight", IN_KILOGRAMS)} AS weight_kg,
-       coalesce(TRY_CAST(imperial.feet AS DOUBLE) * 30.48 + TRY_CAST(imperial.inches AS INT) * 2.54,
-                {_quantity("height", IN_CENTIMETRES)}) AS height_cm
-FROM (
-    SELECT *, regexp_extract(height, '^ *([0-9])'' *([0-9][0-9]?)"? *$', ['feet', 'inches'])
-                  AS imperial
-    FROM injury_records
-)
+       {_quantity("height", IN_CENTIMETRES)} AS height_cm
+FROM injury_records
 """
 
 VARIANT_SPELLINGS = r"""

@@ -1,6 +1,7 @@
 """Standard names, numbers from text, and the choice of columns to convert."""
 
 from datetime import date
+from functools import partial
 from math import nan
 
 import pytest
@@ -12,6 +13,8 @@ from sideline.functions.names import standard_name, standard_name_of
 from sideline.functions.numbers import first_number, localized_number
 from sideline.functions.units import IN_DAYS, IN_KILOGRAMS, height_in_centimetres, quantity
 from sideline.operators.cleaning import choose_unit_columns
+from sideline.plans.cleaning import clean_table, clean_with_frozen_columns
+from sideline.sources.tables import read_table
 from tests.support import assert_rows
 
 
@@ -99,6 +102,26 @@ def test_quantities_are_converted_from_the_unit_they_were_written_in(table):
     assert_rows(converted, [(14.0, 72.5, 181.0), (1200.0, 45.359237, 182.88), (None, None, None)])
 
 
+def test_compound_quantities_are_added_up_or_refused(table):
+    heights = {"6'": 182.88, "5'11\"": 180.34, "5' 11.5": 181.61, "1m81": 181.0, "1,81 m": 181.0}
+    heights |= {"5 ft 11 in": 180.34, "181 182": None, "1.8.1": None, "6 hands": None}
+    days = {"1.250,5 days": 1250.5, "2 weeks, 3 days": 17.0, "3-5 weeks": 21.0, "-.5": -0.5}
+    for read, cases in ((height_in_centimetres, heights), (partial(quantity, sizes=IN_DAYS), days)):
+        raw = table("text string", *zip(cases))
+        assert_rows(raw.select("text", read(raw.text)), cases.items())
+
+
+def test_the_clean_tables_keep_their_types_whatever_is_found(spark, tiny_data_dir, tmp_path):
+    changed = {"height": F.lit(None).cast("string"), "notes": F.lit("about 05 days")}
+    for name in ("injury_records", "open_cases"):
+        rows = read_table(spark, tiny_data_dir, name).withColumns(changed)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    for query in (clean_table, clean_with_frozen_columns):
+        result = query(spark, str(tmp_path)).select("height", "notes")
+        assert result.dtypes == [("height", "double"), ("notes", "string")]
+        assert_rows(result.distinct(), [(None, "05")])
+
+
 def test_only_values_with_units_select_a_column(table):
     raw = table(
         "half string, weekday string, injury string, lot string, remark string, share string",
