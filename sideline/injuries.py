@@ -63,5 +63,6 @@ def with_target(records: DataFrame) -> DataFrame:
 
 
 def examples(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Key, days and the columns in ``keep``, once for each record whose days are known."""
-    return with_target(records).select(KEY, TARGET, *keep).distinct()
+    """Key, days and, as typed, the columns in ``keep``, once for each record with known days."""
+    with_days = extract_numbers(records.select(KEY, TARGET, *keep), [TARGET])
+    return with_days.where(f"{TARGET} IS NOT NULL").distinct()

@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 from sideline.functions.columns import columns, quoted, require_columns, text_columns
 from sideline.functions.missing import finite
 from sideline.functions.splits import is_holdout
+from sideline.ml.fitting import MAX_ITERATIONS, fit_to_convergence
 from sideline.ml.models import Regression
 from sideline.ml.preprocessing import Preprocessor
 from sideline.ml.stages import Stage
@@ -43,8 +44,6 @@ _AS_NUMBER = {
     TimestampNTZType: "unix_date(date({}))",
 }
 
-_RARE_LABEL_SHARE = 0.002
-_Z_LIMIT = 5.0
 _FREE_TEXT_SHARE = 0.5
 
 
@@ -71,7 +70,7 @@ class AutoModel(NamedTuple):
 def default_candidates() -> dict[str, Estimator]:
     """A linear model for smooth effects, and a tree for steps and interactions."""
     return {
-        "ridge": LinearRegression(regParam=0.001),
+        "ridge": LinearRegression(regParam=0.001, maxIter=MAX_ITERATIONS),
         "tree": DecisionTreeRegressor(maxDepth=6, minInstancesPerNode=10, seed=42),
     }
 
@@ -101,11 +100,15 @@ def auto_regress(
             # With nothing to go by, a constant input makes every candidate predict the mean.
             derived, features = DerivedNumbers({"_constant": "0D"}), ["_constant"]
             rows = derived.transform(labelled)
-        preprocessing = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT)
+        preprocessing = Preprocessor(features)
         errors = _validation_errors(rows, target, ids[0], preprocessing, candidates)
         winner = min(errors, key=lambda name: errors[name] or 0.0)
         preprocessor = preprocessing.fit(rows)
-        model = candidates[winner].fit(_vectors(preprocessor.transform(rows), target))
+        vectors = _vectors(preprocessor.transform(rows), target)
+        model = fit_to_convergence(candidates[winner], vectors)
+    for field in fields:
+        if _feature_name(field) not in preprocessor.effective_inputs:
+            unused.setdefault(field.name, "no_usable_spread")
     return AutoModel(
         PipelineModel([derived, Regression(preprocessor, model, output)]),
         small_table(
@@ -181,7 +184,7 @@ def _validation_errors(
     validation = _vectors(encoded.where(validates), target)
 
     def error_of(candidate: Estimator) -> float:
-        predicted = candidate.fit(fitting).transform(validation)
+        predicted = fit_to_convergence(candidate, fitting).transform(validation)
         return predicted.selectExpr("avg(abs(prediction - label))").first()[0]
 
     with cached(_vectors(encoded.where(~validates), target)) as fitting:

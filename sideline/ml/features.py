@@ -9,13 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.functions.columns import column, columns
+from sideline.functions.columns import column, columns, text_columns
 from sideline.functions.labels import plain_label
-from sideline.functions.units import IN_CENTIMETRES, IN_KILOGRAMS
-from sideline.injuries import AGE_RANGE, HEIGHT_RANGE, LABELS, OUTCOMES, WEIGHT_RANGE
+from sideline.functions.missing import finite
+from sideline.functions.numbers import first_number
+from sideline.functions.units import height_in_centimetres, weight_in_kilograms
+from sideline.injuries import LABELS, OUTCOMES
 from sideline.ml.stages import Stage, refuse_leakage
 from sideline.ml.terms import TermTable
-from sideline.operators.validation import Range
+from sideline.operators.cleaning import extract_numbers
 
 RISK_INDEX = "composite_risk_index"
 
@@ -23,8 +25,13 @@ MINUTES_PER_MATCH = 90
 PEAK_AGE = 27
 SEASON_START_MONTH = 7
 
-# Minutes are counted over four weeks, in which nobody plays more than a match a day.
-MINUTES_RANGE = Range("minutes_played", 0, 28 * MINUTES_PER_MATCH)
+# For each input that is a measure, the feature that holds it and how it is read from text.
+MEASURES = {
+    "player_age": ("age_years", first_number),
+    "weight": ("weight_kg", weight_in_kilograms),
+    "height": ("height_cm", height_in_centimetres),
+    "minutes_played": ("recent_minutes", first_number),
+}
 
 
 @dataclass(eq=False)
@@ -50,52 +57,29 @@ class RiskIndex(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         index = sum(column(name) / divisor for name, divisor in self.divisors.items())
-        rows = dataset.withColumn(RISK_INDEX, index)
-        for label in sorted(self.labels):
-            scaled = F.col(RISK_INDEX) * F.coalesce("_entry.factor", F.lit(1.0))
-            rows = self.factors.look_up(rows, label, "_entry").withColumn(RISK_INDEX, scaled)
-            rows = rows.drop("_entry")
-        return rows
+        entries = {label: f"_factor{i}" for i, label in enumerate(sorted(self.labels))}
+        for entry in entries.values():
+            index *= F.coalesce(f"{entry}.factor", F.lit(1.0))
+        rows = self.factors.look_up(extract_numbers(dataset, self.divisors), entries)
+        return rows.withColumn(RISK_INDEX, index).drop(*entries.values())
 
 
-def _plausible(value: Column, allowed: Range, *conversions: float) -> Column:
-    """The value if it is in range, else its first conversion that is, else null."""
-    readings = [value, *[value * factor for factor in conversions]]
-    return F.coalesce(*[F.when(allowed.holds(reading), reading) for reading in readings])
-
-
-def _years(age: Column) -> Column:
-    return _plausible(age, AGE_RANGE)
-
-
-def _kilograms(weight: Column) -> Column:
-    return _plausible(weight, WEIGHT_RANGE, IN_KILOGRAMS["lb"])
-
-
-def _centimetres(height: Column) -> Column:
-    return _plausible(height, HEIGHT_RANGE, IN_CENTIMETRES["m"])
+def _career_stage(age: Column) -> Column:
+    """The decades beyond the peak age, levelling off so that a typed birth year sways no fit."""
+    return F.atan((age - PEAK_AGE) / 10)
 
 
 def _body_mass_index(weight: Column, height: Column) -> Column:
-    return _kilograms(weight) / (_centimetres(height) / IN_CENTIMETRES["m"]) ** 2
-
-
-def _log_risk(index: Column, age: Column) -> Column:
-    return F.when(AGE_RANGE.holds(age), F.log(index))
+    return F.try_divide(weight, (height / 100) ** 2)
 
 
 def _is_recurrence(injury: Column) -> Column:
     return injury.rlike(r"(?i)\(again\)").cast("double")
 
 
-def _full_matches(minutes: Column) -> Column:
-    return _plausible(minutes, MINUTES_RANGE) / MINUTES_PER_MATCH
-
-
 def _veteran_load(age: Column, minutes: Column) -> Column:
-    """Recent matches times the years beyond the peak age, since older legs recover more slowly."""
-    beyond_peak = _years(age) - PEAK_AGE
-    return F.when(beyond_peak < 0, 0.0).otherwise(beyond_peak) * _full_matches(minutes)
+    """Recent matches times the decades beyond the peak, since older legs recover more slowly."""
+    return F.when(age < PEAK_AGE, 0.0).otherwise(_career_stage(age)) * minutes / MINUTES_PER_MATCH
 
 
 def _is_weekend(weekday: Column) -> Column:
@@ -107,7 +91,7 @@ def _months_into_season(injured_on: Column) -> Column:
 
 
 class Feature(NamedTuple):
-    """A derived column, the cleaned columns that it needs, and how it follows from them."""
+    """A derived column, the inputs and measures that it needs, and how it follows from them."""
 
     name: str
     sources: tuple[str, ...]
@@ -115,16 +99,13 @@ class Feature(NamedTuple):
 
 
 FEATURES = (
-    Feature("age_years", ("player_age",), _years),
-    Feature("weight_kg", ("weight",), _kilograms),
-    Feature("height_cm", ("height",), _centimetres),
-    Feature("body_mass_index", ("weight", "height"), _body_mass_index),
-    Feature("log_risk_index", (RISK_INDEX, "player_age"), _log_risk),
+    Feature("career_stage", ("age_years",), _career_stage),
+    Feature("body_mass_index", ("weight_kg", "height_cm"), _body_mass_index),
+    Feature("log_risk_index", (RISK_INDEX,), F.log),
     Feature("position_name", ("player_position",), plain_label),
     Feature("injury_name", ("injury",), plain_label),
     Feature("is_recurrence", ("injury",), _is_recurrence),
-    Feature("full_matches", ("minutes_played",), _full_matches),
-    Feature("veteran_load", ("player_age", "minutes_played"), _veteran_load),
+    Feature("veteran_load", ("age_years", "recent_minutes"), _veteran_load),
     Feature("is_weekend", ("match_day",), _is_weekend),
     Feature("months_into_season", ("injured_on",), _months_into_season),
 )
@@ -132,11 +113,11 @@ FEATURES = (
 
 @dataclass(eq=False)
 class FeatureEngineer(Stage):
-    """Adds every one of :data:`FEATURES` that can be made from the cleaned ``inputs``.
+    """Adds the :data:`MEASURES` and :data:`FEATURES` that can be made from the ``inputs``.
 
-    They undo what cleaning leaves behind: a birth year typed as an age becomes missing, pounds and
-    metres are converted, and ``KNEE BRUISE (left)`` becomes the same injury as ``Knee bruise``.
-    Others describe the build, the recent workload and the time of the injury.
+    Give it measures as they were typed, since cleaning drops their units: ``160 lbs`` and
+    ``1,81 m`` are converted, and no value is discarded for being unusual. Each label stays as it
+    is, beside a plain form in which ``KNEE BRUISE (left)`` is the same injury as ``Knee bruise``.
     """
 
     inputs: Sequence[str]
@@ -145,19 +126,30 @@ class FeatureEngineer(Stage):
         super().__post_init__()
         refuse_leakage(self.inputs, OUTCOMES)
 
+    @property
+    def measures(self) -> list[str]:
+        """The names of the measures among the inputs."""
+        return [MEASURES[name][0] for name in self.inputs if name in MEASURES]
+
     @property
     def features(self) -> list[Feature]:
-        """The features whose sources are all among the inputs."""
-        return [feature for feature in FEATURES if set(feature.sources) <= set(self.inputs)]
+        """The features whose sources are all at hand."""
+        at_hand = {*self.inputs, *self.measures}
+        return [feature for feature in FEATURES if set(feature.sources) <= at_hand]
 
     @property
     def outputs(self) -> list[str]:
-        """What a model should see: the features, and the inputs that none of them replaces."""
-        replaced = {source for feature in self.features for source in feature.sources}
-        untouched = [name for name in self.inputs if name not in replaced]
-        return [feature.name for feature in self.features] + untouched
+        """What a model should see: measures, features, labels, and inputs that nothing replaces."""
+        replaced = {source for feature in self.features for source in feature.sources} - {*LABELS}
+        kept = [name for name in self.inputs if name not in {*MEASURES, *replaced}]
+        return [*self.measures, *[feature.name for feature in self.features], *kept]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumns(
-            {name: formula(*columns(sources)) for name, sources, formula in self.features}
-        )
+        texts = text_columns(dataset)
+        measured = {
+            measure: read(column(name)) if name in texts else finite(name)
+            for name, (measure, read) in MEASURES.items()
+            if name in self.inputs
+        }
+        derived = {name: formula(*columns(sources)) for name, sources, formula in self.features}
+        return dataset.withColumns(measured).withColumns(derived)

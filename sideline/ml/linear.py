@@ -6,32 +6,25 @@ every statistic and the optimum unchanged, and the table is read only once.
 
 from __future__ import annotations
 
-import math
-import warnings
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sideline.functions.bands import RISK_BANDS, Bands
 from sideline.functions.columns import columns
-from sideline.functions.weighted import squared_deviations, weighted_mean
 from sideline.injuries import CORE_INPUTS, OUTCOMES, TARGET
 from sideline.ml.cleaner import FrozenCleaner
+from sideline.ml.fitting import MAX_ITERATIONS, Ridge, fit_to_convergence
 from sideline.ml.models import BandClassifier, Regression, with_class_labels
 from sideline.ml.predictor import PREDICTED_DAYS, input_cleaner, labelled_rows
-from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
-from sideline.ml.sparse_fit import SparseProblem
+from sideline.ml.preprocessing import Preprocessor
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
+from sideline.ml.weights import WeightTable
 from sideline.runtime import materialize
-from sideline.sources.tables import small_table
-
-# The normal equations grow with the square of the features, and solving them with the cube.
-MAX_DIRECT_FEATURES = 2_000
 
 
 def days_cells(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,31 +41,10 @@ def fit_ridges(
 ) -> list[Regression]:
     """Fit preprocessing to :func:`days_cells`, and on top of it one ridge model per penalty."""
     preprocessor = Preprocessor(inputs, weight="n").fit(cells)
-    mean, squares = cells.agg(weighted_mean("label", "n"), squared_deviations("label", "n")).first()
-    deviation = math.sqrt(squares / preprocessor.n_rows)
-    if preprocessor.n_features <= MAX_DIRECT_FEATURES:
-        vectors = materialize(preprocessor.transform(cells).select("features", "label", "n"))
-        # MLlib divides its penalty by the deviation of the label; multiplying by it undoes that.
-        learner = LinearRegression(solver="normal", standardization=False, weightCol="n")
-        models = [learner.setRegParam(penalty * deviation).fit(vectors) for penalty in penalties]
-    else:
-        problem = _sparse_problem(preprocessor, cells)
-        tolerance = 1e-9 * max(deviation, 1.0)
-        fits = [problem(penalty, tolerance).least_squares(mean) for penalty in penalties]
-        if not all(fit.converged for fit in fits):
-            warnings.warn("A ridge model stopped short of its optimum.", stacklevel=2)
-        models = [fit.weights[0] for fit in fits]
-    return [Regression(preprocessor, model, PREDICTED_DAYS) for model in models]
-
-
-def _sparse_problem(
-    preprocessor: FittedPreprocessor, cells: DataFrame
-) -> Callable[..., SparseProblem]:
-    """Labelled cells as a problem that only lacks its penalty and tolerance."""
-    examples = preprocessor.encode(cells).select(*preprocessor.sparse_form(), "label", "n")
-    return partial(
-        SparseProblem, materialize(examples), preprocessor.n_rows, preprocessor.n_features
-    )
+    ridge = Ridge(preprocessor, preprocessor.encode(cells))
+    in_rows = [dict.fromkeys(inputs, penalty * preprocessor.n_rows) for penalty in penalties]
+    fits = [ridge.solve(ridge.rows, penalty) for penalty in in_rows]
+    return [Regression(preprocessor, [weights], PREDICTED_DAYS) for weights in fits]
 
 
 @dataclass(eq=False)
@@ -103,7 +75,6 @@ class BandLogisticModel(Stage):
     cleaner: FrozenCleaner
     classifier: BandClassifier
     iterations: int
-    converged: bool
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.classifier.transform(self.cleaner.transform(dataset))
@@ -111,35 +82,27 @@ class BandLogisticModel(Stage):
     def weights(self, spark: SparkSession) -> DataFrame:
         """One ``weight`` per ``term`` and ``risk_category``; a number's is per deviation."""
         classifier, preprocessor = self.classifier, self.classifier.preprocessor
-        rows = [
-            (position, classifier.bands.labels[band], weight)
-            for band, weights in zip(classifier.present, classifier.weights, strict=True)
-            for position, weight in enumerate(weights)
-        ]
-        by_position = small_table(spark, rows, "position int, risk_category string, weight double")
-
-        leading = ["intercept", *preprocessor.scales]
-        terms, start = small_table(
-            spark, enumerate(leading), "position int, term string"
-        ), len(leading)
-        for name, size in preprocessor.n_labels.items():
-            slots = preprocessor.slots.table.where(F.col("column_name") == name)
-            terms, start = terms.union(slots.select(F.col("slot") + start, "term")), start + size
-        return terms.join(by_position, "position").drop("position")
+        table = classifier.model
+        if not isinstance(table, WeightTable):
+            table = WeightTable.of(spark, preprocessor, table)
+        labels = F.lit([classifier.bands.labels[band] for band in classifier.present])
+        by_band = F.explode(F.map_from_arrays(labels, "weights")).alias("risk_category", "weight")
+        return table.by_term(preprocessor).select("term", by_band)
 
 
 @dataclass(eq=False)
 class BandLogistic(Trainer):
     """A multinomial logistic model of the risk band, fitted until it converges.
 
-    Minimizes the mean log loss plus ``penalty`` times the sum of squared feature weights.
+    Minimizes the mean log loss plus ``penalty`` times the sum of squared feature weights. A search
+    that has not converged after ``max_iterations`` raises ``NotConvergedError``.
     """
 
     inputs: Sequence[str] = CORE_INPUTS
     penalty: float = 0.005
     bands: Bands = RISK_BANDS
-    tolerance: float = 5e-6
-    max_iterations: int = 200
+    tolerance: float = 1e-9
+    max_iterations: int = MAX_ITERATIONS
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -157,7 +120,16 @@ class BandLogistic(Trainer):
         )
         preprocessor = Preprocessor(self.inputs, weight="n").fit(cells)
         classes, sizes = with_class_labels(cells)
-        problem = _sparse_problem(preprocessor, classes)
-        fit = problem(self.penalty, self.tolerance, self.max_iterations).softmax([*sizes.values()])
-        classifier = BandClassifier(preprocessor, fit.weights, list(sizes), self.bands)
-        return BandLogisticModel(cleaner, classifier, fit.iterations, fit.converged)
+        # MLlib's penalty is half the sum of squares times regParam.
+        learner = LogisticRegression(
+            family="multinomial",
+            regParam=2 * self.penalty,
+            standardization=False,
+            tol=self.tolerance,
+            maxIter=self.max_iterations,
+            weightCol="n",
+        )
+        vectors = materialize(preprocessor.transform(classes).select("features", "label", "n"))
+        model = fit_to_convergence(learner, vectors)
+        classifier = BandClassifier(preprocessor, model, list(sizes), self.bands)
+        return BandLogisticModel(cleaner, classifier, model.summary.totalIterations)

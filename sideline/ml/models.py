@@ -1,7 +1,7 @@
 """Fitted models together with their preprocessing.
 
-MLlib does the fitting. A linear model is then kept as its plain weights, which are quicker to
-apply and readable in storage; any other model, or a very wide one, is kept as MLlib made it.
+MLlib does the fitting. A linear model is then kept as its weights, which are quicker to
+apply and readable in storage; any other model is kept as MLlib made it.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from sideline.functions.bands import Bands, index_of_largest
 from sideline.functions.columns import columns
 from sideline.ml.preprocessing import FittedPreprocessor
 from sideline.ml.stages import Stage
+from sideline.ml.weights import PlainWeights, WeightTable, linear_scores, sized_for
 
 BAND_RESULTS = ("risk_category", "risk_probabilities")
-MAX_PLAIN_WEIGHTS = 5_000
 
 
 def keep_with(rows: DataFrame, original: DataFrame, added: Sequence[str]) -> DataFrame:
@@ -54,29 +54,30 @@ def with_band_results(rows: DataFrame, bands: Bands, scores: Sequence[Column]) -
 class Regression(Stage):
     """Preprocessing and a regression model; adds the column named by ``output``.
 
-    ``model`` is an MLlib model, or the intercept followed by one weight per feature. With
+    ``model`` is an MLlib model, or the weights of a linear one with a single output. With
     ``log_scale`` it was fitted to the target's inverse hyperbolic sine, a logarithm that also takes
     zero, and its predictions are mapped back.
     """
 
     preprocessor: FittedPreprocessor
-    model: Transformer | Sequence[float]
+    model: Transformer | PlainWeights | WeightTable
     output: str
     log_scale: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        if isinstance(self.model, LinearRegressionModel) and _is_narrow(self.preprocessor):
-            self.model = [self.model.intercept, *self.model.coefficients.toArray().tolist()]
+        if isinstance(self.model, LinearRegressionModel):
+            self.model = [[self.model.intercept, *self.model.coefficients.toArray().tolist()]]
+        if not isinstance(self.model, Transformer):
+            self.model = sized_for(self.preprocessor, self.model)
 
     def predict(self, encoded: DataFrame, into: str | None = None) -> DataFrame:
         """Add the prediction to rows that the preprocessor has already encoded."""
         if isinstance(self.model, Transformer):
-            rows, value = self.model.transform(
-                self.preprocessor.assemble(encoded)
-            ), F.col("prediction")
+            vectors = self.preprocessor.assemble(encoded)
+            rows, value = self.model.transform(vectors), F.col("prediction")
         else:
-            rows, value = encoded, self.preprocessor.linear_score(self.model)
+            rows, (value,) = linear_scores(encoded, self.preprocessor, self.model)
         name = into or self.output
         predicted = rows.withColumn(name, F.sinh(value) if self.log_scale else value)
         return predicted if rows is encoded else keep_with(predicted, encoded, [name])
@@ -90,25 +91,23 @@ class BandClassifier(Stage):
     """Preprocessing and a classifier; adds ``risk_category`` and ``risk_probabilities``.
 
     The classes are the bands at the indexes in ``present``, and the others get probability 0.
-    ``model`` is an MLlib model, or for each class an intercept followed by one weight per feature.
+    ``model`` is an MLlib model, or the weights of a linear one with an output for each class.
     """
 
     preprocessor: FittedPreprocessor
-    model: Transformer | Sequence[Sequence[float]]
+    model: Transformer | PlainWeights | WeightTable
     present: Sequence[int]
     bands: Bands
 
     def __post_init__(self) -> None:
         super().__post_init__()
         self.bands = Bands.of(self.bands)
-        if isinstance(self.model, LogisticRegressionModel) and _is_narrow(self.preprocessor):
-            self.model = self.weights
-
-    @property
-    def weights(self) -> Sequence[Sequence[float]]:
-        """The intercept and feature weights of each class of a logistic model."""
+        if isinstance(self.model, LogisticRegressionModel):
+            self.model = self._logistic_weights()
         if not isinstance(self.model, Transformer):
-            return self.model
+            self.model = sized_for(self.preprocessor, self.model)
+
+    def _logistic_weights(self) -> PlainWeights:
         zeros = [0.0] * (1 + self.preprocessor.n_features)
         if len(self.present) == 1:
             return [zeros]
@@ -131,16 +130,12 @@ class BandClassifier(Stage):
                 for i in range(len(self.present))
             ]
         else:
-            scores = [self.preprocessor.linear_score(weights) for weights in self.model]
+            rows, scores = linear_scores(rows, self.preprocessor, self.model)
         by_band = dict(zip(self.present, scores, strict=True))
         all_scores = [by_band.get(band, F.lit(float("-inf"))) for band in range(len(self.bands))]
         return keep_with(with_band_results(rows, self.bands, all_scores), dataset, BAND_RESULTS)
 
 
-def _is_narrow(preprocessor: FittedPreprocessor) -> bool:
-    return preprocessor.n_features <= MAX_PLAIN_WEIGHTS
-
-
 def with_class_labels(cells: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     """Number the bands that occur in rows of ``band`` and count ``n`` from 0, as ``label``.
 

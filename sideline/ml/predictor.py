@@ -1,9 +1,9 @@
 """The injury predictor: raw records in; days out, risk band, its odds and the risk index out.
 
 Recovery times multiply (an older player takes a share longer, whatever the injury), so days are
-regressed on a log scale. Bands are ranges of those same days, so the classifier works from the
-regressor's prediction and from whether each label was known. Its iterations then run on a few
-thousand counted cells, and training reads the rows a fixed number of times however many there are.
+regressed on a log scale. Bands are ranges of those same days, so their odds follow from a second
+regression, of the errors' spread. Neither iterates: training reads the rows a fixed number of times
+however many there are.
 """
 
 from __future__ import annotations
@@ -11,19 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.functions.bands import RISK_BANDS, Bands
-from sideline.functions.columns import column, columns, numeric_columns, quoted, require_columns
+from sideline.functions.columns import columns, numeric_columns, require_columns
 from sideline.functions.missing import finite
 from sideline.functions.names import standard_names
-from sideline.injuries import CORE_INPUTS, DAYS_RANGE, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
+from sideline.injuries import CORE_INPUTS, LABELS, OUTCOMES, TARGET, UNIT_COLUMNS, UNITS
 from sideline.ml.cleaner import Cleaner, FrozenCleaner
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
+from sideline.ml.fitting import Ridge
 from sideline.ml.models import (
     BAND_RESULTS,
     BandClassifier,
@@ -31,20 +30,20 @@ from sideline.ml.models import (
     keep_with,
     with_class_labels,
 )
-from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
+from sideline.ml.preprocessing import Preprocessor
+from sideline.ml.spread import SpreadClassifier
 from sideline.ml.stages import Stage, Trainer, refuse_leakage
 from sideline.operators.cleaning import extract_numbers, standardize_columns
-from sideline.runtime import cached, materialize
+from sideline.operators.validation import Range
+from sideline.runtime import cached
 
 PREDICTED_DAYS = "predicted_days"
-
-_RARE_LABEL_SHARE = 1e-4
-_Z_LIMIT = 4.0
-
-# Expectations on the log scale, where a label's effect is about 1: what one standard deviation of
-# a number adds, and what nothing explains. They set the penalty, which fades as the rows grow.
-_NUMBER_EFFECT = 0.1
-_NOISE_VARIANCE = 0.1
+# Ridge penalties in rows, so that they fade as the rows grow. A plain label takes its effect from
+# the first row on, and an exact spelling only what tells it from the others. Numbers are held back
+# most: the risk index is made from the labels, and would otherwise take over their effect.
+_LABEL_PENALTY = 0.02
+_SPELLING_PENALTY = 2.0
+_NUMBER_PENALTY = 10.0
 
 
 @dataclass(eq=False)
@@ -53,25 +52,36 @@ class TrainedPredictor(Stage):
 
     Adds ``predicted_days``; with a classifier also ``risk_category`` and ``risk_probabilities``;
     and with a risk index ``composite_risk_index``. The input needs no target and may lack inputs.
+    ``n_days_moved`` counts the training rows whose days lay outside the trainer's ``days_range``.
     """
 
     cleaner: FrozenCleaner
     risk_index: RiskIndex | None
     feature_engineer: FeatureEngineer
     regressor: Regression
-    classifier: BandClassifier | None
+    classifier: SpreadClassifier | BandClassifier | None
+    n_days_moved: int = 0
+
+    def estimate(self, dataset: DataFrame) -> DataFrame:
+        """Cleaned records with their features, predicted days and, if learnt, the days' spread."""
+        preprocessor = self.regressor.preprocessor
+        rows = _engineered(dataset, self.cleaner, self.risk_index, self.feature_engineer)
+        predicted = self.regressor.predict(preprocessor.encode(rows))
+        if isinstance(self.classifier, SpreadClassifier):
+            return self.classifier.with_scale(predicted, preprocessor)
+        return predicted
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        cleaned = self.cleaner.transform(dataset)
-        indexed = self.risk_index.transform(cleaned) if self.risk_index else cleaned
-        encoded = self.regressor.preprocessor.encode(self.feature_engineer.transform(indexed))
-        scored, results = self.regressor.predict(encoded), [PREDICTED_DAYS]
+        scored, results = self.estimate(dataset), [PREDICTED_DAYS]
+        if isinstance(self.classifier, SpreadClassifier):
+            scored = self.classifier.with_bands(scored, F.col(PREDICTED_DAYS))
+        elif self.classifier:
+            scored = self.classifier.transform(scored)
         if self.classifier:
-            scored = self.classifier.transform(scored.withColumns(_band_evidence(self.regressor)))
             results += BAND_RESULTS
         if self.risk_index:
             results.append(RISK_INDEX)
-        return keep_with(scored, cleaned, results)
+        return keep_with(scored, self.cleaner.complete(dataset), results)
 
 
 @dataclass(eq=False)
@@ -79,7 +89,9 @@ class InjuryPredictor(Trainer):
     """Fits cleaning, features, preprocessing and both models on the rows whose days are known.
 
     ``regressor`` and ``classifier`` take any MLlib estimator in place of the linear defaults; the
-    classifier must accept weights and give probabilities. With ``bands=None`` only days are learnt.
+    classifier must give probabilities, and both see every feature of every row. With
+    ``bands=None`` only days are learnt. With a ``days_range``, training days outside it count as
+    its nearest end, so that a phone number typed as days cannot set the pace for its injury.
     """
 
     inputs: Sequence[str] = CORE_INPUTS
@@ -88,6 +100,7 @@ class InjuryPredictor(Trainer):
     units: Sequence[str] = UNITS
     regressor: Estimator | None = None
     classifier: Estimator | None = None
+    days_range: tuple[float, float] | None = None
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -101,78 +114,52 @@ class InjuryPredictor(Trainer):
         labelled = labelled_rows(dataset, self.inputs)
         cleaner = input_cleaner(labelled, self.inputs, self.units)
         engineer = FeatureEngineer([*self.inputs, RISK_INDEX] if self.risk_index else self.inputs)
-        row_wise = PipelineModel([stage for stage in (cleaner, self.risk_index, engineer) if stage])
-        engineered = row_wise.transform(labelled).select(TARGET, *columns(engineer.outputs))
-        with cached(engineered) as rows:
-            regressor = self._fit_days(rows, engineer.outputs)
-            classifier = self._fit_bands(rows, regressor) if self.bands else None
-        return TrainedPredictor(cleaner, self.risk_index, engineer, regressor, classifier)
-
-    def _fit_days(self, rows: DataFrame, features: Sequence[str]) -> Regression:
-        preprocessing = Preprocessor(features, min_share=_RARE_LABEL_SHARE, z_limit=_Z_LIMIT)
-        preprocessor = preprocessing.fit(rows)
-        # A phone number typed as days must not set the pace for its whole injury.
-        label = F.asinh(DAYS_RANGE.nearest(F.col(TARGET)))
-        encoded = preprocessor.encode(rows).withColumn("label", label)
+        features = engineer.outputs
+        plain = [name for name in features if name not in LABELS]
+        engineered = _engineered(labelled, cleaner, self.risk_index, engineer)
+        with cached(engineered.select(TARGET, *columns(features))) as rows:
+            preprocessor = Preprocessor(features, soft_tails=True, with_unknown=plain).fit(rows)
+            ridge = Ridge(preprocessor, preprocessor.encode(rows).drop(*features))
+
+        examples, n_moved = ridge.rows.withColumn("n", F.lit(1.0)), 0
+        if self.days_range:
+            allowed, days = Range(TARGET, *self.days_range), F.col(TARGET)
+            n_moved = examples.where(~allowed.holds(days)).count()
+            examples = examples.withColumn(TARGET, allowed.nearest(days))
+        regressor = self._fit_days(ridge, examples.withColumn("label", F.asinh(TARGET)))
+        classifier = self._fit_bands(ridge, examples, regressor) if self.bands else None
+        return TrainedPredictor(cleaner, self.risk_index, engineer, regressor, classifier, n_moved)
+
+    def _fit_days(self, ridge: Ridge, examples: DataFrame) -> Regression:
+        preprocessor = ridge.preprocessor
+        penalties = dict.fromkeys(preprocessor.scales, _NUMBER_PENALTY)
+        for name in preprocessor.n_labels:
+            penalties[name] = _SPELLING_PENALTY if name in LABELS else _LABEL_PENALTY
         if self.regressor:
-            model = self.regressor.fit(preprocessor.assemble(encoded))
+            model = self.regressor.fit(preprocessor.assemble(examples))
         else:
-            model = _linear_weights(encoded, preprocessor)
+            model = [ridge.solve(examples, penalties)]
         return Regression(preprocessor, model, PREDICTED_DAYS, log_scale=True)
 
-    def _fit_bands(self, rows: DataFrame, regressor: Regression) -> BandClassifier:
-        evidence = _band_evidence(regressor)
-        cells = materialize(
-            regressor.predict(regressor.preprocessor.encode(rows))
-            .withColumns({**evidence, "band": self.bands.index_of(F.col(TARGET))})
-            .groupBy(*evidence, "band")
-            .agg(F.count("*").alias("n"))
-        )
-        unscaled = FittedPreprocessor(dict.fromkeys(evidence, (0.0, 1.0)), {})
-        classes, sizes = with_class_labels(cells)
-        learner = self.classifier or LogisticRegression(
-            family="multinomial", regParam=1e-4, tol=1e-3
-        )
-        model = learner.fit(unscaled.transform(classes), {learner.weightCol: "n"})
-        return BandClassifier(unscaled, model, list(sizes), self.bands)
-
-
-def _linear_weights(encoded: DataFrame, preprocessor: FittedPreprocessor) -> list[float]:
-    """Ridge regression on the means of rows that have the same labels and similar numbers.
-
-    A linear relation holds for the means as it does for the rows, so weighted least squares on
-    them estimates the same weights (Prais and Aitchison, 1954) from far fewer examples.
-
-    Numbers are held back harder than labels. The risk index is made from the labels, and would
-    otherwise take over their effect and lose it again for a spelling that has no factor.
-    """
-    numbers = [f"{name}_z" for name in preprocessor.scales]
-    slots = columns(f"{name}_slot" for name in preprocessor.n_labels)
-    # Low, middle and high: cut at 0.6 deviations, three groups tell most about a slope.
-    steps = [
-        F.expr(f"int({quoted(name)} > 0.6D) - int({quoted(name)} < -0.6D)") for name in numbers
-    ]
-    means = [(F.avg(column(name)) * _NUMBER_EFFECT).alias(name) for name in numbers]
-    groups = materialize(
-        encoded.groupBy(*slots, *steps).agg(
-            F.count("*").alias("n"), F.avg("label").alias("label"), *means
-        )
-    )
-    penalty = _NOISE_VARIANCE / preprocessor.n_rows
-    learner = LinearRegression(regParam=penalty, standardization=False, weightCol="n")
-    model = learner.fit(preprocessor.assemble(groups))
-    weights = model.coefficients.toArray().copy()
-    weights[: len(numbers)] *= _NUMBER_EFFECT
-    return [model.intercept, *weights.tolist()]
-
-
-def _band_evidence(regressor: Regression) -> dict[str, Column]:
-    """The log of the predicted days to within 1%, and which labels it had to do without."""
-    unknown = {
-        f"_unknown{index}": F.isnull(column(f"{name}_slot")).cast("double")
-        for index, name in enumerate(regressor.preprocessor.n_labels)
-    }
-    return {"_log_days": F.expr(f"rint(asinh({PREDICTED_DAYS}) * 100) / 100"), **unknown}
+    def _fit_bands(
+        self, ridge: Ridge, examples: DataFrame, regressor: Regression
+    ) -> SpreadClassifier | BandClassifier:
+        days = F.col(TARGET)
+        if not self.classifier:
+            predicted = regressor.predict(examples)
+            return SpreadClassifier.fit(ridge, predicted, days, F.col(PREDICTED_DAYS), self.bands)
+        classes, sizes = with_class_labels(examples.withColumn("band", self.bands.index_of(days)))
+        model = self.classifier.fit(ridge.preprocessor.assemble(classes))
+        return BandClassifier(ridge.preprocessor, model, list(sizes), self.bands)
+
+
+def _engineered(
+    records: DataFrame, cleaner: FrozenCleaner, index: RiskIndex | None, engineer: FeatureEngineer
+) -> DataFrame:
+    """Features come before the numbers are cleaned, while their units can still be read."""
+    rows = cleaner.complete(records)
+    indexed = index.transform(rows) if index else rows
+    return extract_numbers(engineer.transform(indexed), cleaner.numbers)
 
 
 def labelled_rows(records: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -38,38 +38,45 @@ class FittedPreprocessor(Stage):
 
     ``scales`` maps each numeric column to its training mean and deviation, ``n_labels`` each label
     column to its number of indicators, and ``slots`` tells which of them a label sets.
-    ``n_rows`` is the number of rows that all this was learnt from.
+    ``n_rows`` is the number of rows that all this was learnt from. The remaining fields are the
+    settings of :class:`Preprocessor`.
     """
 
     scales: Mapping[str, Sequence[float]]
     n_labels: Mapping[str, int]
     slots: TermTable | None = None
-    z_limit: float | None = None
     n_rows: float = 0
+    soft_tails: bool = False
+    with_unknown: Sequence[str] = ()
 
     @property
     def n_features(self) -> int:
         """The length of the feature vector."""
         return len(self.scales) + sum(self.n_labels.values())
 
+    @property
+    def effective_inputs(self) -> list[str]:
+        """The inputs that can make a feature differ from zero."""
+        numbers = [name for name, (_, deviation) in self.scales.items() if deviation]
+        return numbers + [name for name, size in self.n_labels.items() if size]
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``<number>_z`` and ``<label>_slot``, the readable form of the feature vector.
 
         A missing number gives 0. A null or unseen label has a null slot and sets no indicator.
         """
         entries = {name: f"_entry{index}" for index, name in enumerate(self.n_labels)}
+        rows = self.slots.look_up(rows, entries) if entries else rows
+        encoded = {f"{name}_z": self._standardized(name) for name in self.scales}
         for name, entry in entries.items():
-            rows = self.slots.look_up(rows, name, entry)
-        numbers = {f"{name}_z": self._standardized(name) for name in self.scales}
-        slots = {f"{name}_slot": F.expr(f"{entry}.slot") for name, entry in entries.items()}
-        return rows.withColumns(numbers | slots).drop(*entries.values())
+            unknown = self.n_labels[name] - 1 if name in self.with_unknown else "NULL"
+            encoded[f"{name}_slot"] = F.expr(f"coalesce({entry}.slot, {unknown})")
+        return rows.withColumns(encoded).drop(*entries.values())
 
     def _standardized(self, name: str) -> Column:
         mean, deviation = map(double_sql, self.scales[name])
         z = f"coalesce(try_divide({finite_sql(name)} - {mean}, {deviation}), 0)"
-        if self.z_limit is not None:
-            z = f"greatest(least({z}, {double_sql(self.z_limit)}), {double_sql(-self.z_limit)})"
-        return F.expr(z)
+        return F.expr(f"asinh({z})" if self.soft_tails else z)
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the vector ``features`` that MLlib takes to rows from :meth:`encode`."""
@@ -91,18 +98,6 @@ class FittedPreprocessor(Stage):
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
         return assembler.transform(rows).drop(*numbers, *labels, *indicators)
 
-    def sparse_form(self) -> list[Column]:
-        """The ``positions`` and ``values`` of an encoded row's features; 0 is an intercept."""
-        values = ["1D", *[quoted(f"{name}_z") for name in self.scales]]
-        positions, start = [str(position) for position in range(len(values))], len(values)
-        for name, size in self.n_labels.items():
-            slot = quoted(f"{name}_slot")
-            positions.append(f"coalesce({start} + {slot}, 0)")
-            values.append(f"double({slot} IS NOT NULL)")
-            start += size
-        arrays = {"positions": positions, "values": values}
-        return [F.expr(f"array({', '.join(parts)})").alias(name) for name, parts in arrays.items()]
-
     def linear_score(self, weights: Sequence[float]) -> Column:
         """An intercept and one weight per feature, applied to rows from :meth:`encode`.
 
@@ -128,14 +123,16 @@ class Preprocessor(Trainer):
 
     Gaps are filled with the mean, and the sample deviation is taken after filling. Labels are
     compared exactly and numbered by code point. ``weight`` names a column that says how many rows
-    each row stands for. Optionally, labels rarer than ``min_share`` are treated like unseen ones,
-    and standardized values are kept within ``z_limit``.
+    each row stands for. Every label gets an indicator, however rare it is.
+
+    With ``soft_tails``, standardized values grow only logarithmically far from the mean. The label
+    columns in ``with_unknown`` get a last indicator for null and unseen labels.
     """
 
     inputs: Sequence[str]
     weight: str | None = None
-    min_share: float = 0.0
-    z_limit: float | None = None
+    soft_tails: bool = False
+    with_unknown: Sequence[str] = ()
 
     def _fit(self, dataset: DataFrame) -> FittedPreprocessor:
         require_columns(dataset, self.inputs)
@@ -146,19 +143,13 @@ class Preprocessor(Trainer):
         (n_rows, scales), (n_labels, slots) = run_together(
             rows.sparkSession, [lambda: _scales(rows, numbers), lambda: self._slots(rows, labels)]
         )
-        return FittedPreprocessor(scales, n_labels, slots, self.z_limit, n_rows)
+        sizes = {name: size + (name in self.with_unknown) for name, size in n_labels.items()}
+        return FittedPreprocessor(scales, sizes, slots, n_rows, self.soft_tails, self.with_unknown)
 
     def _slots(self, rows: DataFrame, labels: list[str]) -> tuple[dict[str, int], TermTable | None]:
         if not labels:
             return {}, None
-        seen = (
-            by_section(rows, labels, keep=["_weight"])
-            .where("label IS NOT NULL")
-            .groupBy("section", "label")
-            .agg(F.sum("_weight").alias("n"))
-        )
-        if self.min_share:
-            seen = seen.where(F.col("n") >= rows.agg(F.sum("_weight")).scalar() * self.min_share)
+        seen = by_section(rows, labels).where("label IS NOT NULL").distinct()
         terms = seen.select(
             term_of(column("section"), column("label")).alias("term"),
             column("section").alias("column_name"),

@@ -21,7 +21,6 @@ from sideline.runtime import cached, materialize, run_together
 from sideline.sources.tables import small_table
 
 PENALTIES = (0.0001, 0.001, 0.01, 0.1)
-MAX_PERIODS = 1_000
 
 
 class Tuning(NamedTuple):
@@ -86,14 +85,17 @@ def _fold_errors(
     return list(test.agg(*errors).first())
 
 
-def backtest(trainer: Estimator, examples: DataFrame, period: str = "season") -> DataFrame:
+def backtest(
+    trainer: Estimator, examples: DataFrame, period: str = "season", max_periods: int = 1_000
+) -> DataFrame:
     """For each period but the first, train on all earlier ones and measure the error on it.
 
-    ``examples`` need numeric days. The baseline always predicts the earlier periods' mean.
+    ``examples`` need numeric days. The baseline always predicts the earlier periods' mean. Each
+    period costs a model, so more than ``max_periods`` of them raise ``ValueError``.
     """
     spark = examples.sparkSession
     with cached(examples.where(column(period).isNotNull())) as rows:
-        periods = _periods(rows, period)
+        periods = _periods(rows, period, max_periods)
         trials = [
             partial(_period_errors, trainer, rows, period, periods[index], periods[:index])
             for index in range(1, len(periods))
@@ -104,14 +106,14 @@ def backtest(trainer: Estimator, examples: DataFrame, period: str = "season") ->
     return small_table(spark, results, schema).withColumnRenamed("period", period)
 
 
-def _periods(rows: DataFrame, period: str) -> list[Row]:
+def _periods(rows: DataFrame, period: str, max_periods: int) -> list[Row]:
     """Each period's ``name``, its rows ``n`` and their ``total`` days, in order."""
     sizes = rows.groupBy(column(period).alias("name")).agg(
         F.count("*").alias("n"), F.sum(TARGET).alias("total")
     )
-    periods = sizes.orderBy("name").limit(MAX_PERIODS + 1).collect()
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"{period!r} has over {MAX_PERIODS} values, and each would need a model.")
+    periods = sizes.orderBy("name").limit(max_periods + 1).collect()
+    if len(periods) > max_periods:
+        raise ValueError(f"{period!r} has over {max_periods} values, and each would need a model.")
     return periods
 
 

@@ -7,6 +7,7 @@ DataFrames, so their size is not limited: small ones are broadcast and large one
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sideline.functions.columns import column
-from sideline.operators.joins import broadcast_if_small, size_in_bytes
+from sideline.operators.joins import join_lookup, size_in_bytes
 from sideline.sources.filesystem import FileSystem, literal_path
 
 _BYTES_PER_FILE = 128 * 2**20
@@ -40,11 +41,16 @@ class TermTable(MLWritable, MLReadable):
         self.table = table
         self.n_bytes = _checked_size(table) if n_bytes is None else n_bytes
 
-    def look_up(self, rows: DataFrame, label_column: str, into: str) -> DataFrame:
-        """Add the struct ``into`` with the entry for each row's label, or null if it has none."""
-        entries = broadcast_if_small(self.table.select(F.struct("*").alias(into)), self.n_bytes)
-        term = term_of(F.lit(label_column), column(label_column))
-        return rows.join(entries, term == column(into)["term"], "left")
+    def look_up(self, rows: DataFrame, entries: Mapping[str, str]) -> DataFrame:
+        """For each label column in ``entries``, add the named struct with its entry, or null."""
+        found = rows
+        for label, into in entries.items():
+            term = term_of(F.lit(label), column(label))
+            lookup = self.table.select(F.col("term").alias("_term"), F.struct("*").alias(into))
+            keyed, keys = found.withColumn("_term", term), rows.select(term.alias("_term"))
+            joined = join_lookup(keyed, lookup, ["_term"], how="left", n_bytes=self.n_bytes, keys=keys)
+            found = joined.drop("_term")
+        return found
 
     def write(self) -> MLWriter:
         return _Writer(self)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from sideline import injuries
 from sideline.functions.numbers import floor_to
+from sideline.functions.splits import fold_of, is_holdout
 from sideline.injuries import KEY, TARGET, with_numbers
-from sideline.jobs.training import publish_features, publish_split
+from sideline.jobs.training import publish_features, publish_split, side_of
 from sideline.ml.drift import label_drift
 from sideline.ml.features import RISK_INDEX, FeatureEngineer, RiskIndex
+from sideline.ml.store import save_model
+from sideline.ml.target_codes import TargetEncoder
 from sideline.ml.terms import TermTable
 from sideline.operators.history import player_history
 from sideline.runtime import new_run_folder
 from sideline.sources.tables import read_table
 
+CODE_FOLDS = 5
+
 
 def risk_index(spark: SparkSession, data_dir: str) -> RiskIndex:
     """The risk index with the factors of the table ``risk_factors``."""
@@ -30,10 +35,23 @@ def composite_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feature that the predictor can derive from a report; none uses its outcome."""
-    engineer = FeatureEngineer([*injuries.ALL_INPUTS, "match_day", "injured_on"])
-    records = with_numbers(read_table(spark, data_dir, "injury_records"))
-    return engineer.transform(records).select(KEY, *engineer.outputs)
+    """Every feature that the trained predictors see of a report; none uses its outcome."""
+    engineer = FeatureEngineer([*injuries.ALL_INPUTS, "match_day", RISK_INDEX])
+    indexed = risk_index(spark, data_dir).transform(read_table(spark, data_dir, "injury_records"))
+    return engineer.transform(indexed).select(KEY, *engineer.outputs)
+
+
+def encode_labels_by_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each report's player, club and injury as smoothed mean days of other training reports."""
+    outputs = {"player_id": "player_code", "club": "club_code", "injury": "injury_code"}
+    fold = F.when(~is_holdout(KEY), fold_of(KEY, CODE_FOLDS))
+    records = injuries.examples(read_table(spark, data_dir, "injury_records"), list(outputs))
+    examples = records.withColumns({"side": side_of(), "fold": fold})
+    codes = TargetEncoder(outputs, TARGET, "fold", CODE_FOLDS).fit(examples.where("side = 'train'"))
+    save_model(spark, codes, output_dir or new_run_folder(spark, "codes"))
+    return codes.out_of_fold(examples, "fold").select(KEY, "side", *outputs.values())
 
 
 def player_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +74,8 @@ def preprocess_columns(
 ) -> DataFrame:
     """Every report's scaled numbers and one-hot slots, by statistics of the training side alone."""
     inputs = injuries.BODY_INPUTS
-    examples = injuries.examples(read_table(spark, data_dir, "injury_records"), inputs)
+    records = with_numbers(read_table(spark, data_dir, "injury_records"))
+    examples = injuries.examples(records, inputs)
     prepared = publish_features(examples, inputs, output_dir or new_run_folder(spark, "features"))
     return prepared.table("features").selectExpr(
         KEY,

@@ -68,3 +68,26 @@ SELECT feature, label, n_train, n_open, n_train = 0 AS unseen,
        sum((after - before) * ln(after / before)) OVER (PARTITION BY feature) AS feature_psi
 FROM shares
 """
+
+
+def _code(name: str) -> str:
+    return f"""(
+        SELECT (coalesce(sum(other.days), 0) + 10 * mean) / (count(*) + 10) FROM folded other
+        WHERE other.side = 'train' AND other.fold <> own.fold
+            AND other.{name} IS NOT DISTINCT FROM own.{name}
+    )"""
+
+
+TARGET_CODES = f"""
+WITH folded AS (
+    SELECT DISTINCT record_id, player_id, club, injury, days, {SIDE} AS side,
+           if(side = 'train', ('0x' || left(md5('42:' || record_id), 8))::BIGINT % 5, 5) AS fold
+    FROM {WITH_DAYS}
+), means AS (
+    SELECT basis AS fold, avg(days) AS mean FROM range(6) bases(basis), folded
+    WHERE side = 'train' AND folded.fold <> basis GROUP BY basis
+)
+SELECT record_id, side, {_code("player_id")} AS player_code, {_code("club")} AS club_code,
+       {_code("injury")} AS injury_code
+FROM folded own LEFT JOIN means USING (fold)
+"""

@@ -84,3 +84,30 @@ FROM (
 )
 GROUP BY label
 """
+
+
+def _days_parts(rows: str, key: str) -> str:
+    def weight(term: str) -> str:
+        return f"(SELECT coalesce(sum(w_days), 0) FROM model_weights WHERE term = {term})"
+
+    return f"""(
+        SELECT {key} AS case_id,
+               coalesce(r.player_age * {weight("'player_age'")}, {weight("'age_missing'")})
+                   AS player_age,
+               {weight("'player_position=' || r.player_position")} AS player_position,
+               {weight("'injury=' || r.injury")} AS injury
+        FROM {rows} r
+    ) UNPIVOT (part FOR feature IN (player_age, player_position, injury))"""
+
+
+FEATURE_EFFECTS = f"""
+WITH usual AS (
+    SELECT feature, avg(part) AS mean FROM {_days_parts(WITH_DAYS, "record_id")} GROUP BY feature
+), effects AS (
+    SELECT case_id, feature, part - coalesce(mean, 0) AS effect_days,
+           (SELECT coalesce(sum(w_days), 0) FROM model_weights WHERE term = 'intercept')
+               + (SELECT coalesce(sum(mean), 0) FROM usual) AS base_days
+    FROM {_days_parts("open_cases", "case_id")} LEFT JOIN usual USING (feature)
+)
+SELECT *, base_days + sum(effect_days) OVER (PARTITION BY case_id) AS predicted_days FROM effects
+"""

@@ -2,7 +2,7 @@
 
 import random
 from dataclasses import replace
-from math import asinh, inf, isfinite, log, nan, sqrt
+from math import asinh, atan, inf, isfinite, log, nan, sqrt
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -23,12 +23,14 @@ from sideline.injuries import ALL_INPUTS, CORE_INPUTS
 from sideline.ml.auto import auto_regress
 from sideline.ml.cleaner import FrozenCleaner
 from sideline.ml.features import FeatureEngineer
+from sideline.ml.fitting import NotConvergedError
 from sideline.ml.importance import with_donors
 from sideline.ml.linear import BandLogistic, DaysRidge
 from sideline.ml.models import BandClassifier, Regression
 from sideline.ml.preprocessing import FittedPreprocessor, Preprocessor
 from sideline.ml.selection import tune_penalty
 from sideline.ml.stages import LeakageError, NotTrainedError
+from sideline.ml.weights import WeightTable
 from tests.support import WEIGHTS, assert_rows, plan_of
 
 RAW = "`Player Age` string, `Player Position` string, Injury string, Days string"
@@ -65,7 +67,7 @@ def test_the_four_results_are_assembled_from_the_stages(table, index):
         FrozenCleaner(["player_age"]),
         index,
         FeatureEngineer(CORE_INPUTS),
-        Regression(nothing, [asinh(10)], "predicted_days", log_scale=True),
+        Regression(nothing, [[asinh(10)]], "predicted_days", log_scale=True),
         BandClassifier(nothing, [[log(p)] for p in odds.values()], [0, 1, 2, 3], RISK_BANDS),
     )
     result = fixed.transform(table(CASES, (25, "Playmaker", "Calf strain"))).first()
@@ -135,13 +137,61 @@ def test_one_training_row_is_enough_and_none_is_an_error(table):
             trainer.fit(table(RAW, ("20", "Keeper", "Knock", "Unknown")))
 
 
-def test_absurd_days_neither_break_nor_sway_the_fit(table, reports):
+def test_a_days_range_keeps_absurd_days_from_swaying_the_fit(table, reports):
     typos = table(RAW, ("25", None, "Tear", "-5551234567"), ("25", None, "Tear", "9" * 30))
-    model = InjuryPredictor(bands=None).fit(reports.union(typos))
+    model = InjuryPredictor(bands=None, days_range=(0, 1000)).fit(reports.union(typos))
+    assert model.n_days_moved == 2
     result = model.transform(table(CASES, (25, "Keeper", "Tear"))).first()
     assert result.predicted_days == pytest.approx(50, rel=0.1)
 
 
+def test_rare_graded_and_very_long_injuries_keep_their_own_days_and_bands(spark, table):
+    own = {"Rupture": (40, 239), "Cramp": (40, 2), "Hip replacement": (40, 2000)}
+    own |= {f"Sprain (grade {grade})": (200, days) for grade, days in enumerate([5, 40, 120], 1)}
+    rows = [(injury, float(days)) for injury, (n, days) in own.items() for _ in range(n)]
+    common = spark.range(500_000).selectExpr("'Strain ' || id % 9 AS injury", "9 + id % 17 AS days")
+    model = InjuryPredictor(["injury"]).fit(table("injury string, days double", *rows).union(common))
+    results = model.transform(table("injury string", *zip(own))).collect()
+    expected = [days for _, days in own.values()]
+    assert [row.predicted_days for row in results] == pytest.approx(expected, rel=0.03)
+    bands = ["Critical", "Low", "Critical", "Low", "High", "Critical"]
+    assert [row.risk_category for row in results] == bands
+
+
+def test_forty_critical_rows_are_found_among_300_000(spark):
+    rows = spark.range(300_040).selectExpr(
+        "if(id < 40, 'Rupture', 'Strain ' || id % 9) AS injury",
+        "if(id < 40, 200 + 2 * id, 2 + id % 9 * 4 + id % 5) AS days",
+    )
+    scored = InjuryPredictor(["injury"]).fit(rows).transform(rows)
+    critical = scored.where("risk_category = 'Critical'")
+    assert_rows(critical.groupBy("injury").count(), [("Rupture", 40)])
+
+
+def test_a_large_vocabulary_is_stored_and_scored_as_a_table(spark, tmp_path):
+    rows = spark.range(24_000).selectExpr("'i' || id % 3000 AS injury", "1 + id % 300 AS days")
+    save_model(spark, InjuryPredictor(["injury"]).fit(rows), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert isinstance(model.regressor.model, WeightTable)
+    worst = model.transform(rows).selectExpr("max(abs(predicted_days / days - 1))").first()[0]
+    assert worst < 0.03
+
+
+def test_linear_models_reach_their_optimum_with_thousands_of_labels(spark):
+    rows = spark.range(0, 10_000, 1, 2).selectExpr("'i' || id % 2500 injury", "id % 2 * 20 days")
+    # By symmetry, each label has one weight w or -w, held back by the penalty alone.
+    scored = DaysRidge(["injury"]).fit(rows).transform(rows.where("days > 0"))
+    assert scored.first().predicted_days == pytest.approx(10 + 10 * 4 / (4 + 10), abs=1e-5)
+    model = BandLogistic(["injury"], penalty=1e-4).fit(rows)
+    chance = model.transform(rows.where("days = 0")).first().risk_probabilities["Low"]
+    assert log(chance / (1 - chance)) == pytest.approx(4 * (1 - chance), abs=1e-3)
+
+
+def test_a_search_that_stops_short_is_an_error(reports):
+    with pytest.raises(NotConvergedError):
+        BandLogistic(max_iterations=2).fit(reports)
+
+
 def test_outcomes_are_refused_as_inputs(index):
     for stage in (InjuryPredictor, DaysRidge, BandLogistic, FeatureEngineer):
         for leak in (" Days", "games_missed"):
@@ -199,23 +249,31 @@ def test_a_scorecard_without_weights_ties_on_the_lowest_band(table):
     assert result[3:] == (0.0, "Low", dict.fromkeys(RISK_BANDS.labels, 0.25))
 
 
-def test_engineered_features_repair_units_and_spellings(table):
+def test_engineered_features_read_units_and_keep_every_value(table):
     engineer = FeatureEngineer(ALL_INPUTS)
-    cleaned = table(
-        "player_age double, player_position string, injury string, "
-        "weight double, height double, minutes_played double",
-        (30.0, " LEFT  wing", "Knee bruise (again)", 80.0, 200.0, 90.0),
-        (1999.0, "", "Grade 2 sprain (left) ", 200.0, 2.0, None),
-        (0.0, None, None, 7.0, 5.0, 0.0),
-    )
-    assert_rows(
-        engineer.transform(cleaned).select(*engineer.outputs),
-        [
-            (30.0, 80.0, 200.0, 20.0, "left wing", "knee bruise", 1.0, 1.0, 3.0),
-            (None, 90.718474, 200.0, 90.718474 / 4, None, "grade 2 sprain", 0.0, None, None),
-            (*[None] * 7, 0.0, None),
-        ],
+    typed = table(
+        "player_age string, player_position string, injury string, "
+        "weight string, height string, minutes_played double",
+        ("37 years", " LEFT  wing", "Knee bruise (again)", "80", "2 m", 90.0),
+        ("13", "", "Sprain (grade 2) ", "125 lbs", "1,81 m", None),
+        (None, None, None, "none", "5'11\"", nan),
     )
+    expected = {
+        "age_years": [37, 13, None],
+        "weight_kg": [80, 56.69904625, None],
+        "height_cm": [200, 181, 180.34],
+        "recent_minutes": [90, None, None],
+        "career_stage": [atan(1), atan(-1.4), None],
+        "body_mass_index": [20, 56.69904625 / 1.81**2, None],
+        "position_name": ["left wing", None, None],
+        "injury_name": ["knee bruise", "sprain", None],
+        "is_recurrence": [1, 0, None],
+        "veteran_load": [atan(1), None, None],
+        "player_position": [" LEFT  wing", "", None],
+        "injury": ["Knee bruise (again)", "Sprain (grade 2) ", None],
+    }
+    found = engineer.transform(typed).select(*engineer.outputs).toArrow().to_pydict()
+    assert found == {name: pytest.approx(values) for name, values in expected.items()}
 
 
 def test_calendar_features_count_from_july_and_tolerate_bad_dates(table):
@@ -251,16 +309,15 @@ def test_counted_rows_give_the_same_scales_as_repeated_ones(table):
     assert weighted.scales["x"] == pytest.approx(Preprocessor(["x"]).fit(repeated).scales["x"])
 
 
-def test_a_wide_linear_model_scores_the_same_through_vectors(reports, monkeypatch):
+def test_a_wide_linear_model_scores_the_same_from_a_table(reports, monkeypatch):
     expected = DaysRidge().fit(reports).transform(reports).collect()
-    monkeypatch.setattr("sideline.ml.models.MAX_PLAIN_WEIGHTS", 0)
+    monkeypatch.setattr("sideline.ml.weights.MAX_PLAIN_WEIGHTS", 0)
     assert_rows(DaysRidge().fit(reports).transform(reports), expected)
 
 
-@pytest.mark.filterwarnings("error:A ridge model")
 def test_the_iterative_ridge_for_many_labels_agrees_with_the_direct_one(reports, monkeypatch):
     expected = DaysRidge().fit(reports).transform(reports).collect()
-    monkeypatch.setattr("sideline.ml.linear.MAX_DIRECT_FEATURES", 0)
+    monkeypatch.setattr("sideline.ml.fitting.MAX_DIRECT_FEATURES", 0)
     assert_rows(DaysRidge().fit(reports).transform(reports), expected, tolerance=1e-6)
 
 
@@ -312,3 +369,12 @@ def test_automatic_modelling_without_a_usable_column_predicts_the_mean(table):
     rows = table("id int, same int, hours double", (1, 3, 10.0), (2, 3, 20.0))
     predicted = auto_regress(rows, "hours", ["id"]).model.transform(rows)
     assert_rows(predicted.select("predicted"), [(15.0,), (15.0,)])
+
+
+def test_automatic_modelling_learns_800_labels_and_reports_only_what_it_uses(spark):
+    rows = spark.range(16_000, numPartitions=2).selectExpr(
+        "id", "'kind ' || id % 800 AS kind", "id * 1e300 AS huge", "id % 800 % 101 AS hours"
+    )
+    chosen = auto_regress(rows, "hours", ["id"])
+    assert_rows(chosen.columns.where("used").select("column_name"), [("kind",)])
+    assert chosen.model.transform(rows).selectExpr("avg(abs(predicted - hours))").first()[0] < 0.1

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from sideline.operators.joins import join_salted
 from sideline.plans import cleaning, dashboard, exploration, features, quality, stored_model
 from sideline.sources.tables import read_table
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 
 
 def named(query):
@@ -66,5 +67,26 @@ def test_lookups_are_broadcast_only_while_they_are_small(spark, tiny_data_dir, r
     assert shuffles(plan_of(broadcast)) == 0
     expected = sorted(broadcast.collect())
     request.getfixturevalue("no_broadcast")
-    assert "Broadcast" not in plan_of(model.transform(cases))
+    # Only the hashes of the most frequent labels are still broadcast, to salt the joins.
+    joins = re.findall(r"(\w+Join) \[(\w+)#\w+(?:, (\w+))?", plan_of(model.transform(cases)))
+    assert set(joins) == {("SortMergeJoin", "_term", "_salt"), ("BroadcastHashJoin", "_key", "")}
     assert sorted(model.transform(cases).collect()) == expected
+
+
+def test_a_salted_join_spreads_null_and_dominant_keys(spark, no_broadcast, many_slices):
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 0 ELSE id END AS key"
+    rows = spark.range(30_000, numPartitions=30).selectExpr(key)
+    lookup = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    joined = join_salted(rows, lookup, ["key"], how="left")
+    found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(found) == 30_000 and found.value.equals(-found.key)
+    assert found.task.value_counts(normalize=True).max() < 0.25
+
+
+def test_large_rank_lookups_are_salted_and_give_the_same_result(spark, tiny_data_dir, request):
+    expected = exploration.rank_correlation_matrix(spark, tiny_data_dir).collect()
+    request.getfixturevalue("no_broadcast")
+    result = exploration.rank_correlation_matrix(spark, tiny_data_dir)
+    on_values = re.findall(r"Exchange hashpartitioning.*\bx\d#.*", plan_of(result))
+    assert on_values and all("_salt" in exchange for exchange in on_values)
+    assert_rows(result, expected)

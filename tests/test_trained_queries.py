@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from sideline import RISK_BANDS, Scorecard, TrainedPredictor, VersionedFolder, load_model
+from sideline.ml.fitting import MAX_ITERATIONS
 from sideline.plans import features, training
+from sideline.plans.cleaning_sql import CONVERTED_QUANTITIES
 from sideline.plans.files_sql import CLEAN_DELIVERED_RECORDS
 from sideline.plans.shared_sql import SIDE, WITH_DAYS, band, indexed, scored
 
@@ -115,7 +117,7 @@ def test_the_logistic_model_converges_to_the_optimum(spark, data_dir, train, hol
         result[PROBABILITIES], softmax(design(holdout, train) @ weights), atol=5e-4
     )
     stored = VersionedFolder(spark, str(tmp_path)).current()
-    assert stored.notes["converged"] and stored.notes["iterations"] < 100
+    assert stored.notes["converged"] and 0 < stored.notes["iterations"] < MAX_ITERATIONS
     by_term = stored.table("weights").toPandas().set_index(["term", "risk_category"]).weight
     assert len(by_term) == weights.size
     last_label = train.injury.dropna().unique()[-1]
@@ -189,7 +191,10 @@ def test_the_training_run_reports_true_baselines_and_beats_them(spark, data_dir,
     )
     assert metrics.score["mae"] <= 0.5 * metrics.baseline["mae"]
     assert metrics.score["accuracy"] >= metrics.baseline["accuracy"] + 0.25
-    assert load_model(spark, str(tmp_path)).cleaner.numbers == ["player_age", "weight", "height"]
+    predictor = load_model(spark, str(tmp_path))
+    assert predictor.cleaner.numbers == ["player_age", "weight", "height"]
+    shown = features.engineer_features(spark, data_dir).columns
+    assert set(predictor.regressor.preprocessor.effective_inputs) < set(shown)
 
 
 def test_a_better_candidate_goes_into_use_and_the_other_is_kept(
@@ -246,5 +251,25 @@ def test_engineered_features_keep_every_row_and_merge_spellings(spark, data_dir,
     ).fetchall()[0]
     result = features.engineer_features(spark, data_dir).toPandas()
     assert len(result) == n_rows and result.injury_name.nunique() < n_spellings / 2
-    assert result.age_years.dropna().between(14, 50).all()
+    converted = duck.sql(CONVERTED_QUANTITIES).df()
+    for name in ("weight_kg", "height_cm"):
+        np.testing.assert_allclose(np.sort(result[name]), np.sort(converted[name]))
     assert not {"days", "games_missed"} & set(result.columns)
+
+
+def test_ranges_cover_the_holdout_and_stay_narrow(spark, data_dir, duck, train, holdout, tmp_path):
+    result = training.days_intervals(spark, data_dir, str(tmp_path)).toPandas()
+    assert ((result.low_days >= 0) & (result.low_days <= result.high_days)).all()
+    cases = duck.sql("SELECT case_id FROM open_cases").df().case_id
+    assert sorted(result[result.side == "open"].row_id) == sorted(cases)
+
+    tested = result[result.side == "holdout"].sort_values("row_id", ignore_index=True)
+    assert tested.row_id.tolist() == holdout.record_id.tolist()
+    covered = tested.days.between(tested.low_days, tested.high_days)
+    width = (tested.high_days - tested.low_days).mean()
+    assert covered.mean() == pytest.approx(0.8, abs=0.03)
+    by_injury = covered.groupby(holdout.injury)
+    assert by_injury.mean()[by_injury.size() >= 100].min() >= 0.6
+    assert width <= (train.days.quantile(0.9) - train.days.quantile(0.1)) / 2
+    reported = VersionedFolder(spark, f"{tmp_path}/model").current().table("metrics").first()
+    assert tuple(reported) == pytest.approx((len(holdout), covered.mean(), width))
