@@ -9,6 +9,7 @@ from sideline.injuries import KEY, SCREENING_IDS, TARGET, UNIT_COLUMNS, with_num
 from sideline.jobs.profile import RunningProfile
 from sideline.operators import browse, correlation, measures, sketches
 from sideline.operators import distributions as charts
+from sideline.operators.association import label_associations
 from sideline.runtime import new_run_folder
 from sideline.sources.filesystem import literal_path
 from sideline.sources.tables import read_table
@@ -70,6 +71,11 @@ def target_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.explained_variance(records, GROUPINGS, TARGET)
 
 
+def label_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of label columns goes together, which shows the redundant ones."""
+    return label_associations(read_table(spark, data_dir, "injury_records"), GROUPINGS)
+
+
 def incremental_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

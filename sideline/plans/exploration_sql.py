@@ -115,3 +115,24 @@ FROM (SELECT DISTINCT record_id, player_position, player_age, days
 WINDOW whole AS (PARTITION BY player_position)
 QUALIFY row_number() OVER (whole ORDER BY md5('chart:' || record_id), record_id) <= 100
 """
+
+LABEL_ASSOCIATIONS = f"""
+WITH labels AS MATERIALIZED (
+    FROM (SELECT row_number() OVER () AS line, {_GROUPINGS} FROM injury_records)
+    UNPIVOT (label FOR name IN ({_GROUPINGS}))
+), cells AS (
+    SELECT a.name AS column_a, b.name AS column_b, a.label AS x, b.label AS y, count(*) AS seen
+    FROM labels a JOIN labels b USING (line) WHERE a.name < b.name GROUP BY ALL
+), grid AS (
+    SELECT *, sum(seen) OVER (PARTITION BY column_a, column_b) AS total, n_x * n_y / total AS due
+    FROM (SELECT column_a, column_b, x, sum(seen) AS n_x FROM cells GROUP BY ALL)
+    NATURAL JOIN (SELECT column_a, column_b, y, sum(seen) AS n_y FROM cells GROUP BY ALL)
+    NATURAL LEFT JOIN cells
+)
+SELECT column_a, column_b, sum(seen)::BIGINT AS n, count(DISTINCT x) AS labels_a,
+       count(DISTINCT y) AS labels_b,
+       if(least(labels_a, labels_b) > 1, sum((coalesce(seen, 0) - due) ^ 2 / due), NULL)
+           AS chi_squared,
+       sqrt(chi_squared / n / (least(labels_a, labels_b) - 1)) AS cramers_v
+FROM grid GROUP BY column_a, column_b
+"""
