@@ -53,7 +53,7 @@ class RevisedTable:
         self._add_pending(draft, revisions)
         allowed_rows = self.pending_share * draft.notes["n_settled"]
         too_many_rows = draft.table("pending").count() > allowed_rows
-        if too_many_rows or len(draft.parts["pending"]) > self.pending_batches:
+        if too_many_rows or draft.n_appends("pending") > self.pending_batches:
             self._settle(draft, self._versions(draft))
 
     def read(self) -> DataFrame:

@@ -12,11 +12,15 @@ one replaces everything at once::
 
 Nothing is overwritten or deleted, so queries on an earlier version keep working; expiring old
 subfolders is left to the storage's retention rules. A folder takes one writer at a time.
+
+Finding the newest manifest and the number of parts of an appended table both grow only with the
+logarithm of the number of versions, so a stream does not slow down with age.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -32,6 +36,13 @@ from sideline.runtime import run_together
 from sideline.sources.filesystem import FileSystem, literal_path
 
 _MANIFESTS = "_versions"
+# This many parts that each hold equally many appends are merged into one.
+PARTS_PER_MERGE = 16
+
+
+def _appends_in(part: str) -> int:
+    merged = re.search(r"-of-([0-9]+)-appends$", part)
+    return int(merged[1]) if merged else 1
 
 
 @dataclass
@@ -62,6 +73,10 @@ class Version:
         """Only the rows that were appended to a table last."""
         return self._read(name, self.parts[name][-1:])
 
+    def n_appends(self, name: str) -> int:
+        """How many writes a table is made of, whether or not their parts were merged since."""
+        return sum(map(_appends_in, self.parts[name]))
+
     def _read(self, name: str, parts: list[str]) -> DataFrame:
         paths = [literal_path(f"{self.root}/{part}") for part in parts]
         return self.spark.read.schema(self.schema(name)).parquet(*paths)
@@ -120,7 +135,14 @@ class Draft(Version):
                 f"Cannot append {schema.simpleString()} to the table {name!r}, "
                 f"which is {self.schema(name).simpleString()}."
             )
-        return self.parts.get(name, [])
+        parts = self.parts.get(name, [])
+        while len(newest := parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE:
+            if _appends_in(newest[0]) > _appends_in(newest[-1]):
+                break
+            merged = f"{self.subfolder}/{name}-of-{sum(map(_appends_in, newest))}-appends"
+            self._read(name, newest).write.parquet(f"{self.root}/{merged}")
+            parts = [*parts[:-PARTS_PER_MERGE], merged]
+        return parts
 
     def omit(self, name: str) -> None:
         """Leave an inherited output out of this version. Its files stay where they are."""
@@ -138,10 +160,28 @@ class VersionedFolder:
 
     def latest(self) -> Version:
         """The newest version; an empty one with number 0 if nothing has been published."""
-        manifest = self._files.last_match(f"{literal_path(self.path)}/{_MANIFESTS}/*.json")
+        manifest = self._newest_manifest()
         contents = json.loads(self._files.read_text(manifest)) if manifest else {}
         return Version(self.spark, self.path, **contents)
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/{_MANIFESTS}/{number:010d}.json"
+
+    def _newest_manifest(self) -> str | None:
+        """Numbers have no gaps, so bisection finds the last, unless early ones were expired."""
+        if not self._files.exists(self._manifest(1)):
+            return self._files.last_match(f"{literal_path(self.path)}/{_MANIFESTS}/*.json")
+        present, absent = 1, 2
+        while self._files.exists(self._manifest(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            if self._files.exists(self._manifest(middle)):
+                present = middle
+            else:
+                absent = middle
+        return self._manifest(present)
+
     def current(self) -> Version:
         """The newest version. Raises ``FileNotFoundError`` if no run has finished."""
         version = self.latest()
@@ -161,9 +201,7 @@ class VersionedFolder:
         draft = Draft(self.spark, self.path, before.number + 1, *inherited)
         yield draft
         manifest = {key: getattr(draft, key) for key in ("number", "parts", "schemas", "notes")}
-        self._files.create_text(
-            f"{self.path}/{_MANIFESTS}/{draft.number:010d}.json", json.dumps(manifest)
-        )
+        self._files.create_text(self._manifest(draft.number), json.dumps(manifest))
 
 
 def publish_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sideline import VersionedFolder
 from sideline.runtime import build_session, session_settings, shared_folder
+from sideline.sources.filesystem import FileSystem
 from sideline.sources.versions import publish_table
 from tests.support import assert_rows
 
@@ -60,6 +61,18 @@ def test_routed_rows_land_in_one_table_each_and_can_be_appended(spark, folder):
     assert_rows(folder.current().table("unused"), [])
 
 
+def test_many_appends_leave_few_parts_and_need_no_listing(spark, folder, monkeypatch):
+    monkeypatch.setattr("sideline.sources.versions.PARTS_PER_MERGE", 3)
+    for batch in range(20):
+        with folder.publish(inherit=True) as draft:
+            draft.write("rows", spark.range(batch, batch + 1, 1, 1), append=True)
+        monkeypatch.setattr(FileSystem, "last_match", None)
+        assert folder.current().number == batch + 1 and len(draft.parts["rows"]) <= 6
+    assert_rows(draft.table("rows"), zip(range(20)))
+    assert_rows(draft.newest_part("rows"), [(19,)])
+    assert draft.n_appends("rows") == 20
+
+
 def test_appending_another_schema_is_refused(spark, folder):
     publish_table(spark.range(1), folder.path, "rows")
     with pytest.raises(ValueError, match="Cannot append"), folder.publish(inherit=True) as draft:
