@@ -10,7 +10,7 @@ from sideline.ml.store import load_model, save_model
 from sideline.ml.terms import TermTable
 from sideline.operators.cleaning import clean
 from sideline.runtime import build_session
-from sideline.sources.csv_files import read_csv, write_csv
+from sideline.sources.csv_files import open_csv, read_csv, write_csv
 from sideline.sources.versions import VersionedFolder
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "build_session",
     "clean",
     "load_model",
+    "open_csv",
     "read_csv",
     "save_model",
     "write_csv",

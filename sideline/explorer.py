@@ -16,7 +16,8 @@ from sideline.operators.distributions import density_curves, histograms, numeric
 from sideline.operators.missingness import missing_matrix, missing_overview
 from sideline.operators.profile import profile_alerts
 from sideline.operators.quality import quality_report
-from sideline.sources.csv_files import read_csv
+from sideline.sources.csv_files import open_csv
+from sideline.sources.tables import small_table
 
 
 class Explorer:
@@ -32,13 +33,12 @@ class Explorer:
         source: DataFrame | str | os.PathLike,
         units: Sequence[str] = (),
         ids: Sequence[str] = (),
-        skip_malformed: bool = False,
         spark: SparkSession | None = None,
     ) -> None:
+        self._opened = None
         if not isinstance(source, DataFrame):
-            source = read_csv(
-                spark or SparkSession.active(), str(source), skip_malformed=skip_malformed
-            )
+            self._opened = open_csv(spark or SparkSession.active(), str(source), as_written=False)
+            source = self._opened.table()
         self.raw = standardize_columns(source)
         self.ids = [standard_name(name) for name in ids]
         self.unit_columns = choose_unit_columns(self.raw, units) if units else []
@@ -56,6 +56,12 @@ class Explorer:
         order = [column(name).asc_nulls_last() for name in self.ids]
         return (self.df.orderBy(*order) if order else self.df).limit(n)
 
+    def set_aside(self) -> DataFrame:
+        """How many records of each file are not in the table, and why."""
+        if self._opened:
+            return self._opened.set_aside()
+        return small_table(self.df.sparkSession, [], "file string, reason string, n_records bigint")
+
     def report(self) -> DataFrame:
         """Size, duplicates, and each column's missing values before and after cleaning."""
         return quality_report(self.raw, self.unit_columns)

@@ -16,9 +16,8 @@ from sideline.operators.joins import union_all
 from sideline.operators.missingness import missing_shares
 from sideline.operators.quality import duplicate_rows, null_counts
 from sideline.runtime import cached
-from sideline.sources.csv_checks import infer_schema
-from sideline.sources.csv_files import read_files
-from sideline.sources.csv_text import accepted, parse_files
+from sideline.sources.csv_files import accepted, parse_files
+from sideline.sources.csv_records import read_files
 from sideline.sources.versions import Version, VersionedFolder
 
 
@@ -38,8 +37,7 @@ def explore_files(
     follow if any columns other than the ids are numeric after cleaning. ``skipped`` counts what
     could not be parsed, by file and reason.
     """
-    files = read_files(spark, dataset_path)
-    parsed = standardize_columns(parse_files(files, schema or infer_schema(files)))
+    parsed = standardize_columns(parse_files(read_files(spark, dataset_path), schema))
     with cached(extract_numbers(parsed, standard_names(convert))) as everything:
         records = accepted(everything)
         detected = choose_unit_columns(records.drop("_file"), units) if units else []

@@ -13,8 +13,8 @@ from sideline.injuries import DELIVERY_SCHEMA, KEY, UNIT_COLUMNS, UNITS, with_nu
 from sideline.jobs import explore, ingest
 from sideline.runtime import new_run_folder, spread
 from sideline.sources.csv_checks import check_files, header_fields
-from sideline.sources.csv_files import read_files
-from sideline.sources.csv_text import accepted, parse_files
+from sideline.sources.csv_files import accepted, open_csv, parse_files
+from sideline.sources.csv_records import read_files
 from sideline.sources.deliveries import file_id_in, unpack_deliveries
 from sideline.sources.tables import read_table
 from sideline.sources.versions import publish_table
@@ -28,9 +28,9 @@ REQUIRED_COLUMNS = {"injuries": ("days", "player_age")}
 EXPORTED_COLUMNS = (KEY, "club", "injured_on", "player_age", "injury", "days", "notes")
 
 
-def unpacked_dataset(spark: SparkSession, data_dir: str, dataset: str = "injuries") -> str:
-    """Restore one dataset's archived files to a new folder and return its path."""
-    folder = f"{new_run_folder(spark, 'deliveries')}/{dataset} as delivered"
+def unpacked_dataset(spark: SparkSession, data_dir: str, dataset: str | None = "injuries") -> str:
+    """Restore the archived files of one dataset, or of all, to a new folder and return its path."""
+    folder = f"{new_run_folder(spark, 'deliveries')}/files as delivered"
     return unpack_deliveries(read_table(spark, data_dir, "dataset_files"), dataset, folder)
 
 
@@ -48,7 +48,17 @@ def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the explorer shows when given nothing but the path of the injury files."""
-    return Explorer(unpacked_dataset(spark, data_dir), skip_malformed=True, spark=spark).df
+    return Explorer(unpacked_dataset(spark, data_dir), spark=spark).df
+
+
+def load_csv_as_written(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every delivered record by its file's own headers, with a stored report of those set aside."""
+    opened = open_csv(spark, unpacked_dataset(spark, data_dir, None))
+    publish_table(opened.set_aside(), output_dir or new_run_folder(spark, "opened"), "set_aside")
+    records = opened.cells().selectExpr("file", "reason IS NOT NULL AS set_aside", "cells")
+    return by_file_id(records, "file")
 
 
 def infer_csv_schema(

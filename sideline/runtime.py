@@ -90,6 +90,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """``rows`` with its input splits fixed, so that every later scan of it cuts files alike."""
+    spark = rows.sparkSession
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, spark)
+
+
 def cores_of(spark: SparkSession) -> int:
     """How many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -2,43 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from pathlib import Path
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sideline.sources.filesystem import FileSystem
+from sideline.runtime import spread
 
 
-def unpack_deliveries(archive: DataFrame, dataset: str, folder: str) -> str:
-    """Restore one dataset's files to a new shared folder, each with its id in its path."""
-    files = archive.where(F.col("dataset") == dataset).select("file_id", "body")
-    mounted = FileSystem(archive.sparkSession).mounted_path(folder)
-    if mounted is None:
-        files.write.partitionBy("file_id").text(folder)
-    else:
-        _write_to_mount(files, mounted)
+def unpack_deliveries(archive: DataFrame, dataset: str | None, folder: str) -> str:
+    """Restore one dataset's files, or all, to a new shared folder, each with its id in its path."""
+    files = archive if dataset is None else archive.where(F.col("dataset") == dataset)
+    spread(files.select("file_id", "body")).write.partitionBy("file_id").text(folder)
     return folder
 
 
-def _write_to_mount(files: DataFrame, folder: Path) -> None:
-    """Have the tasks write plain files; Hadoop would start several processes for each one."""
-
-    def write(rows: Iterator[Row]) -> None:
-        for file_id, body in rows:
-            # Readers skip hidden files, and a retried task writes the same bytes again. They also
-            # skip files of no length, which the line end prevents.
-            unfinished = folder / f".{uuid.uuid4().hex}.tmp"
-            unfinished.write_bytes(f"{body or ''}\n".encode())
-            unfinished.replace(folder / f"file_id={file_id}.csv")
-
-    folder.mkdir(parents=True)
-    files.foreachPartition(write)
-
-
 def file_id_in(path: Column | str) -> Column:
     """The id that :func:`unpack_deliveries` put into a path; null for any other file."""
     after_marker = F.substring_index(path, "/file_id=", -1)
-    return F.regexp_substr(after_marker, F.lit(r"\A-?[0-9]+(?=[./])")).try_cast("bigint")
+    return F.regexp_substr(after_marker, F.lit(r"\A-?[0-9]+(?=/)")).try_cast("bigint")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -31,12 +30,6 @@ class FileSystem:
         storage, location = self._locate(path)
         return storage.exists(location)
 
-    def mounted_path(self, path: str) -> Path | None:
-        """The operating system's own path, if the storage is a disk or a network mount."""
-        storage, location = self._locate(path)
-        address = storage.makeQualified(location).toUri()
-        return Path(address.getPath()) if address.getScheme() == "file" else None
-
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob pattern, if any does."""
         storage, location = self._locate(pattern)
@@ -77,5 +70,10 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if storage.exists(location) or not storage.rename(unfinished, location):
+        self.rename(unfinished.toString(), path)
+
+    def rename(self, finished: str, path: str) -> None:
+        """Give a file that this run has written its final name, unless that name is taken."""
+        storage, location = self._locate(path)
+        if storage.exists(location) or not storage.rename(self._new_path(finished), location):
             raise FileExistsError(f"Another run has already written {path}.")

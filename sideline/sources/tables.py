@@ -27,3 +27,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """An Arrow table as a DataFrame, in one chunk: Spark stops reading at an empty one."""
+    return spark.createDataFrame(table.combine_chunks() if table else table.schema.empty_table())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sideline.runtime import new_run_folder, session_settings, unset_among
-from sideline.sources.csv_files import listing_settings
+from sideline.sources.csv_records import listing_settings
 from sideline.sources.filesystem import literal_path
 from sideline.sources.versions import Draft, VersionedFolder
 
 BACKFILL_BATCHES = 3
 
+_CHECKPOINT = "_checkpoint"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 50_000
 
@@ -51,10 +53,21 @@ def publish_batches(
             draft.notes["last_batch"] = batch_id
 
     return stream.writeStream.foreachBatch(publish).option(
-        "checkpointLocation", f"{folder.path}/_checkpoint"
+        "checkpointLocation", f"{folder.path}/{_CHECKPOINT}"
     )
 
 
+def files_in_batch(draft: Draft) -> list[str]:
+    """The files that a file stream has put into the batch that ``draft`` is being written for.
+
+    They are taken from the stream's checkpoint, because the batch has no row for an empty file.
+    """
+    batch_id = draft.notes.get("last_batch", -1) + 1
+    log = f"{literal_path(draft.root)}/{_CHECKPOINT}/sources/0/{batch_id}{{,.compact}}"
+    entries = draft.spark.read.json(log, "path string, batchId bigint")
+    return [unquote(entry.path) for entry in entries.where(f"batchId = {batch_id}").collect()]
+
+
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream with its state in RocksDB, unless the session has chosen for itself."""
     with session_settings(spark, unset_among(spark, _STATE_ON_DISK | listing_settings(spark))):

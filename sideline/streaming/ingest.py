@@ -11,14 +11,16 @@ from pyspark.sql.types import StructType
 from sideline.jobs.ingest import store_parsed
 from sideline.jobs.revisions import RevisedTable
 from sideline.runtime import session_settings
-from sideline.sources.csv_files import listing_settings, read_files
-from sideline.sources.csv_text import parse_files
+from sideline.sources.csv_files import parse_files
+from sideline.sources.csv_records import listing_settings, read_files
 from sideline.sources.filesystem import FileSystem, literal_path
 from sideline.sources.versions import Draft
-from sideline.streaming.delivery import publish_batches
+from sideline.streaming.delivery import files_in_batch, publish_batches
 
 FILES_PER_BATCH = 10_000
 
+# By default, Spark ignores a file that was modified a week before the newest one.
+_NEVER_TOO_OLD = "365000d"
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -35,10 +37,12 @@ def clean_arriving_files(
     The stream only notices the files, at most ``files_per_batch`` at a time. The batch reader then
     reads them, so a large file is still split among tasks. The columns to ``convert`` are named
     and not detected, because every batch must get the same types whatever it happens to hold.
+
+    A file is taken however old it is, so the stream remembers every name, at some 300 bytes each.
     """
 
-    def load(draft: Draft, arrived: DataFrame) -> None:
-        paths = [literal_path(file.path) for file in arrived.collect()]
+    def load(draft: Draft, _: DataFrame) -> None:
+        paths = [literal_path(path) for path in files_in_batch(draft)]
         store_parsed(draft, parse_files(read_files(spark, paths), schema), convert, append=True)
 
     with session_settings(spark, listing_settings(spark)):
@@ -48,6 +52,7 @@ def clean_arriving_files(
             schema=_FILE_LISTING,
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
+            maxFileAge=_NEVER_TOO_OLD,
         )
     return publish_batches(files.select("path"), output_dir, load)
 

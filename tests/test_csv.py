@@ -9,17 +9,18 @@ import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from sideline import clean, read_csv, write_csv
+from sideline import Explorer, VersionedFolder, clean, open_csv, read_csv, write_csv
 from sideline.functions.names import standard_name
-from sideline.plans.files import open_dataset
-from sideline.runtime import session_settings
-from sideline.sources.csv_chunks import cut_large_bodies
-from sideline.sources.csv_files import read_files
-from sideline.sources.csv_text import BYTE_ORDER_MARK, MISSING_TOKENS, accepted, parse_files
+from sideline.plans.files import load_csv_as_written, open_dataset
+from sideline.runtime import session_settings, stored
+from sideline.sources.csv_checks import check_files
+from sideline.sources.csv_chunks import chunks_of, cut_large_bodies
+from sideline.sources.csv_files import accepted, parse_files, read_numbered_csv
+from sideline.sources.csv_records import read_files
+from sideline.sources.csv_text import BYTE_ORDER_MARK, MISSING_TOKENS
 from sideline.sources.deliveries import file_id_in, unpack_deliveries
-from sideline.sources.filesystem import FileSystem
 from tests.support import assert_rows, plan_of
 
 
@@ -56,7 +57,7 @@ def test_a_missing_path_fails_at_the_call(spark, tmp_path):
 def test_paths_may_hold_spaces_and_brackets_or_be_patterns(spark, tmp_path):
     path = write(tmp_path / "squad [2] 100%" / "report (a+b) - 1.csv", 'A,B\n"a ""b"", c",2\n')
     assert_rows(read_csv(spark, path), [('a "b", c', 2)])
-    assert read_files(spark, str(tmp_path / "*" / "*.csv")).first().file == f"file:{path}"
+    assert read_files(spark, str(tmp_path / "*" / "*.csv")).records().first().file == f"file:{path}"
 
 
 def test_types_come_from_every_record_and_ignore_missing_tokens(spark, tmp_path):
@@ -111,24 +112,79 @@ def test_a_large_file_is_split_between_records_wherever_the_tasks_start(spark, t
     ]
     records = [f"{n},{chance.choice(fields[:-1])},{chance.choice(fields)}" for n in range(150)]
     text = BYTE_ORDER_MARK + line_end.join(["", "n,a,b", *records])
+    path, schema = write(tmp_path / "large.csv", text), "n string, a string, b string"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
-        chunks = read_files(spark, write(tmp_path / "large.csv", text), whole_file_bytes=100)
-        parsed = parse_files(chunks, StructType.fromDDL("n string, a string, b string"))
-        assert chunks.count() > 5
-        assert max(len(chunk.body) for chunk in chunks.collect()) < 300 + max(map(len, records))
-        assert parsed.count() == len(records)
-        assert_rows(
-            accepted(parsed).drop("_file"), [map(present, r) for r in python_records(text)[1:]]
-        )
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_random_files_parse_as_in_python(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr("sideline.sources.csv_chunks.LINES_PER_PIECE", 3)
+        lines = spark.read.text(path, lineSep="\n")
+        chunks, _ = chunks_of(lines.selectExpr("'f' file", "_metadata.file_block_start split_start", "*"))
+    bodies = [chunk.body for chunk in chunks.collect()]
+    assert len(bodies) > 5 and max(map(len, bodies)) < 300 + max(map(len, records))
+    expected = python_records(text)[1:]
+    assert_rows([record for body in bodies for record in python_records(body)[1:]], expected)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3001"}):
+        numbered = read_numbered_csv(spark, path, schema)
+    assert_rows(numbered, [(n, *map(present, record)) for n, record in enumerate(expected, 1)])
+
+
+def test_a_large_plain_file_goes_through_sparks_reader_alone(spark, tmp_path):
+    path = write(tmp_path / "plain.csv", "N,Text\n" + f'7,"{"a, b " * 40}"\n' * 90_000)
+    loaded = read_csv(spark, path, "n int, text string")
+    plan = plan_of(loaded)
+    assert plan.count("Scan") == plan.count("FileScan csv") == 1 and "Exchange" not in plan
+    assert_rows(loaded.groupBy("n", "text").count(), [(7, "a, b " * 40, 90_000)])
+
+
+def test_a_path_alone_opens_anything_and_accounts_for_the_rest(spark, tmp_path):
+    good = write(tmp_path / "good.csv", "Player Age,Days\n20,3\nshort\n1,2,3\n")
+    twice = write(tmp_path / "twice.csv", "Player Age,player_age\n1,2\n")
+    (tmp_path / "latin.csv").write_bytes("Days\n3 días\n".encode("latin-1"))
+    (tmp_path / "no bytes.csv").touch()
+    explorer = Explorer(str(tmp_path), spark=spark)
+    assert_rows(explorer.df, [(20, 3)])
+    assert_rows(
+        explorer.set_aside().withColumn("file", F.substring_index("file", "/", -1)),
+        [
+            ("good.csv", "wrong_field_count", 2),
+            ("twice.csv", "header_clash", 1),
+            ("latin.csv", "not_utf8", 0),
+            ("no bytes.csv", "empty", 0),
+        ],
+    )
+    assert open_csv(spark, good).table().columns == ["Player Age", "Days"]
+    assert read_csv(spark, twice, as_written=True).first().asDict() == {"Player Age": 1, "player_age": 2}
+
+
+def test_a_few_plain_files_among_many_others_are_all_read(spark, tmp_path, many_slices):
+    for n in range(40):
+        write(tmp_path / f"{n}.csv", f"n,c{n}\n{n}," + ('"\n"' if n % 10 else "plain"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        assert_rows(read_csv(spark, str(tmp_path), "n int"), zip(range(40)))
+
+
+def test_a_large_file_with_an_unclosed_quote_is_set_aside(spark, tmp_path):
+    files = read_files(spark, write(tmp_path / "a.csv", 'a\n1\n"2\n3\n'), whole_file_bytes=0)
+    parsed = parse_files(files, "a int")
+    assert_rows(parsed.select("_reason"), [("unclosed_quote",)])
+    assert accepted(parsed).isEmpty()
+
+
+def test_checking_files_scans_their_bodies_once(spark, tiny_data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "sideline.sources.csv_checks.stored", lambda rows: plans.append(plan_of(rows)) or stored(rows)
+    )
+    report = check_files(spark.read.parquet(f"{tiny_data_dir}/dataset_files.parquet"), {})
+    assert "".join([*plans, plan_of(report)]).count("body:string") == 1
+
+
+@pytest.mark.parametrize(
+    ("whole_file_bytes", "breaks"), [(0, "\n\n\r"), (10**6, "\n\n\r"), (10**6, "")]
+)
+def test_random_files_parse_as_in_python(spark, tmp_path, whole_file_bytes, breaks):
     chance, expected = random.Random(11), []
 
     def field():
-        text = "".join(chance.choices('a😀,"\n\n\r \\', k=chance.choice([0, 1, 2, 8, 60])))
+        text = "".join(chance.choices('a😀," \\' + breaks, k=chance.choice([0, 1, 2, 8, 60])))
         return '"' + text.replace('"', '""') + '"' if set(text) & set(',"\r\n') else text
 
     for number in range(20):
@@ -142,9 +198,9 @@ def test_random_files_parse_as_in_python(spark, tmp_path, monkeypatch, whole_fil
             expected.append(
                 (None, *map(present, record)) if good else ("wrong_field_count", None, None)
             )
-    files = read_files(spark, str(tmp_path), whole_file_bytes)
-    parsed = parse_files(files, StructType.fromDDL("a string, b string"))
-    assert_rows(parsed.select("_reason", "a", "b"), expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        files = read_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+        assert_rows(parse_files(files, "a string, b string").select("_reason", "a", "b"), expected)
 
 
 def test_large_archived_bodies_are_shared_out_without_losing_a_file(table):
@@ -175,18 +231,30 @@ def test_a_single_column_keeps_its_nulls_and_extreme_numbers(spark, table, tmp_p
     assert_rows(read_csv(spark, str(tmp_path / "csv"), "x double"), rows, tolerance=0)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_deliveries_are_unpacked_on_any_storage(spark, table, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+def test_deliveries_are_unpacked_unchanged(spark, table, tmp_path):
     archive = table(
         "file_id bigint, dataset string, body string",
         (-1, "a", 'x\r\n"é"'),
         (2, "a", None),
         (3, "b", "y"),
     )
-    files = read_files(spark, unpack_deliveries(archive, "a", str(tmp_path / "new files")))
-    assert_rows(files.select(file_id_in("file"), "body"), [(-1, 'x\r\n"é"\n'), (2, "\n")])
+    folder = unpack_deliveries(archive, "a", str(tmp_path / "new files"))
+    files = spark.read.text(folder, wholetext=True).select(file_id_in("_metadata.file_path"), "value")
+    assert_rows(files, [(-1, 'x\r\n"é"\n'), (2, "\n")])
+
+
+def test_records_as_written_are_what_pythons_reader_finds(spark, data_dir, duck, tmp_path):
+    expected = []
+    for file_id, body in duck.sql("SELECT file_id, body FROM dataset_files").fetchall():
+        header, *records = python_records(body) or [[]]
+        for record in records:
+            fits = len(record) == len(header) == len(set(header))
+            cells = sorted(zip(header, map(present, record), strict=True)) if fits else None
+            expected.append((file_id, not fits, cells))
+    rows = load_csv_as_written(spark, data_dir, str(tmp_path)).collect()
+    assert_rows([(*row[:2], row.cells and sorted(row.cells.items())) for row in rows], expected)
+    report = VersionedFolder(spark, str(tmp_path)).current().table("set_aside")
+    assert report.agg(F.sum("n_records")).first()[0] == sum(row.set_aside for row in rows) > 0
 
 
 def test_the_opened_dataset_holds_what_pythons_reader_finds(spark, data_dir, duck):

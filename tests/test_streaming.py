@@ -3,6 +3,8 @@
 The arriving files and payloads, broken ones included, are made up for the tests.
 """
 
+import os
+import time
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -100,6 +102,28 @@ def test_each_arriving_file_is_cleaned_once(spark, output, crash, tmp_path):
     assert_rows(output.current().table("quarantine").select("raw_record"), [("too,many",)])
 
 
+def test_old_empty_and_garbled_files_are_all_accounted_for(spark, output, tmp_path):
+    landing, schema = tmp_path / "new files", StructType.fromDDL("days string")
+    landing.mkdir()
+
+    def catch_up_with_files():
+        # The second batch then finds its files in a compacted log.
+        with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            catch_up(spark, clean_arriving_files(spark, str(landing), output.path, schema, ["days"]))
+
+    (landing / "first.csv").write_text("Days\n3 days\n")
+    catch_up_with_files()
+    (landing / "late.csv").write_text("Days\n30 days\n")
+    os.utime(landing / "late.csv", (time.time() - 30 * 86_400,) * 2)
+    (landing / "no bytes.csv").touch()
+    (landing / "latin.csv").write_bytes("Days\n3 días\n".encode("latin-1"))
+    catch_up_with_files()
+    catch_up_with_files()
+    assert_rows(output.current().table("records").select("days"), [(3.0,), (30.0,)])
+    reasons = output.current().table("quarantine").select("reject_reason")
+    assert_rows(reasons, [("empty",), ("not_utf8",)])
+
+
 def test_each_request_is_answered_once(spark, tiny_data_dir, output, send, crash):
     model, schema = request_model(spark, tiny_data_dir), "request_id bigint, payload string"
     earlier = [(1, '{"player_age": 25}'), (2, "{")]
