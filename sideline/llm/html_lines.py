@@ -73,6 +73,7 @@ class Line:
     n_tags: int
     link_chars: int
     block: Block
+    is_headline: bool = False
 
 
 class _LineReader(HTMLParser):
@@ -85,6 +86,7 @@ class _LineReader(HTMLParser):
         self.open: list[tuple[str, bool]] = []
         self.n_open: Counter[str] = Counter()
         self.pieces: list[str] = []
+        self.title = ""
         self.n_unseen = self.n_tags = self.link_chars = 0
         self.in_link = self.after_break = False
 
@@ -119,7 +121,9 @@ class _LineReader(HTMLParser):
             self.close_through(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.n_unseen:
+        if self.n_open["title"]:
+            self.title = self.title or " ".join(data.split())
+        elif not self.n_unseen:
             self.pieces.append(data)
             self.link_chars += len(" ".join(data.split())) if self.in_link else 0
             self.after_break = self.after_break and data.isspace()
@@ -179,7 +183,8 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """A page's lines in order, and its blocks with every parent before its children.
 
     A block inside furniture is furniture too. A wrapper around the ``main`` element is none,
-    whatever its name, and neither is a form around an article.
+    whatever its name, and neither is a form around an article. The headline is the longest heading
+    that the page's title repeats or that tops a declared article.
     """
     reader = _LineReader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
@@ -202,4 +207,12 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
             around_article.add(block.parent)
     for block in blocks:
         block.furniture |= block.parent.furniture
+    headlines = [
+        line
+        for line in reader.lines
+        if line.block.tag in HEADINGS and not line.block.furniture
+        if line.text in reader.title or (line.block.tag == "h1" and line.block.article)
+    ]
+    if headlines:
+        max(headlines, key=lambda line: len(line.text)).is_headline = True
     return reader.lines, reader.blocks

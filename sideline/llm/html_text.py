@@ -18,6 +18,8 @@ from sideline.llm.words import text_function
 
 # The share of a block's dense text that counts for its parent. Below 1, the tightest block wins.
 PARENT_SHARE = 0.7
+# What text counts for outside an element that holds the headline and some prose.
+AWAY_FROM_HEADLINE = 0.1
 # A line that is this much link text is a menu entry, unless it is a paragraph or a heading.
 MENU_LINK_SHARE = 0.8
 
@@ -44,12 +46,13 @@ def extract_main_text(
 def main_text(html: str, sigma: float) -> str:
     """The article of one page."""
     lines, blocks = read_lines(html)
-    ratios = np.array([_prose_chars(line) / max(line.n_tags, 1) for line in lines])
+    chars = _weighted_chars(lines)
+    ratios = chars / [max(line.n_tags, 1) for line in lines]
     if not ratios.any():
         return ""
     smoothed = smooth(ratios, sigma) * (ratios > 0)
     dense = np.flatnonzero(smoothed >= cluster_threshold(smoothed)).tolist()
-    region = _content_region(lines, blocks, dense)
+    region = _content_region(lines, blocks, dict(zip(dense, chars[dense], strict=True)))
     return "\n\n".join(line.text for line in lines[region] if not _is_boilerplate(line))
 
 
@@ -80,11 +83,21 @@ def _prose_chars(line: Line) -> int:
     return 0 if _is_boilerplate(line) else len(line.text) - line.link_chars
 
 
-def _content_region(lines: list[Line], blocks: list[Block], dense: list[int]) -> slice:
+def _weighted_chars(lines: list[Line]) -> np.ndarray:
+    chars = np.array([_prose_chars(line) for line in lines], float)
+    for headline in (line for line in lines if line.is_headline):
+        home = headline.block.article or headline.block.container
+        if np.count_nonzero(chars[home.start : home.stop]) > 1:
+            chars[: home.start] *= AWAY_FROM_HEADLINE
+            chars[home.stop :] *= AWAY_FROM_HEADLINE
+    return chars
+
+
+def _content_region(lines: list[Line], blocks: list[Block], dense: dict[int, float]) -> slice:
     """Widen the dense lines to whole elements, so that an article keeps its short lines."""
     votes: Counter[Block] = Counter()
-    for place in dense:
-        votes[lines[place].block.container] += _prose_chars(lines[place])
+    for place, chars in dense.items():
+        votes[lines[place].block.container] += chars
     for block in reversed(blocks[1:]):
         # An element that the page declares to be an article is complete in itself.
         if block in votes and block.article is not block:
@@ -94,10 +107,18 @@ def _content_region(lines: list[Line], blocks: list[Block], dense: list[int]) ->
         return slice(best.article.start, best.article.stop)
 
     homes = [lines[place].block.container for place in dense if best.start <= place < best.stop]
-    start = min(home.start for home in homes)
+    start, stop = min(home.start for home in homes), max(home.stop for home in homes)
+    if not any(line.is_headline for line in lines[start:stop]):
+        start = _first_heading_above(lines, start)
+    return slice(start, stop)
+
+
+def _first_heading_above(lines: list[Line], start: int) -> int:
     for place in range(start - 1, -1, -1):
+        if lines[start].is_headline:
+            break
         if lines[place].block.tag in HEADINGS and _prose_chars(lines[place]):
             start = place
         elif not lines[place].block.furniture:
             break
-    return slice(start, max(home.stop for home in homes))
+    return start

@@ -28,6 +28,9 @@ LAYOUTS = {
     f"<div id=sidebar>{CHATTER}</div></div><div class=comment-list>{CHATTER * 3}</div>",
     "unnamed": f"<div><div>{LINKS}</div><div><b>Sale</b> today</div><div>{BODY}</div>"
     f"<div>{LINKS}</div><div><span>All</span> rights reserved</div></div>",
+    "unnamed comments": f"<div><h1>Tab</h1></div><div>{BODY}</div>"
+    f"<div>{f'<div>{CHATTER}</div>' * 2}</div>",
+    "drowned out": f"<article>{BODY}</article><div>{CHATTER * 6}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact<td>Imprint</table>",
     "title apart": f"<div>{LINKS}</div><div>{BODY.replace('</h1>', '</h1><div>')}</div></div>",
     "inside a form": f"<form><div class=menu>{LINKS}</div><article>{BODY}</article></form>",
@@ -39,7 +42,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    page = f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}"
+    page = f"<!DOCTYPE html><html><head><title>Title | Tab</title><body>{LAYOUTS[layout]}"
     assert main_text(page, 1.5) == ARTICLE
 
 
@@ -57,11 +60,11 @@ def test_threshold_separates_dense_lines_but_does_not_halve_even_ones():
     assert cluster_threshold(np.array([90.0, 70, 80])) == 70
 
 
-FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <h1> </h2> <br/> <p/> <![ <!-- &# < x"
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <tr> <svg> </svg> <h1> </h2> <br/> <p/> <![ <!-- &# <"
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "</html>", "<main>", "9" * 5000, " "])))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), "</html>", "<main>", "9" * 5000, *" x"])))
 def test_broken_markup_never_fails(fragments):
     text = main_text("".join(fragments), 1.5)
     assert text == text.strip()
