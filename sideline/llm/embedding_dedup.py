@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ from sideline.runtime import materialize, stored
 
 MAX_CHILDREN = 64
 MAX_LEVELS = 8
+# Every split divides a node, so only rows that cannot be told apart get this deep.
+MAX_SPLITS = 64
 # A node's points are assigned to its children in shares of this many leaves' worth.
 _SHARE_LEAVES = 4
 
@@ -87,7 +88,7 @@ def _link_points(points: DataFrame, threshold: float, leaf_rows: int) -> DataFra
     members = points.selectExpr("group AS node", "point", "copies", "vector")
     nodes = stored(members.groupBy("node").count())
     pairs = nodes.selectExpr("node AS left", "node AS right")
-    for level in count():
+    for level in range(MAX_SPLITS):
         if nodes.where(F.col("count") > leaf_rows).isEmpty():
             break
         members = stored(_split_nodes(members, nodes, width, leaf_rows, level))
@@ -99,6 +100,8 @@ def _link_points(points: DataFrame, threshold: float, leaf_rows: int) -> DataFra
             )
         )
         pairs = stored(_child_pairs(pairs, nodes, float(chord(threshold))))
+    else:
+        raise ValueError("A group cannot be divided: do many different vectors share an id?")
     return _traverse_leaves(members, pairs, width, threshold)
 
 

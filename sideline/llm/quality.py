@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sideline.functions.columns import column
 from sideline.llm.arrays import combine, count_pairs, list_array, run_starts

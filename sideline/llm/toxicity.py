@@ -22,7 +22,7 @@ from sideline.llm.arrays import list_array, offsets_of
 from sideline.llm.block_max import BlockMaxIndex
 from sideline.llm.term_selection import candidate_terms, choose_terms
 from sideline.llm.terms import count_terms
-from sideline.llm.words import text_chunks, text_function
+from sideline.llm.words import text_function
 from sideline.runtime import stored
 
 CANDIDATES_PER_TERM = 16
@@ -214,7 +214,7 @@ def _left_out_votes(model: ToxicityModel, distinct: DataFrame) -> list[np.ndarra
 
 
 def _fit_logistic(votes: np.ndarray, labels: np.ndarray, n: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling. Soft targets keep them finite if no vote is wrong."""
+    """The slope and intercept of Platt scaling. Soft targets keep them finite."""
     n_toxic, n_clean = n @ labels, n @ (1 - labels)
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs, fitted = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)

@@ -53,7 +53,8 @@ def test_neighbour_query_reaches_its_recall_with_exact_scores(spark, data_dir, d
     found = embedding_neighbours(spark, data_dir).collect()
     assert len(found) == len(expected)
     assert recall(found, expected) >= 0.9
-    assert_rows(found, [(q, rank, i, float(np.dot(vectors[q], vectors[i]))) for q, rank, i, _ in found])
+    products = [np.dot(vectors[row.query_id], vectors[row.vec_id]) for row in found]
+    assert [row.score for row in found] == pytest.approx(products, abs=1e-14)
 
 
 def test_a_budget_measured_on_some_queries_serves_the_others(table):
