@@ -30,7 +30,8 @@ class DaysRangeModel(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         centre, half = F.asinh(PREDICTED_DAYS), F.col(SCALE) * self.reach
         ends = [F.greatest(F.sinh(end), F.lit(0.0)) for end in (centre - half, centre + half)]
-        rows = self.predictor.estimate(dataset).withColumns(dict(zip(RANGE_ENDS, ends, strict=True)))
+        named = dict(zip(RANGE_ENDS, ends, strict=True))
+        rows = self.predictor.estimate(dataset).withColumns(named)
         return keep_with(rows, self.predictor.cleaner.complete(dataset), RANGE_ENDS)
 
 

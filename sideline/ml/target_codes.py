@@ -43,7 +43,7 @@ class TargetCodes(Stage):
         basis = F.coalesce(column(fold) if fold else F.lit(None), F.lit(len(self.means) - 1))
         entries = {output: f"_codes{i}" for i, output in enumerate(self.outputs.values())}
         means = F.lit(self.means).cast("array<double>")
-        codes = {name: F.coalesce(f"{entry}.codes", means)[basis] for name, entry in entries.items()}
+        codes = {name: F.coalesce(f"{into}.codes", means)[basis] for name, into in entries.items()}
         coded = self.codes.look_up(_keyed(dataset, self.outputs), entries).withColumns(codes)
         return keep_with(coded, dataset, list(codes))
 

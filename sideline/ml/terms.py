@@ -48,8 +48,9 @@ class TermTable(MLWritable, MLReadable):
             term = term_of(F.lit(label), column(label))
             lookup = self.table.select(F.col("term").alias("_term"), F.struct("*").alias(into))
             keyed, keys = found.withColumn("_term", term), rows.select(term.alias("_term"))
-            joined = join_lookup(keyed, lookup, ["_term"], how="left", n_bytes=self.n_bytes, keys=keys)
-            found = joined.drop("_term")
+            found = join_lookup(
+                keyed, lookup, ["_term"], how="left", n_bytes=self.n_bytes, keys=keys
+            ).drop("_term")
         return found
 
     def write(self) -> MLWriter:

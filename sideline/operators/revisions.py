@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from sideline.functions.columns import column, columns
 from sideline.operators.joins import broadcast_if_small
 
-REVISION_COLUMNS = ("revised_at", "revision_id", "withdrawn")
-
 
 def as_originals(records: DataFrame) -> DataFrame:
     """Records as their own first versions, copies counting once."""

@@ -114,8 +114,8 @@ def test_a_large_file_is_split_between_records_wherever_the_tasks_start(spark, t
     text = BYTE_ORDER_MARK + line_end.join(["", "n,a,b", *records])
     path, schema = write(tmp_path / "large.csv", text), "n string, a string, b string"
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
-        lines = spark.read.text(path, lineSep="\n")
-        chunks, _ = chunks_of(lines.selectExpr("'f' file", "_metadata.file_block_start split_start", "*"))
+        lines = spark.read.text(path, lineSep="\n").withColumn("file", F.lit(path))
+        chunks, _ = chunks_of(lines.selectExpr("*", "_metadata.file_block_start AS split_start"))
     bodies = [chunk.body for chunk in chunks.collect()]
     assert len(bodies) > 5 and max(map(len, bodies)) < 300 + max(map(len, records))
     expected = python_records(text)[1:]
@@ -151,7 +151,8 @@ def test_a_path_alone_opens_anything_and_accounts_for_the_rest(spark, tmp_path):
         ],
     )
     assert open_csv(spark, good).table().columns == ["Player Age", "Days"]
-    assert read_csv(spark, twice, as_written=True).first().asDict() == {"Player Age": 1, "player_age": 2}
+    as_written = read_csv(spark, twice, as_written=True)
+    assert as_written.first().asDict() == {"Player Age": 1, "player_age": 2}
 
 
 def test_a_few_plain_files_among_many_others_are_all_read(spark, tmp_path, many_slices):
@@ -170,9 +171,12 @@ def test_a_large_file_with_an_unclosed_quote_is_set_aside(spark, tmp_path):
 
 def test_checking_files_scans_their_bodies_once(spark, tiny_data_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr(
-        "sideline.sources.csv_checks.stored", lambda rows: plans.append(plan_of(rows)) or stored(rows)
-    )
+
+    def store_and_remember(rows):
+        plans.append(plan_of(rows))
+        return stored(rows)
+
+    monkeypatch.setattr("sideline.sources.csv_checks.stored", store_and_remember)
     report = check_files(spark.read.parquet(f"{tiny_data_dir}/dataset_files.parquet"), {})
     assert "".join([*plans, plan_of(report)]).count("body:string") == 1
 
@@ -239,7 +243,8 @@ def test_deliveries_are_unpacked_unchanged(spark, table, tmp_path):
         (3, "b", "y"),
     )
     folder = unpack_deliveries(archive, "a", str(tmp_path / "new files"))
-    files = spark.read.text(folder, wholetext=True).select(file_id_in("_metadata.file_path"), "value")
+    texts = spark.read.text(folder, wholetext=True)
+    files = texts.select(file_id_in("_metadata.file_path"), "value")
     assert_rows(files, [(-1, 'x\r\n"é"\n'), (2, "\n")])
 
 

@@ -78,7 +78,8 @@ def test_an_unusable_dataset_is_not_published(spark, deliveries, output, text, u
 def test_ingest_honours_units_however_they_are_written(spark, deliveries, output, units):
     (deliveries / "a.csv").write_text("Player Age,Days,Weight,Height\n20 años,3 days,160 lbs,2 m\n")
     records = ingest.ingest_injuries(spark, str(deliveries), output, units).table("records")
-    assert_rows(records.select("player_age", "days", "weight", "height"), [(20.0, 3.0, 160.0, "2 m")])
+    measures = records.select("player_age", "days", "weight", "height")
+    assert_rows(measures, [(20.0, 3.0, 160.0, "2 m")])
 
 
 def test_exploring_and_training_account_for_what_they_leave_out(spark, deliveries, tmp_path):

@@ -150,7 +150,8 @@ def test_rare_graded_and_very_long_injuries_keep_their_own_days_and_bands(spark,
     own |= {f"Sprain (grade {grade})": (200, days) for grade, days in enumerate([5, 40, 120], 1)}
     rows = [(injury, float(days)) for injury, (n, days) in own.items() for _ in range(n)]
     common = spark.range(500_000).selectExpr("'Strain ' || id % 9 AS injury", "9 + id % 17 AS days")
-    model = InjuryPredictor(["injury"]).fit(table("injury string, days double", *rows).union(common))
+    training = table("injury string, days double", *rows).union(common)
+    model = InjuryPredictor(["injury"]).fit(training)
     results = model.transform(table("injury string", *zip(own))).collect()
     expected = [days for _, days in own.values()]
     assert [row.predicted_days for row in results] == pytest.approx(expected, rel=0.03)

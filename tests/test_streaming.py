@@ -109,7 +109,8 @@ def test_old_empty_and_garbled_files_are_all_accounted_for(spark, output, tmp_pa
     def catch_up_with_files():
         # The second batch then finds its files in a compacted log.
         with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-            catch_up(spark, clean_arriving_files(spark, str(landing), output.path, schema, ["days"]))
+            writer = clean_arriving_files(spark, str(landing), output.path, schema, ["days"])
+            catch_up(spark, writer)
 
     (landing / "first.csv").write_text("Days\n3 days\n")
     catch_up_with_files()
