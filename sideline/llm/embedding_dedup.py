@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, exactly, by a dual traversal of cover trees.
 
 The top of the tree is built and traversed by Spark. Each group starts as one node; a node too
-large for a task is split around some of its own points, and pairs of nodes are dropped by their
-covering radii. Every remaining pair of leaves is one task, which descends their two local trees.
+large for a task is split around some of its own points, and pairs of nodes are dropped or taken
+whole by their covering radii. For each remaining pair of leaves, a task descends two local trees.
 
 No link is missed, so the cost depends on the data: clustered vectors are pruned early, while
 evenly spread ones in many dimensions leave work that grows with the square of a group's size.
@@ -23,7 +23,7 @@ from sideline.llm.arrays import combine, list_array
 from sideline.llm.components import connected_components, spanning_links, with_components
 from sideline.llm.cover_tree import CHORD_SLACK, CoverTree, chord, close_pairs, nest
 from sideline.llm.vectors import as_matrix, is_usable, unit_rows
-from sideline.operators.joins import join_lookup, join_salted
+from sideline.operators.joins import join_lookup, join_salted, union_all
 from sideline.operators.ordering import top_per_group
 from sideline.runtime import materialize, stored
 
@@ -83,11 +83,11 @@ def near_duplicate_vectors(
 
 
 def _link_points(points: DataFrame, threshold: float, leaf_rows: int) -> DataFrame:
-    """Per pair of leaves and linked ``point``: its ``n_links`` there, and a ``root`` it reaches."""
+    """Rows of a linked ``point``, a share of its ``n_links``, and a ``root`` that it reaches."""
     width = points.agg(F.coalesce(F.max(F.size("vector")), F.lit(1))).first()[0]
     members = points.selectExpr("group AS node", "point", "copies", "vector")
     nodes = stored(members.groupBy("node").count())
-    pairs = nodes.selectExpr("node AS left", "node AS right")
+    pairs, found = nodes.selectExpr("node AS left", "node AS right"), []
     for level in range(MAX_SPLITS):
         if nodes.where(F.col("count") > leaf_rows).isEmpty():
             break
@@ -95,14 +95,20 @@ def _link_points(points: DataFrame, threshold: float, leaf_rows: int) -> DataFra
         nodes = stored(
             members.groupBy("parent", "node").agg(
                 F.count("*").alias("count"),
+                F.sum("copies").alias("n_rows"),
                 F.max("distance").alias("radius"),
                 F.any_value("centre", True).alias("centre"),
             )
         )
-        pairs = stored(_child_pairs(pairs, nodes, float(chord(threshold))))
+        close = stored(_child_pairs(pairs, nodes, float(chord(threshold))))
+        found.append(_links_of_whole_nodes(members, close.where("is_certain")))
+        pairs = close.where("NOT is_certain").select("left", "right")
+        still_open = pairs.selectExpr("explode(array(left, right)) AS node").distinct()
+        nodes = stored(nodes.select("node", "count").join(still_open, "node"))
     else:
         raise ValueError("A group cannot be divided: do many different vectors share an id?")
-    return _traverse_leaves(members, pairs, width, threshold)
+    leaves = join_lookup(members, nodes, ["node"], ["point"])
+    return union_all([*found, _traverse_leaves(leaves, pairs, width, threshold)])
 
 
 def _split_nodes(
@@ -153,8 +159,11 @@ def _split_nodes(
 
 
 def _child_pairs(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
-    """The pairs of children whose balls come within ``reach`` of each other, once each."""
-    child = F.struct("node", "radius", "centre")
+    """The pairs of children whose balls come within ``reach`` of each other, once each.
+
+    A pair ``is_certain`` if even their farthest points do.
+    """
+    child = F.struct("node", "n_rows", "radius", "centre")
     lefts = nodes.select(F.col("parent").alias("left"), child.alias("a"))
     rights = nodes.select(F.col("parent").alias("right"), child.alias("b"))
     gaps = F.zip_with("a.centre", "b.centre", lambda x, y: (x - y) * (x - y))
@@ -163,11 +172,29 @@ def _child_pairs(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
         pairs.join(lefts, "left")
         .join(rights, "right")
         .where("left <> right OR a.node <= b.node")
-        .where(distance <= F.col("a.radius") + F.col("b.radius") + reach + CHORD_SLACK)
-        .selectExpr("a.node AS left", "b.node AS right")
+        .withColumns({"distance": distance, "spread": F.expr("a.radius + b.radius") + CHORD_SLACK})
+        .where(F.expr("distance - spread") <= reach)
+        .withColumn("is_certain", F.expr("distance + spread") <= reach)
+        .select("a.node", "b.node", "a.n_rows", "b.n_rows", "is_certain")
+        .toDF("left", "right", "n_left", "n_right", "is_certain")
     )
 
 
+def _links_of_whole_nodes(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Link every point of each pair of nodes with all of the other's, without comparing any.
+
+    A node is named by its centre, so its points link to that, and the centres to each other.
+    """
+    mirrored = pairs.where("left <> right").select("right", "n_left")
+    partners = pairs.selectExpr("left AS node", "n_right AS n").union(mirrored)
+    totals = partners.groupBy("node").agg(F.sum("n").alias("n"))
+    with_itself = pairs.where("left = right").selectExpr("left AS node", "true AS counts_itself")
+    linked = join_lookup(members, totals.join(with_itself, "node", "left"), ["node"], ["point"])
+    return linked.selectExpr(
+        "point", "n - if(counts_itself, copies, 0) AS n_links", "bigint(node) AS root"
+    ).union(pairs.selectExpr("bigint(left)", "0L", "bigint(right)"))
+
+
 def _traverse_leaves(
     members: DataFrame, pairs: DataFrame, width: int, threshold: float
 ) -> DataFrame:

@@ -109,6 +109,14 @@ def test_groups_larger_than_a_leaf_lose_no_link(table):
     assert_rows(result, true_groups(rows, 0.93))
 
 
+def test_a_tight_group_is_linked_whole_without_comparing_its_points(table, monkeypatch):
+    monkeypatch.setattr("sideline.llm.embedding_dedup.close_pairs", None)
+    points = 1 + np.random.default_rng(7).normal(size=(400, 8)) / 100
+    rows = [(id_, points[id_ % 400].tolist(), id_ % 2) for id_ in range(500)]
+    result = near_duplicate_vectors(table(VECTORS, *rows), 0.93, group_col="label", leaf_rows=50)
+    assert_rows(result, true_groups(rows, 0.93))
+
+
 def test_odd_vectors_link_with_nothing(table):
     alone = [(id_, vector, 1) for id_, vector in enumerate(UNUSABLE * 2)]
     alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (None, [1.0, 1.0], 1)]
