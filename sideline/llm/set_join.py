@@ -99,7 +99,11 @@ def _assign_blocks(prefixes: DataFrame) -> DataFrame:
 
 
 def _block_pairs(prefixes: DataFrame) -> DataFrame:
-    """The pairs of blocks that may hold a link between two components."""
+    """The pairs of blocks that may hold a link between two components.
+
+    The blocks of a shingle's largest component only answer the others, so however many they are,
+    they are never held against each other.
+    """
     summaries = stored(
         prefixes.groupBy("shingle", "block").agg(
             F.min("component_id").alias("lowest"),
@@ -108,12 +112,17 @@ def _block_pairs(prefixes: DataFrame) -> DataFrame:
             F.max("reach").alias("reach"),
         )
     )
+    pure = summaries.where("lowest = highest").groupBy("shingle", "lowest").count()
+    largest = pure.groupBy("shingle").agg(F.expr("max(struct(count, lowest)).lowest AS largest"))
+    asking = join_lookup(summaries, stored(largest), ["shingle"], ["block"], "left").where(
+        "lowest < highest OR lowest <> largest"
+    )
     others = summaries.toDF("shingle", *[f"other_{name}" for name in summaries.columns[1:]])
     return (
-        join_lookup(summaries, others, ["shingle"], ["block"])
-        .where("block <= other_block AND reach >= other_smallest AND other_reach >= smallest")
+        join_lookup(others, asking, ["shingle"], ["other_block"])
+        .where("reach >= other_smallest AND other_reach >= smallest")
         .where("least(lowest, other_lowest) < greatest(highest, other_highest)")
-        .selectExpr("block AS first", "other_block AS second")
+        .selectExpr("least(block, other_block) AS first", "greatest(block, other_block) AS second")
         .distinct()
     )
 

@@ -34,7 +34,7 @@ def test_every_stage_does_its_part(spark, data_dir, duck, monkeypatch):
     assert set(mixed.doc_id) < set(distinct.doc_id) and mixed.doc_id.value_counts().max() == 2
 
     library = SentencePieceProcessor(model_proto=load_piece_model().serialized)
-    decoded = [library.decode(ids.tolist()) for ids in encoded.token_ids]
+    decoded = [library.decode(list(map(int, ids))) for ids in encoded.token_ids]
     assert sorted(decoded) == sorted(mixed.text)
 
 
