@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from sideline.runtime import spread
 
+# On a mounted folder, Hadoop would otherwise write a checksum file beside each small one.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def unpack_deliveries(archive: DataFrame, dataset: str | None, folder: str) -> str:
     """Restore one dataset's files, or all, to a new shared folder, each with its id in its path."""
     files = archive if dataset is None else archive.where(F.col("dataset") == dataset)
-    spread(files.select("file_id", "body")).write.partitionBy("file_id").text(folder)
+    writer = spread(files.select("file_id", "body")).write.options(**_NO_SIDE_FILES)
+    writer.partitionBy("file_id").text(folder)
     return folder
 
 

@@ -19,6 +19,8 @@ def spark():
             # Small pages and little kept history let the whole suite run in the default heap.
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "20",
+            # The jobs are tiny, so compiling their code is most of what they cost.
+            "spark.sql.codegen.cache.maxEntries": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
