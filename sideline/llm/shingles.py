@@ -7,11 +7,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from sideline.llm.arrays import combine, offsets_of, ranges, run_starts
-from sideline.llm.words import Words
+from sideline.llm.words import hash_words
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
 _VALUE_BITS = 44
@@ -27,10 +26,9 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> ShingleSets:
         """The runs of ``width`` words, A to Z lower-cased. A shorter text is one shingle."""
-        words = Words.of(pc.ascii_lower(texts))
-        n_words = words.counts()
+        words, n_words = hash_words(texts)
         word_starts = offsets_of(n_words)[:-1]
-        hashed = np.append(words.distinct_hashes()[words.codes], np.zeros(width, np.uint64))
+        hashed = np.append(words, np.zeros(width, np.uint64))
         runs = hashed[:-width]
         for extra in range(1, width):
             ended = word_starts[(n_words > 0) & (n_words <= extra)]

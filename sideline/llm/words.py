@@ -13,12 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sideline.llm.arrays import slices
+from sideline.llm.arrays import combine, offsets_of, slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 * 2**20
 # What a row counts for beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
+_LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,31 @@ class Words:
         """The number of words in each text."""
         return np.bincount(self.rows, minlength=self.n_texts)
 
-    def distinct_hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        spelled = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, A to Z lower-cased, and each text's word count.
+
+    Words are hashed where they lie, eight bytes at a time, without being cut out as strings.
+    """
+    spelled = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+    content = b" ".join([b"", *spelled, b" " * 8])
+    octets = np.frombuffer(content, np.uint8)
+    in_word = (octets != 0x20) & ((octets < 0x09) | (octets > 0x0D))
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+
+    windows = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    hashes, unfinished = lengths.astype(np.uint64), np.arange(len(starts))
+    for offset in range(0, _LONG_WORD_BYTES, 8):
+        remaining = lengths[unfinished] - offset
+        beyond_end = (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+        block = windows[starts[unfinished] + offset] << beyond_end
+        hashes[unfinished] = combine(hashes[unfinished], block)
+        unfinished = unfinished[remaining > 8]
+    for word in unfinished:
+        hashes[word] = xxhash.xxh3_64_intdigest(octets[starts[word] :][: lengths[word]])
+    text_starts = offsets_of([len(text) + 1 for text in spelled])
+    return hashes, np.diff(starts.searchsorted(text_starts))
 
 
 def _chunks_of(texts: pa.Array) -> list[slice]:
