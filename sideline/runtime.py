@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import threading
@@ -26,8 +27,6 @@ WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Without this, a cached table keeps every shuffle partition, however little each one holds.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-# Shuffle files otherwise stay on the executors' disks until their plan is garbage-collected.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SESSION_DEFAULTS = {**WIDE_TABLE_SETTINGS, "spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Recording the Python call site of every expression dominates planning on wide tables.
@@ -71,25 +70,41 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    With ``free_shuffles``, Spark drops the shuffle files that led to them right away.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if free_shuffles:
+        rows.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet and read them from there.
 
     Unlike a checkpoint, the table can be read column by column and its size is known to the
-    planner. The shuffle files that led to it are freed as soon as it is written.
+    planner.
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, "table")
-    with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.parquet(folder)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Prompt Spark to drop the shuffle files and broadcasts of finished queries.
+
+    It does so once their plans are garbage-collected, and forces that only every half hour.
+    """
+    gc.collect()
+    # Listeners hold on to the latest query, so an empty one takes its place.
+    spark.range(1, numPartitions=1).collect()
+    spark._jvm.System.gc()
+
+
 def pinned(rows: DataFrame) -> DataFrame:
     """``rows`` with its input splits fixed, so that every later scan of it cuts files alike."""
     spark = rows.sparkSession

@@ -229,8 +229,9 @@ def test_holdout_records_influence_nothing_fitted(spark, deliveries, tmp_path):
         fitted.append(
             [
                 *model.regressor.preprocessor.scales["age_years"],
-                *model.regressor.model,
-                *model.classifier.model[0],
+                *model.regressor.model[0],
+                *model.classifier.weights[0],
+                *model.classifier.cuts,
             ]
         )
     assert fitted[0] == pytest.approx(fitted[1])

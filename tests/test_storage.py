@@ -1,12 +1,19 @@
 """Versioned output folders and the shared folder for checkpoints."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from sideline import VersionedFolder
-from sideline.runtime import build_session, session_settings, shared_folder
+from sideline.runtime import (
+    build_session,
+    free_shuffle_files,
+    session_settings,
+    shared_folder,
+    stored,
+)
 from sideline.sources.filesystem import FileSystem
 from sideline.sources.versions import publish_table
 from tests.support import assert_rows
@@ -94,6 +101,18 @@ def test_a_cluster_uses_its_configured_folder_and_never_a_local_one():
         shared_folder(cluster_session({})[0])
 
 
+def test_shuffle_files_can_be_freed_once_their_result_is_stored(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    totals = stored(spark.range(100).groupBy(F.expr("id % 2 AS odd")).count())
+    newest = spark.sparkContext._jsc.sc().newShuffleId() - 1
+    free_shuffle_files(spark)
+    deadline = time.monotonic() + 30
+    while tracker.containsShuffle(newest) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not tracker.containsShuffle(newest)
+    assert_rows(totals, [(0, 50), (1, 50)])
+
+
 def test_temporary_settings_are_put_back(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
     before = {key: spark.conf.get(key, None) for key in changed}
