@@ -27,6 +27,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # What SentencePiece prints for the unknown piece.
 UNKNOWN_SURFACE = " ⁇ "
 CHUNK_IDS = 2**20
+REMEMBERED_BYTES = 32 * 2**20
 
 
 def load_piece_model(path: str | None = None) -> PieceModel:
@@ -40,8 +41,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the ids of each whole text as ``output_col``, replacing any column of that name.
 
-    A null or empty text has no ids, and control strings such as ``<s>`` are ordinary text. Each
-    distinct word of a chunk of rows is segmented once.
+    A null or empty text has no ids, and control strings such as ``<s>`` are ordinary text. A
+    task remembers the words that it has segmented, up to a fixed size.
     """
     encode = text_function(_Encoder(model).encode, "array<int>")
     return documents.withColumn(output_col, encode(column(text_col)))
@@ -69,6 +70,10 @@ def decode_pieces(
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
         self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def segmenter(self) -> Segmenter:
@@ -78,6 +83,16 @@ class _Encoder:
     def normalizer(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model.serialized)
 
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        places = pc.index_in(distinct, self.words).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        self.ids = pa.concat_arrays([self.ids, self.segmenter.segment(new)])
+        return self.ids.take(places)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.large_binary()).to_pylist()
         normalized = [self.normalizer.normalize(text) for text in raw]
@@ -87,7 +102,7 @@ class _Encoder:
         words = pa.LargeStringArray.from_buffers(
             len(word_offsets) - 1, pa.py_buffer(word_offsets), pa.py_buffer(content)
         ).dictionary_encode()
-        by_word = self.segmenter.segment(words.dictionary).take(words.indices)
+        by_word = self.ids_of(words.dictionary).take(words.indices)
         id_offsets = by_word.offsets.take(word_offsets.searchsorted(text_offsets))
         return pa.ListArray.from_arrays(id_offsets, by_word.values)
 

@@ -12,7 +12,7 @@ other transitions are closed and the same search returns the ids that merging wo
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -66,6 +66,7 @@ class Segmenter:
         self.byte_ids = model.byte_ids()
         self.spelling = dict(zip(ids.tolist(), spelled, strict=True))
         self.priority = dict(zip(spelled, model.scores[ids].tolist(), strict=True))
+        self.merges = cache(self._merges)
         self.may_follow = lru_cache(REMEMBERED_TRANSITIONS)(self._may_follow)
 
     def segment(self, words: pa.Array) -> pa.ListArray:
@@ -81,7 +82,7 @@ class Segmenter:
 
         ending_here = np.empty(len(letters), np.int32)
         for length in np.unique(lengths):
-            places = starts[lengths == length, None] + np.arange(length)
+            places = starts[lengths == length] + np.arange(length)[:, None]
             ending_here[places] = self._trace_back(self._last_pieces(letters[places]))
 
         unknown = ending_here == self.unknown
@@ -93,36 +94,36 @@ class Segmenter:
         return list_array(ids, np.diff(offsets_of(n_ids)[word_offsets]))
 
     def _last_pieces(self, letters: np.ndarray) -> np.ndarray:
-        """The backpointers: for each word and prefix length, the last piece of the best path."""
-        n_words, length = letters.shape
+        """The backpointers of words in columns: each prefix's last piece on its best path."""
+        length, n_words = letters.shape
         words = np.arange(n_words)
-        best = np.zeros((n_words, length + 1))
-        last = np.full((n_words, length + 1), self.unknown)
-        hashes = np.ones((n_words, length), np.uint64)
+        best = np.zeros((length + 1, n_words))
+        last = np.full((length + 1, n_words), self.unknown)
+        hashes = np.ones((length, n_words), np.uint64)
         for end in range(1, length + 1):
             starts = slice(max(0, end - self.longest), end)
-            hashes[:, starts] = combine(hashes[:, starts], letters[:, end - 1, None])
-            pieces = self._probe(hashes[:, starts])
+            hashes[starts] = combine(hashes[starts], letters[end - 1])
+            pieces = self._probe(hashes[starts])
             if self.is_bpe:
-                self._close_transitions(last[:, starts], pieces)
-            totals = best[:, starts] + self.scores[pieces]
+                self._close_transitions(last[starts], pieces)
+            totals = best[starts] + self.scores[pieces]
             # With no piece to end here, the character stands alone as an unknown one.
-            stuck = pieces.max(axis=1) == NO_PIECE if self.is_bpe else pieces[:, -1] == NO_PIECE
+            stuck = (pieces.max(axis=0) if self.is_bpe else pieces[-1]) == NO_PIECE
             if stuck.any():
-                pieces[stuck, -1] = self.unknown
-                totals[stuck, -1] = best[stuck, end - 1] + self.scores[self.unknown]
-            choice = totals.argmax(axis=1)
-            best[:, end], last[:, end] = totals[words, choice], pieces[words, choice]
+                pieces[-1, stuck] = self.unknown
+                totals[-1, stuck] = best[end - 1, stuck] + self.scores[self.unknown]
+            choice = totals.argmax(axis=0)
+            best[end], last[end] = totals[choice, words], pieces[choice, words]
         return last
 
     def _trace_back(self, last: np.ndarray) -> np.ndarray:
         """Each piece of the best paths at the place of its last character."""
-        chosen = np.full((len(last), last.shape[1] - 1), NO_PIECE, np.int32)
-        words = np.arange(len(last))
-        ends = np.full(len(last), chosen.shape[1])
+        chosen = np.full(last[1:].shape, NO_PIECE, np.int32)
+        words = np.arange(last.shape[1])
+        ends = np.full(len(words), len(chosen))
         while len(words):
-            pieces = last[words, ends]
-            chosen[words, ends - 1] = pieces
+            pieces = last[ends, words]
+            chosen[ends - 1, words] = pieces
             ends = ends - self.lengths[pieces]
             words, ends = words[ends > 0], ends[ends > 0]
         return chosen
@@ -139,14 +140,32 @@ class Segmenter:
         pieces[found] = np.where(allowed[codes], candidates, NO_PIECE)
 
     def _may_follow(self, pair: int) -> bool:
-        """Whether merging the letters of two pieces, packed in one integer, gives them back."""
-        wanted = [self.spelling[id_] for id_ in divmod(pair, 2**32) if id_ != self.unknown]
-        symbols = list("".join(wanted))
-        while len(symbols) > 1:
-            merges = [self.priority.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            first = max(merges)
-            if first == -math.inf:
-                break
-            place = merges.index(first)
+        """Whether merging the letters of two pieces, packed in one integer, gives them back.
+
+        Their own merges are replayed in turn, to see if one across their border ever comes first.
+        """
+        left, right = divmod(pair, 2**32)
+        theirs = self.merges(right)
+        if theirs[-1][1] != self.spelling[right] or left == self.unknown:
+            return theirs[-1][1] == self.spelling[right]
+        ours, a, b = self.merges(left), 0, 0
+        while True:
+            (our_next, _, ending), (their_next, beginning, _) = ours[a], theirs[b]
+            across = self.priority.get(ending + beginning, -math.inf)
+            if across > our_next and across >= their_next:
+                return False
+            if our_next == their_next == -math.inf:
+                return True
+            a, b = (a + 1, b) if our_next >= their_next else (a, b + 1)
+
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """Each step in merging a piece's letters: its priority, and the outer symbols before it."""
+        symbols, steps = list(self.spelling[piece]), []
+        while True:
+            priorities = [self.priority.get(a + b, -math.inf) for a, b in pairwise(symbols)]
+            highest = max(priorities, default=-math.inf)
+            steps.append((highest, symbols[0], symbols[-1]))
+            if highest == -math.inf:
+                return steps
+            place = priorities.index(highest)
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == wanted
