@@ -17,7 +17,6 @@ from sideline.functions.units import height_in_centimetres, weight_in_kilograms
 from sideline.injuries import LABELS, OUTCOMES
 from sideline.ml.stages import Stage, refuse_leakage
 from sideline.ml.terms import TermTable
-from sideline.operators.cleaning import extract_numbers
 
 RISK_INDEX = "composite_risk_index"
 
@@ -56,14 +55,18 @@ class RiskIndex(Stage):
         return [*self.divisors, *self.labels]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        index = sum(column(name) / divisor for name, divisor in self.divisors.items())
+        index = sum(_number(dataset, name) / divisor for name, divisor in self.divisors.items())
         entries = {label: f"_factor{i}" for i, label in enumerate(sorted(self.labels))}
         for entry in entries.values():
             index *= F.coalesce(f"{entry}.factor", F.lit(1.0))
-        rows = self.factors.look_up(extract_numbers(dataset, self.divisors), entries)
+        rows = self.factors.look_up(dataset, entries)
         return rows.withColumn(RISK_INDEX, index).drop(*entries.values())
 
 
+def _number(rows: DataFrame, name: str, read: Callable[[Column], Column] = first_number) -> Column:
+    return read(column(name)) if name in text_columns(rows) else finite(name)
+
+
 def _career_stage(age: Column) -> Column:
     """The decades beyond the peak age, levelling off so that a typed birth year sways no fit."""
     return F.atan((age - PEAK_AGE) / 10)
@@ -145,9 +148,8 @@ class FeatureEngineer(Stage):
         return [*self.measures, *[feature.name for feature in self.features], *kept]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        texts = text_columns(dataset)
         measured = {
-            measure: read(column(name)) if name in texts else finite(name)
+            measure: _number(dataset, name, read)
             for name, (measure, read) in MEASURES.items()
             if name in self.inputs
         }
