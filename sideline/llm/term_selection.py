@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sideline.llm.arrays import combine
-from sideline.llm.terms import count_terms
+from sideline.llm.terms import TERM_CHUNK_BYTES, count_terms
 from sideline.llm.words import text_chunks
 
 # Log-likelihood ratios in nats: to be a candidate (p < 0.0006), and to add to those chosen.
@@ -28,7 +28,7 @@ def candidate_terms(examples: DataFrame, prior: float, n_candidates: int) -> lis
     """The terms most surely frequent in examples with ``label`` 1, whose share is ``prior``."""
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, texts in text_chunks(batches):
+        for chunk, texts in text_chunks(batches, TERM_CHUNK_BYTES):
             found = count_terms(texts)
             cells = found.terms * 2 + chunk["label"].to_numpy()[found.rows]
             counts = np.bincount(cells, minlength=2 * len(found.vocabulary)).reshape(-1, 2)

@@ -12,6 +12,8 @@ from sideline.llm.arrays import count_pairs, offsets_of, ranges
 from sideline.llm.words import Words
 
 STEM_LENGTHS = range(3, 9)
+# A text's terms take some forty times its size in memory, so they are counted in small chunks.
+TERM_CHUNK_BYTES = 2 * 2**20
 # Ends a whole word, which tells it from the same letters as the beginning of a longer one.
 WORD_END = "$"
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from sideline.llm.arrays import list_array, offsets_of
 from sideline.llm.block_max import BlockMaxIndex
 from sideline.llm.term_selection import candidate_terms, choose_terms
-from sideline.llm.terms import count_terms
+from sideline.llm.terms import TERM_CHUNK_BYTES, count_terms
 from sideline.llm.words import text_function
 from sideline.runtime import stored
 
@@ -81,7 +81,7 @@ class ToxicityModel:
         its ``cosine`` and the ``toxic`` share among examples with the same vector. A null or empty
         text scores like any other text without such terms. Equal texts get equal results.
         """
-        return text_function(self._assess, from_arrow_type(_ASSESSMENT))(text)
+        return text_function(self._assess, from_arrow_type(_ASSESSMENT), TERM_CHUNK_BYTES)(text)
 
     def neighbours(self, terms: list[int], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The vectors nearest to a bag and their cosines: ``k``, and one to leave out."""
@@ -167,7 +167,7 @@ def _draw(examples: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _bags_within(sample: DataFrame, vocabulary: Vocabulary, max_postings: int) -> DataFrame:
-    bag = text_function(vocabulary.bags, _BAG)(F.col("text"))
+    bag = text_function(vocabulary.bags, _BAG, TERM_CHUNK_BYTES)(F.col("text"))
     bags = stored(sample.withColumn("bag", bag).select("doc_id", "label", "draw", "bag.*"))
     sizes = bags.groupBy("draw").agg(F.sum(F.size("terms"))).toArrow().sort_by("draw")
     n_fitting = np.cumsum(sizes[1].to_numpy()).searchsorted(max_postings, side="right")
@@ -186,7 +186,7 @@ def _unit_weights(idf: np.ndarray, counts: np.ndarray, rows: np.ndarray) -> np.n
 
 
 def _inverse_frequencies(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    terms = text_function(vocabulary.bags, _BAG)(F.col("text"))["terms"]
+    terms = text_function(vocabulary.bags, _BAG, TERM_CHUNK_BYTES)(F.col("text"))["terms"]
     counted = corpus.select(F.explode(terms).alias("term")).groupBy("term").count()
     frequencies = np.zeros(len(vocabulary.terms) + 1)
     for term, frequency in counted.collect():

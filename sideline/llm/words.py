@@ -72,24 +72,29 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(starts.searchsorted(text_starts))
 
 
-def _chunks_of(texts: pa.Array) -> list[slice]:
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, CHUNK_BYTES)
+def _chunks_of(texts: pa.Array, chunk_bytes: int) -> list[slice]:
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Batches cut into chunks of whole rows, each with its ``text`` column, nulls made empty."""
     for batch in batches:
-        for part in _chunks_of(batch["text"]):
+        for part in _chunks_of(batch["text"], chunk_bytes):
             yield batch[part], batch["text"][part].fill_null("")
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: DataType | str
+    compute: Callable[[pa.Array], pa.Array],
+    result_type: DataType | str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that hands ``compute`` chunks of whole texts, nulls made empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in _chunks_of(texts)])
+        parts = _chunks_of(texts, chunk_bytes)
+        return pa.concat_arrays([compute(texts[part].fill_null("")) for part in parts])
 
     function = F.arrow_udf(apply, result_type)
     return lambda text: function(text.cast("string"))
