@@ -16,6 +16,7 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_ACTIONS = 8
 
@@ -88,10 +89,36 @@ def stored(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and its size is known to the
     planner.
     """
-    spark = rows.sparkSession
-    folder = new_run_folder(spark, "table")
+    return _written(rows, new_run_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like ``stored``, for tables that nothing reads once the block has ended.
+
+    They go to a new folder in the shared one, which the block makes and, at its end, removes. The
+    shuffle files that led to a table are dropped as soon as it is written.
+    """
+    folder = new_run_folder(spark, "scratch")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def store(rows: DataFrame) -> DataFrame:
+        planned = pinned(rows)
+        table = _written(planned, f"{folder}/{uuid.uuid4().hex}")
+        planned.rdd.cleanShuffleDependencies(blocking=True)
+        return table
+
+    storage.mkdirs(path)
+    try:
+        yield store
+    finally:
+        storage.delete(path, True)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def free_shuffle_files(spark: SparkSession) -> None:

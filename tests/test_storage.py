@@ -10,6 +10,7 @@ from sideline import VersionedFolder
 from sideline.runtime import (
     build_session,
     free_shuffle_files,
+    scratch_tables,
     session_settings,
     shared_folder,
     stored,
@@ -113,6 +114,23 @@ def test_shuffle_files_can_be_freed_once_their_result_is_stored(spark):
     assert_rows(totals, [(0, 50), (1, 50)])
 
 
+def test_scratch_tables_last_for_their_block_and_other_tables_stay(spark):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    with scratch_tables(spark) as store:
+        totals = store(spark.range(100).groupBy(F.expr("id % 2 AS odd")).count())
+        assert not tracker.containsShuffle(spark.sparkContext._jsc.sc().newShuffleId() - 1)
+        files, kept = totals.inputFiles(), stored(totals)
+    assert files and not any(map(FileSystem(spark).exists, files))
+    assert_rows(kept, [(0, 50), (1, 50)])
+
+
+def test_scratch_tables_go_when_their_block_fails(spark):
+    with pytest.raises(LookupError), scratch_tables(spark) as store:
+        files = store(spark.range(3)).inputFiles()
+        raise LookupError
+    assert files and not any(map(FileSystem(spark).exists, files))
+
+
 def test_temporary_settings_are_put_back(spark):
     changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
     before = {key: spark.conf.get(key, None) for key in changed}
