@@ -27,6 +27,10 @@ NO_PIECE = -1
 # How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_TRANSITIONS = 2**18
+# A run of more characters has few equals to advance with, and usually repeats itself.
+LONG_RUN = 4096
+WINDOW = 512
+REMEMBERED_WINDOWS = 256
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -68,6 +72,7 @@ class Segmenter:
         self.priority = dict(zip(spelled, model.scores[ids].tolist(), strict=True))
         self.merges = cache(self._merges)
         self.may_follow = lru_cache(REMEMBERED_TRANSITIONS)(self._may_follow)
+        self.window_path = lru_cache(REMEMBERED_WINDOWS)(self._window_path)
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each non-empty word. A character without a piece becomes its UTF-8 bytes."""
@@ -83,7 +88,10 @@ class Segmenter:
         ending_here = np.empty(len(letters), np.int32)
         for length in np.unique(lengths):
             places = starts[lengths == length] + np.arange(length)[:, None]
-            ending_here[places] = self._trace_back(self._last_pieces(letters[places]))
+            if self.is_bpe and length > LONG_RUN:
+                ending_here[places] = np.apply_along_axis(self._long_path, 0, letters[places])
+            else:
+                ending_here[places] = self._best_paths(letters[places])
 
         unknown = ending_here == self.unknown
         spelled_out = [chr(letter).encode() for letter in letters[unknown].tolist()]
@@ -93,6 +101,30 @@ class Segmenter:
         ids[ids == self.unknown] = self.byte_ids[np.frombuffer(b"".join(spelled_out), np.uint8)]
         return list_array(ids, np.diff(offsets_of(n_ids)[word_offsets]))
 
+    def _best_paths(self, letters: np.ndarray) -> np.ndarray:
+        return self._trace_back(self._last_pieces(letters))
+
+    def _window_path(self, letters: bytes) -> np.ndarray:
+        return self._best_paths(np.frombuffer(letters, np.uint64)[:, None])[:, 0]
+
+    def _long_path(self, letters: np.ndarray) -> np.ndarray:
+        """The BPE path of one run, from overlapping windows of which equal ones are searched once.
+
+        Each window starts after a piece of the one before. If every such seam is an open
+        transition, the joined path is the only one. Otherwise the run is searched whole.
+        """
+        path, start = np.empty(len(letters), np.int32), 0
+        while True:
+            window = self.window_path(letters[start : start + WINDOW].tobytes())
+            ends = np.flatnonzero(window != NO_PIECE)
+            before, first = int(path[start - 1]) if start else self.unknown, int(window[ends[0]])
+            if first == self.unknown or not self.may_follow(before << 32 | first):
+                return self._best_paths(letters[:, None])[:, 0]
+            path[start : start + WINDOW] = window
+            if start + WINDOW >= len(letters):
+                return path
+            start += ends[len(ends) * 3 // 4] + 1
+
     def _last_pieces(self, letters: np.ndarray) -> np.ndarray:
         """The backpointers of words in columns: each prefix's last piece on its best path."""
         length, n_words = letters.shape

@@ -103,3 +103,21 @@ def test_other_vocabularies_match_the_library(table, model_type):
 def test_a_model_that_would_lose_characters_is_refused():
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel.parse(made_up_model(UNIGRAM, byte_fallback=False))
+
+
+@pytest.mark.parametrize("unit", ["a", "=", "ha", "the"])
+def test_a_long_repetition_takes_few_searches(model, library, unit):
+    segmenter, run = Segmenter(model), unit * 200_001
+    assert segmenter.segment(pa.array(["▁" + run])).to_pylist() == [library.encode(run)]
+    searches = segmenter.window_path.cache_info()
+    assert searches.misses < 10 and searches.hits > 300
+
+
+@pytest.mark.parametrize("window", [3, 16, 64])
+def test_windows_give_the_librarys_ids_whether_or_not_their_seams_hold(monkeypatch, window):
+    monkeypatch.setattr("sideline.llm.viterbi.LONG_RUN", 20)
+    monkeypatch.setattr("sideline.llm.viterbi.WINDOW", window)
+    serialized, rng = made_up_model(BPE), random.Random(window)
+    runs = ["".join(rng.choices("abé", k=rng.choice([21, 64, 150]))) for _ in range(20)]
+    found = Segmenter(PieceModel.parse(serialized)).segment(pa.array(["▁" + run for run in runs]))
+    assert found.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(runs)
