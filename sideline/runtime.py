@@ -129,7 +129,7 @@ def free_shuffle_files(spark: SparkSession) -> None:
 def pinned(rows: DataFrame) -> DataFrame:
     """``rows`` with its input splits fixed, so that every later scan of it cuts files alike."""
     spark = rows.sparkSession
-    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.toDF().rdd(), rows._jdf.schema())
     return DataFrame(planned, spark)
 
 
