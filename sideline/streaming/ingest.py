@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 
 from sideline.jobs.ingest import store_parsed
 from sideline.jobs.revisions import RevisedTable
-from sideline.runtime import session_settings
 from sideline.sources.csv_files import parse_files
-from sideline.sources.csv_records import listing_settings, read_files
+from sideline.sources.csv_records import listing_settings, read_files, small_files
 from sideline.sources.filesystem import FileSystem, literal_path
 from sideline.sources.versions import Draft
 from sideline.streaming.delivery import files_in_batch, publish_batches
@@ -34,27 +33,41 @@ def clean_arriving_files(
 ) -> DataStreamWriter:
     """Append each CSV file that appears in a folder to ``records`` and ``quarantine``, once.
 
-    The stream only notices the files, at most ``files_per_batch`` at a time. The batch reader then
-    reads them, so a large file is still split among tasks. The columns to ``convert`` are named
+    The stream takes at most ``files_per_batch`` files at a time. Its own scan supplies the small
+    ones, and a large file is still split among tasks. The columns to ``convert`` are named
     and not detected, because every batch must get the same types whatever it happens to hold.
 
     A file is taken however old it is, so the stream remembers every name, at some 300 bytes each.
     """
 
-    def load(draft: Draft, _: DataFrame) -> None:
+    def load(draft: Draft, batch: DataFrame) -> None:
         paths = [literal_path(path) for path in files_in_batch(draft)]
-        store_parsed(draft, parse_files(read_files(spark, paths), schema), convert, append=True)
-
-    with session_settings(spark, listing_settings(spark)):
-        files = spark.readStream.load(
-            FileSystem(spark).resolve(landing_dir),
-            format="binaryFile",
-            schema=_FILE_LISTING,
-            recursiveFileLookup=True,
-            maxFilesPerTrigger=files_per_batch,
-            maxFileAge=_NEVER_TOO_OLD,
-        )
-    return publish_batches(files.select("path"), output_dir, load)
+        files = read_files(spark, paths, at_hand=batch)
+        store_parsed(draft, parse_files(files, schema), convert, append=True)
+
+    arriving = _arriving_files(spark, landing_dir, files_per_batch)
+    return publish_batches(small_files(arriving), output_dir, load)
+
+
+def _arriving_files(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
+    """A stream of the files in a folder, listed by one task per core rather than one per file.
+
+    A file source consults the session that made it for as long as it runs. It is therefore made
+    in a copy of the caller's session, which keeps the listing settings, and then handed back.
+    """
+    lister = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in listing_settings(spark).items():
+        lister.conf.set(key, value)
+    files = lister.readStream.load(
+        FileSystem(spark).resolve(landing_dir),
+        format="binaryFile",
+        schema=_FILE_LISTING,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        maxFileAge=_NEVER_TOO_OLD,
+    )
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, files._jdf.logicalPlan()), spark)
 
 
 def merge_arriving_revisions(revisions: DataFrame, table: RevisedTable) -> DataStreamWriter:

@@ -3,6 +3,7 @@
 The arriving files and payloads, broken ones included, are made up for the tests.
 """
 
+import gzip
 import os
 import time
 from contextlib import contextmanager
@@ -13,9 +14,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from sideline import VersionedFolder
+from sideline.jobs.ingest import ingest_dataset
 from sideline.jobs.revisions import RevisedTable
 from sideline.plans.stored_model import request_model
-from sideline.runtime import session_settings
+from sideline.runtime import cores_of, session_settings
 from sideline.streaming.delivery import backfill, catch_up, publish_batches
 from sideline.streaming.ingest import clean_arriving_files, merge_arriving_revisions
 from sideline.streaming.monitors import monitor_quality, track_kpis
@@ -193,3 +195,44 @@ def test_a_late_older_revision_does_not_revive_a_record(
     )
     assert_rows(stored.read(), [(2, 6.0, 12), (3, 3.0, None)])
     assert ("pending" in output.current().parts) == bool(pending_share)
+
+
+def test_a_batch_of_small_files_is_listed_once_by_few_tasks(spark, output, tmp_path):
+    landing, n_files = tmp_path / "landing", 40 + cores_of(spark)
+    landing.mkdir()
+    for n in range(n_files):
+        (landing / f"{n}.csv").write_text(f"n\n{n}\n")
+    writer = clean_arriving_files(spark, str(landing), output.path, StructType.fromDDL("n int"), [])
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    catch_up(spark, writer)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusStore().job, range(first_job, context.dagScheduler().numTotalJobs()))
+    listings = [job.numTasks() for job in jobs if "Listing leaf files" in str(job.description())]
+    assert listings == [cores_of(spark)]
+    assert_rows(output.current().table("records").select("n"), zip(range(n_files)))
+
+
+def test_arriving_files_of_every_kind_load_as_in_one_batch(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr("sideline.sources.csv_records.WHOLE_FILE_BYTES", 50)
+    contents = {
+        "plain [1] a+b 100%25.csv": b'\xef\xbb\xbfN,Text\r\n1,"a ""b"""\r\n\r\n2\r\n3,NA',
+        "breaks.csv": b'text,n\n"a\r\nb",4\n',
+        "large.csv": b"n,text\n" + b'5,"a\nb"\n' * 20,
+        "packed.csv.gz": gzip.compress(b"n\n6\n"),
+        "clash.csv": b"n,N\n7,8\n",
+        "latin.csv": b"n,text\n9,d\xedas\n",
+        "bare.csv": b"n,text\n",
+        "blank.csv": b"\n",
+        "nothing.csv": b"",
+    }
+    landing, schema = tmp_path / "landing", StructType.fromDDL("n int, text string")
+    landing.mkdir()
+    for name, content in contents.items():
+        (landing / name).write_bytes(content)
+    catch_up(spark, clean_arriving_files(spark, str(landing), output.path, schema, []))
+    at_once = ingest_dataset(spark, str(landing), str(tmp_path / "at once"), schema=schema)
+    for name, n_rows in {"records": 24, "quarantine": 5}.items():
+        expected = at_once.table(name).collect()
+        assert len(expected) == n_rows
+        assert_rows(output.current().table(name), expected)
